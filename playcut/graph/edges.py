@@ -1,0 +1,12 @@
+"""Edge lists."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Undirected `(a, b, ...)` as `(node, neighbour, ...)` in both directions, reading the edges once."""
+    ways = [F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in (("a", "b"), ("b", "a"))]
+    return edges.select(F.inline(F.array(*ways)), *edges.drop("a", "b").columns)
