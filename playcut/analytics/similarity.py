@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playcut.functions.columns import computed_once
 from playcut.functions.sequences import ngrams
 from playcut.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ WIDENING = 16
 
 def find_similar(sequences: DataFrame, threshold: float = 0.7, min_trigrams: int = 5) -> DataFrame:
     """`(segment_id, match_id, similarity)`: one exactly verified match of equal kind and mark per segment."""
-    sets = sequences.select("*", F.explode(F.array(F.array_distinct(ngrams(F.col("codes"), 3)))).alias("set"))
+    sets = sequences.withColumn("set", computed_once(F.array_distinct(ngrams(F.col("codes"), 3))))
     sets = materialize(sets.where(F.size("set") >= min_trigrams).drop("codes", "start_ms"), "trigrams")
     members = materialize(_in_mixed_buckets(_bucketed(sets, threshold)), "buckets")
 

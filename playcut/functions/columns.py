@@ -1,0 +1,14 @@
+"""Helpers for writing column expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value for `withColumn` that later filters and lambdas read instead of computing it again.
+
+    Spark copies a plain column's expression into each place that uses it, but not a generator's.
+    """
+    return F.explode_outer(F.array(value))

@@ -6,10 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playcut.functions.clock import utc_date
-from playcut.functions.text import cut, last_piece, piece, trim_blanks
+from playcut.functions.text import cut, last_piece, piece
 from playcut.rules import PERSONAL, TEAM, Rules
 
 FIELD_DELIMITER = ",,"
+# The text before the first `@` is 1, give or take blanks.
+FIRST_ENTER_PATTERN = r"\A[\x00-\x20]*+1[\x00-\x20]*+(?:@|\z)"
 
 EVENT_SCHEMA = "line_id bigint, pos int, role string, ts_ms bigint, code string, params string"
 EVENT_COLUMNS = ("line_id", "pos", "role", "ts_ms", "code", "params")
@@ -45,8 +47,7 @@ def mark_at(position: Column | int, params: Column | str = "params") -> Column:
 
 def is_first_enter(rules: Rules, code: Column | str = "code", params: Column | str = "params") -> Column:
     """Whether the event is a new role's very first enter, which carries the flag 1."""
-    flag = trim_blanks(F.substring_index(params, "@", 1))
-    return _is(code, rules.enter_code) & (flag == "1")
+    return _is(code, rules.enter_code) & F.rlike(params, F.lit(FIRST_ENTER_PATTERN))
 
 
 def starts_grade(rules: Rules, code: Column | str = "code", params: Column | str = "params") -> Column:

@@ -11,8 +11,12 @@ _CONTROLS_AND_SPACE = "".join(map(chr, range(ord(" ") + 1)))
 
 
 def trim_blanks(text: Column) -> Column:
-    """Remove every character up to U+0020 from both ends; other Unicode spaces stay."""
-    return F.btrim(text, F.lit(_CONTROLS_AND_SPACE))
+    """Remove every character up to U+0020 from both ends; other Unicode spaces stay.
+
+    Trimming a set of characters walks the whole text, so a look at both ends comes first.
+    """
+    is_tidy = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) > F.lit(b" "))
+    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(_CONTROLS_AND_SPACE)))
 
 
 def cut(text: Column | str, delimiter: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcut.graph.edges import both_ways
-from playcut.sources.scratch import materialize, materialize_and_measure
+from playcut.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +23,8 @@ def find_communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.005)
     Nodes move to better communities for `sweeps` sweeps; then each community becomes one node of a
     smaller graph. That repeats until a level raises the modularity by less than `min_gain`.
     """
-    links = both_ways(edges.select("a", "b", F.col("weight").cast("double")))
-    links, (total,) = materialize_and_measure(links, "links", F.sum("weight"))
+    links = materialize(both_ways(edges.select("a", "b", F.col("weight").cast("double"))), "links")
+    total = links.agg(F.sum("weight")).first()[0]
     nodes, modularity = _singletons(links, total)
     members = nodes.select("node", "community")
     level = 0
@@ -52,8 +52,8 @@ def _singletons(links: DataFrame, total: float | None) -> tuple[DataFrame, float
     inner = F.sum(F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0.0))
     nodes = links.groupBy("node").agg(F.sum("weight").alias("strength"), inner.alias("inner"))
     modularity = F.sum(F.col("inner") / F.lit(total) - F.pow(F.col("strength") / F.lit(total), 2))
-    nodes, (value,) = materialize_and_measure(nodes, "nodes", modularity)
-    return nodes.select("node", "strength", F.col("node").alias("community")), value
+    nodes = materialize(nodes, "nodes")
+    return nodes.select("node", "strength", F.col("node").alias("community")), nodes.agg(modularity).first()[0]
 
 
 def _move_nodes(links: DataFrame, nodes: DataFrame, total: float, sweep: int) -> DataFrame:

@@ -7,33 +7,35 @@ from pyspark.sql import functions as F
 
 from playcut.graph.edges import both_ways
 from playcut.operators.scan import so_far
-from playcut.sources.scratch import materialize, materialize_and_measure
+from playcut.sources.scratch import materialize
+
+# Steps that run as one job, and so share one shuffle of the edges.
+STEPS_PER_JOB = 4
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """`(node, degree, core)`, exact.
 
     A node's degree bounds its core number. The bound drops to the greatest k such that k neighbours have
-    a bound of at least k, until no bound changes.
+    a bound of at least k. Bounds never rise, so they are final once their sum stays the same.
     """
     links = materialize(both_ways(edges.select("a", "b")), "links")
     degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
-    bounds = materialize(degrees.withColumns({"core": F.col("degree"), "dropped": F.lit(True)}), "cores")
-    is_moving = True
-    while is_moving:
-        core = F.least("core", "supported")
-        lowered = bounds.join(_supported_cores(links, bounds), "node", "left")
-        lowered = lowered.select("node", "degree", core.alias("core"), (core < F.col("core")).alias("dropped"))
-        bounds, (is_moving,) = materialize_and_measure(lowered, "cores", F.bool_or("dropped"))
-    return bounds.select("node", "degree", F.col("core").cast("int"))
+    bounds, total, earlier_total = degrees.toDF("node", "core"), links.count(), 0
+    while total != earlier_total:
+        for _ in range(STEPS_PER_JOB):
+            bounds = _lowered(links, bounds)
+        bounds = materialize(bounds, "cores")
+        earlier_total, total = total, bounds.agg(F.sum("core")).first()[0]
+    return degrees.join(bounds, "node").select("node", "degree", F.col("core").cast("int"))
 
 
-def _supported_cores(links: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The h-index of the neighbours' bounds, taken from their histogram.
+def _lowered(links: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The h-index of each node's neighbours' bounds, taken from their histogram.
 
     A graph of m edges has fewer than 2 * sqrt(m) different bounds, which limits the window even for a hub.
     """
-    heard = links.join(bounds.select(F.col("node").alias("neighbour"), "core"), "neighbour")
+    histogram = links.join(bounds.toDF("neighbour", "core"), "neighbour").groupBy("node", "core").count()
     at_least = F.sum("count").over(so_far(Window.partitionBy("node").orderBy(F.desc("core"))))
-    histogram = heard.groupBy("node", "core").count().withColumn("supported", F.least("core", at_least))
-    return histogram.groupBy("node").agg(F.max("supported").alias("supported"))
+    supported = histogram.select("node", F.least("core", at_least).alias("core"))
+    return supported.groupBy("node").agg(F.max("core").alias("core"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcut.graph.edges import both_ways
-from playcut.sources.scratch import materialize, materialize_and_measure
+from playcut.sources.scratch import materialize
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         reached = links.join(rings[-1], "node").groupBy(F.col("neighbour").alias("node"))
         reached = reached.agg(F.lit(len(rings)).alias("hops"), F.min("source").alias("source"))
         unseen = reached.join(reduce(DataFrame.union, rings[-2:]), "node", "left_anti")
-        ring, (size,) = materialize_and_measure(unseen, "ring", F.count("*"))
-        if not size:
+        ring = materialize(unseen, "ring")
+        if ring.isEmpty():
             return reduce(DataFrame.union, rings)
         rings.append(ring)

@@ -1,36 +1,64 @@
-"""Weighted PageRank."""
+"""Weighted PageRank.
+
+Each iteration passes the scores along the edges and spreads the remainder, which damping and the nodes
+without outgoing edges leave, evenly. That remainder is a sum over all nodes and would stop Spark after
+every iteration. But passing on is linear: it is enough to follow one unit from every node for 1, 2, ...
+hops, which is a plain chain of joins, and to weight these terms afterwards.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcut.sources.scratch import materialize, materialize_and_measure
+from playcut.sources.scratch import materialize
 
+# Hops that run as one job, and so share one shuffle of the edges.
+HOPS_PER_JOB = 5
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """`(node, score, in_degree)` for distinct directed edges `(source, target, weight)`; scores sum to 1.
 
-    A node without outgoing edges spreads its score over all nodes.
-    """
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """`(node, score, in_degree)` for distinct directed edges `(source, target, weight)`; scores sum to 1."""
     edges = materialize(edges, "edges")
-    ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
-        edges.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
-    nodes = ends.groupBy("node").agg(
-        F.sum("weight").alias("out_weight"), F.count_if(F.col("weight").isNull()).alias("in_degree")
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    shares = materialize(edges.join(outgoing, "source").select("source", "target", share), "shares")
+
+    ends = edges.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("is_target").alias("in_degree")), "nodes")
+    terms = _follow_units(nodes, shares, iterations)
+
+    mass = dict(terms.groupBy("hops").agg(F.sum("amount")).collect())
+    spread = _even_spreads([mass.get(hops, 0.0) for hops in range(iterations + 1)])
+    weighted = terms.select("node", (F.col("amount") * F.get(F.lit(spread[::-1]), "hops")).alias("score"))
+    return (
+        weighted.unionByName(nodes, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum("score").alias("score"), F.sum("in_degree").alias("in_degree"))
     )
 
-    # Scores are kept at a mean of 1 and scaled at the end, so that the first table needs no node count.
-    totals = [F.count("*"), F.sum(F.when(F.col("out_weight").isNull(), F.col("score")).otherwise(0.0))]
-    scores, (n_nodes, stranded) = materialize_and_measure(nodes.withColumn("score", F.lit(1.0)), "rank", *totals)
-    for _ in range(iterations if n_nodes else 0):
-        per_weight = scores.select(F.col("node").alias("source"), (F.col("score") / F.col("out_weight")).alias("x"))
-        passed = edges.join(per_weight, "source").select(
-            F.col("target").alias("node"), (damping * F.col("x") * F.col("weight")).alias("score")
-        )
-        evenly = scores.withColumn("score", F.lit(1 - damping + damping * stranded / n_nodes))
-        received = evenly.unionByName(passed, allowMissingColumns=True).groupBy("node")
-        updated = received.agg(*(F.sum(name).alias(name) for name in ("out_weight", "in_degree", "score")))
-        scores, (_, stranded) = materialize_and_measure(updated, "rank", *totals)
-    return scores.select("node", (F.col("score") / max(n_nodes, 1)).alias("score"), "in_degree")
+
+def _follow_units(nodes: DataFrame, shares: DataFrame, max_hops: int) -> DataFrame:
+    """`(node, amount, hops)`: what arrives after that many hops if every node starts with one unit."""
+    shares = shares.where(F.col("source").isNotNull() & F.col("target").isNotNull())
+    term = nodes.select("node", F.lit(1.0).alias("amount"))
+    stored, pending = [term.withColumn("hops", F.lit(0))], []
+    for hops in range(1, max_hops + 1):
+        passed = shares.join(term.toDF("source", "amount"), "source").groupBy(F.col("target").alias("node"))
+        term = passed.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+        pending.append(term.withColumn("hops", F.lit(hops)))
+        if len(pending) == HOPS_PER_JOB or hops == max_hops:
+            stored.append(materialize(reduce(DataFrame.union, pending), "terms"))
+            term, pending = stored[-1].where(F.col("hops") == hops).drop("hops"), []
+    return reduce(DataFrame.union, stored)
+
+
+def _even_spreads(mass: list[float]) -> list[float]:
+    """What each node is given in iteration 0, 1, ...: its part of what the earlier gifts leave of the total 1."""
+    n_nodes, spreads = mass[0] or 1.0, []
+    for iteration in range(len(mass)):
+        under_way = sum(given * mass[iteration - then] for then, given in enumerate(spreads))
+        spreads.append((1 - under_way) / n_nodes)
+    return spreads

@@ -11,7 +11,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playcut.sources.scratch import materialize, materialize_and_measure
+from playcut.functions.columns import computed_once
+from playcut.sources.scratch import materialize
 
 # The width of the factorized matrix. Codes beyond the most frequent ones share columns by hash.
 MAX_CONTEXTS = 1024
@@ -22,7 +23,8 @@ def embed_codes(sequences: DataFrame, dimensions: int = 16, reach: int = 2) -> D
 
     Codes up to `reach` places apart in a segment are neighbours.
     """
-    pairs, (total,) = materialize_and_measure(_count_pairs(sequences, reach), "pairs", F.sum("weight"))
+    pairs = materialize(_count_pairs(sequences, reach), "pairs")
+    total = pairs.agg(F.sum("weight")).first()[0]
     codes = pairs.groupBy("code").agg(F.sum("n_events").alias("n_events"), F.sum("weight").alias("mass"))
     codes = materialize(codes, "codes")
     frequent = [row["code"] for row in codes.orderBy(F.desc("mass"), "code").limit(MAX_CONTEXTS).collect()]
@@ -76,5 +78,5 @@ def _normalized(rows: DataFrame, name: str) -> DataFrame:
         return F.zeroifnull(F.try_divide(value, F.col("_length")))
 
     length = F.sqrt(F.aggregate(name, F.lit(0.0), lambda total, value: total + value * value))
-    measured = rows.withColumn("_length", F.explode(F.array(length)))
+    measured = rows.withColumn("_length", computed_once(length))
     return measured.withColumn(name, F.transform(name, scaled)).drop("_length")

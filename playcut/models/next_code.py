@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcut.sources.scratch import materialize, materialize_and_measure
+from playcut.sources.scratch import materialize
 
 # What the model may condition on. The first is also all that the baseline knows.
 CONTEXTS = (("back_1",), ("kind", "back_1"), ("kind", "back_1", "back_2"), ("kind", "back_1", "back_2", "back_3"))
@@ -50,7 +50,8 @@ def predict_next_codes(sequences: DataFrame) -> NextCodes:
     )
 
     hit_rates = [F.avg((F.col(guess) == F.col("actual")).cast("int")) for guess in ("predicted", "baseline")]
-    guesses, (accuracy, baseline) = materialize_and_measure(guesses, "predictions", *hit_rates)
+    guesses = materialize(guesses, "predictions")
+    accuracy, baseline = guesses.agg(*hit_rates).first()
     log.info("next code: test accuracy %s, baseline %s", accuracy, baseline)
     return NextCodes(guesses.drop("baseline"), accuracy, baseline)
 

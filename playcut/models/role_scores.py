@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playcut.analytics.roles import describe_roles
 from playcut.functions.clock import DAY_MS, SECOND_MS
 from playcut.plans.history import History
-from playcut.sources.scratch import materialize, materialize_and_measure
+from playcut.sources.scratch import materialize
 
 # Roles whose number is divisible by this are held out from training, to test the model on.
 HOLD_OUT_EVERY = 5
@@ -86,8 +86,8 @@ def _fit_and_score(roles: DataFrame, features: list[Column], label: str) -> Role
         for part in ("train", "test")
         for outcome in (True, False)
     ]
-    table = roles.select("role", split.alias("split"), label, values.alias("values"))
-    table, (train_yes, train_no, test_yes, test_no) = materialize_and_measure(table, "features", *tallies)
+    table = materialize(roles.select("role", split.alias("split"), label, values.alias("values")), "features")
+    train_yes, train_no, test_yes, test_no = table.agg(*tallies).first()
     examples = table.withColumns({"features": array_to_vector("values"), "label": F.col(label).cast("double")})
 
     if train_yes and train_no:

@@ -21,14 +21,17 @@ def flag_covered(rows: DataFrame, intervals: DataFrame, slicing: Slicing, flag:
 
     The time is the first order column of `slicing`. An interval that starts after its end holds nothing.
     """
-    merged = _with_edges(rows, intervals.select(*slicing.keys, "start_ms", "end_ms"), slicing)
-    swept = scan(merged, slicing, _open=running_sum(F.coalesce("_step", F.lit(0))))
+    sound = intervals.where(F.col("start_ms") <= F.col("end_ms"))
+    edges = _edges(sound.select(*slicing.keys, "start_ms", "end_ms"), slicing).drop("start_ms", "end_ms")
+    merged = rows.unionByName(edges, allowMissingColumns=True)
+    swept = scan(merged, slicing, relevant=edges, _open=running_sum(F.zeroifnull("_step")))
     return swept.where(F.col("_step").isNull()).select(*rows.columns, (F.col("_open") > 0).alias(flag))
 
 
 def count_covered(rows: DataFrame, intervals: DataFrame, slicing: Slicing, count: str) -> DataFrame:
     """Add `count` to distinct intervals: how many rows of their key they hold, overlapping or not."""
-    merged = _with_edges(rows.select(*slicing.keys, *slicing.order), intervals, slicing, keep_empty=True)
+    points = rows.select(*slicing.keys, *slicing.order)
+    merged = points.unionByName(_edges(intervals, slicing), allowMissingColumns=True)
     return (
         scan(merged, slicing, _passed=running_sum(F.col("_step").isNull()))
         .where(F.col("_step").isNotNull())
@@ -54,17 +57,14 @@ def merge_intervals(
     )
 
 
-def _with_edges(
-    rows: DataFrame, intervals: DataFrame, slicing: Slicing, keep_empty: bool = False
-) -> DataFrame:
-    """The rows plus two per interval: `_step` 1 at its start and -1 just past its end.
+def _edges(intervals: DataFrame, slicing: Slicing) -> DataFrame:
+    """Two rows per interval: `_step` 1 at its start and -1 just past its end.
 
-    The edges are null in the further order columns, so they sort before all rows of their instant.
+    They lack the further order columns, so they sort before all rows of their instant.
     """
     if len(slicing.order) < 2:
         raise ValueError("rows must be ordered by time and then by at least one non-null column")
     time = slicing.order[0]
     opening = F.struct(F.col("start_ms").alias(time), F.lit(1).alias("_step"))
     closing = F.struct((F.col("end_ms") + 1).alias(time), F.lit(-1).alias("_step"))
-    wanted = intervals if keep_empty else intervals.where(F.col("start_ms") <= F.col("end_ms"))
-    return rows.unionByName(wanted.select("*", F.inline(F.array(opening, closing))), allowMissingColumns=True)
+    return intervals.select("*", F.inline(F.array(opening, closing)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playcut.functions.clock import epoch_millis
+from playcut.functions.columns import computed_once
 from playcut.functions.events import EVENT_COLUMNS, fields
 from playcut.functions.roles import error_text, role_error, role_id, sale_family, special_candidates
 from playcut.functions.text import first_match, is_exactly, piece, trim_blanks
@@ -29,18 +30,19 @@ def extract_fields(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     The parameters are what follows the last closing bracket, not counting brackets at the very end.
     """
-    line = F.col("line")
+    line, body = F.col("line"), F.col("params")
     stamp = F.substring(line, 1, TIME_LENGTH)
-    body = F.btrim(first_match(line, HEAD_WITH_BODY), F.lit("]"))
     parts = {
         "ts_text": F.when(is_exactly(stamp, f"{rules.year}{TIME_AFTER_YEAR}"), stamp),
         "code": first_match(line, HEAD_WITH_CODE),
-        "params": trim_blanks(F.substring_index(body, "]", -1)),
+        "params": first_match(line, HEAD_WITH_BODY),
     }
+    without_end_brackets = F.when(body.endswith("]"), F.btrim(body, F.lit("]"))).otherwise(body)
     return (
         lines.withColumn("line", trim_blanks(F.coalesce(line, F.lit(""))))
         .withColumns(parts)
-        .withColumn("ts_ms", epoch_millis(F.col("ts_text"), rules.time_zone))
+        .withColumn("params", F.substring_index(without_end_brackets, "]", -1))
+        .withColumns({"params": trim_blanks(body), "ts_ms": epoch_millis(F.col("ts_text"), rules.time_zone)})
     )
 
 
@@ -110,7 +112,7 @@ class LogParser:
         line_errors = [F.when(F.col(part).isNull(), error_text(error)) for part, error in lacks.items()]
         return (
             self.candidates(lines)
-            .withColumn("role", role_id(F.col("candidate")))
+            .withColumn("role", computed_once(role_id(F.col("candidate"))))
             .withColumn("role_err", F.when(F.col("role").isNull(), role_error(F.col("candidate"))))
             .withColumn("errs", F.nullif(F.concat_ws("@", "role_err", *line_errors), F.lit("")))
         )

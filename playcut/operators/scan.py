@@ -114,11 +114,25 @@ def following(value: Column) -> Measure:
     )
 
 
-def scan(rows: DataFrame, slicing: Slicing, within: Sequence[str] = (), **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame,
+    slicing: Slicing,
+    within: Sequence[str] = (),
+    relevant: DataFrame | None = None,
+    **measures: Measure,
+) -> DataFrame:
     """Add one column per measure, computed along each key's sequence with a single shuffle of the rows.
 
-    Columns named in `within` divide a key's rows into separate sequences.
+    Args:
+        rows: The table to scan.
+        slicing: Its keys and order.
+        within: Non-null columns that divide a key's rows into separate sequences.
+        relevant: The only rows that contribute to the measures, if they are few and at hand. The second
+            pass then reads just these. Cannot be combined with `within`.
+        measures: The columns to add.
     """
+    if within and relevant is not None:
+        raise ValueError("relevant rows cannot be combined with divided sequences")
     groups = [*slicing.keys, *within]
     if not slicing.has_hot_keys:
         sequence = Window.partitionBy(*groups).orderBy(*slicing.order)
@@ -126,9 +140,9 @@ def scan(rows: DataFrame, slicing: Slicing, within: Sequence[str] = (), **measur
 
     one_slice = Window.partitionBy(*groups, SLICE).orderBy(*slicing.order)
     local = slicing.assign(rows).withColumns({name: m.local(one_slice) for name, m in measures.items()})
-    carries = _carries(rows, slicing, groups, measures)
+    summed_up = rows if relevant is None else relevant.unionByName(slicing.cut_rows(), allowMissingColumns=True)
     return (
-        local.join(carries, [*groups, SLICE], "left")
+        local.join(_carries(summed_up, slicing, groups, measures), [*groups, SLICE], "left")
         .withColumns({name: m.merge(F.col(name), F.col(_carried(name))) for name, m in measures.items()})
         .drop(SLICE, *map(_carried, measures))
     )

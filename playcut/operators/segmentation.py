@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playcut.operators.joins import broadcast_if_small
 from playcut.operators.scan import before, entire, so_far
 from playcut.operators.slicing import SLICE, Slicing, plan_slices
 from playcut.sources.scratch import materialize
@@ -21,8 +20,9 @@ def cut_at_markers(
     is_marker: Column,
     mark: Column,
     item: Column,
-    within: Sequence[str] = (),
+    side: str | None = None,
     keep_open: bool = False,
+    marker_rows: DataFrame | None = None,
 ) -> DataFrame:
     """One row per segment, which runs from a marker up to, not including, the next one.
 
@@ -35,19 +35,20 @@ def cut_at_markers(
         is_marker: Whether a row opens a segment; null counts as no.
         mark: What to say about a segment, evaluated on its marker.
         item: How a row appears in its segment.
-        within: Columns that divide a key's rows into separately cut sequences.
+        side: A non-null boolean column that divides each key's rows into two separately cut sequences.
         keep_open: Also return each sequence's last segment, which no marker closes.
+        marker_rows: A part of `rows` that holds all markers and is cheaper to compute, if there is one.
 
     Returns:
-        The keys and `within`; `seg_no`, from 1; `mark`; `items`, in order; `closed`; and `opens_at` and
+        The keys and `side`; `seg_no`, from 1; `mark`; `items`, in order; `closed`; and `opens_at` and
         `closes_at`, the order columns of this marker and of the next as structs.
     """
-    groups = [*slicing.keys, *within]
-    is_marker = F.coalesce(is_marker, F.lit(False))
-    rows = rows.withColumn("_is_marker", is_marker).select(
+    groups = [*slicing.keys, side] if side else list(slicing.keys)
+    marker_rows = (rows if marker_rows is None else marker_rows).where(is_marker)
+    rows = rows.withColumn("_is_marker", F.coalesce(is_marker, F.lit(False))).select(
         *groups, *slicing.order, "_is_marker", _on_marker(mark).alias("_mark"), item.alias("_item")
     )
-    rows = _aligned_with_markers(rows, slicing, groups, keep_open)
+    rows = _aligned_with_markers(rows, marker_rows, slicing, groups, keep_open)
 
     one_slice = Window.partitionBy(*groups, SLICE).orderBy(*slicing.order)
     markers = F.count_if("_is_marker")
@@ -65,7 +66,7 @@ def cut_at_markers(
         numbered.where((F.col("_number") > 0) & (F.col("closed") | F.lit(keep_open)))
         .groupBy(*groups, SLICE, "_number")
         .agg(
-            (F.col("_number") + F.max(_on_marker(F.col("_earlier_markers")))).alias("seg_no"),
+            (F.col("_number") + F.max("_earlier_markers")).alias("seg_no"),
             F.first("_mark", ignorenulls=True).alias("mark"),
             in_order["_item"].alias("items"),
             F.bool_and("closed").alias("closed"),
@@ -90,52 +91,39 @@ def _on_marker(value: Column) -> Column:
     return F.when(F.col("_is_marker"), value)
 
 
-def _aligned_with_markers(rows: DataFrame, slicing: Slicing, groups: list[str], keep_open: bool) -> DataFrame:
+def _aligned_with_markers(
+    rows: DataFrame, marker_rows: DataFrame, slicing: Slicing, groups: list[str], keep_open: bool
+) -> DataFrame:
     """Assign slices that hold whole segments, by moving each cut forward to the next marker.
 
-    Adds `_earlier_markers`, the number of markers in earlier slices (valid on marker rows), and
-    `_later_marker`, the first one in a later slice. Hot rows outside all wanted segments are dropped
-    here, because no marker would divide them among tasks.
+    Adds `_earlier_markers`, the number of markers in earlier slices, and `_later_marker`, the first one
+    in a later slice. Hot rows outside all wanted segments are dropped here, because no marker would
+    divide them among tasks. What is broadcast is one moved cut per original cut and side at most.
     """
     if not slicing.has_hot_keys:
         return slicing.assign(rows).withColumns({"_earlier_markers": F.lit(0), "_later_marker": F.lit(None)})
 
     position = slicing.position()
-    forwards = Window.partitionBy(*groups).orderBy(SLICE)
-    backwards = Window.partitionBy(*groups).orderBy(F.desc(SLICE))
-    outline = (
-        slicing.assign(slicing.hot(rows))
+    earlier = F.sum("n").over(before(Window.partitionBy(*groups).orderBy(SLICE)))
+    moved_cuts = (
+        slicing.assign(slicing.hot(marker_rows))
         .groupBy(*groups, SLICE)
+        .agg(F.count("*").alias("n"), F.min(position).alias("first"), F.max(position).alias("last"))
+        .withColumn("earlier", F.zeroifnull(earlier))
+        .groupBy(*groups)
         .agg(
-            F.count_if("_is_marker").alias("_markers"),
-            F.min(_on_marker(position)).alias("_first_marker"),
-            F.max(_on_marker(position)).alias("_last_marker"),
-        )
-        .select(
-            *groups,
-            SLICE,
-            "_first_marker",
-            F.max("_last_marker").over(entire(forwards)).alias("_final_marker"),
-            F.sum("_markers").over(before(forwards)).alias("_earlier_markers"),
-            F.min("_first_marker").over(before(backwards)).alias("_later_marker"),
-            F.max(F.when(F.col("_markers") > 0, F.col(SLICE))).over(before(forwards)).alias("_earlier_slice"),
+            F.sort_array(F.collect_list("first")).alias("_cuts"),
+            F.sort_array(F.collect_list("earlier")).alias("_earlier"),
+            F.max("last").alias("_final_marker"),
         )
     )
-    is_whole = F.col("_is_hot").isNull()
-    stays = is_whole | (position >= F.col("_first_marker"))
-    outline = broadcast_if_small(materialize(outline.withColumn("_is_hot", F.lit(True)), "slices"))
-    return (
-        slicing.assign(rows)
-        .join(outline, [*groups, SLICE], "left")
-        .where(is_whole | F.lit(keep_open) | (position <= F.col("_final_marker")))
-        .where(stays | F.col("_earlier_slice").isNotNull())
-        .withColumns(
-            {
-                SLICE: F.when(stays, F.col(SLICE)).otherwise(F.col("_earlier_slice")),
-                "_earlier_markers": F.coalesce("_earlier_markers", F.lit(0)),
-                "_later_marker": F.when(stays, F.col("_later_marker")).otherwise(
-                    F.coalesce("_first_marker", "_later_marker")
-                ),
-            }
-        )
+    hot_keys = slicing.cuts.select(*slicing.keys, F.lit(True).alias("_is_hot"))
+    rows = rows.join(F.broadcast(hot_keys), list(slicing.keys), "left")
+    is_wanted = (position >= F.get("_cuts", 0)) & (F.lit(keep_open) | (position <= F.col("_final_marker")))
+    wanted = rows.join(F.broadcast(moved_cuts), groups, "left").where(F.col("_is_hot").isNull() | is_wanted)
+    return slicing.search(wanted).withColumns(
+        {
+            "_earlier_markers": F.zeroifnull(F.get("_earlier", F.col(SLICE) - 1)),
+            "_later_marker": F.get("_cuts", F.col(SLICE)),
+        }
     )

@@ -56,17 +56,23 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`: how many of its key's cuts lie at or before the row."""
-        rows = rows.withColumn(SLICE, F.lit(0))
         if not self.has_hot_keys:
-            return rows
-        rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
-        rows = rows.withColumn("_sought", F.when(F.col("_cuts").isNotNull(), self.position()))
+            return rows.withColumn(SLICE, F.lit(0))
+        return self.search(rows.join(F.broadcast(self.cuts), list(self.keys), "left")).drop("_cuts")
+
+    def search(self, rows: DataFrame) -> DataFrame:
+        """`assign` for rows that bring their own `_cuts`, of which there may be up to `most_cuts`."""
+        rows = rows.withColumns({SLICE: F.lit(0), "_sought": F.when(F.col("_cuts").isNotNull(), self.position())})
         # A binary search, unrolled so that it stays inside generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col(SLICE) + 2**bit
             passed = F.get("_cuts", further - 1) <= F.col("_sought")
             rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_cuts", "_sought")
+        return rows.drop("_sought")
+
+    def cut_rows(self) -> DataFrame:
+        """The keys and order columns of one row at the start of every slice but a key's first."""
+        return self.cuts.select(*self.keys, F.inline("_cuts"))
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows of keys that are cut."""

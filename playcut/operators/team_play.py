@@ -101,12 +101,35 @@ def split_by_scopes(events: DataFrame, scopes: DataFrame, slicing: Slicing) -> D
     return flag_covered(events, scopes, slicing, "is_team").withColumn("kind", kind_of(F.col("is_team")))
 
 
-def cut_play(split: DataFrame, slicing: Slicing, rules: Rules) -> DataFrame:
-    """Cut personal play at each new grade and team play at each enter, both in the same pass.
+def marker_candidates(events: DataFrame, rules: Rules) -> DataFrame:
+    """The events that may open a segment; which of them do depends on their kind of play."""
+    return events.where(F.col("code").isin(rules.upgrade_code, rules.enter_code))
 
+
+def cut_play(
+    events: DataFrame, scopes: DataFrame, slicing: Slicing, rules: Rules, only: Column | None = None
+) -> DataFrame:
+    """Split the events, then cut personal play at each new grade and team play at each enter.
+
+    Splitting and both cuts share one shuffle. `only` may leave events out once they have their `kind`.
     Returns `SEGMENT_COLUMNS` and `opens_at`.
     """
-    segments = cut_at_markers(
-        split, slicing, is_marker=is_marker(rules), mark=segment_mark(rules), item=event_text(), within=["kind"]
-    )
-    return segments.withColumnRenamed("items", "seqs").select(*SEGMENT_COLUMNS, "opens_at")
+
+    def cut(slicing: Slicing, events: DataFrame, scopes: DataFrame) -> DataFrame:
+        def split(rows: DataFrame) -> DataFrame:
+            rows = split_by_scopes(rows, scopes, slicing)
+            return rows if only is None else rows.where(only)
+
+        return cut_at_markers(
+            split(events),
+            slicing,
+            is_marker=is_marker(rules),
+            mark=segment_mark(rules),
+            item=event_text(),
+            side="is_team",
+            marker_rows=split(marker_candidates(events, rules)) if slicing.has_hot_keys else None,
+        )
+
+    segments = slicing.apart(cut, events, scopes)
+    named = segments.withColumns({"kind": kind_of(F.col("is_team")), "seqs": F.col("items")})
+    return named.select(*SEGMENT_COLUMNS, "opens_at")

@@ -16,6 +16,7 @@ from playcut.operators.team_play import (
     cut_play,
     find_team_maps,
     map_moves,
+    marker_candidates,
     pair_scopes,
     split_by_scopes,
 )
@@ -81,11 +82,7 @@ class History:
     @cached_property
     def segments(self) -> DataFrame:
         """`(kind, role, seg_no, mark, seqs)` for personal and team play."""
-
-        def cut(slicing: Slicing, events: DataFrame, scopes: DataFrame) -> DataFrame:
-            return cut_play(split_by_scopes(events, scopes, slicing), slicing, self.rules)
-
-        return self.slicing.apart(cut, self.events, self.scopes).select(*SEGMENT_COLUMNS)
+        return cut_play(self.events, self.scopes, self.slicing, self.rules).select(*SEGMENT_COLUMNS)
 
     @cached_property
     def markers(self) -> DataFrame:
@@ -105,8 +102,7 @@ class History:
     @cached_property
     def segment_counts(self) -> DataFrame:
         """`(role, n_personal_segments, n_team_segments)` for roles with a marker, from the markers alone."""
-        may_open = F.col("code").isin(self.rules.upgrade_code, self.rules.enter_code)
-        split = split_by_scopes(self.events.where(may_open), self.scopes, self.slicing)
+        split = split_by_scopes(marker_candidates(self.events, self.rules), self.scopes, self.slicing)
         closed = [
             F.greatest(F.count_if(F.col("kind") == kind) - 1, F.lit(0)).alias(f"n_{kind}_segments")
             for kind in KINDS

@@ -22,15 +22,7 @@ from playcut.functions.text import fingerprint
 from playcut.operators.joins import compare
 from playcut.operators.parsing import LogParser
 from playcut.operators.slicing import Slicing, plan_slices
-from playcut.operators.team_play import (
-    SEGMENT_COLUMNS,
-    count_enters,
-    cut_play,
-    is_team_size,
-    map_moves,
-    pair_scopes,
-    split_by_scopes,
-)
+from playcut.operators.team_play import SEGMENT_COLUMNS, count_enters, cut_play, is_team_size, map_moves, pair_scopes
 from playcut.plans.parsed_log import count_codes
 from playcut.plans.record_store import RecordStore
 from playcut.rules import KINDS, PERSONAL, TEAM
@@ -133,14 +125,10 @@ class SegmentStore:
         slicing = plan_slices(events, ["role"], EVENT_ORDER)
         scopes = slicing.rereadable(self.scopes.read().join(resume, "role", "left_semi"), "scopes")
 
-        def cut(slicing: Slicing, events: DataFrame, scopes: DataFrame) -> DataFrame:
-            is_earlier = slicing.position() < _resume_point()["opens_at"]
-            split = split_by_scopes(events, scopes, slicing).where(~is_earlier.eqNullSafe(True))
-            return cut_play(split, slicing, self.rules)
-
+        is_earlier = slicing.position() < _resume_point()["opens_at"]
+        recut = cut_play(events, scopes, slicing, self.rules, only=~is_earlier.eqNullSafe(True))
         first_no = F.coalesce(_resume_point()["seg_no"], F.lit(1))
-        recut = slicing.apart(cut, events, scopes).join(resume, "role")
-        recut = recut.withColumn("seg_no", F.col("seg_no") + first_no - 1)
+        recut = recut.join(resume, "role").withColumn("seg_no", F.col("seg_no") + first_no - 1)
         outdated = stored.join(resume, "role").where(F.col("seg_no") >= first_no)
         self.segments.replace(outdated, recut, target)
 

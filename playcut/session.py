@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join partition even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let inputs of a few megabytes be divided among all cores; parsing costs far more than opening a file.
+    "spark.sql.files.openCostInBytes": "262144",
+    # Keep generated code across the steps of a job and across the batches of a stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
