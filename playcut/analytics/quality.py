@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playcut.functions.events import event_date, fields
+from playcut.functions.events import event_date, field, fields
 from playcut.functions.roles import SPECIAL_CODE_ERRORS, role_id
-from playcut.functions.text import piece
 from playcut.operators.parsing import LogParser, is_valid
 from playcut.operators.scan import previous, scan
 from playcut.operators.slicing import plan_slices
@@ -75,7 +74,7 @@ def audit_lookup(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     usage = found.agg(
         F.count("*").alias("n_lines"),
         F.count(role_id(F.col("candidate"))).alias("n_role"),
-        F.count_if(piece(F.col("fields"), F.col("field_no")).isNull()).alias("n_missing"),
+        F.count_if(field(F.col("field_no")).isNull()).alias("n_missing"),
     )
     audited = listed.join(usage, ["code", "field_no"], "left").fillna(0)
     return audited.withColumn("n_other", F.col("n_lines") - F.col("n_role") - F.col("n_missing"))

@@ -18,15 +18,16 @@ def epoch_millis(ts_text: Column, time_zone: str = "UTC") -> Column:
     """Read `yyyy-MM-dd HH:mm:ss` as wall-clock time in a zone.
 
     Servers do write impossible times such as February 30 or hour 24. These roll over into the next
-    month or day, which no built-in parser allows, so the instant is added up from its parts.
+    month or day, which no built-in parser allows, so their instants are added up from the parts.
     """
 
     def number(start: int, length: int = 2) -> Column:
         return F.substring(ts_text, start, length).cast("int")
 
     month_start = F.add_months(F.make_date(number(1, 4), F.lit(1), F.lit(1)), number(6) - 1)
-    day = F.unix_date(month_start).cast("bigint") + number(9) - 1
-    wall_ms = day * DAY_MS + number(12) * HOUR_MS + number(15) * MINUTE_MS + number(18) * SECOND_MS
+    into_month = F.make_dt_interval(number(9) - 1, number(12), number(15), number(18))
+    clock = F.coalesce(ts_text.try_cast("timestamp_ntz"), month_start.cast("timestamp_ntz") + into_month)
+    wall_ms = (clock - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint") * SECOND_MS
     return wall_ms if time_zone == "UTC" else _instant_of_wall_clock(wall_ms, time_zone)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playcut.functions.clock import utc_date
-from playcut.functions.text import cut, last_piece, piece
+from playcut.functions.text import last_piece, piece
 from playcut.rules import PERSONAL, TEAM, Rules
 
 FIELD_DELIMITER = ",,"
@@ -31,28 +31,33 @@ def event_date() -> Column:
 
 
 def fields() -> Column:
-    """The event's parameters cut into fields."""
-    return cut(F.col("params"), FIELD_DELIMITER)
+    """The event's parameters cut into fields, trailing empty ones included."""
+    return F.split(_field_lines(), "\n")
+
+
+def field(index: Column | int) -> Column:
+    """Field `index` (from 0) of the parameters, or null if there is none."""
+    return piece(_field_lines(), "\n", index)
 
 
 def map_code() -> Column:
     """The copy of a map that an enter or a leave concerns: its last field."""
-    return last_piece(fields())
+    return last_piece(_field_lines(), "\n")
 
 
 def mark_at(position: Column | int, params: Column | str = "params") -> Column:
     """A piece of the parameters cut at single commas, which is how grades and map ids are addressed."""
-    return piece(cut(params, ","), position)
+    return piece(_column(params), ",", position)
 
 
 def is_first_enter(rules: Rules, code: Column | str = "code", params: Column | str = "params") -> Column:
     """Whether the event is a new role's very first enter, which carries the flag 1."""
-    return _is(code, rules.enter_code) & F.rlike(params, F.lit(FIRST_ENTER_PATTERN))
+    return (_column(code) == rules.enter_code) & _column(params).rlike(FIRST_ENTER_PATTERN)
 
 
 def starts_grade(rules: Rules, code: Column | str = "code", params: Column | str = "params") -> Column:
     """Whether the role has a new grade from this event on."""
-    return _is(code, rules.upgrade_code) | is_first_enter(rules, code, params)
+    return (_column(code) == rules.upgrade_code) | is_first_enter(rules, code, params)
 
 
 def kind_of(is_team: Column) -> Column:
@@ -62,7 +67,8 @@ def kind_of(is_team: Column) -> Column:
 
 def is_marker(rules: Rules, code: Column | str = "code", params: Column | str = "params") -> Column:
     """Whether the event opens a segment of the kind of play in the column `kind`."""
-    return F.when(F.col("kind") == TEAM, _is(code, rules.enter_code)).otherwise(starts_grade(rules, code, params))
+    is_enter = _column(code) == rules.enter_code
+    return F.when(F.col("kind") == TEAM, is_enter).otherwise(starts_grade(rules, code, params))
 
 
 def segment_mark(rules: Rules, params: Column | str = "params") -> Column:
@@ -70,5 +76,10 @@ def segment_mark(rules: Rules, params: Column | str = "params") -> Column:
     return mark_at(F.when(F.col("kind") == TEAM, rules.map_position).otherwise(rules.grade_position), params)
 
 
-def _is(code: Column | str, wanted: str) -> Column:
-    return (F.col(code) if isinstance(code, str) else code) == wanted
+def _field_lines() -> Column:
+    """The fields with a single character between them. Parameters end at a line break, so they hold none."""
+    return F.replace("params", F.lit(FIELD_DELIMITER), F.lit("\n"))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playcut.functions.text import cut, first_match, is_exactly, piece
+from playcut.functions.events import FIELD_DELIMITER, field
+from playcut.functions.text import first_match, is_exactly, piece
 from playcut.rules import Error, Rules
 
 # Event codes whose lines have a layout of their own.
@@ -32,7 +33,7 @@ FAMILY_PATTERN = r"INFO\|([A-Z]{4,6})"
 
 def without_leading_zeros(digits: Column) -> Column:
     """The one spelling under which a role is known."""
-    return digits.try_cast("bigint").cast("string")
+    return F.when(digits.startswith("0"), digits.try_cast("bigint").cast("string")).otherwise(digits)
 
 
 def role_id(candidate: Column) -> Column:
@@ -59,7 +60,7 @@ def sale_family() -> Column:
 def special_candidates(rules: Rules) -> Column:
     """The role candidates of a line whose code the lookup lacks, or else one error number.
 
-    Reads the columns `line`, `code`, `params`, `fields` and `family`.
+    Reads the columns `line`, `code`, `params` and `family`.
     """
     code, family = F.col("code"), F.col("family")
     numbers = F.array(*map(error_text, SPECIAL_CODE_ERRORS.values()))
@@ -73,7 +74,7 @@ def special_candidates(rules: Rules) -> Column:
     if not rules.sale_roles:
         return F.array(F.coalesce(role, failure))
 
-    role = role.when(family == "PLAYER", F.get("fields", 0))
+    role = role.when(family == "PLAYER", _first_field())
     role = role.when((family == "SALE") & (code == OFFER), tagged_role("PlayerId"))
     names_both = F.col("params").rlike(_tag("SellerId")) & F.col("params").rlike(_tag("BuyerId"))
     parties = F.array(*(F.regexp_extract("params", _tag(party), 1) for party in ("SellerId", "BuyerId")))
@@ -90,14 +91,17 @@ def _tag(name: str) -> str:
     return f"{name}=({ROLE_PATTERN})"
 
 
+def _first_field() -> Column:
+    return F.substring_index("params", FIELD_DELIMITER, 1)
+
+
 def _money_role() -> Column:
     """`role,,amount` on lines with a third tag; else `gold,,role,,amount`, with the amount present."""
     has_third_tag = is_exactly(F.col("line"), r"(?:[^\[]*+\[){4}[^\[]++\[*+")
-    has_amount = piece(F.col("fields"), 2).isNotNull()
-    return F.get("fields", F.when(has_third_tag, 0).when(has_amount, 1))
+    return F.when(has_third_tag, _first_field()).when(field(2).isNotNull(), field(1))
 
 
 def _stall_role() -> Column:
     """`open role slot`: the second of at least three words."""
-    has_third_word = F.col("params").rlike(r"\A[^ ]*+ [^ ]*+ ++[^ ]")
-    return F.when(has_third_word, F.get(cut(F.col("params"), " "), 1))
+    words = F.split("params", " ", 3)
+    return F.when(F.size(words) == 3, F.get(words, 1))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playcut.rules import CODE_LENGTH
+
 CODE_SEPARATOR = ">"
 
 _EVENT_START = r"\A[0-9]{1,18}@[0-9]{7}@"
-_CODE_LENGTH = 7
 
 
 def is_event_text(text: Column) -> Column:
@@ -22,13 +23,13 @@ def decode_event(text: Column) -> Column:
     return F.struct(
         F.substring_index(text, "@", 1).try_cast("bigint").alias("ts_ms"),
         event_code(text).alias("code"),
-        F.substr(text, at + _CODE_LENGTH + 2).alias("params"),
+        F.substr(text, at + CODE_LENGTH + 2).alias("params"),
     )
 
 
 def event_code(text: Column) -> Column:
     """The code of a well-formed element."""
-    return F.substr(text, F.instr(text, "@") + 1, F.lit(_CODE_LENGTH))
+    return F.substr(text, F.instr(text, "@") + 1, F.lit(CODE_LENGTH))
 
 
 def well_formed(seqs: Column) -> Column:

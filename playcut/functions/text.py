@@ -1,44 +1,42 @@
-"""Trimming, splitting and matching as the log format defines them."""
+"""Trimming, splitting and matching as the log format defines them.
 
-from __future__ import annotations
+These run on every line of a log, so the usual case is served by byte searches. Patterns and trimming by a
+set of characters cost several times more and are left to the odd texts that need them.
+"""
 
-import re
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CONTROLS_AND_SPACE = "".join(map(chr, range(ord(" ") + 1)))
+_LAST_INDEX = 2**31 - 2
 
 
 def trim_blanks(text: Column) -> Column:
-    """Remove every character up to U+0020 from both ends; other Unicode spaces stay.
-
-    Trimming a set of characters walks the whole text, so a look at both ends comes first.
-    """
+    """Remove every character up to U+0020 from both ends; other Unicode spaces stay."""
     is_tidy = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) > F.lit(b" "))
     return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(_CONTROLS_AND_SPACE)))
 
 
-def cut(text: Column | str, delimiter: str) -> Column:
-    """Cut at every occurrence of a literal delimiter. Read the result with `piece` or `last_piece`."""
-    return F.split(text, re.escape(delimiter))
+def piece(text: Column, separator: str, index: Column | int) -> Column:
+    """Piece `index` (from 0) of a text cut at a single character, or null if there is none.
 
-
-def piece(pieces: Column, index: Column | int) -> Column:
-    """Piece `index` (from 0) of a `cut` text, or null if there is none.
-
-    Trailing empty pieces don't count, except that an empty text is one empty piece. The rest of the
-    list is only looked at when the wanted piece is empty.
+    Trailing empty pieces don't count, except that an empty text is one empty piece.
     """
-    index = F.lit(index)
-    found = F.get(pieces, index)
-    rest = F.array_join(F.slice(pieces, index + 1, F.size(pieces)), "")
-    return F.when(found != "", found).when(found.isNotNull() & ((F.size(pieces) == 1) | (rest != "")), "")
-
-
-def last_piece(pieces: Column) -> Column:
-    """The last non-empty piece of a `cut` text, or empty text if there is none."""
-    return F.coalesce(F.try_element_at(F.array_remove(pieces, ""), F.lit(-1)), F.lit(""))
+    index, empty = F.lit(index), F.lit("")
+    n_pieces = F.greatest(F.least(index, F.lit(_LAST_INDEX)) + 1, F.lit(0))
+    through_piece = F.call_function("substring_index", F.concat(text, F.lit(separator)), F.lit(separator), n_pieces)
+    more_follows = F.length(F.rtrim(text, F.lit(separator))) > F.length(through_piece)
+    counts_though_empty = F.when(text == empty, index == 0).otherwise((index >= 0) & more_follows)
+    found = F.nullif(F.substring_index(through_piece, separator, -1), empty)
+    return F.coalesce(found, F.when(counts_though_empty, empty))
+
+
+def last_piece(text: Column, separator: str) -> Column:
+    """The last non-empty piece of a text cut at a single character, or empty text if there is none."""
+    usual = F.nullif(F.substring_index(text, separator, -1), F.lit(""))
+    return F.coalesce(usual, F.substring_index(F.rtrim(text, F.lit(separator)), separator, -1))
 
 
 def is_exactly(text: Column, pattern: str) -> Column:

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from playcut.functions.clock import epoch_millis
 from playcut.functions.columns import computed_once
-from playcut.functions.events import EVENT_COLUMNS, fields
+from playcut.functions.events import EVENT_COLUMNS, field
 from playcut.functions.roles import error_text, role_error, role_id, sale_family, special_candidates
-from playcut.functions.text import first_match, is_exactly, piece, trim_blanks
-from playcut.rules import CODE_PATTERN, DEFAULT_RULES, Error, Rules
+from playcut.functions.text import first_match, is_exactly, trim_blanks
+from playcut.rules import CODE_LENGTH, CODE_PATTERN, DEFAULT_RULES, Error, Rules
 
 # The line format: `2016-03-01 20:15:07 [tags]INFO|FAMILY|[5300125] parameters`.
 TIME_AFTER_YEAR = "-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 TIME_LENGTH = 19
-HEAD_WITH_CODE = r"INFO\|[A-Z]{1,10}\|\[([0-9]{7})"
-HEAD_WITH_BODY = r"(INFO\|[A-Z]{1,10}\|\[[0-9]{7}\].*)"
+BEFORE_CODE = r"INFO\|[A-Z]{1,10}\|\["
 
 MAX_BROADCAST_POSITIONS = 200_000
 
@@ -30,19 +29,26 @@ def extract_fields(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     The parameters are what follows the last closing bracket, not counting brackets at the very end.
     """
-    line, body = F.col("line"), F.col("params")
+    line, rest = F.col("line"), F.col("_from_code")
     stamp = F.substring(line, 1, TIME_LENGTH)
-    parts = {
+    matched = {
         "ts_text": F.when(is_exactly(stamp, f"{rules.year}{TIME_AFTER_YEAR}"), stamp),
-        "code": first_match(line, HEAD_WITH_CODE),
-        "params": first_match(line, HEAD_WITH_BODY),
+        "_from_code": first_match(line, f"{BEFORE_CODE}({CODE_PATTERN}.*)"),
+    }
+    # Only a line whose first code is not closed, or that ends in a bracket, is searched a second time.
+    is_plain = (F.substring(rest, CODE_LENGTH + 1, 1) == "]") & ~rest.endswith("]")
+    from_closed_code = F.rtrim(first_match(line, rf"({BEFORE_CODE}{CODE_PATTERN}\].*)"), F.lit("]"))
+    parts = {
+        "ts_ms": epoch_millis(F.col("ts_text"), rules.time_zone),
+        "code": F.substring(rest, 1, CODE_LENGTH),
+        "params": F.trim(F.substring_index(F.when(is_plain, rest).otherwise(from_closed_code), "]", -1)),
     }
-    without_end_brackets = F.when(body.endswith("]"), F.btrim(body, F.lit("]"))).otherwise(body)
     return (
         lines.withColumn("line", trim_blanks(F.coalesce(line, F.lit(""))))
+        .withColumns(matched)
         .withColumns(parts)
-        .withColumn("params", F.substring_index(without_end_brackets, "]", -1))
-        .withColumns({"params": trim_blanks(body), "ts_ms": epoch_millis(F.col("ts_text"), rules.time_zone)})
+        .withColumn("params", trim_blanks(F.col("params")))
+        .drop("_from_code")
     )
 
 
@@ -76,26 +82,27 @@ class LogParser:
     def candidates(self, lines: DataFrame) -> DataFrame:
         """One row per place where a line should name a role, and at least one per line.
 
-        Adds to `extract_fields`: `fields`; `family`, on sale lines; `pos`, which numbers a line's rows
+        Adds to `extract_fields`: `family`, on sale lines; `pos`, which numbers a line's rows
         from 0; `field_no`, the lookup position used, if any; and `candidate`, the text found there or an
         error number.
         """
         has_params = F.col("params").isNotNull()
         listed = F.posexplode_outer(F.when(has_params, F.col("positions")))
-        at_position = F.coalesce(piece(F.col("fields"), F.col("field_no")), error_text(Error.MISSING_FIELD))
+        at_position = F.coalesce(field(F.col("field_no")), error_text(Error.MISSING_FIELD))
         found = (
-            F.when(F.col("field_no").isNotNull(), F.array(at_position))
+            F.when(F.col("field_no").isNotNull(), F.array("at_position"))
             .when(has_params, special_candidates(self.rules))
             .otherwise(F.array(error_text(Error.UNPARSABLE_LINE)))
         )
         return (
             extract_fields(lines, self.rules)
-            .withColumns({"fields": fields(), "family": sale_family()})
+            .withColumn("family", sale_family())
             .join(self._lookup, "code", "left")
             .select("*", listed.alias("listed_no", "field_no"))
+            .withColumn("at_position", at_position)
             .select("*", F.posexplode_outer(found).alias("found_no", "candidate"))
             .withColumn("pos", F.coalesce("listed_no", "found_no"))
-            .drop("positions", "listed_no", "found_no")
+            .drop("positions", "listed_no", "at_position", "found_no")
         )
 
     def listed_candidates(self, lines: DataFrame) -> DataFrame:
@@ -110,11 +117,12 @@ class LogParser:
         """The `candidates`, checked: adds `role` or `role_err`, and `errs`, which lists all errors."""
         lacks = {"ts_text": Error.NO_TIME, "code": Error.NO_CODE, "params": Error.NO_PARAMS}
         line_errors = [F.when(F.col(part).isNull(), error_text(error)) for part, error in lacks.items()]
+        is_rejected = F.col("role").isNull() | F.col("ts_text").isNull()
         return (
             self.candidates(lines)
             .withColumn("role", computed_once(role_id(F.col("candidate"))))
             .withColumn("role_err", F.when(F.col("role").isNull(), role_error(F.col("candidate"))))
-            .withColumn("errs", F.nullif(F.concat_ws("@", "role_err", *line_errors), F.lit("")))
+            .withColumn("errs", F.when(is_rejected, F.concat_ws("@", "role_err", *line_errors)))
         )
 
     def events(self, lines: DataFrame, codes: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:

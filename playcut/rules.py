@@ -10,7 +10,8 @@ PERSONAL = "personal"
 TEAM = "team"
 KINDS = (PERSONAL, TEAM)
 
-CODE_PATTERN = "[0-9]{7}"
+CODE_LENGTH = 7
+CODE_PATTERN = f"[0-9]{{{CODE_LENGTH}}}"
 
 
 class Error(IntEnum):

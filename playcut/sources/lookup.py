@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcut.functions.text import cut, is_exactly
+from playcut.functions.text import is_exactly
 from playcut.sources.files import marked_writer
 
 log = logging.getLogger(__name__)
@@ -57,5 +57,5 @@ def write_lookup(lookup: DataFrame, path: str) -> None:
 
 def _position() -> Column:
     """The entry's second piece if it is a plain 32-bit integer; a cast alone would forgive blanks."""
-    text = F.get(cut(F.col("entry"), ","), 1)
+    text = F.get(F.split("entry", ","), 1)
     return F.when(is_exactly(text, "[+-]?[0-9]+"), text.try_cast("int"))
