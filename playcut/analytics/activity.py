@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playcut.analytics.roles import with_gaps
-from playcut.functions.events import event_date
-from playcut.functions.sequences import CODE_SEPARATOR
+from playcut.functions.events import EVENT_DATE
+from playcut.functions.sequences import joined
+from playcut.functions.sql import named
 from playcut.operators.scan import runs
-from playcut.plans.history import History
+from playcut.operators.slicing import Slicing
 from playcut.sources.files import marked_writer
 
 # 2**14 registers: about 8 kB per sketch, for a standard error below 1 percent.
 SKETCH_PRECISION = 14
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 WEEK_DAYS = 7
+# The tasks' frequent-items sketches are merged in this many groups first, so no task has to merge them all.
+SKETCH_GROUPS = 256
 
 
 def roll_up(split: DataFrame) -> DataFrame:
@@ -23,68 +25,68 @@ def roll_up(split: DataFrame) -> DataFrame:
 
     The subtotals multiply rows, so they are taken from counts per role, day and server, not from events.
     """
-    counts = ["n_events", "n_team_events"]
-    sums = [F.sum(name).alias(name) for name in counts]
-    finest = split.groupBy("role", event_date().alias("event_date"), "server_name").agg(
-        F.count("*").alias("n_events"), F.count_if("is_team").alias("n_team_events")
-    )
+    finest = split.groupBy("role", *named(event_date=EVENT_DATE), "server_name")
     levels = [["event_date", "server_name"], ["event_date"], ["server_name"], []]
-    per_role = finest.groupingSets([["role", *level] for level in levels], "role", *levels[0])
-    names = F.lit(["day_server", "day", "server", "all"])
+    sums = named(n_events="sum(n_events)", n_team_events="sum(n_team_events)")
     return (
-        per_role.agg(F.get(names, F.grouping_id().cast("int")).alias("level"), *sums)
+        finest.agg(*named(n_events="count(*)", n_team_events="count_if(is_team)"))
+        .groupingSets([["role", *level] for level in levels], "role", *levels[0])
+        .agg(*named(level="elt(int(grouping_id()) + 1, 'day_server', 'day', 'server', 'all')"), *sums)
         .groupBy("level", *levels[0])
-        .agg(*sums, F.count("*").alias("n_roles"), F.count_if(F.col("n_team_events") > 0).alias("n_team_roles"))
+        .agg(*sums, *named(n_roles="count(*)", n_team_roles="count_if(n_team_events > 0)"))
     )
 
 
 def store_daily_sketches(events: DataFrame, path: str) -> DataFrame:
     """Write one row per date, with its number of events and a HyperLogLog sketch of its roles; read it back."""
-    daily = events.groupBy(event_date().alias("event_date")).agg(
-        F.count("*").alias("n_events"), F.hll_sketch_agg("role", SKETCH_PRECISION).alias("roles")
-    )
+    sketches = named(n_events="count(*)", roles=f"hll_sketch_agg(role, {SKETCH_PRECISION})")
+    daily = events.groupBy(*named(event_date=EVENT_DATE)).agg(*sketches)
     marked_writer(daily).parquet(path)
     return events.sparkSession.read.schema(daily.schema).parquet(path)
 
 
 def estimate_active_roles(daily: DataFrame) -> DataFrame:
     """From daily sketches: the distinct roles of each date, and of the week that ends on it."""
-    is_own_day = F.col("days_later") == 0
+    estimates = named(
+        n_events="sum(n_events) FILTER (WHERE days_later = 0)",
+        day_roles="hll_sketch_estimate(hll_union_agg(roles) FILTER (WHERE days_later = 0))",
+        week_roles="hll_sketch_estimate(hll_union_agg(roles))",
+    )
     return (
-        daily.withColumn("days_later", F.explode(F.lit(list(range(WEEK_DAYS)))))
-        .groupBy(F.date_add("event_date", "days_later").alias("event_date"))
-        .agg(
-            F.max(F.when(is_own_day, F.col("n_events"))).alias("n_events"),
-            F.max(F.when(is_own_day, F.hll_sketch_estimate("roles"))).alias("day_roles"),
-            F.hll_sketch_estimate(F.hll_union_agg("roles")).alias("week_roles"),
-        )
-        .where(F.col("n_events").isNotNull())
+        daily.selectExpr("*", f"explode(sequence(0, {WEEK_DAYS - 1})) AS days_later")
+        .groupBy(*named(event_date="date_add(event_date, days_later)"))
+        .agg(*estimates)
+        .where("n_events IS NOT NULL")
     )
 
 
-def estimate_gap_quantiles(history: History) -> DataFrame:
+def estimate_gap_quantiles(events: DataFrame, slicing: Slicing) -> DataFrame:
     """Per code: the median, 90th and 99th percentile of the pause before it, from mergeable summaries."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("gap_ms", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    gaps = with_gaps(history.events, history.slicing).where(F.col("gap_ms").isNotNull())
-    return gaps.groupBy("code").agg(
-        F.count("*").alias("n_gaps"),
-        *(F.get(quantiles, place).alias(f"p{percent}_ms") for place, percent in enumerate(percents)),
+    quantiles = f"percentile_approx(gap_ms, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    return (
+        with_gaps(events, slicing)
+        .where("gap_ms IS NOT NULL")
+        .groupBy("code")
+        .agg(*named(n_gaps="count(*)", quantiles=quantiles))
+        .selectExpr("code", "n_gaps", "quantiles[0] AS p50_ms", "quantiles[1] AS p90_ms", "quantiles[2] AS p99_ms")
     )
 
 
-def estimate_frequent_runs(history: History, length: int = 4, one_in: int = 1000) -> DataFrame:
+def estimate_frequent_runs(events: DataFrame, slicing: Slicing, length: int = 4, one_in: int = 1000) -> DataFrame:
     """The runs of consecutive codes that make up at least one in `one_in` of all runs.
 
     Each task fills a frequent-items sketch of fixed size, and only these are merged. Tracking 16 times
     `one_in` items keeps an estimate within a quarter of the threshold, so cutting at three quarters of it
     reports every frequent run and none that is less than half as frequent.
     """
-    codes = F.array_join("run", CODE_SEPARATOR)
-    heaviest = F.call_function("approx_top_k", codes, F.lit(2 * one_in), F.lit(16 * one_in))
+    tracked = 16 * one_in
     return (
-        runs(history.events, history.slicing, "code", length)
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("n_total"))
-        .select(F.inline("heaviest").alias("codes", "n_estimate"), "n_total")
-        .where(F.col("n_estimate") >= 0.75 * F.col("n_total") / one_in)
+        runs(events, slicing, "code", length)
+        .selectExpr(f"{joined('run')} AS codes", f"pmod(hash(role), {SKETCH_GROUPS}) AS part")
+        .groupBy("part")
+        .agg(*named(sketch=f"approx_top_k_accumulate(codes, {tracked:d})", n="count(*)"))
+        .agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked:d})", n_total="sum(n)"))
+        .where("n_total > 0")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in:d})) AS (codes, n_estimate)", "n_total")
+        .where(f"4 * {one_in:d} * n_estimate >= 3 * n_total")
     )

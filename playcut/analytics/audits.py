@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from playcut.functions.events import EVENT_ORDER, is_marker, kind_of
-from playcut.functions.roles import DEAL, OFFER
-from playcut.operators.intervals import count_covered, flag_covered, merge_intervals
-from playcut.operators.parsing import LogParser, events_among
-from playcut.operators.scan import overall, running_sum, scan
-from playcut.operators.team_play import pair_scopes
-from playcut.plans.history import History
-from playcut.rules import DEFAULT_RULES, KINDS, Rules
 
-_INTERVAL_IS_SOUND = "start_ms <= end_ms"
+from playcut.functions.events import kind_of
+from playcut.functions.roles import SALE_CODES
+from playcut.functions.sql import is_one_of, named
+from playcut.operators.intervals import IS_SOUND, count_covered, flag_covered, merge_intervals
+from playcut.operators.parsing import LogParser
+from playcut.operators.team_play import is_marker, pair_scopes
+from playcut.plans.history import ROLE, History
+from playcut.rules import DEFAULT_RULES, KINDS, Rules
 
 
 def summarize_split(history: History) -> DataFrame:
@@ -23,83 +20,58 @@ def summarize_split(history: History) -> DataFrame:
     `n_scopes` is null for a role that never both entered and left a team map.
     """
     play = history.split.groupBy("role").agg(
-        F.count_if(~F.col("is_team")).alias("n_personal"),
-        F.count_if("is_team").alias("n_team"),
-        F.min("ts_ms").alias("first_ms"),
-        F.max("ts_ms").alias("last_ms"),
-    )
-    paired = history.team_roles.unionByName(history.scopes.select("role", "scope_no"), allowMissingColumns=True)
-    scopes = paired.groupBy("role").agg(F.count("scope_no").alias("n_scopes"))
-    return play.join(scopes, "role", "left").select(
-        "role", "n_personal", "n_team", "n_scopes", "first_ms", "last_ms"
+        *named(n_personal="count_if(NOT is_team)", n_team="count_if(is_team)"),
+        *named(first_ms="min(ts_ms)", last_ms="max(ts_ms)"),
     )
+    paired = history.team_roles.unionByName(history.scopes, allowMissingColumns=True)
+    scopes = paired.groupBy("role").agg(*named(n_scopes="count(scope_no)"))
+    return play.join(scopes, "role", "left").select("role", "n_personal", "n_team", "n_scopes", "first_ms", "last_ms")
 
 
 def account_for_events(history: History) -> DataFrame:
     """Per kind and role: the events before the first marker, inside segments and from the last marker on."""
-    opens = is_marker(history.rules)
-    placed = scan(
-        history.split,
-        history.slicing,
-        ["kind"],
-        passed=running_sum(opens),
-        markers=overall(F.sum, opens.cast("bigint")),
-    )
-    passed, markers = F.col("passed"), F.col("markers")
-    return placed.groupBy("kind", "role").agg(
-        F.max(markers).alias("n_markers"),
-        F.count_if(passed == 0).alias("n_before"),
-        F.count_if((passed > 0) & (passed < markers)).alias("n_kept"),
-        F.count_if((passed > 0) & (passed == markers)).alias("n_after"),
-        F.min(F.when((passed > 0) & (passed == markers), F.col("ts_ms"))).alias("open_since_ms"),
+    first, last = "min(row_no) FILTER (WHERE is_marker)", "max(row_no) FILTER (WHERE is_marker)"
+    counts = named(
+        n_markers="count_if(is_marker)",
+        n_before=f"coalesce({first} - 1, max(n_rows))",
+        n_kept=f"coalesce({last} - {first}, 0)",
+        n_after=f"coalesce(max(n_rows) - {last} + 1, 0)",
+        open_since_ms="max(ts_ms) FILTER (WHERE is_marker)",
     )
+    return history.located_markers().groupBy("kind", "role").agg(*counts)
 
 
 def audit_scopes(history: History) -> DataFrame:
     """Each scope with a verdict (`inverted`, `cross_map` or `same_map`) and the events it holds."""
-    verdict = (
-        F.when(~F.expr(_INTERVAL_IS_SOUND), "inverted")
-        .when(F.col("enter_map") != F.col("leave_map"), "cross_map")
-        .otherwise("same_map")
-    )
+    verdict = f"CASE WHEN NOT {IS_SOUND} THEN 'inverted' WHEN enter_map != leave_map THEN 'cross_map' ELSE 'same_map' END"
     counted = count_covered(history.events, history.scopes, history.slicing, "n_events")
-    return counted.select("role", "scope_no", "enter_map", "leave_map", verdict.alias("verdict"), "n_events")
+    return counted.selectExpr("role", "scope_no", "enter_map", "leave_map", f"{verdict} AS verdict", "n_events")
 
 
 def team_stretches(history: History) -> DataFrame:
     """Each role's overlapping scopes united into disjoint stretches, with their scopes and events."""
-    scopes = history.scopes.where(_INTERVAL_IS_SOUND).withColumn("n_scopes", F.lit(1))
-    stretches = merge_intervals(scopes, ["role"], ["n_scopes"])
+    stretches = merge_intervals(history.scopes.where(IS_SOUND).selectExpr("*", "1 AS n_scopes"), ROLE, ["n_scopes"])
     return count_covered(history.events, stretches, history.slicing, "n_events")
 
 
 def impact_of_corrections(lines: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per role: the events gained, the events that change sides and the segments with and without corrections.
 
-    The corrections only add sale events, so one parse and one set of team moves serve both rule sets.
+    The corrections only add sale events, so one parse, one set of team moves and one sweep serve both rule sets.
     """
-    corrected = rules.corrected()
-    is_gained = F.col("field_no").isNull() & F.col("code").isin(OFFER, DEAL) & F.lit(not rules.sale_roles)
-    records = LogParser(lookup, corrected).records(lines).withColumn("is_gained", is_gained)
-    history = History.of(events_among(records, ["is_gained"]), rules, with_params=False)
-
-    def opened_kind(split: DataFrame, is_team: str, name: str) -> DataFrame:
-        labelled = split.withColumn("kind", kind_of(F.col(is_team)))
-        return labelled.withColumn(name, F.when(is_marker(rules), F.col("kind")))
-
-    before = history.split.select("role", *EVENT_ORDER, "code", "params", "is_gained", "is_team")
-    new_scopes = pair_scopes(history.team_moves, history.slicing, corrected)
-    both = flag_covered(before, history.slicing.rereadable(new_scopes, "scopes"), history.slicing, "turns_team")
-    both = opened_kind(opened_kind(both, "is_team", "before"), "turns_team", "after")
-
-    was, becomes, is_old = F.col("is_team"), F.col("turns_team"), ~F.col("is_gained")
-    return both.groupBy("role").agg(
-        F.count_if("is_gained").alias("n_gained"),
-        F.count_if(is_old & ~was & becomes).alias("n_to_team"),
-        F.count_if(is_old & was & ~becomes).alias("n_to_personal"),
-        *(
-            F.greatest(F.count_if(F.col(rule_set) == kind) - 1, F.lit(0)).alias(f"{kind}_{rule_set}")
-            for kind in KINDS
-            for rule_set in ("before", "after")
-        ),
+    history = History.of_log(lines, LogParser(lookup, rules.corrected()), keep=["field_no"])
+    old_scopes = history.slicing.rereadable(pair_scopes(history.team_moves, history.slicing, rules))
+    both = flag_covered(history.events, history.slicing, was_team=old_scopes, is_team=history.scopes)
+
+    is_gained = "false" if rules.sale_roles else f"(field_no IS NULL AND {is_one_of('code', SALE_CODES)})"
+    segments = {
+        f"{kind}_{when}": f"greatest(count_if({is_marker(is_team)} AND {kind_of(is_team)} = '{kind}') - 1, 0)"
+        for kind in KINDS
+        for when, is_team in (("before", "was_team"), ("after", "is_team"))
+    }
+    moved = named(
+        n_gained=f"count_if({is_gained})",
+        n_to_team=f"count_if(NOT {is_gained} AND is_team AND NOT was_team)",
+        n_to_personal=f"count_if(NOT {is_gained} AND was_team AND NOT is_team)",
     )
+    return both.groupBy("role").agg(*moved, *named(**segments))

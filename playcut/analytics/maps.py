@@ -3,93 +3,83 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playcut.functions.events import EVENT_ORDER, map_code, mark_at, starts_grade
+from playcut.functions.events import EVENT_ORDER
+from playcut.functions.sql import named
 from playcut.operators.scan import following, latest, running_sum, scan
-from playcut.operators.slicing import plan_slices
+from playcut.operators.slicing import Slicing, sliced
+from playcut.operators.team_play import IS_MOVE
 from playcut.plans.history import History
-from playcut.sources.scratch import materialize
 
+# Wrapped in a struct, the null of a leave overwrites the map before it.
+_MAP_AFTER_MOVE = f"if({IS_MOVE}, struct(if(is_enter, map_code, NULL) AS map_code), NULL)"
 
-def count_visitors(moves: DataFrame) -> DataFrame:
+
+def count_visitors(annotated: DataFrame) -> DataFrame:
     """Per entered map: its enters and their distinct roles."""
-    enters = moves.where("is_enter").groupBy("map_code")
-    return enters.agg(F.count("*").alias("n_enters"), F.count_distinct("role").alias("n_roles"))
+    enters = annotated.where("is_enter").groupBy("map_code")
+    return enters.agg(*named(n_enters="count(*)", n_roles="count(DISTINCT role)"))
 
 
 def with_context(history: History) -> DataFrame:
-    """The events with the `grade` their role had and the `map_code` it was in, if these are known."""
-    rules = history.rules
-    is_move = F.col("code").isin(*rules.move_codes)
-    # Wrapped in structs, a missing grade and a left map overwrite the value before them.
-    events = history.events.withColumns(
-        {
-            "_new_grade": F.when(starts_grade(rules), F.struct(mark_at(rules.grade_position).alias("grade"))),
-            "_move": F.when(is_move, F.struct("code", map_code().alias("map_code"))),
-        }
+    """Every event with the `grade` its role had and the `map_code` it was in, if these are known."""
+    known = scan(
+        history.events,
+        history.slicing,
+        relevant=history.landmarks,
+        level=latest("if(starts_grade, struct(grade), NULL)"),
+        place=latest(_MAP_AFTER_MOVE),
     )
-    known = scan(events, history.slicing, _grade=latest(F.col("_new_grade")), _last_move=latest(F.col("_move")))
-    is_inside = is_move | (F.col("_last_move.code") == rules.enter_code)
-    current_map = F.when(is_inside, F.col("_last_move.map_code")).alias("map_code")
-    return known.select(*history.events.columns, "_grade.grade", current_map)
+    return known.selectExpr("line_id", "pos", "role", "level.grade", "coalesce(map_code, place.map_code) AS map_code")
 
 
-def match_visits(history: History) -> DataFrame:
-    """One row per enter, with `leave_ms` if the role's next move in that map is a leave."""
-    moves = history.moves.select(
-        "role", *EVENT_ORDER, "map_code", "is_enter", mark_at(history.rules.map_position).alias("map_id")
-    )
-    paired = scan(moves, history.slicing, ["map_code"], next=following(F.struct("is_enter", "ts_ms")))
-    return paired.where("is_enter").select(
-        *("line_id", "pos", "role", "map_code", "map_id"),
-        F.col("ts_ms").alias("enter_ms"),
-        F.when(~F.col("next.is_enter"), F.col("next.ts_ms")).alias("leave_ms"),
+def match_visits(moves: DataFrame, slicing: Slicing) -> DataFrame:
+    """The enters with `enter_ms`, and with `leave_ms` if the role's next move in that map is a leave."""
+    paired = scan(moves, slicing, ["map_code"], _next=following("struct(is_enter, ts_ms)"))
+    return paired.where("is_enter").selectExpr(
+        "* EXCEPT (_next)", "ts_ms AS enter_ms", "if(_next.is_enter, NULL, _next.ts_ms) AS leave_ms"
     )
 
 
-def flag_team_maps(rows: DataFrame, team_maps: DataFrame) -> DataFrame:
-    """Add `is_team_map` to rows that have a `map_code`."""
-    joined = rows.join(team_maps, "map_code", "left")
-    return joined.select(*rows.columns, F.col("n_enters").isNotNull().alias("is_team_map"))
-
-
 def peak_occupancy(visits: DataFrame) -> DataFrame:
     """Per kind of map: its finished visits, their total length, and the most it held at once and when."""
-    arrival = F.struct(F.col("enter_ms").alias("ts_ms"), F.lit(1).alias("step"))
-    departure = F.struct(F.col("leave_ms").alias("ts_ms"), F.lit(-1).alias("step"))
-    length_ms = F.col("leave_ms") - F.col("enter_ms")
-    arrives = F.col("step") == 1
     instants = (
-        visits.where(F.col("map_id").isNotNull() & (length_ms > 0))
-        .select("map_id", length_ms.alias("length_ms"), F.inline(F.array(arrival, departure)))
-        .groupBy("map_id", "ts_ms")
-        .agg(
-            F.sum("step").alias("change"),
-            F.count_if(arrives).alias("arrivals"),
-            F.sum(F.when(arrives, F.col("length_ms"))).alias("stay_ms"),
-        )
+        visits.where("map_id IS NOT NULL AND leave_ms > enter_ms")
+        .selectExpr("map_id", "leave_ms - enter_ms AS stay_ms", "stack(2, enter_ms, 1, leave_ms, -1) AS (at_ms, step)")
+        .groupBy("map_id", "at_ms")
+        .agg(*named(change="sum(step)", arrivals="count_if(step = 1)", stay_ms="sum(stay_ms) FILTER (WHERE step = 1)"))
     )
-    instants = materialize(instants, "instants")
-    levels = scan(instants, plan_slices(instants, ["map_id"], ["ts_ms"]), present=running_sum(F.col("change")))
+    levels = scan(*sliced(instants, ["map_id"], ["at_ms"]), present=running_sum("change"))
     return levels.groupBy("map_id").agg(
-        F.sum("arrivals").alias("n_visits"),
-        F.sum("stay_ms").alias("total_ms"),
-        F.max("present").alias("peak"),
-        F.min_by("ts_ms", F.struct(-F.col("present"), "ts_ms")).alias("peak_ms"),
+        *named(n_visits="sum(arrivals)", total_ms="sum(stay_ms)"),
+        *named(peak="max(present)", peak_ms="min_by(at_ms, struct(-present, at_ms))"),
     )
 
 
 def team_timelines(history: History) -> DataFrame:
-    """Per team map: all that its visitors did inside it, as one list of `millis@role@code` in event order."""
-    located = with_context(history).where(F.col("map_code").isNotNull())
-    located = materialize(located.select("map_code", *EVENT_ORDER, "role", "code"), "located")
-    # A town can hold much of the log; its events must be dropped before anything is grouped by map.
-    in_team_maps = plan_slices(located, ["map_code"], EVENT_ORDER).join(located, history.team_maps, "left_semi")
-    entry = F.struct(*EVENT_ORDER, F.concat_ws("@", "ts_ms", "role", "code").alias("text"))
-    return in_team_maps.groupBy("map_code").agg(
-        F.size(F.collect_set("role")).cast("bigint").alias("n_roles"),
-        F.min("ts_ms").alias("start_ms"),
-        F.max("ts_ms").alias("end_ms"),
-        F.sort_array(F.collect_list(entry))["text"].alias("timeline"),
+    """Per team map: all that its visitors did inside it, as one list of `millis@role@code` in event order.
+
+    The moves carry their map's status into the scan, so the events of towns, which may be much of the log,
+    are dropped before anything is joined or grouped by map.
+    """
+    columns = ["role", *EVENT_ORDER, "code"]
+    moves = history.moves.selectExpr(
+        *columns,
+        "if(is_team_map, map_code, NULL) AS own_map",
+        "struct(if(is_team_map AND is_enter, map_code, NULL) AS map_code) AS after_move",
+    )
+    events = history.events.where(f"NOT {IS_MOVE}").select(*columns).unionByName(moves, allowMissingColumns=True)
+    entry = f"struct({', '.join(EVENT_ORDER)}, concat_ws('@', ts_ms, role, code) AS text)"
+    timeline = named(
+        n_roles="bigint(size(collect_set(role)))",
+        start_ms="min(ts_ms)",
+        end_ms="max(ts_ms)",
+        timeline=f"sort_array(collect_list({entry})).text",
+    )
+    return (
+        scan(events, history.slicing, relevant=moves, place=latest("after_move"))
+        .selectExpr(*columns, "coalesce(own_map, place.map_code) AS map_code")
+        .where("map_code IS NOT NULL")
+        .groupBy("map_code")
+        .agg(*timeline)
     )

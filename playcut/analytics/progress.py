@@ -2,95 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from playcut.functions.events import event_date, is_first_enter, mark_at
+from playcut.functions.events import EVENT_DATE
+from playcut.functions.sql import named
 from playcut.functions.text import is_exactly
+from playcut.operators.joins import look_up
 from playcut.operators.scan import overall, running_sum, scan
-from playcut.operators.slicing import plan_slices
+from playcut.operators.slicing import sliced
 from playcut.rules import PERSONAL, Rules
-from playcut.sources.scratch import materialize
+from playcut.sources.scratch import checkpoint, checkpoint_with_totals
 
 RETURN_DAYS = (1, 7)
 
 
-def mark_statistics(markers: DataFrame) -> DataFrame:
+def mark_statistics(marker_gaps: DataFrame) -> DataFrame:
     """Per kind and mark: its segments and roles, their lengths in events, and exact duration percentiles."""
-    segments = materialize(_marked_segments(markers), "segments")
+    marked = marker_gaps.where("mark IS NOT NULL AND gap_ms IS NOT NULL")
+    segments = checkpoint(marked.select("kind", "role", "mark", "gap_events", "gap_ms"))
     sizes = segments.groupBy("kind", "mark").agg(
-        F.count("*").alias("n_segments"),
-        F.count_distinct("role").alias("n_roles"),
-        F.avg("gap_events").alias("mean_events"),
-        F.max("gap_events").alias("max_events"),
+        *named(n_segments="count(*)", n_roles="count(DISTINCT role)"),
+        *named(mean_events="avg(gap_events)", max_events="max(gap_events)"),
     )
-
-    def percentile(percent: int) -> Column:
-        is_reached = F.col("n_up_to") * 100 >= F.col("n_all") * percent
-        return F.min(F.when(is_reached, F.col("gap_ms"))).alias(f"p{percent}_ms")
-
-    durations = _duration_ranks(segments).groupBy("kind", "mark").agg(percentile(50), percentile(90))
+    percentiles = {f"p{p}_ms": f"min(gap_ms) FILTER (WHERE 100 * n_up_to >= {p} * n_all)" for p in (50, 90)}
+    durations = _duration_ranks(segments).groupBy("kind", "mark").agg(*named(**percentiles))
     return sizes.join(durations, ["kind", "mark"])
 
 
-def leveling_speed(markers: DataFrame) -> DataFrame:
+def leveling_speed(timed_markers: DataFrame) -> DataFrame:
     """Per role: the mean and least slowness of its grades, a mid-rank among all segments of the same grade."""
-    timed = _marked_segments(markers).where((F.col("kind") == PERSONAL) & (F.col("gap_ms") > 0))
-    segments = materialize(timed, "segments")
-    slowness = (F.col("n_up_to") - F.col("n_equal") / 2) / F.col("n_all")
-    ranked = segments.join(_duration_ranks(segments), ["kind", "mark", "gap_ms"])
-    return ranked.groupBy("role").agg(
-        F.count("*").alias("n_segments"),
-        F.avg(slowness).alias("mean_slowness"),
-        F.min(slowness).alias("min_slowness"),
-    )
+    grades = timed_markers.where(f"kind = '{PERSONAL}' AND mark IS NOT NULL AND gap_ms > 0")
+    segments = checkpoint(grades.select("kind", "role", "marker_no", "mark", "gap_ms"))
+    slowness = _duration_ranks(segments).selectExpr("mark", "gap_ms", "(n_up_to - n_equal / 2) / n_all AS slowness")
+    ranked = look_up(segments, slowness, ["mark", "gap_ms"], ["role", "marker_no"]).groupBy("role")
+    return ranked.agg(*named(n_segments="count(*)", mean_slowness="avg(slowness)", min_slowness="min(slowness)"))
 
 
-def funnel(events: DataFrame, rules: Rules) -> DataFrame:
+def funnel(annotated: DataFrame, rules: Rules) -> DataFrame:
     """Per grade from 1 to the highest: the new roles that stopped there and those that reached it."""
-    text = mark_at(rules.grade_position)
-    grade = F.when((F.col("code") == rules.upgrade_code) & is_exactly(text, "[0-9]{1,3}"), text.try_cast("int"))
-    roles = events.groupBy("role").agg(
-        F.bool_or(is_first_enter(rules)).alias("is_new"), F.greatest(F.max(grade), F.lit(1)).alias("top")
-    )
-    # Grades have at most three digits, so their counts fit in one small map.
-    stops = roles.where("is_new").groupBy("top").agg(F.count("*").alias("n"))
-    stops = stops.agg(F.collect_list(F.struct("top", "n")).alias("stops"), F.max("top").alias("highest"))
-
-    def roles_from(lowest: Column) -> Column:
-        at_least = F.filter("stops", lambda stop: stop["top"] >= lowest)
-        return F.aggregate(at_least, F.lit(0).cast("bigint"), lambda total, stop: total + stop["n"])
-
-    this = F.col("grade")
-    return stops.select("stops", F.explode(F.sequence(F.lit(1), "highest")).alias("grade")).select(
-        "grade",
-        (roles_from(this) - roles_from(this + 1)).alias("n_stopped"),
-        roles_from(this).alias("n_reached"),
-        (roles_from(this) / roles_from(F.lit(1))).alias("reached_share"),
+    grade = f"if(code = '{rules.upgrade_code}' AND {is_exactly('grade', '[0-9]{1,3}')}, try_cast(grade AS int), 1)"
+    roles = annotated.groupBy("role").agg(*named(is_new="bool_or(is_first_enter)", top=f"greatest(max({grade}), 1)"))
+    stops = roles.where("is_new").groupBy("top").agg(*named(n="count(*)"))
+    stops, totals = checkpoint_with_totals(stops, n_new="coalesce(sum(n), 0)")
+    # Grades have at most three digits, which bounds the rows from here on.
+    return (
+        stops.selectExpr("*", "explode(sequence(1, top)) AS grade")
+        .groupBy("grade")
+        .agg(*named(n_stopped="sum(if(grade = top, n, 0))", n_reached="sum(n)"))
+        .selectExpr("*", f"n_reached / {totals.n_new} AS reached_share")
     )
 
 
-def retention(split: DataFrame, rules: Rules) -> DataFrame:
-    """New roles by first day and by whether they teamed up on it, and how many were back after 1 and 7 days."""
-    days = split.groupBy("role", event_date().alias("day")).agg(
-        F.bool_or(is_first_enter(rules)).alias("began"), F.bool_or("is_team").alias("teamed")
+def retention(split: DataFrame) -> DataFrame:
+    """New roles by first day and by whether they teamed up on it, and how many were back after 1 and 7 days.
+
+    Events are reduced to one row per role and day first, so the calendar bounds a role's list of days.
+    """
+    first_day = "min(struct(day AS cohort_date, teamed)) FILTER (WHERE began)"
+    returns = {f"n_day{n}": f"count_if(array_contains(days, date_add(cohort_date, {n})))" for n in RETURN_DAYS}
+    return (
+        split.groupBy("role", *named(day=EVENT_DATE))
+        .agg(*named(began="bool_or(is_first_enter)", teamed="bool_or(is_team)"))
+        .groupBy("role")
+        .agg(*named(first_day=first_day, days="collect_list(day)"))
+        .where("first_day IS NOT NULL")
+        .select("first_day.*", "days")
+        .groupBy("cohort_date", "teamed")
+        .agg(*named(n_roles="count(*)", **returns))
     )
-    first_day = F.min(F.when(F.col("began"), F.struct(F.col("day").alias("cohort_date"), "teamed")))
-    roles = days.groupBy("role").agg(first_day.alias("first_day"), F.collect_list("day").alias("days"))
-    returns = [
-        F.count_if(F.array_contains("days", F.date_add("cohort_date", n))).alias(f"n_day{n}") for n in RETURN_DAYS
-    ]
-    new_roles = roles.where(F.col("first_day").isNotNull()).select("first_day.*", "days")
-    return new_roles.groupBy("cohort_date", "teamed").agg(F.count("*").alias("n_roles"), *returns)
-
-
-def _marked_segments(markers: DataFrame) -> DataFrame:
-    return markers.select("kind", "role", "mark", "gap_events", "gap_ms").dropna(subset=["mark", "gap_ms"])
 
 
 def _duration_ranks(segments: DataFrame) -> DataFrame:
     """Per kind, mark and duration: the segments that take as long, at most as long, and all of them."""
-    counts = segments.groupBy("kind", "mark", "gap_ms").agg(F.count("*").alias("n_equal"))
-    counts = materialize(counts, "durations")
-    slicing = plan_slices(counts, ["kind", "mark"], ["gap_ms"])
-    return scan(counts, slicing, n_up_to=running_sum(F.col("n_equal")), n_all=overall(F.sum, F.col("n_equal")))
+    counts = segments.groupBy("kind", "mark", "gap_ms").agg(*named(n_equal="count(*)"))
+    counts, slicing = sliced(counts, ["kind", "mark"], ["gap_ms"])
+    return scan(counts, slicing, n_up_to=running_sum("n_equal"), n_all=overall("sum", "n_equal"))

@@ -2,82 +2,76 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from playcut.functions.events import event_date, field, fields
+from playcut.functions.events import EVENT_DATE, FIELDS, field
 from playcut.functions.roles import SPECIAL_CODE_ERRORS, role_id
-from playcut.operators.parsing import LogParser, is_valid
+from playcut.functions.sql import is_one_of, named
+from playcut.operators.joins import look_up
+from playcut.operators.parsing import IS_VALID, LogParser
 from playcut.operators.scan import previous, scan
-from playcut.operators.slicing import plan_slices
-from playcut.sources.scratch import materialize
+from playcut.operators.slicing import sliced
+from playcut.sources.scratch import checkpoint, checkpoint_with_totals
 
 
 def break_down_errors(records: DataFrame) -> DataFrame:
     """Per combination of errors and event code: how many records and lines it rejects, and what they lack."""
-    rejected_line = F.when(~is_valid(), F.col("line_id"))
-    parts = {"role": "role", "time": "ts_text", "code": "code", "params": "params"}
-    groups = records.groupBy("errs", "code").agg(
-        F.count("*").alias("n_records"),
-        F.count_distinct(rejected_line).alias("n_lines"),
-        *(F.count_if(F.col(column).isNull()).alias(f"n_bad_{part}") for part, column in parts.items()),
-        F.min("line_id").alias("first_line_id"),
+    counts = named(
+        n_records="count(*)",
+        n_lines=f"count(DISTINCT if({IS_VALID}, NULL, line_id))",
+        n_bad_role="count_if(role IS NULL)",
+        n_bad_time="count_if(ts_text IS NULL)",
+        n_bad_code="count_if(code IS NULL)",
+        n_bad_params="count_if(params IS NULL)",
+        first_line_id="min(line_id)",
     )
-    groups = materialize(groups, "errors")
-    n_all = groups.agg(F.sum("n_records")).first()[0]
-    return groups.where(~is_valid()).withColumn("share", F.col("n_records") / F.lit(n_all))
+    groups = records.groupBy("errs", "code").agg(*counts)
+    groups, totals = checkpoint_with_totals(groups, n_records="coalesce(sum(n_records), 0)")
+    return groups.where(f"NOT {IS_VALID}").selectExpr("*", f"n_records / {totals.n_records} AS share")
 
 
 def rate_files(records: DataFrame) -> DataFrame:
     """Per delivered file: its lines, and those that are invalid, repeated, late or out of order."""
     # A line's first record speaks for the line; further ones matter only if they are invalid.
-    is_line = F.col("pos") == 0
-    facts = records.where(is_line | ~is_valid()).select(
-        *("file_name", "line_id", "ts_ms", is_line.alias("is_line")),
-        F.when(~is_valid(), F.col("line_id")).alias("invalid_line"),
-        (is_line & (event_date() < F.col("delivered_on"))).alias("is_late"),
-        F.when(is_line & F.col("ts_text").isNotNull(), F.col("line")).alias("timed_text"),
+    facts = records.where(f"pos = 0 OR NOT {IS_VALID}").selectExpr(
+        *("file_name", "line_id", "pos", "ts_ms"),
+        f"if({IS_VALID}, NULL, line_id) AS invalid_line",
+        f"pos = 0 AND {EVENT_DATE} < delivered_on AS is_late",
+        "if(pos = 0 AND ts_text IS NOT NULL, line, NULL) AS timed_line",
     )
-    facts = materialize(facts, "lines")
-    timed = facts.where(F.col("is_line") & F.col("ts_ms").isNotNull())
+    facts, slicing = sliced(facts, ["file_name"], ["line_id"])
+    timed = facts.where("timed_line IS NOT NULL")
 
     totals = facts.groupBy("file_name").agg(
-        F.count_if("is_line").alias("n_lines"),
-        F.count_distinct("invalid_line").alias("n_invalid"),
-        F.count_if("is_late").alias("n_late"),
-        F.min("ts_ms").alias("first_ms"),
-        F.max("ts_ms").alias("last_ms"),
-    )
-    originals = timed.groupBy("timed_text").agg(F.min_by("file_name", "line_id").alias("file_name"))
-    originals = originals.groupBy("file_name").agg(F.count("*").alias("n_originals"))
-    in_order = scan(timed, plan_slices(facts, ["file_name"], ["line_id"]), before_ms=previous(F.col("ts_ms")))
-    order = in_order.groupBy("file_name").agg(
-        F.count("*").alias("n_timed"), F.count_if(F.col("ts_ms") < F.col("before_ms")).alias("n_backward")
+        *named(n_lines="count_if(pos = 0)", n_invalid="count(DISTINCT invalid_line)", n_late="count_if(is_late)"),
+        *named(n_timed="count(timed_line)", first_ms="min(ts_ms)", last_ms="max(ts_ms)"),
     )
-    files = reduce(lambda left, right: left.join(right, "file_name", "left"), [totals, originals, order])
-    return files.fillna(0, ["n_timed", "n_originals", "n_backward"]).select(
-        *("file_name", "n_lines", "n_invalid"),
-        (F.col("n_timed") - F.col("n_originals")).alias("n_repeats"),
-        *("n_late", "n_backward", "first_ms", "last_ms"),
+    first_copies = timed.groupBy("timed_line").agg(*named(file_name="min_by(file_name, line_id)"))
+    originals = first_copies.groupBy("file_name").agg(*named(n_originals="count(*)"))
+    in_order = scan(timed, slicing, before_ms=previous("ts_ms"))
+    backward = in_order.groupBy("file_name").agg(*named(n_backward="count_if(ts_ms < before_ms)"))
+    return (
+        totals.join(originals, "file_name", "left")
+        .join(backward, "file_name", "left")
+        .selectExpr(
+            *("file_name", "n_lines", "n_invalid", "n_timed - coalesce(n_originals, 0) AS n_repeats", "n_late"),
+            *("coalesce(n_backward, 0) AS n_backward", "first_ms", "last_ms"),
+        )
     )
 
 
 def audit_lookup(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per code and listed position: in how many lines that field is a role id, missing or something else."""
-    listed = lookup.select("code", F.explode("positions").alias("field_no"))
-    listed = listed.groupBy("code", "field_no").agg(F.count("*").alias("n_listed"))
+    entries = lookup.selectExpr("code", "explode(positions) AS field_no")
+    listed = entries.groupBy("code", "field_no").agg(*named(n_listed="count(*)"))
 
-    each_once = LogParser(lookup.withColumn("positions", F.array_distinct("positions")))
-    found = each_once.listed_candidates(lines).groupBy("code", "field_no")
-    usage = found.agg(
-        F.count("*").alias("n_lines"),
-        F.count(role_id(F.col("candidate"))).alias("n_role"),
-        F.count_if(field(F.col("field_no")).isNull()).alias("n_missing"),
+    each_once = LogParser(lookup.selectExpr("code", "array_distinct(positions) AS positions"))
+    counts = named(
+        n_lines="count(*)", n_role=f"count({role_id('candidate')})", n_missing=f"count_if({field('field_no')} IS NULL)"
     )
+    usage = each_once.listed_candidates(lines).groupBy("code", "field_no").agg(*counts)
     audited = listed.join(usage, ["code", "field_no"], "left").fillna(0)
-    return audited.withColumn("n_other", F.col("n_lines") - F.col("n_role") - F.col("n_missing"))
+    return audited.selectExpr("*", "n_lines - n_role - n_missing AS n_other")
 
 
 def suggest_positions(records: DataFrame) -> DataFrame:
@@ -85,34 +79,26 @@ def suggest_positions(records: DataFrame) -> DataFrame:
 
     A field with a `known_share` near 1 is the position that the lookup should list.
     """
-    no_rule = F.col("field_no").isNull() & ~F.col("code").isin(*SPECIAL_CODE_ERRORS)
-    role_like = F.when(no_rule, F.transform(fields(), role_id))
-    # One pass gathers both sides: the fields of uncovered lines, and, with a null field, the known roles.
-    sightings = (
-        records.select("code", "role", "errs", F.posexplode_outer(role_like).alias("field_no", "seen"))
-        .groupBy(
-            F.when(F.col("field_no").isNotNull(), F.col("code")).alias("code"),
-            "field_no",
-            F.when(is_valid(), F.col("role")).otherwise(F.col("seen")).alias("role"),
-        )
-        .agg(F.count("*").alias("n"))
-    )
-    sightings = materialize(sightings, "sightings")
-    known = sightings.where(F.col("field_no").isNull()).select("role", F.lit(True).alias("is_known"))
-    per_field = (
-        sightings.where(F.col("field_no").isNotNull())
-        .join(known, "role", "left")
-        .groupBy("code", "field_no")
-        .agg(
-            F.sum("n").alias("n_having"),
-            F.sum(F.when(F.col("role").isNotNull(), F.col("n"))).alias("n_role_like"),
-            F.sum(F.when(F.col("is_known"), F.col("n")).otherwise(0)).alias("n_known"),
+    has_no_rule = f"field_no IS NULL AND NOT {is_one_of('code', SPECIAL_CODE_ERRORS)}"
+    # The extra field gives every uncovered line a field 0, by which the lines are counted.
+    uncovered_fields = f"if({has_no_rule}, array_append({FIELDS}, ''), NULL)"
+    # One pass gathers both sides: the fields of uncovered lines and, without a field, the known roles.
+    sightings = checkpoint(
+        records.selectExpr("code", "role", "errs", f"posexplode_outer({uncovered_fields}) AS (place, text)")
+        .selectExpr(
+            "if(place IS NULL, NULL, code) AS code",
+            "place AS field_no",
+            f"if({IS_VALID}, role, {role_id('text')}) AS role",
         )
+        .groupBy("code", "field_no", "role")
+        .agg(*named(n="count(*)"))
     )
-    # Every line has a field 0, so the largest count of a code is its number of lines.
-    n_lines = F.max("n_having").over(Window.partitionBy("code"))
+    known = sightings.where("field_no IS NULL").selectExpr("role", "true AS is_known")
+    role_like = sightings.where("field_no IS NOT NULL AND role IS NOT NULL")
+    per_field = look_up(role_like, known, ["role"], ["code", "field_no"], "left").groupBy("code", "field_no")
+    per_code = sightings.where("field_no = 0").groupBy("code").agg(*named(n_lines="sum(n)"))
     return (
-        per_field.select("code", "field_no", n_lines.alias("n_lines"), "n_role_like", "n_known")
-        .where(F.col("n_role_like") > 0)
-        .withColumn("known_share", F.col("n_known") / F.col("n_lines"))
+        per_field.agg(*named(n_role_like="sum(n)", n_known="sum(if(is_known, n, 0))"))
+        .join(per_code, "code")
+        .selectExpr("code", "field_no", "n_lines", "n_role_like", "n_known", "n_known / n_lines AS known_share")
     )

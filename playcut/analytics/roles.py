@@ -6,77 +6,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcut.analytics.social import map_rosters, teammate_edges
-from playcut.functions.clock import SESSION_GAP_MS
-from playcut.functions.events import event_date, event_text
+from playcut.functions.clock import SESSION_GAP_MS, utc_date
+from playcut.functions.events import EVENT_DATE, EVENT_ORDER, EVENT_TEXT
 from playcut.functions.roles import without_leading_zeros
+from playcut.functions.sql import literal, named
 from playcut.functions.text import is_exactly
 from playcut.operators.parsing import LogParser
 from playcut.operators.scan import overall, previous, row_number, scan
-from playcut.operators.slicing import Slicing
-from playcut.operators.team_play import team_enters
-from playcut.plans.history import History
+from playcut.operators.slicing import Slicing, sliced
+from playcut.plans.history import ROLE, History
 
 
-def number_events(history: History) -> DataFrame:
+def number_events(events: DataFrame, slicing: Slicing) -> DataFrame:
     """Every role's history, one row per event, with its place `seq_no` and the role's `n_events`."""
-    numbered = scan(history.events, history.slicing, seq_no=row_number(), n_events=overall(F.sum, F.lit(1)))
-    return numbered.select("role", "seq_no", "n_events", "line_id", "pos", event_text().alias("event_text"))
+    numbered = scan(events, slicing, seq_no=row_number(), n_events=overall("sum", "1"))
+    return numbered.selectExpr("role", "seq_no", "n_events", "line_id", "pos", f"{EVENT_TEXT} AS event_text")
 
 
-def with_gaps(events: DataFrame, slicing: Slicing) -> DataFrame:
-    """Add `gap_ms`, the time since the role's previous event, and `seq_no`."""
-    placed = scan(events, slicing, seq_no=row_number(), _before_ms=previous(F.col("ts_ms")))
-    return placed.withColumn("gap_ms", F.col("ts_ms") - F.col("_before_ms")).drop("_before_ms")
+def with_gaps(events: DataFrame, slicing: Slicing, relevant: DataFrame | None = None) -> DataFrame:
+    """Add `gap_ms`, the time since the role's previous event. `relevant` is as in `scan`."""
+    placed = scan(events, slicing, relevant=relevant, _before_ms=previous("ts_ms"))
+    return placed.selectExpr("* EXCEPT (_before_ms)", "ts_ms - _before_ms AS gap_ms")
 
 
 def last_logged_role(events: DataFrame) -> str | None:
     """The role of the last event in reading order, if there is any event."""
-    last = events.orderBy(F.desc("line_id"), F.desc("pos")).select("role").first()
-    return last and last["role"]
+    return events.agg(F.expr("max_by(role, struct(line_id, pos))")).first()[0]
 
 
 def trace(lines: DataFrame, parser: LogParser, role: str) -> DataFrame:
     """One role's events in order, with their files. Only lines that contain its digits are parsed."""
-    role = role.lstrip("0") or "0"
-    events = parser.events(lines.where(F.col("line").contains(role)), keep=["file_name"])
-    history = History.of(events.where(F.col("role") == role), parser.rules)
-    return with_gaps(history.events, history.slicing).select(
-        "seq_no", "role", "line_id", "file_name", "gap_ms", event_text().alias("event_text")
+    wanted = literal(role.lstrip("0") or "0")
+    events = parser.events(lines.where(f"contains(line, {wanted})"), keep=["file_name"]).where(f"role = {wanted}")
+    placed = scan(*sliced(events, ROLE, EVENT_ORDER), seq_no=row_number(), before_ms=previous("ts_ms"))
+    return placed.selectExpr(
+        "seq_no", "role", "line_id", "file_name", "ts_ms - before_ms AS gap_ms", f"{EVENT_TEXT} AS event_text"
     )
 
 
 def describe_roles(history: History) -> DataFrame:
     """Per role: volume, variety, team play and rhythm. Pauses between sessions don't count as gaps."""
-    pause = F.when(F.col("gap_ms") <= SESSION_GAP_MS, F.col("gap_ms"))
-    rhythm = with_gaps(history.split, history.slicing).groupBy("role")
-    rhythm = rhythm.agg(
-        F.count("*").alias("n_events"),
-        F.count_distinct(event_date()).alias("n_days"),
-        F.avg(F.col("is_team").cast("int")).alias("team_share"),
-        F.avg(pause).alias("mean_gap_ms"),
-        F.stddev_pop(pause).alias("sd_gap_ms"),
+    gap = f"if(gap_ms <= {SESSION_GAP_MS}, gap_ms, NULL)"
+    per_code = named(
+        n="count(*)",
+        new_days=f"count_if({EVENT_DATE} IS DISTINCT FROM {utc_date('ts_ms - gap_ms')})",
+        in_team="count_if(is_team)",
+        gaps=f"count({gap})",
+        # A role's gaps add up to no more than the span of the log, so these exact sums cannot overflow.
+        gap_sum=f"sum({gap})",
+        gap_squares=f"sum({gap} * {gap})",
     )
-
-    n = F.col("count")
-    entropy = F.when(F.count("*") > 1, F.log2(F.sum(n)) - F.sum(n * F.log2(n)) / F.sum(n)).otherwise(0.0)
-    variety = history.events.groupBy("role", "code").count().groupBy("role")
-    variety = variety.agg(F.count("*").alias("n_codes"), entropy.alias("code_entropy"))
-
-    edges = teammate_edges(map_rosters(team_enters(history.moves, history.rules)))
-    ends = edges.select(F.explode(F.array("role_a", "role_b")).alias("role"))
-    company = ends.groupBy("role").agg(F.count("*").alias("n_teammates"))
-
-    described = rhythm.join(variety, "role").join(company, "role", "left").fillna(0, ["n_teammates"])
-    return described.select(
-        *("role", "n_events", "n_days", "n_codes", "code_entropy"),
-        *("team_share", "mean_gap_ms", "sd_gap_ms", "n_teammates"),
+    spread = "cast(sum(gaps) AS decimal(18)) * sum(gap_squares) - cast(sum(gap_sum) AS decimal(18)) * sum(gap_sum)"
+    per_role = named(
+        n_events="sum(n)",
+        n_days="sum(new_days)",
+        n_codes="count(*)",
+        code_entropy="if(count(*) > 1, log2(sum(n)) - sum(n * log2(n)) / sum(n), 0)",
+        team_share="sum(in_team) / sum(n)",
+        mean_gap_ms="try_divide(sum(gap_sum), sum(gaps))",
+        sd_gap_ms=f"try_divide(sqrt({spread}), sum(gaps))",
     )
+    events = with_gaps(history.split, history.slicing, relevant=history.events)
+    behaviour = events.groupBy("role", "code").agg(*per_code).groupBy("role").agg(*per_role)
+
+    edges = teammate_edges(map_rosters(history.team_moves.where("is_enter")))
+    company = edges.selectExpr("explode(array(role_a, role_b)) AS role").groupBy("role").agg(*named(n_teammates="count(*)"))
+    return behaviour.join(company, "role", "left").fillna(0, ["n_teammates"])
 
 
 def settle_verdicts(labels: DataFrame) -> DataFrame:
     """`(role, is_bot, disputed)` from labels that may repeat and disagree. The latest wins; on a tie, true."""
-    usable = labels.where(F.col("is_bot").isNotNull() & is_exactly(F.col("role_id"), "[0-9]{1,12}"))
-    return usable.groupBy(without_leading_zeros(F.col("role_id")).alias("role")).agg(
-        F.max(F.struct("reviewed_at", "is_bot"))["is_bot"].alias("is_bot"),
-        (F.bool_or("is_bot") & ~F.bool_and("is_bot")).alias("disputed"),
+    return (
+        labels.where(f"is_bot IS NOT NULL AND {is_exactly('role_id', '[0-9]{1,12}')}")
+        .selectExpr(f"{without_leading_zeros('role_id')} AS role", "is_bot AS verdict", "reviewed_at")
+        .groupBy("role")
+        .agg(*named(is_bot="max(struct(reviewed_at, verdict)).verdict", disputed="min(verdict) != max(verdict)"))
     )

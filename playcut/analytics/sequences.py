@@ -2,118 +2,120 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from playcut.functions.sequences import CODE_SEPARATOR, neighbours, ngrams
+from playcut.functions.sequences import joined, neighbours, ngrams, occurrences
+from playcut.functions.sql import computed_once, literal, named
+from playcut.operators.joins import look_up
 from playcut.operators.scan import previous, scan
-from playcut.operators.slicing import plan_slices
+from playcut.operators.slicing import sliced
+from playcut.session import run_together
+from playcut.sources.scratch import checkpoint
 
+_TRANSITION = ["kind", "from_code", "to_code"]
+# A code has no more successors than there are codes, which bounds this window.
+_SAME_ORIGIN = "PARTITION BY kind, from_code"
 _PATTERN_SCHEMA = "kind string, pattern string, n_codes int, n_segments bigint, support double"
 _FIRST_SURROGATE, _N_SURROGATES = 0xD800, 0x800
 
 
+def code_shares(sequences: DataFrame) -> DataFrame:
+    """One row per segment and distinct `code`, with its `n_events` there and their `share`. Needs no shuffle."""
+    bags = sequences.selectExpr("*", "explode(array_distinct(codes)) AS code")
+    counted = bags.selectExpr("*", f"{occurrences('codes', 'code')} AS n_events")
+    return counted.selectExpr("* EXCEPT (codes)", "n_events / size(codes) AS share")
+
+
 def code_weights(sequences: DataFrame) -> DataFrame:
     """Per segment and code: its count, its share, and its TF-IDF weight among the segments of that kind."""
-    bags = (
-        sequences.select("segment_id", "kind", F.size("codes").alias("length"), F.explode("codes").alias("code"))
-        .groupBy("segment_id", "kind", "length", "code")
-        .agg(F.count("*").alias("n_events"))
-    )
-    holders = _distinct_codes(sequences).groupBy("kind", "code").agg(F.count("*").alias("n_holding"))
-    rarity = holders.join(sequences.groupBy("kind").agg(F.count("*").alias("n_all")), "kind")
-    share = F.col("n_events") / F.col("length")
-    weight = share * F.ln(F.col("n_all") / F.col("n_holding"))
-    weighted = bags.join(rarity, ["kind", "code"])
-    return weighted.select("segment_id", "code", "n_events", share.alias("share"), weight.alias("weight"))
+    sequences = checkpoint(sequences.select("segment_id", "kind", "codes"))
+    bags = code_shares(sequences)
+    holders = bags.groupBy("kind", "code").agg(*named(n_holding="count(*)"))
+    rarity = holders.join(sequences.groupBy("kind").agg(*named(n_all="count(*)")), "kind")
+    weighted = look_up(bags, rarity, ["kind", "code"], ["segment_id"])
+    return weighted.selectExpr("segment_id", "code", "n_events", "share", "share * ln(n_all / n_holding) AS weight")
 
 
 def transition_probabilities(sequences: DataFrame) -> DataFrame:
     """Per kind and pair of neighbouring codes: how often, for how many roles and how likely it follows."""
-    counts = _transitions(sequences).groupBy("kind", "from_code", "to_code")
-    counts = counts.agg(F.count("*").alias("n_transitions"), F.count_distinct("role").alias("n_roles"))
-    return counts.withColumn("probability", F.col("n_transitions") / _from_same_code("n_transitions"))
+    return (
+        _transitions(sequences)
+        .groupBy(*_TRANSITION)
+        .agg(*named(n_transitions="count(*)", n_roles="count(DISTINCT role)"))
+        .selectExpr("*", f"n_transitions / sum(n_transitions) OVER ({_SAME_ORIGIN}) AS probability")
+    )
 
 
 def surprise(sequences: DataFrame) -> DataFrame:
     """Per segment: the mean and greatest surprise, in bits, of its transitions under add-one smoothing."""
-    pair = ["kind", "from_code", "to_code"]
-    vocabulary = _distinct_codes(sequences).groupBy("kind").agg(F.count_distinct("code").alias("n_codes"))
-    bits = F.log2((F.col("n_from") + F.col("n_codes")) / (F.col("count") + 1))
-    counts = _transitions(sequences).groupBy(*pair).count().withColumn("n_from", _from_same_code("count"))
-    model = counts.join(vocabulary, "kind").select(*pair, bits.alias("bits"))
-    scored = _transitions(sequences).join(model, pair).groupBy("segment_id")
-    return scored.agg(
-        F.count("*").cast("int").alias("n_transitions"),
-        F.avg("bits").alias("mean_bits"),
-        F.max("bits").alias("max_bits"),
+    sequences = checkpoint(sequences.select("segment_id", "kind", "codes"))
+    transitions = _transitions(sequences)
+    vocabulary = code_shares(sequences).groupBy("kind").agg(*named(n_codes="count(DISTINCT code)"))
+    model = (
+        transitions.groupBy(*_TRANSITION)
+        .agg(*named(n="count(*)"))
+        .join(vocabulary, "kind")
+        .selectExpr(*_TRANSITION, f"log2((sum(n) OVER ({_SAME_ORIGIN}) + n_codes) / (n + 1)) AS bits")
     )
+    scored = look_up(transitions, model, _TRANSITION, ["segment_id"]).groupBy("segment_id")
+    return scored.agg(*named(n_transitions="int(count(*))", mean_bits="avg(bits)", max_bits="max(bits)"))
 
 
 def top_trigrams(sequences: DataFrame, count: int = 10) -> DataFrame:
     """Per kind and mark: the `count` runs of three codes that most segments hold."""
-    # Each segment lists its distinct trigrams and then all of them, so one plain sum gives both counts.
-    listed = (
-        sequences.withColumn("all", ngrams(F.col("codes"), 3))
-        .withColumn("distinct", F.array_distinct("all"))
-        .select(
-            *("kind", "mark", F.size("distinct").alias("n_distinct")),
-            F.posexplode(F.concat("distinct", "all")).alias("index", "trigram"),
-        )
-    )
-    totals = listed.groupBy("kind", "mark", "trigram").agg(
-        F.count_if(F.col("index") < F.col("n_distinct")).alias("n_segments"),
-        F.count_if(F.col("index") >= F.col("n_distinct")).alias("n_occurrences"),
+    ranking = "PARTITION BY kind, mark ORDER BY n_segments DESC, n_occurrences DESC, trigram"
+    # Sorted, a segment's repeats of a trigram lie together, so the segment is counted at the first of them.
+    is_first = "trigram IS DISTINCT FROM get(trigrams, place - 1)"
+    return (
+        sequences.selectExpr("kind", "mark", f"{computed_once('sort_array(' + ngrams('codes', 3) + ')')} AS trigrams")
+        .selectExpr("*", "posexplode(trigrams) AS (place, trigram)")
+        .groupBy("kind", "mark", "trigram")
+        .agg(*named(n_segments=f"count_if({is_first})", n_occurrences="count(*)"))
+        .selectExpr("kind", "mark", f"row_number() OVER ({ranking}) AS place", "trigram", "n_segments", "n_occurrences")
+        .where(f"place <= {count:d}")
     )
-    ranking = Window.partitionBy("kind", "mark").orderBy(F.desc("n_segments"), F.desc("n_occurrences"), "trigram")
-    place = F.row_number().over(ranking).alias("place")
-    ranked = totals.select("kind", "mark", place, "trigram", "n_segments", "n_occurrences")
-    return ranked.where(F.col("place") <= count)
 
 
 def identical_sequences(sequences: DataFrame, min_length: int = 8) -> DataFrame:
     """The whole code sequences that different roles played alike, which points to one script."""
-    long_enough = sequences.where(F.size("codes") >= min_length)
-    alike = long_enough.groupBy("kind", F.array_join("codes", CODE_SEPARATOR).alias("codes")).agg(
-        F.count("*").alias("n_segments"),
-        F.count_distinct("role").alias("n_roles"),
-        F.count_distinct("mark").alias("n_marks"),
-        F.min("segment_id").alias("first_segment_id"),
+    counts = named(
+        n_segments="count(*)",
+        n_roles="count(DISTINCT role)",
+        n_marks="count(DISTINCT mark)",
+        first_segment_id="min(segment_id)",
     )
-    return alike.where(F.col("n_roles") > 1)
+    long_enough = sequences.where(f"size(codes) >= {min_length:d}")
+    return long_enough.groupBy("kind", *named(codes=joined("codes"))).agg(*counts).where("n_roles > 1")
 
 
-def edit_distance(first: Column, second: Column, alphabet: Column) -> Column:
+def edit_distance(first: str, second: str, alphabet: str) -> str:
     """The Levenshtein distance of two lists, given the list of all distinct values in them.
 
     Each value is spelled as one character, so the built-in function for texts does the work.
     """
 
-    def letter(value: Column) -> Column:
-        place = F.array_position(alphabet, value)
-        return F.lpad(F.hex(F.when(place < _FIRST_SURROGATE, place).otherwise(place + _N_SURROGATES)), 8, "0")
-
-    def spelled(values: Column) -> Column:
-        return F.decode(F.unhex(F.array_join(F.transform(values, letter), "")), "UTF-32")
+    def spelled(values: str) -> str:
+        places = f"transform({values}, value -> array_position({alphabet}, value))"
+        letter = f"lpad(hex(if(place < {_FIRST_SURROGATE}, place, place + {_N_SURROGATES})), 8, '0')"
+        return f"decode(unhex(array_join(transform({places}, place -> {letter}), '')), 'UTF-32')"
 
-    return F.levenshtein(spelled(first), spelled(second))
+    return f"levenshtein({spelled(first)}, {spelled(second)})"
 
 
 def successive_distances(sequences: DataFrame) -> DataFrame:
     """Per segment: the edit distance to the same role's previous segment of that kind."""
-    slicing = plan_slices(sequences, ["kind", "role"], ["start_ms", "segment_id"])
-    codes, earlier = F.col("codes"), F.col("before.codes")
+    sequences, slicing = sliced(sequences.drop("mark"), ["kind", "role"], ["start_ms", "segment_id"])
     return (
-        scan(sequences, slicing, before=previous(F.struct("segment_id", "codes")))
-        .where(F.col("before").isNotNull())
-        .withColumn("alphabet", F.array_union(codes, earlier))
-        .withColumn("distance", edit_distance(codes, earlier, F.col("alphabet")))
-        .select(
-            *("segment_id", F.col("before.segment_id").alias("previous_id"), "distance"),
-            (F.col("distance") / F.greatest(F.size(codes), F.size(earlier))).alias("relative_distance"),
+        scan(sequences, slicing, earlier=previous("struct(segment_id, codes)"))
+        .where("earlier IS NOT NULL")
+        .selectExpr("*", f"{computed_once('array_union(codes, earlier.codes)')} AS alphabet")
+        .selectExpr("*", f"{edit_distance('codes', 'earlier.codes', 'alphabet')} AS distance")
+        .selectExpr(
+            *("segment_id", "earlier.segment_id AS previous_id", "distance"),
+            "distance / greatest(size(codes), size(earlier.codes)) AS relative_distance",
         )
     )
 
@@ -121,33 +123,20 @@ def successive_distances(sequences: DataFrame) -> DataFrame:
 def frequent_patterns(sequences: DataFrame, one_in: int = 20, max_length: int = 4) -> DataFrame:
     """Per kind: the lists of two or more codes that one in `one_in` segments hold in order, gaps allowed."""
     spark = sequences.sparkSession
+    itemsets = checkpoint(sequences.selectExpr("kind", "transform(codes, code -> array(code)) AS sequence"))
 
     def mine(kind: str, n_segments: int) -> DataFrame:
         needed = -(-n_segments // one_in)
+        # Half a segment less keeps floating-point error from raising the threshold by one.
         miner = PrefixSpan(minSupport=(needed - 0.5) / n_segments, maxPatternLength=max_length)
-        itemsets = F.transform("codes", lambda code: F.array(code)).alias("sequence")
-        found = miner.findFrequentSequentialPatterns(sequences.where(F.col("kind") == kind).select(itemsets))
-        return found.where(F.size("sequence") > 1).select(
-            F.lit(kind),
-            F.array_join(F.flatten("sequence"), CODE_SEPARATOR),
-            F.size("sequence"),
-            "freq",
-            F.col("freq") / n_segments,
+        found = miner.findFrequentSequentialPatterns(itemsets.where(f"kind = {literal(kind)}"))
+        return found.where("size(sequence) > 1").selectExpr(
+            literal(kind), joined("flatten(sequence)"), "size(sequence)", "freq", f"freq / {n_segments}"
         )
 
-    mined = [mine(*row) for row in sequences.groupBy("kind").count().collect()]
+    mined = run_together(spark, *(partial(mine, *row) for row in itemsets.groupBy("kind").count().collect()))
     return reduce(DataFrame.union, mined, spark.createDataFrame([], _PATTERN_SCHEMA).limit(0))
 
 
-def _distinct_codes(sequences: DataFrame) -> DataFrame:
-    return sequences.select("kind", F.explode(F.array_distinct("codes")).alias("code"))
-
-
 def _transitions(sequences: DataFrame) -> DataFrame:
-    pairs = neighbours(F.col("codes"), "from_code", "to_code")
-    return sequences.select("segment_id", "kind", "role", F.inline(pairs))
-
-
-def _from_same_code(count: str) -> Column:
-    """The total over the successors of a code, of which there are no more than there are codes."""
-    return F.sum(count).over(Window.partitionBy("kind", "from_code"))
+    return sequences.selectExpr("* EXCEPT (codes)", f"inline({neighbours('codes')}) AS (from_code, to_code)")

@@ -1,10 +1,12 @@
 """Finding segments that another role played almost identically, without comparing all pairs.
 
-Similarity is the Jaccard index of two segments' sets of code trigrams. MinHash bands put similar sets
-into common buckets. A segment needs just one match, so a bucket is searched in widening steps: first
-against its leading member, then against ever more, and a segment leaves the search when it has a match.
-A bucket of a million copies of one script is thus settled with one comparison each, while a segment
-without a match is still compared with everything in its buckets.
+Similarity is the Jaccard index of two segments' sets of code trigrams. The search narrows in three ways:
+
+1. A role's segments with the same set are searched for once, as one variant.
+2. MinHash bands put similar variants into common buckets; others are never compared.
+3. A variant needs just one match. It is compared with one leading member of each of its buckets, then with
+   ever more members, and leaves the search at its first match. A bucket of a million runs of one script is
+   thus settled with one comparison each, and yet no member is ruled out unseen.
 """
 
 from __future__ import annotations
@@ -12,12 +14,14 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from playcut.functions.columns import computed_once
 from playcut.functions.sequences import ngrams
-from playcut.sources.scratch import materialize
+from playcut.functions.sql import computed_once, named
+from playcut.functions.text import fingerprint
+from playcut.operators.joins import look_up
+from playcut.operators.slicing import Slicing, sliced
+from playcut.sources.scratch import checkpoint, checkpoint_with_totals, materialize
 
 HASHES_PER_BAND = 5
 # The chance that a pair right at the threshold shares a bucket; more similar pairs are surer.
@@ -27,78 +31,90 @@ WIDENING = 16
 
 def find_similar(sequences: DataFrame, threshold: float = 0.7, min_trigrams: int = 5) -> DataFrame:
     """`(segment_id, match_id, similarity)`: one exactly verified match of equal kind and mark per segment."""
-    sets = sequences.withColumn("set", computed_once(F.array_distinct(ngrams(F.col("codes"), 3))))
-    sets = materialize(sets.where(F.size("set") >= min_trigrams).drop("codes", "start_ms"), "trigrams")
-    members = materialize(_in_mixed_buckets(_bucketed(sets, threshold)), "buckets")
+    trigrams = computed_once(f"sort_array(array_distinct({ngrams('codes', 3)}))")
+    segments = checkpoint(
+        sequences.selectExpr("segment_id", "kind", "mark", "role", f"{trigrams} AS trigrams")
+        .where(f"size(trigrams) >= {min_trigrams:d}")
+        .selectExpr("*", f"{fingerprint('kind', 'mark', 'role', 'trigrams')} AS content")
+    )
+    alike = segments.groupBy("content", "kind", "mark", "role", "trigrams")
+    variants = materialize(alike.agg(*named(id="min(segment_id)")))
+    matches = _search(variants, threshold).join(variants.select("id", "content"), "id")
+    matched = look_up(segments.select("segment_id", "content"), matches, ["content"], ["segment_id"])
+    return matched.select("segment_id", "match_id", "similarity")
 
+
+def _search(variants: DataFrame, threshold: float) -> DataFrame:
+    """`(id, match_id, similarity)` for the variants that have a match in one of their buckets."""
+    members, slicing = _in_mixed_buckets(_bucketed(variants, threshold))
     found: list[DataFrame] = []
-    searching = members
-    candidates = members.select("segment_id", F.col("leader_id").alias("match_id"))
-    tried = 0
+    searching, candidates, tried = members, members.selectExpr("id", "leader_id AS match_id"), 0
     while True:
-        found.append(materialize(_best_matches(candidates, sets, threshold), "matches"))
-        searching = searching.where(F.col("size") > tried).join(found[-1], "segment_id", "left_anti")
-        if searching.isEmpty():
+        found.append(materialize(_best_matches(candidates, variants, threshold)))
+        unmatched = searching.where(f"n_members > {tried}").join(found[-1], "id", "left_anti")
+        searching, left = checkpoint_with_totals(unmatched, n="count(*)")
+        if not left.n:
             return reduce(DataFrame.union, found)
         wider = max(tried, 1) * WIDENING
-        candidates = _next_candidates(searching, members, tried, wider)
+        candidates = _pair_up(searching, members.where(f"lot >= {tried} AND lot < {wider}"), slicing)
         tried = wider
 
 
-def _bucketed(sets: DataFrame, threshold: float) -> DataFrame:
-    """`(segment_id, role, bucket)`, one row per MinHash band."""
+def _bucketed(variants: DataFrame, threshold: float) -> DataFrame:
+    """`(id, role, bucket)`, one row per MinHash band."""
     miss_per_band = 1 - threshold**HASHES_PER_BAND
     n_bands = math.ceil(math.log(1 - RECALL_AT_THRESHOLD, miss_per_band)) if miss_per_band else 1
-    lowest = [F.min(F.xxhash64("trigram", "band", F.lit(seed))) for seed in range(HASHES_PER_BAND)]
+    lowest = ", ".join(f"min(xxhash64(trigram, band, {seed}))" for seed in range(HASHES_PER_BAND))
     return (
-        sets.withColumn("trigram", F.explode(F.transform("set", lambda trigram: F.xxhash64(trigram))))
-        .withColumn("band", F.explode(F.lit(list(range(n_bands)))))
-        .groupBy("segment_id", "role", F.xxhash64("kind", "mark", "band").alias("block"))
-        .agg(F.xxhash64("block", *lowest).alias("bucket"))
-        .drop("block")
+        variants.selectExpr("id", "role", "xxhash64(kind, mark) AS block", "explode(trigrams) AS text")
+        .selectExpr("id", "role", "block", "xxhash64(text) AS trigram")
+        .selectExpr("*", f"explode(sequence(1, {n_bands})) AS band")
+        .groupBy("id", "role", "block", "band")
+        .agg(*named(bucket=f"xxhash64(block, band, {lowest})"))
+        .drop("block", "band")
     )
 
 
-def _in_mixed_buckets(bucketed: DataFrame) -> DataFrame:
-    """The members of buckets with several roles: the bucket's `size`, a leader of another role, a `rank`.
+def _in_mixed_buckets(bucketed: DataFrame) -> tuple[DataFrame, Slicing]:
+    """The members of buckets with several roles, with `n_members`, a leader of another role and a `lot`.
 
-    `rank` is a pseudo-random number below `size`, so about k members of a bucket have one below k.
+    `lot` is a pseudo-random number below `n_members`, so about k members of a bucket have one below k.
     """
-    bucketed = materialize(bucketed, "bands")
-    by_role = F.struct(F.xxhash64("bucket", "role").alias("lot"), "role", "segment_id")
-    buckets = bucketed.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min(by_role).alias("first"), F.max(by_role).alias("last")
-    )
-    leader = F.when(F.col("role") != F.col("first.role"), F.col("first")).otherwise(F.col("last"))
-    return bucketed.join(buckets.where(F.col("first.role") != F.col("last.role")), "bucket").select(
-        *("bucket", "segment_id", "role", "size"),
-        leader["segment_id"].alias("leader_id"),
-        F.pmod(F.xxhash64("bucket", "segment_id"), F.col("size")).alias("rank"),
+    bucketed, slicing = sliced(bucketed, ["bucket"], ["role", "id"])
+    by_role = "struct(xxhash64(bucket, role), role, id)"
+    buckets = bucketed.groupBy("bucket").agg(*named(n_members="count(*)", low=f"min({by_role})", high=f"max({by_role})"))
+    members = slicing.join(bucketed, buckets.where("low.role != high.role")).selectExpr(
+        *("bucket", "id", "role", "n_members"),
+        "if(role != low.role, low.id, high.id) AS leader_id",
+        "pmod(xxhash64(bucket, id), n_members) AS lot",
     )
+    return checkpoint(members), slicing
 
 
-def _next_candidates(searching: DataFrame, members: DataFrame, tried: int, wider: int) -> DataFrame:
-    """Pair the unmatched segments with the members of their buckets ranked from `tried` up to `wider`."""
-    admitted = members.where((F.col("rank") >= tried) & (F.col("rank") < wider))
-    admitted = admitted.select("bucket", F.col("segment_id").alias("match_id"), F.col("role").alias("other"))
-    pairs = searching.join(admitted, "bucket").where(F.col("role") != F.col("other"))
-    return pairs.select("segment_id", "match_id")
+def _pair_up(searching: DataFrame, admitted: DataFrame, slicing: Slicing) -> DataFrame:
+    """`(id, match_id)`: the unmatched variants with the newly admitted members of other roles in their buckets.
+
+    Members are offered to roles first, so the many variants of one busy role are never paired with each other.
+    """
+    seekers = slicing.assign(searching.select("bucket", "role", "id"))
+    seeking_roles = seekers.select(*slicing.slice_key, "role").distinct()
+    offers = slicing.replicate(admitted.selectExpr("bucket", "role AS match_role", "id AS match_id"))
+    offered = seeking_roles.join(offers, slicing.slice_key).where("role != match_role")
+    return seekers.join(offered, [*slicing.slice_key, "role"]).select("id", "match_id")
 
 
-def _best_matches(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    own = sets.select("segment_id", "set")
+def _best_matches(candidates: DataFrame, variants: DataFrame, threshold: float) -> DataFrame:
+    """Verify the candidates. One leader may be proposed to very many variants, so that join is salted."""
+    candidates, slicing = sliced(candidates.distinct(), ["match_id"], ["id"])
+    proposed = variants.selectExpr("id AS match_id", "struct(kind, mark, trigrams) AS other")
     return (
-        candidates.distinct()
-        .join(own.toDF("match_id", "match_set"), "match_id")
-        .join(own, "segment_id")
-        .withColumn("similarity", _jaccard(F.col("set"), F.col("match_set")))
-        .groupBy("segment_id")
-        .agg(F.max(F.struct("similarity", "match_id")).alias("best"))
-        .where(F.col("best.similarity") >= threshold)
-        .select("segment_id", "best.match_id", "best.similarity")
+        slicing.join(candidates, proposed)
+        .join(variants, "id")
+        .where("kind = other.kind AND mark = other.mark")
+        .selectExpr("*", "size(array_intersect(trigrams, other.trigrams)) AS shared")
+        .selectExpr("id", "match_id", "shared / (size(trigrams) + size(other.trigrams) - shared) AS similarity")
+        .groupBy("id")
+        .agg(*named(best="max(struct(similarity, match_id))"))
+        .where(f"best.similarity >= {threshold!r}D")
+        .select("id", "best.match_id", "best.similarity")
     )
-
-
-def _jaccard(first: Column, second: Column) -> Column:
-    shared = F.size(F.array_intersect(first, second))
-    return shared / (F.size(first) + F.size(second) - shared)

@@ -2,98 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from playcut.functions.roles import DEAL, OFFER, tagged_role, without_leading_zeros
+from playcut.functions.roles import DEAL, SALE_CODES, tagged_role, without_leading_zeros
+from playcut.functions.sql import is_one_of, named
 from playcut.functions.text import first_match
-from playcut.operators.parsing import LogParser, is_valid, lines_mentioning
-from playcut.sources.scratch import materialize
+from playcut.operators.joins import look_up
+from playcut.operators.parsing import IS_VALID, LogParser, mentions
+from playcut.sources.scratch import checkpoint
 
 PRICE_PATTERN = "Price=([0-9]{1,9})"
 
 
 def map_rosters(team_enters: DataFrame) -> DataFrame:
     """Per team map: its sorted distinct `roles`, no more than a team has, and its first and last enter."""
-    return team_enters.groupBy("map_code").agg(
-        F.sort_array(F.collect_set("role")).alias("roles"),
-        F.min("ts_ms").alias("first_ms"),
-        F.max("ts_ms").alias("last_ms"),
-    )
+    roster = named(roles="sort_array(collect_set(role))", first_ms="min(ts_ms)", last_ms="max(ts_ms)")
+    return team_enters.groupBy("map_code").agg(*roster)
 
 
 def recurring_rosters(rosters: DataFrame) -> DataFrame:
     """Per distinct group of two or more roles: how many team maps had exactly that roster, and when."""
-    teams = rosters.where(F.size("roles") > 1).groupBy("roles")
-    return teams.agg(
-        F.count("*").alias("n_maps"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
-    )
+    teams = rosters.where("size(roles) > 1").groupBy("roles")
+    return teams.agg(*named(n_maps="count(*)", first_ms="min(first_ms)", last_ms="max(last_ms)"))
 
 
 def teammate_edges(rosters: DataFrame) -> DataFrame:
     """`(role_a, role_b, n_shared)` with `role_a` the smaller. A team of six gives at most 15 pairs."""
-    later_members = F.slice("roles", F.col("place") + 2, F.size("roles"))
     return (
-        rosters.select("roles", F.posexplode("roles").alias("place", "role_a"))
-        .select("role_a", F.explode(later_members).alias("role_b"))
+        rosters.selectExpr("roles", "posexplode(roles) AS (place, role_a)")
+        .selectExpr("role_a", "explode(slice(roles, place + 2, size(roles))) AS role_b")
         .groupBy("role_a", "role_b")
-        .agg(F.count("*").alias("n_shared"))
+        .agg(*named(n_shared="count(*)"))
     )
 
 
 def teammate_overlaps(rosters: DataFrame) -> DataFrame:
     """The `teammate_edges` with `overlap`: the shared part of the team maps that either role entered."""
-    rosters = materialize(rosters.select("roles"), "rosters")
-    maps_per_role = rosters.select(F.explode("roles").alias("role")).groupBy("role").count()
-    overlap = F.col("n_shared") / (F.col("maps_a") + F.col("maps_b") - F.col("n_shared"))
-    return (
-        teammate_edges(rosters)
-        .join(maps_per_role.toDF("role_a", "maps_a"), "role_a")
-        .join(maps_per_role.toDF("role_b", "maps_b"), "role_b")
-        .select("role_a", "role_b", "n_shared", overlap.alias("overlap"))
-    )
+    rosters = checkpoint(rosters.select("roles"))
+    maps_per_role = rosters.selectExpr("explode(roles) AS role").groupBy("role").agg(*named(n_maps="count(*)"))
+    ends = checkpoint(teammate_edges(rosters)).selectExpr("*", "explode(array(role_a, role_b)) AS role")
+    pairs = look_up(ends, maps_per_role, ["role"], ["role_a", "role_b"]).groupBy("role_a", "role_b", "n_shared")
+    return pairs.agg(*named(overlap="n_shared / (sum(n_maps) - n_shared)"))
 
 
 def sale_candidates(lines: DataFrame, parser: LogParser) -> DataFrame:
     """The role candidates of the offer and deal lines that the lookup does not cover."""
-    candidates = parser.unlisted_candidates(lines_mentioning(lines, [OFFER, DEAL]))
-    return candidates.where(F.col("code").isin(OFFER, DEAL))
+    return parser.unlisted_candidates(lines.where(mentions(SALE_CODES))).where(is_one_of("code", SALE_CODES))
 
 
 def find_deals(lines: DataFrame, parser: LogParser) -> DataFrame:
     """`(seller, buyer, price)` for every timed deal between two different roles."""
     if not parser.rules.sale_roles:
         raise ValueError("deals can only be read with the rule sale_roles switched on")
-    records = parser.records(lines_mentioning(lines, [DEAL]))
-    is_buyer = (F.col("code") == DEAL) & F.col("field_no").isNull() & (F.col("pos") == 1)
-    deals = records.where(is_buyer & is_valid()).select(
-        without_leading_zeros(tagged_role("SellerId")).alias("seller"),
-        F.col("role").alias("buyer"),
-        F.zeroifnull(first_match(F.col("params"), PRICE_PATTERN).cast("bigint")).alias("price"),
+    return (
+        parser.records(lines.where(mentions([DEAL])))
+        .where(f"code = '{DEAL}' AND field_no IS NULL AND pos = 1 AND {IS_VALID}")
+        .selectExpr(
+            f"{without_leading_zeros(tagged_role('SellerId'))} AS seller",
+            "role AS buyer",
+            f"coalesce(bigint({first_match('params', PRICE_PATTERN)}), 0) AS price",
+        )
+        .where("seller != buyer")
     )
-    return deals.where(F.col("seller") != F.col("buyer"))
 
 
 def total_flows(deals: DataFrame) -> DataFrame:
     """Per seller and buyer: their deals, the total price and `n_back`, the deals the other way.
 
-    Both directions of a pair meet in one group, which saves joining the flows with themselves.
+    Each deal is also listed, without a price, under the opposite direction, which saves a join.
     """
-    seller, buyer = F.col("seller"), F.col("buyer")
-
-    def flow(source: str, target: str, is_this_way: Column) -> Column:
-        return F.struct(
-            F.col(source).alias("seller"),
-            F.col(target).alias("buyer"),
-            F.count_if(is_this_way).alias("n_deals"),
-            F.sum(F.when(is_this_way, F.col("price"))).alias("total_price"),
-            F.count_if(~is_this_way).alias("n_back"),
-        )
-
     return (
-        deals.withColumns({"low": F.least(seller, buyer), "high": F.greatest(seller, buyer)})
-        .groupBy("low", "high")
-        .agg(F.array(flow("low", "high", seller < buyer), flow("high", "low", seller > buyer)).alias("flows"))
-        .select(F.inline("flows"))
-        .where(F.col("n_deals") > 0)
+        deals.selectExpr("stack(2, seller, buyer, price, buyer, seller, NULL) AS (seller, buyer, price)")
+        .groupBy("seller", "buyer")
+        .agg(*named(n_deals="count(price)", total_price="sum(price)", n_back="count_if(price IS NULL)"))
+        .where("n_deals > 0")
     )

@@ -1 +1,5 @@
-"""Column expressions for log text, log times, events and code sequences."""
+"""Expressions for log text, log times, events and code sequences.
+
+They take and return Spark SQL text, ready for `selectExpr`, `where` or `expr`. Text reaches Spark in one
+call, whereas `Column` objects take several per operator, which for the parser alone adds up to seconds.
+"""

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from playcut.functions.sql import literal
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
@@ -14,43 +13,44 @@ DAY_MS = 24 * HOUR_MS
 SESSION_GAP_MS = 30 * MINUTE_MS
 
 
-def epoch_millis(ts_text: Column, time_zone: str = "UTC") -> Column:
+def epoch_millis(ts_text: str, time_zone: str = "UTC") -> str:
     """Read `yyyy-MM-dd HH:mm:ss` as wall-clock time in a zone.
 
     Servers do write impossible times such as February 30 or hour 24. These roll over into the next
     month or day, which no built-in parser allows, so their instants are added up from the parts.
     """
 
-    def number(start: int, length: int = 2) -> Column:
-        return F.substring(ts_text, start, length).cast("int")
+    def number(start: int, length: int = 2) -> str:
+        return f"int(substring({ts_text}, {start}, {length}))"
 
-    month_start = F.add_months(F.make_date(number(1, 4), F.lit(1), F.lit(1)), number(6) - 1)
-    into_month = F.make_dt_interval(number(9) - 1, number(12), number(15), number(18))
-    clock = F.coalesce(ts_text.try_cast("timestamp_ntz"), month_start.cast("timestamp_ntz") + into_month)
-    wall_ms = (clock - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint") * SECOND_MS
-    return wall_ms if time_zone == "UTC" else _instant_of_wall_clock(wall_ms, time_zone)
+    month_start = f"cast(add_months(make_date({number(1, 4)}, 1, 1), {number(6)} - 1) AS timestamp_ntz)"
+    into_month = f"make_dt_interval({number(9)} - 1, {number(12)}, {number(15)}, {number(18)})"
+    clock = f"coalesce(try_cast({ts_text} AS timestamp_ntz), {month_start} + {into_month})"
+    wall_ms = f"(bigint({clock} - TIMESTAMP_NTZ '1970-01-01') * {SECOND_MS})"
+    return wall_ms if time_zone == "UTC" else _instant_of_wall_clock(wall_ms, literal(time_zone))
 
 
-def _instant_of_wall_clock(wall_ms: Column, time_zone: str) -> Column:
-    """Convert local time, reading times that a clock change skips or repeats as standard time.
+def utc_date(ts_ms: str) -> str:
+    """The UTC date of an epoch time."""
+    return f"date_from_unix_date(int(floor(({ts_ms}) / {DAY_MS})))"
 
-    Spark already does so for skipped times, but takes the earlier reading of a repeated one. The
-    offset in force a day later gives the later reading, which is used if it shows the same clock.
-    """
 
-    def instant(wall: Column) -> Column:
-        return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall), time_zone))
+def period_start(ts_ms: str, length_ms: int) -> str:
+    """The start of the fixed-length period, counted from the epoch, that holds a time."""
+    return f"({ts_ms} - pmod({ts_ms}, {length_ms:d}))"
 
-    later = instant(wall_ms + DAY_MS) - DAY_MS
-    clock_then = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(later), time_zone))
-    return F.when(clock_then == wall_ms, later).otherwise(instant(wall_ms))
 
+def _instant_of_wall_clock(wall_ms: str, zone: str) -> str:
+    """Convert local time, reading times that a clock change skips or repeats as standard time.
 
-def utc_date(ts_ms: Column) -> Column:
-    """The UTC date of an epoch time."""
-    return F.date_from_unix_date(F.floor(ts_ms / DAY_MS).cast("int"))
+    Spark already does so for skipped times, but takes the earlier reading of a repeated one. The
+    offset in force a day later gives the later reading, which is used if it shows the same clock.
+    """
 
+    def instant(wall: str) -> str:
+        return f"unix_millis(to_utc_timestamp(timestamp_millis({wall}), {zone}))"
 
-def period_start(ts_ms: Column, length_ms: int) -> Column:
-    """The start of the fixed-length period, counted from the epoch, that holds a time."""
-    return ts_ms - F.pmod(ts_ms, F.lit(length_ms))
+    next_day = instant(f"{wall_ms} + {DAY_MS}")
+    later = f"({next_day} - {DAY_MS})"
+    clock_then = f"unix_millis(from_utc_timestamp(timestamp_millis({later}), {zone}))"
+    return f"if({clock_then} = {wall_ms}, {later}, {instant(wall_ms)})"

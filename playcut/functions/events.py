@@ -2,84 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from playcut.functions.clock import utc_date
-from playcut.functions.text import last_piece, piece
+from playcut.functions.text import last_piece, matches, pieces
 from playcut.rules import PERSONAL, TEAM, Rules
 
-FIELD_DELIMITER = ",,"
-# The text before the first `@` is 1, give or take blanks.
-FIRST_ENTER_PATTERN = r"\A[\x00-\x20]*+1[\x00-\x20]*+(?:@|\z)"
-
 EVENT_SCHEMA = "line_id bigint, pos int, role string, ts_ms bigint, code string, params string"
 EVENT_COLUMNS = ("line_id", "pos", "role", "ts_ms", "code", "params")
 # Times have whole seconds, so ties are common; reading order settles them.
 EVENT_ORDER = ("ts_ms", "line_id", "pos")
-POSITION_TYPE = "struct<ts_ms: bigint, line_id: bigint, pos: int>"
-
 
-def event_text() -> Column:
-    """An event as segments list it: `millis@code@params`."""
-    return F.concat_ws("@", "ts_ms", "code", "params")
+# An event as segments list it: `millis@code@params`.
+EVENT_TEXT = "concat_ws('@', ts_ms, code, params)"
+EVENT_DATE = utc_date("ts_ms")
 
+# Fields are joined by two commas. Parameters end at a line break, so one can stand in for that delimiter.
+_FIELD_LINES = r"replace(params, ',,', '\n')"
+FIELDS = pieces(_FIELD_LINES, "\n")
+FIRST_FIELD = "substring_index(params, ',,', 1)"
+LAST_FIELD = last_piece(_FIELD_LINES, "\n")
 
-def event_date() -> Column:
-    """The UTC date of the event."""
-    return utc_date(F.col("ts_ms"))
-
-
-def fields() -> Column:
-    """The event's parameters cut into fields, trailing empty ones included."""
-    return F.split(_field_lines(), "\n")
-
-
-def field(index: Column | int) -> Column:
-    """Field `index` (from 0) of the parameters, or null if there is none."""
-    return piece(_field_lines(), "\n", index)
+# The text before the first `@` is 1, give or take blanks.
+FIRST_ENTER_PATTERN = r"\A[\x00-\x20]*+1[\x00-\x20]*+(?:@|\z)"
 
 
-def map_code() -> Column:
-    """The copy of a map that an enter or a leave concerns: its last field."""
-    return last_piece(_field_lines(), "\n")
+def field(index: str | int) -> str:
+    """Field `index` (from 0) of the parameters, or null. Most roles are in the first, which needs no split."""
+    return f"if({index} = 0 AND NOT startswith(params, ',,'), {FIRST_FIELD}, get({FIELDS}, {index}))"
 
 
-def mark_at(position: Column | int, params: Column | str = "params") -> Column:
+def mark_at(position: str | int, params: str = "params") -> str:
     """A piece of the parameters cut at single commas, which is how grades and map ids are addressed."""
-    return piece(_column(params), ",", position)
+    return f"get({pieces(params, ',')}, {position})"
 
 
-def is_first_enter(rules: Rules, code: Column | str = "code", params: Column | str = "params") -> Column:
+def is_first_enter(rules: Rules, code: str = "code", params: str = "params") -> str:
     """Whether the event is a new role's very first enter, which carries the flag 1."""
-    return (_column(code) == rules.enter_code) & _column(params).rlike(FIRST_ENTER_PATTERN)
+    return f"({code} = '{rules.enter_code}' AND {matches(params, FIRST_ENTER_PATTERN)})"
 
 
-def starts_grade(rules: Rules, code: Column | str = "code", params: Column | str = "params") -> Column:
+def starts_grade(rules: Rules, code: str = "code", params: str = "params") -> str:
     """Whether the role has a new grade from this event on."""
-    return (_column(code) == rules.upgrade_code) | is_first_enter(rules, code, params)
+    return f"({code} = '{rules.upgrade_code}' OR {is_first_enter(rules, code, params)})"
 
 
-def kind_of(is_team: Column) -> Column:
+def kind_of(is_team: str) -> str:
     """The name of the kind of play."""
-    return F.when(is_team, TEAM).otherwise(PERSONAL)
-
-
-def is_marker(rules: Rules, code: Column | str = "code", params: Column | str = "params") -> Column:
-    """Whether the event opens a segment of the kind of play in the column `kind`."""
-    is_enter = _column(code) == rules.enter_code
-    return F.when(F.col("kind") == TEAM, is_enter).otherwise(starts_grade(rules, code, params))
-
-
-def segment_mark(rules: Rules, params: Column | str = "params") -> Column:
-    """What a segment opened by this event is about: a map id if the column `kind` is team, else a grade."""
-    return mark_at(F.when(F.col("kind") == TEAM, rules.map_position).otherwise(rules.grade_position), params)
-
-
-def _field_lines() -> Column:
-    """The fields with a single character between them. Parameters end at a line break, so they hold none."""
-    return F.replace("params", F.lit(FIELD_DELIMITER), F.lit("\n"))
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return f"if({is_team}, '{TEAM}', '{PERSONAL}')"

@@ -1,12 +1,12 @@
-"""Role ids, and where the lines that no lookup position describes keep theirs."""
+"""Role ids, and where the lines that no lookup position describes keep theirs.
 
-from __future__ import annotations
+The expressions for such lines read the columns `line`, `code` and `params`, and those for sales `family`.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-from playcut.functions.events import FIELD_DELIMITER, field
-from playcut.functions.text import first_match, is_exactly, piece
+from playcut.functions.events import FIELDS, FIRST_FIELD
+from playcut.functions.text import first_match, is_exactly, matches
 from playcut.rules import Error, Rules
 
 # Event codes whose lines have a layout of their own.
@@ -15,6 +15,7 @@ REWARD = "5300510"
 STALL = "5300581"
 OFFER = "5300585"
 DEAL = "5300586"
+SALE_CODES = (OFFER, DEAL)
 
 # The error that each of them is rejected with when its line names no role.
 SPECIAL_CODE_ERRORS = {
@@ -29,79 +30,56 @@ SPECIAL_CODE_ERRORS = {
 ROLE_PATTERN = "[0-9]{7,12}"
 ERROR_PATTERN = "[0-9]{3}"
 FAMILY_PATTERN = r"INFO\|([A-Z]{4,6})"
+# Four opening brackets, those at the very end aside: three tags and the code.
+THREE_TAGS_PATTERN = r"(?:[^\[]*+\[){4}[^\[]++\[*+"
 
 
-def without_leading_zeros(digits: Column) -> Column:
+def without_leading_zeros(digits: str) -> str:
     """The one spelling under which a role is known."""
-    return F.when(digits.startswith("0"), digits.try_cast("bigint").cast("string")).otherwise(digits)
+    return f"if(startswith({digits}, '0'), string(try_cast({digits} AS bigint)), {digits})"
 
 
-def role_id(candidate: Column) -> Column:
+def role_id(candidate: str) -> str:
     """The role that a text names, or null if it is not a role id."""
-    return F.when(is_exactly(candidate, ROLE_PATTERN), without_leading_zeros(candidate))
+    return f"if({is_exactly(candidate, ROLE_PATTERN)}, {without_leading_zeros(candidate)}, NULL)"
 
 
-def role_error(candidate: Column) -> Column:
+def role_error(candidate: str) -> str:
     """The error for a text that is no role id. Three digits are taken as the error itself."""
-    is_error_number = is_exactly(candidate, ERROR_PATTERN)
-    return F.when(is_error_number, candidate.try_cast("int")).otherwise(Error.MALFORMED_ROLE.value)
+    return f"if({is_exactly(candidate, ERROR_PATTERN)}, try_cast({candidate} AS int), {Error.MALFORMED_ROLE:d})"
 
 
-def error_text(error: Error) -> Column:
+def error_text(error: Error) -> str:
     """An error number in the place of a role candidate or in a list of errors."""
-    return F.lit(str(error.value))
-
-
-def sale_family() -> Column:
-    """The family, such as SALE or PLAYER, of an offer or deal line. Reads `line` and `code`."""
-    return F.when(F.col("code").isin(OFFER, DEAL), first_match(F.col("line"), FAMILY_PATTERN))
-
-
-def special_candidates(rules: Rules) -> Column:
-    """The role candidates of a line whose code the lookup lacks, or else one error number.
-
-    Reads the columns `line`, `code`, `params` and `family`.
-    """
-    code, family = F.col("code"), F.col("family")
-    numbers = F.array(*map(error_text, SPECIAL_CODE_ERRORS.values()))
-    errors = F.map_from_arrays(F.lit(list(SPECIAL_CODE_ERRORS)), numbers)
-    failure = F.coalesce(F.try_element_at(errors, code), error_text(Error.UNEXPECTED_CODE))
-    role = (
-        F.when(code == MONEY, _money_role())
-        .when(code == REWARD, tagged_role("playerId"))
-        .when(code == STALL, _stall_role())
-    )
-    if not rules.sale_roles:
-        return F.array(F.coalesce(role, failure))
-
-    role = role.when(family == "PLAYER", _first_field())
-    role = role.when((family == "SALE") & (code == OFFER), tagged_role("PlayerId"))
-    names_both = F.col("params").rlike(_tag("SellerId")) & F.col("params").rlike(_tag("BuyerId"))
-    parties = F.array(*(F.regexp_extract("params", _tag(party), 1) for party in ("SellerId", "BuyerId")))
-    is_whole_deal = (family == "SALE") & (code == DEAL) & names_both
-    return F.when(is_whole_deal, parties).otherwise(F.array(F.coalesce(role, failure)))
-
-
-def tagged_role(name: str) -> Column:
-    """The digits of the first `name=<role id>` in the column `params`, or null."""
-    return first_match(F.col("params"), _tag(name))
-
-
-def _tag(name: str) -> str:
-    return f"{name}=({ROLE_PATTERN})"
-
-
-def _first_field() -> Column:
-    return F.substring_index("params", FIELD_DELIMITER, 1)
-
-
-def _money_role() -> Column:
-    """`role,,amount` on lines with a third tag; else `gold,,role,,amount`, with the amount present."""
-    has_third_tag = is_exactly(F.col("line"), r"(?:[^\[]*+\[){4}[^\[]++\[*+")
-    return F.when(has_third_tag, _first_field()).when(field(2).isNotNull(), field(1))
-
-
-def _stall_role() -> Column:
-    """`open role slot`: the second of at least three words."""
-    words = F.split("params", " ", 3)
-    return F.when(F.size(words) == 3, F.get(words, 1))
+    return f"'{error:d}'"
+
+
+def tagged_role(name: str) -> str:
+    """The digits of the first `name=<role id>` in the parameters, or null."""
+    return first_match("params", f"{name}=({ROLE_PATTERN})")
+
+
+def names_both_parties() -> str:
+    """Whether the line is a deal that names its seller and its buyer."""
+    seller, buyer = (matches("params", f"{party}={ROLE_PATTERN}") for party in ("SellerId", "BuyerId"))
+    return f"(code = '{DEAL}' AND family = 'SALE' AND {seller} AND {buyer})"
+
+
+def special_candidate(rules: Rules) -> str:
+    """The first role candidate of a line whose code the lookup lacks, or else an error number."""
+    after_currency = f"if(size({FIELDS}) > 2, get({FIELDS}, 1), NULL)"
+    words = "split(params, ' ', 3)"
+    roles = {
+        MONEY: f"if({is_exactly('line', THREE_TAGS_PATTERN)}, {FIRST_FIELD}, {after_currency})",
+        REWARD: tagged_role("playerId"),
+        STALL: f"if(size({words}) = 3, get({words}, 1), NULL)",
+    }
+    if rules.sale_roles:
+        sellers = {OFFER: tagged_role("PlayerId"), DEAL: f"if({names_both_parties()}, {tagged_role('SellerId')}, NULL)"}
+        for code, seller in sellers.items():
+            roles[code] = f"CASE family WHEN 'PLAYER' THEN {FIRST_FIELD} WHEN 'SALE' THEN {seller} END"
+    cases = [
+        f"WHEN '{code}' THEN coalesce({roles.get(code, 'NULL')}, {error_text(error)})"
+        for code, error in SPECIAL_CODE_ERRORS.items()
+    ]
+    return f"CASE code {' '.join(cases)} ELSE {error_text(Error.UNEXPECTED_CODE)} END"

@@ -2,53 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from playcut.functions.text import matches
+from playcut.rules import CODE_LENGTH, CODE_PATTERN
 
-from playcut.rules import CODE_LENGTH
+_EVENT_START = rf"\A[0-9]{{1,18}}@{CODE_PATTERN}@"
 
-CODE_SEPARATOR = ">"
 
-_EVENT_START = r"\A[0-9]{1,18}@[0-9]{7}@"
+def is_event_text(text: str) -> str:
+    """Whether an element of `seqs` has the form `millis@code@params`."""
+    return matches(text, _EVENT_START)
 
 
-def is_event_text(text: Column) -> Column:
-    """Whether an element of `seqs` has the form `millis@code@params`."""
-    return text.rlike(_EVENT_START)
+def event_time(text: str) -> str:
+    """The time of a well-formed element."""
+    return f"try_cast(substring_index({text}, '@', 1) AS bigint)"
+
+
+def event_code(text: str) -> str:
+    """The code of a well-formed element."""
+    return f"substring({text}, instr({text}, '@') + 1, {CODE_LENGTH})"
 
 
-def decode_event(text: Column) -> Column:
+def decode_event(text: str) -> str:
     """A well-formed element as the struct `(ts_ms, code, params)`."""
-    at = F.instr(text, "@")
-    return F.struct(
-        F.substring_index(text, "@", 1).try_cast("bigint").alias("ts_ms"),
-        event_code(text).alias("code"),
-        F.substr(text, at + CODE_LENGTH + 2).alias("params"),
-    )
+    params = f"substring({text}, instr({text}, '@') + {CODE_LENGTH + 2})"
+    return f"struct({event_time(text)} AS ts_ms, {event_code(text)} AS code, {params} AS params)"
 
 
-def event_code(text: Column) -> Column:
-    """The code of a well-formed element."""
-    return F.substr(text, F.instr(text, "@") + 1, F.lit(CODE_LENGTH))
+def map_events(seqs: str, of_text: str) -> str:
+    """An expression of `text`, evaluated on every well-formed element in list order."""
+    return f"transform(filter({seqs}, text -> {is_event_text('text')}), text -> {of_text})"
 
 
-def well_formed(seqs: Column) -> Column:
-    """The well-formed elements, in list order."""
-    return F.filter(seqs, is_event_text)
+def joined(codes: str) -> str:
+    """A list of codes as one text."""
+    return f"array_join({codes}, '>')"
 
 
-def code_sequence(seqs: Column) -> Column:
-    """The codes of the well-formed elements, in list order."""
-    return F.transform(well_formed(seqs), event_code)
+def occurrences(codes: str, code: str) -> str:
+    """How often a list holds a value."""
+    return f"bigint(size({codes}) - size(array_remove({codes}, {code})))"
 
 
-def ngrams(codes: Column, length: int) -> Column:
-    """All runs of `length` consecutive codes, each joined by `>`."""
-    starts = F.slice(codes, 1, F.greatest(F.size(codes) - (length - 1), F.lit(0)))
-    return F.transform(starts, lambda _, i: F.array_join(F.slice(codes, i + 1, length), CODE_SEPARATOR))
+def ngrams(codes: str, length: int) -> str:
+    """All runs of `length` consecutive codes, each `joined`."""
+    starts = f"slice({codes}, 1, greatest(size({codes}) - {length - 1}, 0))"
+    run = f"slice({codes}, place + 1, {length})"
+    return f"transform({starts}, (start, place) -> {joined(run)})"
 
 
-def neighbours(values: Column, first: str, second: str) -> Column:
-    """All pairs of consecutive values, as structs with the given field names."""
-    n_pairs = F.greatest(F.size(values) - 1, F.lit(0))
-    return F.arrays_zip(F.slice(values, 1, n_pairs).alias(first), F.slice(values, 2, n_pairs).alias(second))
+def neighbours(values: str) -> str:
+    """All pairs of consecutive values, as structs of two fields."""
+    n_pairs = f"greatest(size({values}) - 1, 0)"
+    return f"arrays_zip(slice({values}, 1, {n_pairs}), slice({values}, 2, {n_pairs}))"

@@ -1,54 +1,53 @@
 """Trimming, splitting and matching as the log format defines them.
 
-These run on every line of a log, so the usual case is served by byte searches. Patterns and trimming by a
-set of characters cost several times more and are left to the odd texts that need them.
+Some of these run on every line of a log, so their usual case is served by a byte comparison or search.
+Trimming by a set of characters costs several times more and is left to the odd texts that need it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from playcut.functions.sql import literal
 
-_CONTROLS_AND_SPACE = "".join(map(chr, range(ord(" ") + 1)))
-_LAST_INDEX = 2**31 - 2
+_CONTROLS_AND_SPACE = f"string(X'{bytes(range(ord(' ') + 1)).hex()}')"
 
 
-def trim_blanks(text: Column) -> Column:
+def trim_blanks(text: str) -> str:
     """Remove every character up to U+0020 from both ends; other Unicode spaces stay."""
-    is_tidy = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) > F.lit(b" "))
-    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(_CONTROLS_AND_SPACE)))
+    is_tidy = f"{text} >= '!' AND substring(binary({text}), -1) > X'20'"
+    return f"if({is_tidy}, {text}, btrim({text}, {_CONTROLS_AND_SPACE}))"
 
 
-def piece(text: Column, separator: str, index: Column | int) -> Column:
-    """Piece `index` (from 0) of a text cut at a single character, or null if there is none.
+def pieces(text: str, separator: str) -> str:
+    """A text cut at a comma, space or line break. Trailing empty pieces go, but empty text is one piece."""
+    kept = _without_trailing(text, separator)
+    return f"if({kept} = '' AND {text} != '', array(), split({kept}, {literal(separator)}))"
 
-    Trailing empty pieces don't count, except that an empty text is one empty piece.
-    """
-    index, empty = F.lit(index), F.lit("")
-    n_pieces = F.greatest(F.least(index, F.lit(_LAST_INDEX)) + 1, F.lit(0))
-    through_piece = F.call_function("substring_index", F.concat(text, F.lit(separator)), F.lit(separator), n_pieces)
-    more_follows = F.length(F.rtrim(text, F.lit(separator))) > F.length(through_piece)
-    counts_though_empty = F.when(text == empty, index == 0).otherwise((index >= 0) & more_follows)
-    found = F.nullif(F.substring_index(through_piece, separator, -1), empty)
-    return F.coalesce(found, F.when(counts_though_empty, empty))
 
-
-def last_piece(text: Column, separator: str) -> Column:
+def last_piece(text: str, separator: str) -> str:
     """The last non-empty piece of a text cut at a single character, or empty text if there is none."""
-    usual = F.nullif(F.substring_index(text, separator, -1), F.lit(""))
-    return F.coalesce(usual, F.substring_index(F.rtrim(text, F.lit(separator)), separator, -1))
+    ending = f"if(endswith({text}, {literal(separator)}), {_without_trailing(text, separator)}, {text})"
+    return f"substring_index({ending}, {literal(separator)}, -1)"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the pattern occurs in the text."""
+    return f"rlike({text}, {literal(pattern)})"
 
 
-def is_exactly(text: Column, pattern: str) -> Column:
+def is_exactly(text: str, pattern: str) -> str:
     """Whether the whole text matches; unlike with `$`, a final line break is not forgiven."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return matches(text, rf"\A(?:{pattern})\z")
 
 
-def first_match(text: Column, pattern: str) -> Column:
+def first_match(text: str, pattern: str) -> str:
     """Group 1 of the first match, or null. The group must not be able to match empty text."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    return f"nullif(regexp_extract({text}, {literal(pattern)}), '')"
 
 
-def fingerprint(*columns: str) -> Column:
+def fingerprint(*columns: str) -> str:
     """A SHA-256 digest that stands in for large values in joins; it tells null from empty."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    return f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))"
+
+
+def _without_trailing(text: str, separator: str) -> str:
+    return f"trim(TRAILING {literal(separator)} FROM {text})"

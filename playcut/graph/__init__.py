@@ -1,6 +1,6 @@
 """Graph algorithms as iterated joins and aggregations, for the graphs of teammates and of trade.
 
-Every iteration is written to the shared checkpoint folder, so plans stay short and a lost executor costs
-one step. Messages are combined before they are shuffled and no neighbour list is ever collected, so a
-node with millions of edges is no burden. Undirected graphs are given as `(a, b)` with each edge once.
+Iterations are written to the shared checkpoint folder, so plans stay short and a lost executor costs few
+steps. The links of a hub are divided among tasks, messages are combined before they are shuffled, and no
+neighbour list is ever collected. Undirected graphs are given as `(a, b)` with each edge once.
 """

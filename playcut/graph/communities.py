@@ -9,79 +9,80 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playcut.graph.edges import both_ways
-from playcut.sources.scratch import materialize
+from playcut.functions.sql import named
+from playcut.graph.groups import name_groups
+from playcut.graph.links import Links
+from playcut.operators.scan import overall, scan
+from playcut.operators.slicing import plan_slices
+from playcut.sources.scratch import checkpoint_with_totals, materialize
 
 log = logging.getLogger(__name__)
 
 
-def find_communities(edges: DataFrame, sweeps: int = 4, min_gain: float = 0.005) -> DataFrame:
-    """`(node, community, size)` for `(a, b, weight)`, a community being named after its smallest node.
+class _Level:
+    """A graph whose nodes are the communities found so far; the edges inside one are a link to itself."""
+
+    def __init__(self, links: Links) -> None:
+        self.links = links
+        sums = named(strength="sum(weight)", inside="sum(if(node = neighbour, weight, 0))")
+        self.nodes, totals = checkpoint_with_totals(
+            links.rows.groupBy("node").agg(*sums),
+            n_nodes="count(*)",
+            weight="sum(strength)",
+            modularity="sum(inside) / sum(strength) - sum(strength * strength) / pow(sum(strength), 2)",
+        )
+        self.n_nodes, self.weight, self.modularity = totals
+
+    def regroup(self, sweeps: range) -> DataFrame:
+        """`(node, label)` after the nodes, which start alone, have moved for some sweeps."""
+        members = self.nodes.selectExpr("node", "strength", "node AS label")
+        for sweep in sweeps:
+            members = materialize(self._move(members, sweep))
+        return members.select("node", "label")
+
+    def contract(self, labels: DataFrame) -> _Level:
+        """The next level, in which each label is one node."""
+        return _Level(Links(self.links.between(labels).groupBy("node", "neighbour").agg(*named(weight="sum(weight)"))))
+
+    def _move(self, members: DataFrame, sweep: int) -> DataFrame:
+        """Move every node to the neighbouring community that raises the modularity most.
+
+        Simultaneous moves could swap two nodes for ever, so each sweep draws an order of the communities and
+        allows moves in one direction only; the next sweep allows the other.
+        """
+        slicing = plan_slices(members, ["label"], ["node"], self.n_nodes)
+        offers = scan(members, slicing, volume=overall("sum", "strength")).selectExpr("node", "label AS option", "volume")
+        ties = self.links.carrying(offers).where("node != neighbour")
+        options = (
+            ties.selectExpr("stack(2, neighbour, weight, node, 0D) AS (node, weight)", "option", "volume")
+            .groupBy("node", *named(neighbour="option"))
+            .agg(*named(tie="sum(weight)", volume="max(volume)"))
+        )
+        direction = "<" if sweep % 2 else ">"
+        is_allowed = f"xxhash64(neighbour, {sweep // 2}) {direction} xxhash64(label, {sweep // 2})"
+        gain = f"tie - strength * (volume - if(neighbour = label, strength, 0)) / {self.weight!r}D"
+        moves = self.links.attach(options, members).where(f"neighbour = label OR {is_allowed}")
+        choice = f"max(struct({gain}, neighbour = label, neighbour)).neighbour"
+        everyone = moves.unionByName(members, allowMissingColumns=True).groupBy("node", "strength", "label")
+        return everyone.agg(*named(choice=choice)).selectExpr("node", "strength", "coalesce(choice, label) AS label")
+
+
+def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> DataFrame:
+    """`(node, name, size)` of each node's community in `(a, b, weight)`, which is named after its smallest node.
 
     Nodes move to better communities for `sweeps` sweeps; then each community becomes one node of a
     smaller graph. That repeats until a level raises the modularity by less than `min_gain`.
     """
-    links = materialize(both_ways(edges.select("a", "b", F.col("weight").cast("double"))), "links")
-    total = links.agg(F.sum("weight")).first()[0]
-    nodes, modularity = _singletons(links, total)
-    members = nodes.select("node", "community")
-    level = 0
-    while total:
-        for sweep in range(level * sweeps, (level + 1) * sweeps):
-            nodes = materialize(_move_nodes(links, nodes, total, sweep), "communities")
-        grouping = nodes.select("node", "community")
-        links = materialize(_contract(links, grouping), "links")
-        nodes, reached = _singletons(links, total)
-        if reached > modularity:
-            merged = members.join(grouping.toDF("community", "merged"), "community")
-            members = merged.select("node", F.col("merged").alias("community"))
-        log.info("level %d has modularity %.4f", level, reached)
-        if reached < modularity + min_gain:
+    level = _Level(Links.both_ways(edges.selectExpr("a", "b", "double(weight) AS weight")))
+    merges = [level.nodes.selectExpr("node", "node AS label")]
+    while level.n_nodes > 1:
+        labels = level.regroup(range(len(merges) * 2 * sweeps, (len(merges) * 2 + 1) * sweeps))
+        merged = level.contract(labels)
+        log.info("%d communities have modularity %.4f", merged.n_nodes, merged.modularity)
+        if merged.modularity > level.modularity:
+            merges.append(labels)
+        if merged.modularity < level.modularity + min_gain:
             break
-        modularity, level = reached, level + 1
-
-    members = materialize(members, "members")
-    names = members.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    return members.join(names, "community").select("node", F.col("name").alias("community"), "size")
-
-
-def _singletons(links: DataFrame, total: float | None) -> tuple[DataFrame, float]:
-    """Every node as its own community, with its `strength`, and the modularity of that division."""
-    inner = F.sum(F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0.0))
-    nodes = links.groupBy("node").agg(F.sum("weight").alias("strength"), inner.alias("inner"))
-    modularity = F.sum(F.col("inner") / F.lit(total) - F.pow(F.col("strength") / F.lit(total), 2))
-    nodes = materialize(nodes, "nodes")
-    return nodes.select("node", "strength", F.col("node").alias("community")), nodes.agg(modularity).first()[0]
-
-
-def _move_nodes(links: DataFrame, nodes: DataFrame, total: float, sweep: int) -> DataFrame:
-    """Move every node to the neighbouring community that raises the modularity most.
-
-    Simultaneous moves could swap two nodes for ever, so each sweep draws an order of the communities and
-    allows moves in one direction only; the next sweep allows the other.
-    """
-    theirs = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("option"))
-    ties = links.where(F.col("node") != F.col("neighbour")).join(theirs, "neighbour").drop("neighbour")
-    staying = nodes.select("node", F.col("community").alias("option"), F.lit(0.0).alias("weight"))
-    options = ties.unionByName(staying).groupBy("node", "option").agg(F.sum("weight").alias("tie"))
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))
-
-    stays = F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0.0)
-    gain = F.col("tie") - F.col("strength") * others / total
-    draw = F.lit(sweep // 2)
-    is_allowed = (F.xxhash64("option", draw) < F.xxhash64("community", draw)) == F.lit(sweep % 2 == 0)
-    return (
-        options.join(nodes, "node")
-        .where(stays | is_allowed)
-        .join(volumes, "option")
-        .groupBy("node", "strength")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
-    )
-
-
-def _contract(links: DataFrame, grouping: DataFrame) -> DataFrame:
-    grouped = links.join(grouping.toDF("node", "x"), "node").join(grouping.toDF("neighbour", "y"), "neighbour")
-    return grouped.groupBy("x", "y").agg(F.sum("weight")).toDF("node", "neighbour", "weight")
+        level = merged
+    return name_groups(merges[1:] or merges)

@@ -2,48 +2,36 @@
 
 from __future__ import annotations
 
-from itertools import count
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from playcut.graph.edges import both_ways
+from playcut.functions.sql import named
+from playcut.graph.groups import name_groups
+from playcut.graph.links import Links
 from playcut.sources.scratch import materialize
 
+# How far a node looks for its leader. These steps run as one job and share one exchange of the links.
+REACH = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`(node, component, size)`, a component being named after its smallest node.
+    """`(node, name, size)` of each node's component, which is named after its smallest node.
 
-    In each step every node merges into the luckiest of itself and its neighbours. The graph shrinks
-    by a constant factor on average, so even a long chain takes only logarithmically many steps.
+    Again and again, every node draws a lot and merges into the luckiest node near it. The graph shrinks
+    by a constant factor on average, so even a long chain takes only logarithmically many contractions.
     """
+    links = Links.both_ways(edges.select("a", "b"))
     merges: list[DataFrame] = []
-    edges = materialize(edges.select("a", "b"), "edges")
-    for step in count():
-        merges.append(materialize(_pick_leaders(edges, step), "leaders"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
-        if edges.isEmpty():
-            break
-
-    # Follow the merges from the last and smallest table back to the first.
-    roots = merges.pop()
-    while merges:
-        onward = merges.pop().join(roots.toDF("leader", "root"), "leader", "left")
-        roots = onward.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots, "roots")
-    names = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(names, "leader").select("node", "component", "size")
-
-
-def _pick_leaders(edges: DataFrame, step: int) -> DataFrame:
-    def lot(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(step)).alias("lot"), F.col(name).alias("node"))
-
-    luckiest = F.min(F.least(lot("node"), lot("neighbour")))
-    return both_ways(edges).groupBy("node").agg(luckiest["node"].alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    led = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
-    apart = led.where(F.col("x") != F.col("y"))
-    return apart.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    while not merges or links.count:
+        merges.append(materialize(_pick_leaders(links, draw=len(merges))))
+        links = Links(links.between(merges[-1]).where("node != neighbour").distinct())
+    return name_groups(merges)
+
+
+def _pick_leaders(links: Links, draw: int) -> DataFrame:
+    """`(node, label)`: the node with the smallest lot among those at most `REACH` links away."""
+    offers = links.rows.selectExpr("*", "node AS label")
+    for _ in range(REACH):
+        heard = offers.selectExpr("explode(array(node, neighbour)) AS node", "label").groupBy("node")
+        leaders = heard.agg(*named(label=f"min(struct(xxhash64(label, {draw}), label)).label"))
+        offers = links.carrying(leaders)
+    return leaders

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from playcut.graph.edges import both_ways
-from playcut.operators.scan import so_far
-from playcut.sources.scratch import materialize
+from playcut.functions.sql import named
+from playcut.graph.links import Links
+from playcut.operators.scan import SO_FAR
+from playcut.sources.scratch import checkpoint_with_totals
 
-# Steps that run as one job, and so share one shuffle of the edges.
+# Steps that run as one job, and so share one exchange of the links.
 STEPS_PER_JOB = 4
 
 
@@ -19,23 +19,28 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     A node's degree bounds its core number. The bound drops to the greatest k such that k neighbours have
     a bound of at least k. Bounds never rise, so they are final once their sum stays the same.
     """
-    links = materialize(both_ways(edges.select("a", "b")), "links")
-    degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
-    bounds, total, earlier_total = degrees.toDF("node", "core"), links.count(), 0
+    links = Links.both_ways(edges.select("a", "b"))
+    degrees = links.rows.groupBy("node").agg(*named(degree="count(*)"))
+    bounds, total, earlier_total = degrees.toDF("node", "core"), links.count, 0
     while total != earlier_total:
         for _ in range(STEPS_PER_JOB):
             bounds = _lowered(links, bounds)
-        bounds = materialize(bounds, "cores")
-        earlier_total, total = total, bounds.agg(F.sum("core")).first()[0]
-    return degrees.join(bounds, "node").select("node", "degree", F.col("core").cast("int"))
+        bounds, totals = checkpoint_with_totals(bounds, cores="sum(core)")
+        earlier_total, total = total, totals.cores
+    return degrees.join(bounds, "node").selectExpr("node", "degree", "int(core) AS core")
 
 
-def _lowered(links: DataFrame, bounds: DataFrame) -> DataFrame:
+def _lowered(links: Links, bounds: DataFrame) -> DataFrame:
     """The h-index of each node's neighbours' bounds, taken from their histogram.
 
     A graph of m edges has fewer than 2 * sqrt(m) different bounds, which limits the window even for a hub.
     """
-    histogram = links.join(bounds.toDF("neighbour", "core"), "neighbour").groupBy("node", "core").count()
-    at_least = F.sum("count").over(so_far(Window.partitionBy("node").orderBy(F.desc("core"))))
-    supported = histogram.select("node", F.least("core", at_least).alias("core"))
-    return supported.groupBy("node").agg(F.max("core").alias("core"))
+    at_least = f"sum(n) OVER (PARTITION BY neighbour ORDER BY core DESC {SO_FAR})"
+    return (
+        links.carrying(bounds)
+        .groupBy("neighbour", "core")
+        .agg(*named(n="count(*)"))
+        .selectExpr("neighbour AS node", f"least(core, {at_least}) AS supported")
+        .groupBy("node")
+        .agg(*named(core="max(supported)"))
+    )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playcut.graph.edges import both_ways
-from playcut.sources.scratch import materialize
+from playcut.functions.sql import named
+from playcut.graph.links import Links
+from playcut.sources.scratch import checkpoint, checkpoint_with_totals
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Of equally near sources the smallest is named. The search moves outward one ring at a time. In an
     undirected graph a ring only touches the rings next to it, so each step checks just the last two.
     """
-    links = materialize(both_ways(edges.select("a", "b")), "links")
-    rings = [materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")), "ring")]
+    links = Links.both_ways(edges.select("a", "b"))
+    rings = [checkpoint(sources.selectExpr("node", "0 AS hops", "node AS source"))]
     while True:
-        reached = links.join(rings[-1], "node").groupBy(F.col("neighbour").alias("node"))
-        reached = reached.agg(F.lit(len(rings)).alias("hops"), F.min("source").alias("source"))
-        unseen = reached.join(reduce(DataFrame.union, rings[-2:]), "node", "left_anti")
-        ring = materialize(unseen, "ring")
-        if ring.isEmpty():
+        reached = links.carrying(rings[-1]).selectExpr("neighbour AS node", "hops + 1 AS hops", "source")
+        nearest = reduce(DataFrame.union, rings[-2:], reached).groupBy("node")
+        unseen = nearest.agg(*named(hops="min(hops)", source="min(source)")).where(f"hops = {len(rings)}")
+        ring, totals = checkpoint_with_totals(unseen, n="count(*)")
+        if not totals.n:
             return reduce(DataFrame.union, rings)
         rings.append(ring)

@@ -11,47 +11,43 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playcut.sources.scratch import materialize
+from playcut.functions.sql import named
+from playcut.graph.links import Links
+from playcut.operators.joins import look_up
+from playcut.sources.scratch import checkpoint, materialize
 
-# Hops that run as one job, and so share one shuffle of the edges.
+# Hops that run as one job, and so share one exchange of the links.
 HOPS_PER_JOB = 5
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """`(node, score, in_degree)` for distinct directed edges `(source, target, weight)`; scores sum to 1."""
-    edges = materialize(edges, "edges")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares = materialize(edges.join(outgoing, "source").select("source", "target", share), "shares")
-
-    ends = edges.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("is_target").alias("in_degree")), "nodes")
-    terms = _follow_units(nodes, shares, iterations)
-
-    mass = dict(terms.groupBy("hops").agg(F.sum("amount")).collect())
-    spread = _even_spreads([mass.get(hops, 0.0) for hops in range(iterations + 1)])
-    weighted = terms.select("node", (F.col("amount") * F.get(F.lit(spread[::-1]), "hops")).alias("score"))
-    return (
-        weighted.unionByName(nodes, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("score").alias("score"), F.sum("in_degree").alias("in_degree"))
-    )
-
-
-def _follow_units(nodes: DataFrame, shares: DataFrame, max_hops: int) -> DataFrame:
+    """`(node, score, in_degree)` for distinct directed edges `(node, neighbour, weight)`; scores sum to 1."""
+    edges = checkpoint(edges)
+    ends = edges.selectExpr("stack(2, node, weight, neighbour, NULL) AS (node, weight)").groupBy("node")
+    nodes = checkpoint(ends.agg(*named(out_weight="sum(weight)", in_degree="count_if(weight IS NULL)")))
+    weighed = look_up(edges, nodes, ["node"], ["neighbour"])
+    links = Links(weighed.selectExpr("node", "neighbour", f"{damping!r}D * weight / out_weight AS share"))
+    terms = _follow_units(nodes, links, iterations)
+
+    mass = dict(terms.groupBy("hops").sum("amount").collect())
+    spreads = _even_spreads([mass.get(hops, 0.0) for hops in range(iterations + 1)])
+    weights = ", ".join(f"{spread!r}D" for spread in reversed(spreads))
+    totals = named(score=f"sum(amount * get(array({weights}), hops))", in_degree="sum(in_degree)")
+    return terms.unionByName(nodes, allowMissingColumns=True).groupBy("node").agg(*totals)
+
+
+def _follow_units(nodes: DataFrame, links: Links, max_hops: int) -> DataFrame:
     """`(node, amount, hops)`: what arrives after that many hops if every node starts with one unit."""
-    shares = shares.where(F.col("source").isNotNull() & F.col("target").isNotNull())
-    term = nodes.select("node", F.lit(1.0).alias("amount"))
-    stored, pending = [term.withColumn("hops", F.lit(0))], []
+    term = nodes.selectExpr("node", "0 AS hops", "1D AS amount")
+    stored, pending = [term], []
     for hops in range(1, max_hops + 1):
-        passed = shares.join(term.toDF("source", "amount"), "source").groupBy(F.col("target").alias("node"))
-        term = passed.agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
-        pending.append(term.withColumn("hops", F.lit(hops)))
+        passed = links.carrying(term).groupBy(*named(node="neighbour", hops="hops + 1"))
+        term = passed.agg(*named(amount="sum(amount * share)"))
+        pending.append(term)
         if len(pending) == HOPS_PER_JOB or hops == max_hops:
-            stored.append(materialize(reduce(DataFrame.union, pending), "terms"))
-            term, pending = stored[-1].where(F.col("hops") == hops).drop("hops"), []
+            stored.append(materialize(reduce(DataFrame.union, pending)))
+            term, pending = stored[-1].where(f"hops = {hops}"), []
     return reduce(DataFrame.union, stored)
 
 

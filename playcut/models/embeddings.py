@@ -8,75 +8,67 @@ from __future__ import annotations
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcut.functions.columns import computed_once
-from playcut.sources.scratch import materialize
+from playcut.functions.sql import computed_once, literal, named
+from playcut.sources.scratch import checkpoint, checkpoint_with_totals
 
 # The width of the factorized matrix. Codes beyond the most frequent ones share columns by hash.
 MAX_CONTEXTS = 1024
 
 
 def embed_codes(sequences: DataFrame, dimensions: int = 16, reach: int = 2) -> DataFrame:
-    """`(code, n_events, vector)` for every code. Vectors have length 1, so a dot product is a cosine.
+    """`(code, n_events, vector)` for every code. Codes up to `reach` places apart in a segment are neighbours.
 
-    Codes up to `reach` places apart in a segment are neighbours.
+    Vectors have length 1, so a dot product is a cosine; a code that never has a neighbour gets zeros.
     """
-    pairs = materialize(_count_pairs(sequences, reach), "pairs")
-    total = pairs.agg(F.sum("weight")).first()[0]
-    codes = pairs.groupBy("code").agg(F.sum("n_events").alias("n_events"), F.sum("weight").alias("mass"))
-    codes = materialize(codes, "codes")
-    frequent = [row["code"] for row in codes.orderBy(F.desc("mass"), "code").limit(MAX_CONTEXTS).collect()]
-    if len(frequent) < 2 or not total:
-        return codes.select("code", "n_events", F.array_repeat(F.lit(0.0), dimensions).alias("vector"))
-
-    information = F.ln(F.col("weight") * total / (F.col("mass") * F.col("context_mass")))
-    own_column = F.array_position(F.split(F.lit(" ".join(frequent)), " "), F.col("context"))
-    column = F.when(own_column > 0, own_column - 1).otherwise(F.pmod(F.xxhash64("context"), F.lit(len(frequent))))
-    cells = (
-        pairs.where(F.col("weight") > 0)
-        .join(codes.select("code", "mass"), "code")
-        .join(codes.select("code", "mass").toDF("context", "context_mass"), "context")
-        .groupBy("code", column.cast("int").alias("column"))
-        .agg(F.sum(F.greatest(information, F.lit(0.0))).alias("value"))
-        .groupBy("code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("cells"))
-    )
-    columns = F.sequence(F.lit(0), F.lit(len(frequent) - 1))
-    dense = F.transform(columns, lambda index: F.zeroifnull(F.try_element_at("cells", index)))
-    rows = codes.join(cells, "code", "left").withColumn("row", dense)
-    rows = materialize(_normalized(rows, "row").select("code", "n_events", "row"), "information")
-
-    matrix = rows.withColumn("features", array_to_vector("row"))
+    pairs = checkpoint(_count_pairs(sequences, reach))
+    per_code = pairs.groupBy("code").agg(*named(n_events="sum(n_events)", mass="sum(weight)"))
+    codes, totals = checkpoint_with_totals(per_code, mass="sum(mass)")
+    frequent = [row.code for row in codes.orderBy(F.desc("mass"), "code").limit(MAX_CONTEXTS).collect()]
+    if len(frequent) < 2 or not totals.mass:
+        return codes.selectExpr("code", "n_events", f"array_repeat(0D, {dimensions:d}) AS vector")
+
+    profiles = checkpoint(_normalized(_information(pairs, codes, frequent, totals.mass), "profile"))
+    matrix = profiles.withColumn("features", array_to_vector("profile"))
     rank = min(dimensions, len(frequent))
     projected = PCA(k=rank, inputCol="features", outputCol="projected").fit(matrix).transform(matrix)
-    padded = F.concat(vector_to_array("projected"), F.array_repeat(F.lit(0.0), dimensions - rank))
-    return _normalized(projected.withColumn("vector", padded), "vector").select("code", "n_events", "vector")
+    padded = F.concat(vector_to_array("projected"), F.expr(f"array_repeat(0D, {dimensions - rank})"))
+    return _normalized(projected.select("code", "n_events", padded.alias("vector")), "vector")
 
 
 def _count_pairs(sequences: DataFrame, reach: int) -> DataFrame:
-    """Per code and context: a `weight` that favours near neighbours. Offset 0 only counts the events."""
-    offset = F.col("offset")
+    """Per code and context: a `weight` that favours near neighbours. Distance 0 only counts the events."""
+    weight = f"double(sum(if(apart = 0, 0, {reach + 1:d} - abs(apart))))"
     return (
-        sequences.select("codes", F.posexplode("codes").alias("place", "code"))
-        .withColumn("offset", F.explode(F.lit(list(range(-reach, reach + 1)))))
-        .select("code", "offset", F.get("codes", F.col("place") + offset).alias("context"))
-        .where(F.col("context").isNotNull())
+        sequences.selectExpr("codes", "posexplode(codes) AS (place, code)")
+        .selectExpr("*", f"explode(sequence({-reach:d}, {reach:d})) AS apart")
+        .selectExpr("code", "apart", "get(codes, place + apart) AS context")
+        .where("context IS NOT NULL")
         .groupBy("code", "context")
-        .agg(
-            F.sum(F.when(offset != 0, reach + 1 - F.abs(offset)).otherwise(0)).cast("double").alias("weight"),
-            F.count_if(offset == 0).alias("n_events"),
-        )
+        .agg(*named(weight=weight, n_events="count_if(apart = 0)"))
     )
 
 
-def _normalized(rows: DataFrame, name: str) -> DataFrame:
-    """Scale an array column to length 1; all zeros stay."""
+def _information(pairs: DataFrame, codes: DataFrame, frequent: list[str], total_mass: float) -> DataFrame:
+    """`(code, n_events, profile)`: how much more often than by chance a code is near each frequent one."""
+    own_slot = f"nullif(array_position(split({literal(' '.join(frequent))}, ' '), context), 0) - 1"
+    cells = (
+        pairs.where("weight > 0")
+        .join(codes.select("code", "mass"), "code")
+        .join(codes.selectExpr("code AS context", "mass AS context_mass"), "context")
+        .groupBy("code", *named(slot=f"int(coalesce({own_slot}, pmod(xxhash64(context), {len(frequent)})))"))
+        .agg(*named(value=f"sum(greatest(ln(weight * {total_mass!r}D / (mass * context_mass)), 0))"))
+        .groupBy("code")
+        .agg(*named(cells="map_from_entries(collect_list(struct(slot, value)))"))
+    )
+    dense = f"transform(sequence(0, {len(frequent) - 1}), slot -> coalesce(try_element_at(cells, slot), 0D))"
+    return codes.join(cells, "code", "left").selectExpr("code", "n_events", f"{dense} AS profile")
 
-    def scaled(value: Column) -> Column:
-        return F.zeroifnull(F.try_divide(value, F.col("_length")))
 
-    length = F.sqrt(F.aggregate(name, F.lit(0.0), lambda total, value: total + value * value))
-    measured = rows.withColumn("_length", computed_once(length))
-    return measured.withColumn(name, F.transform(name, scaled)).drop("_length")
+def _normalized(rows: DataFrame, name: str) -> DataFrame:
+    """Scale an array column to length 1; all zeros stay."""
+    length = computed_once(f"sqrt(aggregate({name}, 0D, (total, value) -> total + value * value))")
+    scaled = f"transform({name}, value -> coalesce(try_divide(value, _length), 0D))"
+    return rows.selectExpr("*", f"{length} AS _length").selectExpr(f"* EXCEPT ({name}, _length)", f"{scaled} AS {name}")

@@ -6,15 +6,16 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playcut.sources.scratch import materialize
+from playcut.functions.sql import named
+from playcut.operators.joins import look_up
+from playcut.sources.scratch import checkpoint, checkpoint_with_totals
 
-# What the model may condition on. The first is also all that the baseline knows.
-CONTEXTS = (("back_1",), ("kind", "back_1"), ("kind", "back_1", "back_2"), ("kind", "back_1", "back_2", "back_3"))
+# What the model may condition on, from nothing upward. The baseline knows only the first two.
+CONTEXTS = ((), ("back_1",), ("kind", "back_1"), ("kind", "back_1", "back_2"), ("kind", "back_1", "back_2", "back_3"))
 # Added to a context's count, so that one seen a few times yields to a shorter one seen often.
 DOUBT = 6
-HELD_OUT_ENDINGS = ("0", "5")
+IS_HELD_OUT = "(right(role, 1) IN ('0', '5'))"
 
 log = logging.getLogger(__name__)
 
@@ -32,40 +33,44 @@ def predict_next_codes(sequences: DataFrame) -> NextCodes:
     """Learn from the segments of training roles and predict each step but the first of the held-out ones.
 
     Every context proposes its commonest successor, and the one that is most often right in training wins.
+    The commonest code of all serves only where no context was ever seen.
     """
-    is_held_out = F.substring("role", -1, 1).isin(*HELD_OUT_ENDINGS)
-    counts = _steps(sequences.where(~is_held_out)).groupBy(*CONTEXTS[-1], "actual").agg(F.count("*").alias("n"))
-    counts = materialize(counts, "ngrams")
-    commonest = counts.groupBy("actual").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "actual").first()
-    fallback = F.lit(commonest and commonest["actual"]).cast("string")
-
-    steps = _steps(sequences.where(is_held_out)).where(F.col("step_no") > 1)
-    proposals = [f"proposal_{place}" for place in range(len(CONTEXTS))]
-    for context, proposal in zip(CONTEXTS, proposals, strict=True):
-        steps = steps.join(_commonest_successors(counts, context, proposal), list(context), "left")
-    guesses = steps.select(
-        *("segment_id", "step_no", "actual"),
-        F.coalesce(F.greatest(*proposals)["code"], fallback).alias("predicted"),
-        F.coalesce(F.col(proposals[0])["code"], fallback).alias("baseline"),
+    sequences = checkpoint(sequences.select("segment_id", "kind", "role", "codes"))
+    model = _fit(_steps(sequences.where(f"NOT {IS_HELD_OUT}")))
+    questions = _per_context(_steps(sequences.where(IS_HELD_OUT)).where("step_no > 1"))
+    guesses = named(
+        predicted="max(struct(depth > 0, confidence, proposal)) FILTER (WHERE proposal IS NOT NULL).proposal",
+        baseline="max_by(proposal, depth) FILTER (WHERE proposal IS NOT NULL AND depth <= 1)",
     )
-
-    hit_rates = [F.avg((F.col(guess) == F.col("actual")).cast("int")) for guess in ("predicted", "baseline")]
-    guesses = materialize(guesses, "predictions")
-    accuracy, baseline = guesses.agg(*hit_rates).first()
-    log.info("next code: test accuracy %s, baseline %s", accuracy, baseline)
-    return NextCodes(guesses.drop("baseline"), accuracy, baseline)
+    proposals = look_up(questions, model, ["depth", "context"], ["segment_id"], "left")
+    answers, accuracy = checkpoint_with_totals(
+        proposals.groupBy("segment_id", "step_no", "actual").agg(*guesses),
+        model="avg(int(predicted = actual))",
+        baseline="avg(int(baseline = actual))",
+    )
+    log.info("next code: test accuracy %s, baseline %s", *accuracy)
+    return NextCodes(answers.drop("baseline"), *accuracy)
 
 
 def _steps(sequences: DataFrame) -> DataFrame:
     """One row per event with the three codes before it; empty text stands for the start of the segment."""
-    place = F.col("place")
-    earlier = [F.coalesce(F.get("codes", place - n), F.lit("")).alias(f"back_{n}") for n in (1, 2, 3)]
-    events = sequences.select("segment_id", "kind", "codes", F.posexplode("codes").alias("place", "actual"))
-    return events.select("segment_id", "kind", (place + 1).alias("step_no"), "actual", *earlier)
+    earlier = [f"coalesce(get(codes, place - {n}), '') AS back_{n}" for n in (1, 2, 3)]
+    events = sequences.selectExpr("*", "posexplode(codes) AS (place, actual)")
+    return events.selectExpr("segment_id", "kind", "place + 1 AS step_no", "actual", *earlier)
+
 
+def _per_context(steps: DataFrame) -> DataFrame:
+    texts = (f"concat_ws('>', array({', '.join(columns)}))" for columns in CONTEXTS)
+    return steps.selectExpr("*", f"posexplode(array({', '.join(texts)})) AS (depth, context)")
 
-def _commonest_successors(counts: DataFrame, context: tuple[str, ...], name: str) -> DataFrame:
-    successors = counts.groupBy(*context, "actual").agg(F.sum("n").alias("n"))
-    confidence = F.max("n") / (F.sum("n") + DOUBT)
-    code = F.min_by("actual", F.struct(-F.col("n"), "actual"))
-    return successors.groupBy(*context).agg(F.struct(confidence.alias("confidence"), code.alias("code")).alias(name))
+
+def _fit(steps: DataFrame) -> DataFrame:
+    """Per context: its commonest successor, of equals the smallest. Shorter contexts are summed from the longest."""
+    longest = steps.groupBy(*CONTEXTS[-1], "actual").agg(*named(n="count(*)"))
+    return (
+        _per_context(longest)
+        .groupBy("depth", "context", "actual")
+        .agg(*named(n="sum(n)"))
+        .groupBy("depth", "context")
+        .agg(*named(proposal="min_by(actual, struct(-n, actual))", confidence=f"max(n) / (sum(n) + {DOUBT})"))
+    )

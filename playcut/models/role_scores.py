@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcut.analytics.roles import describe_roles
 from playcut.functions.clock import DAY_MS, SECOND_MS
+from playcut.functions.sql import named
 from playcut.plans.history import History
-from playcut.sources.scratch import materialize
+from playcut.rules import DEFAULT_RULES, Rules
+from playcut.sources.scratch import checkpoint_with_totals
 
 # Roles whose number is divisible by this are held out from training, to test the model on.
 HOLD_OUT_EVERY = 5
@@ -22,6 +25,20 @@ REGULARIZATION = 0.02
 # Time scales, in days, at which a role's past activity fades.
 MEMORY_DAYS = (1, 3, 7)
 
+# Scripts play long, repeat few codes and keep an even beat. These read the columns of `describe_roles`.
+BOT_FEATURES = (
+    "log1p(n_events)",
+    "log1p(n_days)",
+    "log1p(n_codes)",
+    "log1p(n_teammates)",
+    f"log1p(mean_gap_ms / {SECOND_MS})",
+    f"log1p(sd_gap_ms / {SECOND_MS})",
+    f"sd_gap_ms / (mean_gap_ms + {SECOND_MS})",
+    "n_codes / sqrt(n_events)",
+    "code_entropy",
+    "team_share",
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -38,67 +55,60 @@ class RoleScores:
 
 def score_bots(history: History, verdicts: DataFrame) -> RoleScores:
     """Learn from `(role, is_bot)` how scripts play and score every role in the history."""
-    events, gap, spread = F.col("n_events"), F.col("mean_gap_ms") / SECOND_MS, F.col("sd_gap_ms") / SECOND_MS
-    features = [
-        *map(F.log1p, (events, "n_days", "n_codes", "n_teammates", gap, spread)),
-        F.col("code_entropy"),
-        F.col("team_share"),
-        F.col("n_codes") / F.sqrt(events),
-        spread / (gap + 1),
-    ]
     roles = describe_roles(history).join(verdicts.select("role", "is_bot"), "role", "left")
-    return _fit_and_score(roles, features, "is_bot")
+    return _fit_and_score(roles, BOT_FEATURES, "is_bot")
 
 
-def score_churn(history: History, cutoff_ms: int, horizon_ms: int = 7 * DAY_MS) -> RoleScores:
+def score_churn(
+    events: DataFrame, cutoff_ms: int, horizon_ms: int = 7 * DAY_MS, rules: Rules = DEFAULT_RULES
+) -> RoleScores:
     """Score the roles that logged in before the cutoff by the risk that they won't within the horizon.
 
     Later events decide the label and nothing else.
     """
-    rules, ts_ms = history.rules, F.col("ts_ms")
-    is_login = F.col("code") == rules.login_code
-    days_ago = (cutoff_ms - ts_ms) / DAY_MS
+    is_login, is_past = f"code = '{rules.login_code}'", f"ts_ms < {cutoff_ms:d}"
+    past, past_logins = f"FILTER (WHERE {is_past})", f"FILTER (WHERE {is_past} AND {is_login})"
+    days_ago = f"(({cutoff_ms:d} - ts_ms) / {DAY_MS})"
     measures = {
-        "logins": F.count_if(is_login),
-        "events": F.count("*"),
-        "upgrades": F.count_if(F.col("code") == rules.upgrade_code),
-        "enters": F.count_if(F.col("code") == rules.enter_code),
-        "days_since_event": F.min(days_ago),
-        "days_since_login": F.min(F.when(is_login, days_ago)),
-        "days_since_first_login": F.max(F.when(is_login, days_ago)),
-        **{f"recent_logins_{days}": F.sum(F.when(is_login, F.exp(-days_ago / days))) for days in MEMORY_DAYS},
+        "logins": f"count(*) {past_logins}",
+        "events": f"count(*) {past}",
+        "upgrades": f"count_if(code = '{rules.upgrade_code}') {past}",
+        "enters": f"count_if(code = '{rules.enter_code}') {past}",
+        "days_since_event": f"min({days_ago}) {past}",
+        "days_since_login": f"min({days_ago}) {past_logins}",
+        "days_since_first_login": f"max({days_ago}) {past_logins}",
+        **{f"recent_logins_{days}": f"sum(exp(-{days_ago} / {days})) {past_logins}" for days in MEMORY_DAYS},
     }
-    past = history.events.where(ts_ms < cutoff_ms).groupBy("role")
-    past = past.agg(*(measure.alias(name) for name, measure in measures.items())).where(F.col("logins") > 0)
-    returned = history.events.where(is_login & (ts_ms >= cutoff_ms) & (ts_ms < cutoff_ms + horizon_ms))
-    returned = returned.select("role", F.lit(False).alias("churned")).distinct()
-    roles = past.join(returned, "role", "left").fillna(True, ["churned"])
-    return _fit_and_score(roles, [F.log1p(name) for name in measures], "churned")
+    churned = f"NOT bool_or({is_login} AND NOT {is_past} AND ts_ms < {cutoff_ms + horizon_ms:d})"
+    roles = events.groupBy("role").agg(*named(**measures, churned=churned)).where("logins > 0")
+    return _fit_and_score(roles, [f"log1p({name})" for name in measures], "churned")
 
 
-def _fit_and_score(roles: DataFrame, features: list[Column], label: str) -> RoleScores:
+def _fit_and_score(roles: DataFrame, features: Sequence[str], label: str) -> RoleScores:
     """Fit a logistic regression on the training roles, whose result does not depend on row order."""
-    is_held_out = F.col("role").cast("bigint") % HOLD_OUT_EVERY == 0
-    split = F.when(F.col(label).isNull(), "unlabelled").when(is_held_out, "test").otherwise("train")
-    values = F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))
-    tallies = [
-        F.count_if((F.col("split") == part) & (F.col(label) == outcome))
-        for part in ("train", "test")
-        for outcome in (True, False)
-    ]
-    table = materialize(roles.select("role", split.alias("split"), label, values.alias("values")), "features")
-    train_yes, train_no, test_yes, test_no = table.agg(*tallies).first()
-    examples = table.withColumns({"features": array_to_vector("values"), "label": F.col(label).cast("double")})
-
-    if train_yes and train_no:
-        model = LogisticRegression(regParam=REGULARIZATION).fit(examples.where(F.col("split") == "train"))
-        # Rounding hides the noise from the order in which partial gradients happen to be summed.
+    split = f"""
+        CASE WHEN {label} IS NULL THEN 'unlabelled'
+             WHEN bigint(role) % {HOLD_OUT_EVERY} = 0 THEN 'test'
+             ELSE 'train' END"""
+    values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features)
+    table, n = checkpoint_with_totals(
+        roles.selectExpr("role", f"{split} AS split", label, f"array({values}) AS inputs"),
+        train_yes=f"count_if(split = 'train' AND {label})",
+        train_no=f"count_if(split = 'train' AND NOT {label})",
+        test_yes=f"count_if(split = 'test' AND {label})",
+        test_no=f"count_if(split = 'test' AND NOT {label})",
+    )
+    examples = table.withColumns({"features": array_to_vector("inputs"), "label": F.expr(f"double({label})")})
+
+    if n.train_yes and n.train_no:
+        model = LogisticRegression(regParam=REGULARIZATION).fit(examples.where("split = 'train'"))
+        # Eight places hide the noise from the order in which partial gradients happen to be summed.
         scored = model.transform(examples).withColumn("score", F.round(vector_to_array("probability")[1], 8))
     else:
         log.warning("the training roles don't show both values of %s, so all roles get one score", label)
-        scored = examples.withColumn("score", F.lit((train_yes + 1) / (train_yes + train_no + 2)))
+        scored = examples.withColumn("score", F.lit((n.train_yes + 1) / (n.train_yes + n.train_no + 2)))
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    auc = evaluator.evaluate(scored.where(F.col("split") == "test")) if test_yes and test_no else None
-    log.info("%s: the area under the ROC curve is %s on %d test roles", label, auc, test_yes + test_no)
+    auc = evaluator.evaluate(scored.where("split = 'test'")) if n.test_yes and n.test_no else None
+    log.info("%s: the area under the ROC curve is %s on %d test roles", label, auc, n.test_yes + n.test_no)
     return RoleScores(scored.select("role", "split", label, "score"), auc)

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks: parsing, ordered scans, intervals and segmentation."""
+"""DataFrame-to-DataFrame building blocks: parsing, ordered scans, joins, intervals and segmentation."""

@@ -1,70 +1,75 @@
 """Time intervals per key, `start_ms` through `end_ms` with both ends included.
 
 A range join would compare every row of a key with every interval of that key. These operators sort
-the interval ends in among the rows instead and sweep over both once.
+the interval ends in among the rows instead and sweep over both once. The time of a row is the first
+order column of its slicing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playcut.operators.scan import highest_before, running_sum, scan
-from playcut.operators.slicing import Slicing, plan_slices
-from playcut.sources.scratch import materialize
+from playcut.functions.sql import named
+from playcut.operators.scan import highest_before, locate, running_sum, scan
+from playcut.operators.slicing import Slicing, sliced
 
+# An interval that starts after its end holds nothing.
+IS_SOUND = "(start_ms <= end_ms)"
 
-def flag_covered(rows: DataFrame, intervals: DataFrame, slicing: Slicing, flag: str) -> DataFrame:
-    """Add the boolean `flag`: whether any interval of the row's key holds its time.
 
-    The time is the first order column of `slicing`. An interval that starts after its end holds nothing.
-    """
-    sound = intervals.where(F.col("start_ms") <= F.col("end_ms"))
-    edges = _edges(sound.select(*slicing.keys, "start_ms", "end_ms"), slicing).drop("start_ms", "end_ms")
-    merged = rows.unionByName(edges, allowMissingColumns=True)
-    swept = scan(merged, slicing, relevant=edges, _open=running_sum(F.zeroifnull("_step")))
-    return swept.where(F.col("_step").isNull()).select(*rows.columns, (F.col("_open") > 0).alias(flag))
+def flag_covered(rows: DataFrame, slicing: Slicing, **flags: DataFrame) -> DataFrame:
+    """Add one boolean per table of intervals: whether any interval of the row's key holds its time."""
+    labelled = (
+        intervals.where(IS_SOUND).selectExpr(*slicing.keys, "start_ms", "end_ms", f"{number} AS _flag")
+        for number, intervals in enumerate(flags.values())
+    )
+    edges = _edges(reduce(DataFrame.union, labelled), rows, slicing).drop("start_ms", "end_ms")
+    n_open = {flag: running_sum(f"if(_flag = {number}, _step, 0)") for number, flag in enumerate(flags)}
+    swept = scan(rows.unionByName(edges, allowMissingColumns=True), slicing, relevant=edges, **n_open)
+    return swept.where("_step IS NULL").selectExpr(
+        f"* EXCEPT (_flag, _step, {', '.join(flags)})", *(f"{flag} > 0 AS {flag}" for flag in flags)
+    )
 
 
 def count_covered(rows: DataFrame, intervals: DataFrame, slicing: Slicing, count: str) -> DataFrame:
     """Add `count` to distinct intervals: how many rows of their key they hold, overlapping or not."""
     points = rows.select(*slicing.keys, *slicing.order)
-    merged = points.unionByName(_edges(intervals, slicing), allowMissingColumns=True)
-    return (
-        scan(merged, slicing, _passed=running_sum(F.col("_step").isNull()))
-        .where(F.col("_step").isNotNull())
-        .groupBy(*intervals.columns)
-        .agg(F.greatest(-F.sum(F.col("_step") * F.col("_passed")), F.lit(0)).alias(count))
-    )
+    merged = points.unionByName(_edges(intervals, points, slicing), allowMissingColumns=True)
+    edges = locate(merged, slicing, "_step IS NOT NULL").where("_step IS NOT NULL")
+    between_edges = "greatest(-sum(_step * (row_no - _edge_no)), 0)"
+    numbered = scan(edges, slicing, _edge_no=running_sum("1"))
+    return numbered.groupBy(*intervals.columns).agg(*named(**{count: between_edges}))
 
 
-def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], counts: Sequence[str], max_gap_ms: int = 0
-) -> DataFrame:
+def merge_intervals(intervals: DataFrame, keys: Sequence[str], counts: Sequence[str], max_gap_ms: int = 0) -> DataFrame:
     """Unite each key's intervals that are at most `max_gap_ms` apart, adding up the columns `counts`."""
-    totals = [F.max("end_ms").alias("end_ms"), *(F.sum(name).alias(name) for name in counts)]
-    by_start = materialize(intervals.groupBy(*keys, "start_ms").agg(*totals), "intervals")
-    slicing = plan_slices(by_start, keys, ["start_ms"])
-    reached = slicing.rereadable(scan(by_start, slicing, _reach=highest_before(F.col("end_ms"))), "reach")
-    stands_apart = F.coalesce(F.col("start_ms") > F.col("_reach") + max_gap_ms, F.lit(True))
+    totals = named(end_ms="max(end_ms)", **{name: f"sum({name})" for name in counts})
+    by_start, slicing = sliced(intervals.groupBy(*keys, "start_ms").agg(*totals), keys, ["start_ms"])
+    reached = scan(by_start, slicing, _reach=highest_before("end_ms"))
+    stands_apart = f"coalesce(start_ms > _reach + {max_gap_ms:d}, true)"
     return (
         scan(reached, slicing, _stretch=running_sum(stands_apart))
         .groupBy(*keys, "_stretch")
-        .agg(F.min("start_ms").alias("start_ms"), *totals)
+        .agg(*named(start_ms="min(start_ms)"), *totals)
         .drop("_stretch")
     )
 
 
-def _edges(intervals: DataFrame, slicing: Slicing) -> DataFrame:
-    """Two rows per interval: `_step` 1 at its start and -1 just past its end.
+def _edges(intervals: DataFrame, rows: DataFrame, slicing: Slicing) -> DataFrame:
+    """Two rows per interval, to go among `rows`: `_step` 1 at its start and -1 just past its end.
 
-    They lack the further order columns, so they sort before all rows of their instant.
+    Their further order columns are null, so they sort before all rows of their instant.
     """
-    if len(slicing.order) < 2:
+    time, *tie_breakers = slicing.order
+    if not tie_breakers:
         raise ValueError("rows must be ordered by time and then by at least one non-null column")
-    time = slicing.order[0]
-    opening = F.struct(F.col("start_ms").alias(time), F.lit(1).alias("_step"))
-    closing = F.struct((F.col("end_ms") + 1).alias(time), F.lit(-1).alias("_step"))
-    return intervals.select("*", F.inline(F.array(opening, closing)))
+    types = dict(rows.dtypes)
+    edges = intervals.selectExpr(
+        "*",
+        f"stack(2, start_ms, 1, end_ms + 1, -1) AS ({time}, _step)",
+        *(f"cast(NULL AS {types[name]}) AS {name}" for name in tie_breakers),
+    )
+    return slicing.assign(edges) if slicing.column in types else edges

@@ -1,18 +1,61 @@
-"""Join helpers."""
+"""Joins that hold up whatever the size of the smaller side and however uneven the keys are."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 2_000_000
+from playcut.operators.slicing import plan_slices
+from playcut.sources.scratch import checkpoint_with_totals
 
+BROADCAST_BYTES_SETTING = "spark.playcut.broadcastBytes"
+MAX_BROADCAST_BYTES = 128 * 2**20
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of narrow rows and mark it for broadcast if it is small; else it is shuffled."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+_BYTES_PER_FIELD = 16
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A checkpointed table, and whether it was found small enough to broadcast."""
+
+    rows: DataFrame
+    n_rows: int
+    is_small: bool
+
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small; else a join shuffles them."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
+def measured(rows: DataFrame) -> Measured:
+    """Checkpoint a table and weigh it on the way. Bytes count, since one text may be very long."""
+    lengths = (f"coalesce(octet_length(string(`{name}`)), 0L) + {_BYTES_PER_FIELD}" for name in rows.columns)
+    stored, size = checkpoint_with_totals(rows, n_rows="count(*)", n_bytes=f"coalesce(sum({' + '.join(lengths)}), 0)")
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+    return Measured(stored, size.n_rows, size.n_bytes <= limit)
+
+
+def look_up(
+    rows: DataFrame, per_key: DataFrame | Measured, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows with a table of one row per key, by broadcast if that is small and else by a salted shuffle.
+
+    Adaptive execution alone would not do: it leaves a hot key in one task if the other side is an aggregate.
+
+    Args:
+        rows: The large side. It should be cheap to read, because a shuffle is planned from a sample of it.
+        per_key: The side to measure, unless that has been done.
+        keys: The columns to join on, not null in `rows`.
+        spread_by: Columns of `rows` that tell the rows of one key apart.
+        how: `inner`, `left`, `left_semi` or `left_anti`.
+    """
+    table = per_key if isinstance(per_key, Measured) else measured(per_key)
+    if table.is_small:
+        return rows.join(table.join_side(), list(keys), how)
+    return plan_slices(rows, keys, spread_by).join(rows, table.rows, how)
 
 
 def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -21,13 +64,11 @@ def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     `change` is `inserted`, `deleted`, `updated` or `unchanged`; null equals null. Keys must be unique
     and not null.
     """
-    values = [name for name in new.columns if name not in key]
-    before = old.select(*key, F.struct(*values).alias("_old"))
-    after = new.select(*key, F.struct(*values).alias("_new"))
-    change = (
-        F.when(F.col("_old").isNull(), "inserted")
-        .when(F.col("_new").isNull(), "deleted")
-        .when(F.col("_old") == F.col("_new"), "unchanged")
-        .otherwise("updated")
-    )
-    return before.join(after, list(key), "full").select(*key, change.alias("change"), "_new.*")
+    values = f"struct({', '.join(name for name in new.columns if name not in key)})"
+    change = """
+        CASE WHEN _old IS NULL THEN 'inserted'
+             WHEN _new IS NULL THEN 'deleted'
+             WHEN _old = _new THEN 'unchanged'
+             ELSE 'updated' END"""
+    before, after = old.selectExpr(*key, f"{values} AS _old"), new.selectExpr(*key, f"{values} AS _new")
+    return before.join(after, list(key), "full").selectExpr(*key, f"{change} AS change", "_new.*")

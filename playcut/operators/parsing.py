@@ -2,69 +2,65 @@
 
 from __future__ import annotations
 
-import operator
+import os
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playcut.functions import roles
 from playcut.functions.clock import epoch_millis
-from playcut.functions.columns import computed_once
 from playcut.functions.events import EVENT_COLUMNS, field
-from playcut.functions.roles import error_text, role_error, role_id, sale_family, special_candidates
-from playcut.functions.text import first_match, is_exactly, trim_blanks
-from playcut.rules import CODE_LENGTH, CODE_PATTERN, DEFAULT_RULES, Error, Rules
+from playcut.functions.sql import computed_once, is_one_of
+from playcut.functions.text import first_match, is_exactly, last_piece, matches, trim_blanks
+from playcut.rules import CODE_LENGTH, CODE_PATTERN, DEFAULT_RULES, Error, Rules, check_code
 
 # The line format: `2016-03-01 20:15:07 [tags]INFO|FAMILY|[5300125] parameters`.
-TIME_AFTER_YEAR = "-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+TIME_AFTER_YEAR = r"-\d\d-\d\d \d\d:\d\d:\d\d"
 TIME_LENGTH = 19
 BEFORE_CODE = r"INFO\|[A-Z]{1,10}\|\["
 
+# A record without errors is an event.
+IS_VALID = "(errs IS NULL)"
+
 MAX_BROADCAST_POSITIONS = 200_000
 
 
 def extract_fields(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Trim `line` and add `ts_text`, `ts_ms`, `code` and `params`, each null if the line lacks it.
+    """Trim `line` and add `ts_text`, `code`, `params` and `ts_ms`, each null if the line lacks it.
 
     The parameters are what follows the last closing bracket, not counting brackets at the very end.
     """
-    line, rest = F.col("line"), F.col("_from_code")
-    stamp = F.substring(line, 1, TIME_LENGTH)
-    matched = {
-        "ts_text": F.when(is_exactly(stamp, f"{rules.year}{TIME_AFTER_YEAR}"), stamp),
-        "_from_code": first_match(line, f"{BEFORE_CODE}({CODE_PATTERN}.*)"),
-    }
+    stamp = f"left(line, {TIME_LENGTH})"
+    ts_text = f"if({is_exactly(stamp, str(rules.year) + TIME_AFTER_YEAR)}, {stamp}, NULL)"
+    from_code = first_match("line", f"{BEFORE_CODE}({CODE_PATTERN}.*)")
     # Only a line whose first code is not closed, or that ends in a bracket, is searched a second time.
-    is_plain = (F.substring(rest, CODE_LENGTH + 1, 1) == "]") & ~rest.endswith("]")
-    from_closed_code = F.rtrim(first_match(line, rf"({BEFORE_CODE}{CODE_PATTERN}\].*)"), F.lit("]"))
-    parts = {
-        "ts_ms": epoch_millis(F.col("ts_text"), rules.time_zone),
-        "code": F.substring(rest, 1, CODE_LENGTH),
-        "params": F.trim(F.substring_index(F.when(is_plain, rest).otherwise(from_closed_code), "]", -1)),
-    }
+    is_plain = f"substring(_from_code, {CODE_LENGTH + 1}, 1) = ']' AND NOT endswith(_from_code, ']')"
+    from_closed_code = first_match("line", rf"({BEFORE_CODE}{CODE_PATTERN}\].*)")
+    parts = f"struct({ts_text} AS ts_text, left(_from_code, {CODE_LENGTH}) AS code, {trim_blanks('_params')} AS params)"
+    # As the output of a generator, the parts are extracted once however many filters look at them.
     return (
-        lines.withColumn("line", trim_blanks(F.coalesce(line, F.lit(""))))
-        .withColumns(matched)
-        .withColumns(parts)
-        .withColumn("params", trim_blanks(F.col("params")))
-        .drop("_from_code")
+        lines.withColumn("line", F.expr(trim_blanks("coalesce(line, '')")))
+        .selectExpr("*", f"{from_code} AS _from_code")
+        .selectExpr("*", f"if({is_plain}, _from_code, {from_closed_code}) AS _body")
+        .selectExpr("*", f"trim({last_piece('_body', ']')}) AS _params")
+        .selectExpr("*", f"inline(array({parts}))")
+        .selectExpr("* EXCEPT (_from_code, _body, _params)", f"{epoch_millis('ts_text', rules.time_zone)} AS ts_ms")
     )
 
 
-def lines_mentioning(lines: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """A cheap superset of the lines with one of these codes, which spares the rest the patterns."""
-    return lines.where(reduce(operator.or_, (F.col("line").contains(f"|[{code}") for code in codes)))
-
-
-def is_valid() -> Column:
-    """Whether a record has no error and so is an event."""
-    return F.col("errs").isNull()
+def mentions(codes: Sequence[str]) -> str:
+    """A quick test that every raw line with one of these codes passes, which spares the rest the parsing."""
+    for code in codes:
+        check_code(code)
+    # The longer the plain text that a pattern starts with, the further the search can skip ahead.
+    shared = os.path.commonprefix(list(codes))
+    return matches("line", rf"\|\[{shared}(?:{'|'.join(code.removeprefix(shared) for code in codes)})")
 
 
 def events_among(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The valid records as events, with any further columns to `keep`."""
-    return records.where(is_valid()).select(*EVENT_COLUMNS, *keep)
+    return records.where(IS_VALID).select(*EVENT_COLUMNS, *keep)
 
 
 class LogParser:
@@ -77,70 +73,73 @@ class LogParser:
 
     def __init__(self, lookup: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
         self.rules = rules
-        self._lookup = _prepared_for_join(lookup)
+        self._positions = _one_row_per_position(lookup)
 
     def candidates(self, lines: DataFrame) -> DataFrame:
         """One row per place where a line should name a role, and at least one per line.
 
-        Adds to `extract_fields`: `family`, on sale lines; `pos`, which numbers a line's rows
-        from 0; `field_no`, the lookup position used, if any; and `candidate`, the text found there or an
-        error number.
+        Adds to `extract_fields`: `family`, on sale lines; `pos`, which numbers a line's rows from 0;
+        `field_no`, the lookup position used, if any; and `candidate`, the text found there or an error number.
         """
-        has_params = F.col("params").isNotNull()
-        listed = F.posexplode_outer(F.when(has_params, F.col("positions")))
-        at_position = F.coalesce(field(F.col("field_no")), error_text(Error.MISSING_FIELD))
+        family = f"if({is_one_of('code', roles.SALE_CODES)}, {first_match('line', roles.FAMILY_PATTERN)}, NULL)"
+        candidate = f"""
+            CASE WHEN params IS NULL THEN {roles.error_text(Error.UNPARSABLE_LINE)}
+                 WHEN field_no IS NULL THEN {roles.special_candidate(self.rules)}
+                 ELSE coalesce({field("field_no")}, {roles.error_text(Error.MISSING_FIELD)}) END"""
         found = (
-            F.when(F.col("field_no").isNotNull(), F.array("at_position"))
-            .when(has_params, special_candidates(self.rules))
-            .otherwise(F.array(error_text(Error.UNPARSABLE_LINE)))
-        )
-        return (
             extract_fields(lines, self.rules)
-            .withColumn("family", sale_family())
-            .join(self._lookup, "code", "left")
-            .select("*", listed.alias("listed_no", "field_no"))
-            .withColumn("at_position", at_position)
-            .select("*", F.posexplode_outer(found).alias("found_no", "candidate"))
-            .withColumn("pos", F.coalesce("listed_no", "found_no"))
-            .drop("positions", "listed_no", "at_position", "found_no")
+            .selectExpr("*", f"{family} AS family", "if(params IS NULL, NULL, code) AS _listed_code")
+            .join(self._positions, "_listed_code", "left")
+            .selectExpr("* EXCEPT (_listed_code, pos)", "coalesce(pos, 0) AS pos", f"{candidate} AS candidate")
         )
+        return _with_buyers(found) if self.rules.sale_roles else found
 
     def listed_candidates(self, lines: DataFrame) -> DataFrame:
         """The `candidates` that come from a position in the lookup."""
-        return self.candidates(lines).where(F.col("field_no").isNotNull())
+        return self.candidates(lines).where("field_no IS NOT NULL")
 
     def unlisted_candidates(self, lines: DataFrame) -> DataFrame:
         """The `candidates` of parsable lines whose code the lookup lacks."""
-        return self.candidates(lines).where(F.when(F.col("field_no").isNull(), F.col("params")).isNotNull())
+        return self.candidates(lines).where("field_no IS NULL AND params IS NOT NULL")
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The `candidates`, checked: adds `role` or `role_err`, and `errs`, which lists all errors."""
         lacks = {"ts_text": Error.NO_TIME, "code": Error.NO_CODE, "params": Error.NO_PARAMS}
-        line_errors = [F.when(F.col(part).isNull(), error_text(error)) for part, error in lacks.items()]
-        is_rejected = F.col("role").isNull() | F.col("ts_text").isNull()
+        line_errors = ", ".join(f"if({part} IS NULL, {roles.error_text(error)}, NULL)" for part, error in lacks.items())
+        errs = f"if(role IS NULL OR ts_text IS NULL, concat_ws('@', role_err, {line_errors}), NULL)"
         return (
             self.candidates(lines)
-            .withColumn("role", computed_once(role_id(F.col("candidate"))))
-            .withColumn("role_err", F.when(F.col("role").isNull(), role_error(F.col("candidate"))))
-            .withColumn("errs", F.when(is_rejected, F.concat_ws("@", "role_err", *line_errors)))
+            .selectExpr("*", f"{computed_once(roles.role_id('candidate'))} AS role")
+            .selectExpr("*", f"if(role IS NULL, {roles.role_error('candidate')}, NULL) AS role_err")
+            .selectExpr("*", f"{errs} AS errs")
         )
 
     def events(self, lines: DataFrame, codes: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
         """The valid records as events: all of them, or only those with one of the `codes`."""
         if not codes:
             return events_among(self.records(lines), keep)
-        records = self.records(lines_mentioning(lines, codes))
-        return events_among(records, keep).where(F.col("code").isin(*codes))
+        return events_among(self.records(lines.where(mentions(codes))), keep).where(is_one_of("code", codes))
+
+
+def _with_buyers(candidates: DataFrame) -> DataFrame:
+    """Give each deal that the lookup does not cover a second candidate, its buyer."""
+    has_buyer = f"field_no IS NULL AND {roles.names_both_parties()}"
+    parties = candidates.selectExpr("*", f"explode(if({has_buyer}, array(false, true), array(false))) AS _is_buyer")
+    return parties.selectExpr(
+        "* EXCEPT (pos, candidate, _is_buyer)",
+        "if(_is_buyer, 1, pos) AS pos",
+        f"if(_is_buyer, {roles.tagged_role('BuyerId')}, candidate) AS candidate",
+    )
 
 
-def _prepared_for_join(lookup: DataFrame) -> DataFrame:
+def _one_row_per_position(lookup: DataFrame) -> DataFrame:
     """Broadcast a lookup of ordinary size, as a copy that later edits of its file cannot change.
 
     A larger one is joined by shuffling, where adaptive execution splits the frequent codes.
     """
-    usable = lookup.where(is_exactly(F.col("code"), CODE_PATTERN)).select("code", "positions")
-    head = usable.limit(MAX_BROADCAST_POSITIONS + 1).toArrow()
-    n_positions = len(head["positions"].combine_chunks().flatten())
-    if max(head.num_rows, n_positions) > MAX_BROADCAST_POSITIONS:
-        return usable
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, usable.schema))
+    usable = lookup.where(is_exactly("code", CODE_PATTERN))
+    positions = usable.selectExpr("code AS _listed_code", "posexplode(positions) AS (pos, field_no)")
+    head = positions.limit(MAX_BROADCAST_POSITIONS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_POSITIONS:
+        return positions.hint("rebalance")
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, positions.schema))

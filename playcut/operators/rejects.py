@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcut.operators.parsing import is_valid
+from playcut.operators.parsing import IS_VALID
 from playcut.rules import Error
 
 # The classes of rejected records; they also name the folders that hold them.
@@ -14,39 +14,31 @@ UNEXPECTED = "role-unexp"
 OTHER_INVALID = "other-invalid"
 QUARANTINED = (UNPARSABLE, UNEXPECTED)
 
-SAMPLE_SIZE = 100
-SAMPLE_SEED = 11
-
+IS_UNPARSABLE = f"(role_err = {Error.UNPARSABLE_LINE:d})"
+IS_UNEXPECTED = f"(role_err = {Error.UNEXPECTED_CODE:d})"
+IS_QUARANTINED = f"({IS_UNPARSABLE} OR {IS_UNEXPECTED})"
 
-def reject_class() -> Column:
-    """The class of a rejected record, or null for a valid one."""
-    return (
-        F.when(F.col("role_err") == Error.UNPARSABLE_LINE.value, UNPARSABLE)
-        .when(F.col("role_err") == Error.UNEXPECTED_CODE.value, UNEXPECTED)
-        .when(~is_valid(), OTHER_INVALID)
-    )
+# The class of a rejected record, null for a valid one, and the record as the quarantine lists it.
+REJECT_CLASS = f"""
+    CASE WHEN {IS_UNPARSABLE} THEN '{UNPARSABLE}'
+         WHEN {IS_UNEXPECTED} THEN '{UNEXPECTED}'
+         WHEN NOT {IS_VALID} THEN '{OTHER_INVALID}' END"""
+REJECT_TEXT = "concat_ws('@', errs, line)"
 
+# Aggregates over records: those without a role, and the two quarantined classes among them.
+ROLE_ERROR_COUNTS = {
+    "role_invalid": "count(role_err)",
+    "role_dependent": f"count_if({IS_UNPARSABLE})",
+    "role_unexpected": f"count_if({IS_UNEXPECTED})",
+}
 
-def reject_text() -> Column:
-    """A rejected record as the quarantine lists it: its errors and its line, joined by `@`."""
-    return F.concat_ws("@", "errs", "line")
+SAMPLE_SIZE = 100
+SAMPLE_SEED = 11
 
 
 def quarantined(records: DataFrame) -> DataFrame:
     """`(folder, record_text)` for the records of unparsable lines and of unexpected codes."""
-    listed = records.select(reject_class().alias("folder"), reject_text().alias("record_text"))
-    return listed.where(F.col("folder").isin(*QUARANTINED))
-
-
-def count_records(records: DataFrame) -> DataFrame:
-    """One row: all records, those without a role, the two quarantined classes and the valid ones."""
-    return records.agg(
-        F.count("*").alias("records"),
-        F.count("role_err").alias("role_invalid"),
-        F.count_if(reject_class() == UNPARSABLE).alias("role_dependent"),
-        F.count_if(reject_class() == UNEXPECTED).alias("role_unexpected"),
-        F.count_if(is_valid()).alias("valid_events"),
-    )
+    return records.where(IS_QUARANTINED).selectExpr(f"{REJECT_CLASS} AS folder", f"{REJECT_TEXT} AS record_text")
 
 
 def sample_unexpected(records: DataFrame, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -55,10 +47,9 @@ def sample_unexpected(records: DataFrame, size: int = SAMPLE_SIZE, seed: int = S
     Taking the smallest hashes of the records' ids gives the exact size and the same rows however the
     input is divided, and each task sends on no more than `size` rows.
     """
-    lot = F.md5(F.concat_ws("-", F.lit(seed), "line_id", "pos"))
     return (
-        records.where(reject_class() == UNEXPECTED)
-        .select("line_id", "pos", "code", reject_text().alias("record_text"))
-        .orderBy(lot)
+        records.where(IS_UNEXPECTED)
+        .selectExpr("line_id", "pos", "code", f"{REJECT_TEXT} AS record_text")
+        .orderBy(F.expr(f"md5(concat_ws('-', {seed:d}, line_id, pos))"))
         .limit(size)
     )

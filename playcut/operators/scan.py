@@ -7,111 +7,81 @@ contribute, and that is merged into its local values.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playcut.operators.slicing import SLICE, Slicing
+from playcut.functions.sql import named
+from playcut.operators.slicing import Slicing
 
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ENTIRE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows up to and including the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def before(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def entire(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+_FIRST_VALUE = "min_by({value}, _position) FILTER (WHERE {value} IS NOT NULL)"
+_LAST_VALUE = "max_by({value}, _position) FILTER (WHERE {value} IS NOT NULL)"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in four parts, so that it can be computed slice by slice.
+    """A window function in parts, so that it can be computed slice by slice.
 
     Attributes:
-        local: Its value within one slice, given the ordered window over that slice.
-        summary: The aggregate that sums a slice up, given each row's position.
-        carry: What a slice needs from the others, given the summaries and the window over them.
-        merge: The final value, given the local and the carried one; the latter is null on whole keys.
+        value: What is measured on each row.
+        local: The result within one slice, from `{value}` and the ordered `{window}` over that slice.
+        summary: The aggregate that sums a slice up, from `{value}` and the column `_position`.
+        carry: What a slice needs from the others, from their summaries as `{value}` and the `{window}` over them.
+        merge: The result, from the `{local}` and the `{carried}` one; the latter is null on whole keys.
     """
 
-    local: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
-    carry: Callable[[Column, WindowSpec], Column]
-    merge: Callable[[Column, Column], Column]
+    value: str
+    local: str
+    summary: str
+    carry: str
+    merge: str = "coalesce({local}, {carried})"
 
 
-def running_sum(amount: Column) -> Measure:
+def running_sum(amount: str) -> Measure:
     """The sum of a non-null integer or boolean up to and including each row."""
-    amount = amount.cast("bigint")
-    return Measure(
-        local=lambda rows: F.sum(amount).over(so_far(rows)),
-        summary=lambda _: F.sum(amount),
-        carry=lambda sums, slices: F.sum(sums).over(before(slices)),
-        merge=lambda local, carried: local + F.coalesce(carried, F.lit(0)),
-    )
+    local, carry = _over("sum({value})", SO_FAR), _over("sum({value})", BEFORE)
+    return Measure(f"bigint({amount})", local, "sum({value})", carry, "{local} + coalesce({carried}, 0)")
 
 
 def row_number() -> Measure:
     """Each row's place in its sequence, from 1."""
-    return running_sum(F.lit(1))
+    return running_sum("1")
 
 
-def overall(aggregate: Callable[[Column], Column], value: Column) -> Measure:
-    """`F.sum`, `F.min` or `F.max` of a value over the whole sequence."""
-    return Measure(
-        local=lambda rows: aggregate(value).over(entire(rows)),
-        summary=lambda _: aggregate(value),
-        carry=lambda parts, slices: aggregate(parts).over(entire(slices)),
-        merge=lambda local, carried: F.coalesce(carried, local),
-    )
+def overall(aggregate: str, value: str) -> Measure:
+    """The `sum`, `min` or `max` of a value over the whole sequence."""
+    call = aggregate + "({value})"
+    return Measure(value, _over(call, ENTIRE), call, _over(call, ENTIRE), "coalesce({carried}, {local})")
 
 
-def highest_before(value: Column) -> Measure:
+def highest_before(value: str) -> Measure:
     """The greatest value among the earlier rows; null on the first row."""
-    return Measure(
-        local=lambda rows: F.max(value).over(before(rows)),
-        summary=lambda _: F.max(value),
-        carry=lambda highs, slices: F.max(highs).over(before(slices)),
-        merge=F.greatest,
-    )
+    highest = _over("max({value})", BEFORE)
+    return Measure(value, highest, "max({value})", highest, "greatest({local}, {carried})")
 
 
-def latest(value: Column) -> Measure:
+def latest(value: str) -> Measure:
     """The last non-null value up to and including each row."""
-    return Measure(
-        local=lambda rows: F.last(value, ignorenulls=True).over(so_far(rows)),
-        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
-        carry=lambda lasts, slices: F.last(lasts, ignorenulls=True).over(before(slices)),
-        merge=F.coalesce,
-    )
+    last = "last({value}) IGNORE NULLS"
+    return Measure(value, _over(last, SO_FAR), _LAST_VALUE, _over(last, BEFORE))
 
 
-def previous(value: Column) -> Measure:
-    """The row before's value, which must not be null; null on the first row."""
-    return Measure(
-        local=lambda rows: F.lag(value).over(rows),
-        summary=lambda position: F.max_by(value, position),
-        carry=lambda lasts, slices: F.lag(lasts).over(slices),
-        merge=F.coalesce,
-    )
+def previous(value: str) -> Measure:
+    """The last non-null value before each row."""
+    last = _over("lag({value}) IGNORE NULLS")
+    return Measure(value, last, _LAST_VALUE, last)
 
 
-def following(value: Column) -> Measure:
-    """The next row's value, which must not be null; null on the last row."""
-    return Measure(
-        local=lambda rows: F.lead(value).over(rows),
-        summary=lambda position: F.min_by(value, position),
-        carry=lambda firsts, slices: F.lead(firsts).over(slices),
-        merge=F.coalesce,
-    )
+def following(value: str) -> Measure:
+    """The first non-null value after each row."""
+    first = _over("lead({value}) IGNORE NULLS")
+    return Measure(value, first, _FIRST_VALUE, first)
 
 
 def scan(
@@ -127,57 +97,74 @@ def scan(
         rows: The table to scan.
         slicing: Its keys and order.
         within: Non-null columns that divide a key's rows into separate sequences.
-        relevant: The only rows that contribute to the measures, if they are few and at hand. The second
-            pass then reads just these. Cannot be combined with `within`.
+        relevant: A cheaper table that holds just as much of what the measures take in. The second pass
+            then reads this one. Cannot be combined with `within`.
         measures: The columns to add.
     """
     if within and relevant is not None:
         raise ValueError("relevant rows cannot be combined with divided sequences")
-    groups = [*slicing.keys, *within]
+    window = slicing.window(within)
+    local = [f"{m.local.format(value=m.value, window=window)} AS {name}" for name, m in measures.items()]
+    scanned = slicing.assign(rows).selectExpr("*", *local)
     if not slicing.has_hot_keys:
-        sequence = Window.partitionBy(*groups).orderBy(*slicing.order)
-        return rows.withColumns({name: measure.local(sequence) for name, measure in measures.items()})
-
-    one_slice = Window.partitionBy(*groups, SLICE).orderBy(*slicing.order)
-    local = slicing.assign(rows).withColumns({name: m.local(one_slice) for name, m in measures.items()})
-    summed_up = rows if relevant is None else relevant.unionByName(slicing.cut_rows(), allowMissingColumns=True)
-    return (
-        local.join(_carries(summed_up, slicing, groups, measures), [*groups, SLICE], "left")
-        .withColumns({name: m.merge(F.col(name), F.col(_carried(name))) for name, m in measures.items()})
-        .drop(SLICE, *map(_carried, measures))
+        return scanned
+
+    carries = _carries(rows if relevant is None else relevant, slicing, within, measures)
+    merged = {name: F.expr(m.merge.format(local=name, carried=f"_carried.{name}")) for name, m in measures.items()}
+    return scanned.join(carries, [*slicing.slice_key, *within], "left").withColumns(merged).drop("_carried")
+
+
+def locate(rows: DataFrame, slicing: Slicing, is_sought: str, within: Sequence[str] = ()) -> DataFrame:
+    """The few rows that are sought, each with its `row_no` among all `n_rows` of its sequence.
+
+    The first row of every slice is returned too, so no sequence vanishes. It also speaks for the size of
+    its slice, which is why the rows are read only once even if there are hot keys.
+    """
+    window = slicing.window(within)
+    placed = slicing.assign(rows).selectExpr(
+        "*", f"row_number() OVER ({window}) AS _place", f"count(*) OVER ({window} {ENTIRE}) AS _size"
     )
+    kept = slicing.rereadable(placed.where(f"({is_sought}) OR _place = 1"))
+    size_once = "if(_place = 1, _size, 0)"
+    counted = scan(kept, slicing, within, _through=running_sum(size_once), n_rows=overall("sum", size_once))
+    return counted.selectExpr("* EXCEPT (_place, _size, _through)", "_through - _size + _place AS row_no")
 
 
 def runs(rows: DataFrame, slicing: Slicing, value: str, length: int) -> DataFrame:
     """Every `length` consecutive values of a non-null column: the keys and the array `run`."""
 
-    def ending_here(window: WindowSpec) -> Column:
-        return F.array(*(F.lag(value, back).over(window) for back in reversed(range(length))))
+    def ending_here(window: str) -> str:
+        values = (f"lag({value}, {back}) OVER ({window})" for back in reversed(range(length)))
+        return f"array({', '.join(values)}) AS run"
 
-    is_full = F.get("run", 0).isNotNull()
-    one_slice = Window.partitionBy(*slicing.keys, SLICE).orderBy(*slicing.order)
-    inside = slicing.assign(rows).select(*slicing.keys, ending_here(one_slice).alias("run")).where(is_full)
+    one_slice = slicing.window()
+    inside = slicing.assign(rows).selectExpr(*slicing.keys, ending_here(one_slice)).where("run[0] IS NOT NULL")
     if not slicing.has_hot_keys:
         return inside
 
     # A run across a cut consists of the few rows at the ends of slices.
     reach = length - 1
-    near_end = F.lag(value, reach).over(one_slice).isNull() | F.lead(value, reach).over(one_slice).isNull()
-    ends = slicing.assign(slicing.hot(rows)).withColumn("_near_end", near_end).where("_near_end")
-    all_ends = Window.partitionBy(*slicing.keys).orderBy(*slicing.order)
-    crosses = F.lag(SLICE, reach).over(all_ends) != F.col(SLICE)
-    across = ends.withColumns({"run": ending_here(all_ends), "_crosses": crosses}).where("_crosses")
-    return inside.unionByName(across.select(*slicing.keys, "run"))
+    near_end = " OR ".join(f"{look}({value}, {reach}) OVER ({one_slice}) IS NULL" for look in ("lag", "lead"))
+    ends = slicing.hot_rows(rows).selectExpr("*", f"{near_end} AS _near_end").where("_near_end")
+    all_ends = Slicing(slicing.keys, slicing.order).window()
+    crosses = f"lag({slicing.column}, {reach}) OVER ({all_ends}) != {slicing.column} AS _crosses"
+    across = ends.selectExpr(*slicing.keys, ending_here(all_ends), crosses).where("_crosses").drop("_crosses")
+    return inside.union(across)
 
 
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
+def _over(function: str, frame: str = "") -> str:
+    return f"{function} OVER ({{window}} {frame})"
 
 
-def _carries(rows: DataFrame, slicing: Slicing, groups: list[str], measures: dict[str, Measure]) -> DataFrame:
-    """One row per slice of a hot sequence, holding what each measure takes from the other slices."""
-    slices = Window.partitionBy(*groups).orderBy(SLICE)
-    summaries = [m.summary(slicing.position()).alias(name) for name, m in measures.items()]
-    carried = [m.carry(F.col(name), slices).alias(_carried(name)) for name, m in measures.items()]
-    per_slice = slicing.assign(slicing.hot(rows)).groupBy(*groups, SLICE).agg(*summaries)
-    return per_slice.select(*groups, SLICE, *carried)
+def _carries(rows: DataFrame, slicing: Slicing, within: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """One row per slice of a hot sequence, with the struct `_carried` of what it takes from the other slices."""
+    slice_key, window = [*slicing.slice_key, *within], slicing.window_over_slices(within)
+    values = slicing.hot_rows(rows).selectExpr(
+        *slice_key, f"{slicing.position} AS _position", *(f"{m.value} AS {name}" for name, m in measures.items())
+    )
+    if not within:
+        # A slice without relevant rows still needs what the others contribute.
+        values = values.unionByName(slicing.hot_slices(), allowMissingColumns=True)
+    summaries = named(**{name: m.summary.format(value=name) for name, m in measures.items()})
+    carried = ", ".join(f"{m.carry.format(value=name, window=window)} AS {name}" for name, m in measures.items())
+    return values.groupBy(*slice_key).agg(*summaries).selectExpr(*slice_key, f"struct({carried}) AS _carried")

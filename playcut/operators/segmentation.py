@@ -1,80 +1,77 @@
-"""Cutting any keyed, ordered table into segments that each begin at a marker row."""
+"""Cutting any keyed, ordered table into segments that each begin at a marker row.
+
+Every slice is cut on its own, so the rows are shuffled once. For hot keys that leaves loose pieces at both
+ends of each slice; only these few are shuffled again, to be joined with their neighbours.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from playcut.functions.sql import named
+from playcut.operators.joins import look_up
+from playcut.operators.scan import BEFORE, ENTIRE, SO_FAR
+from playcut.operators.slicing import Slicing, sliced
+from playcut.sources.scratch import checkpoint, materialize
 
-from playcut.operators.scan import before, entire, so_far
-from playcut.operators.slicing import SLICE, Slicing, plan_slices
-from playcut.sources.scratch import materialize
+# A slice may have no marker at all, so its loose rows are gathered in pieces of this size.
+LOOSE_PIECE_ROWS = 10_000
 
 
 def cut_at_markers(
     rows: DataFrame,
     slicing: Slicing,
     *,
-    is_marker: Column,
-    mark: Column,
-    item: Column,
-    side: str | None = None,
+    is_marker: str,
+    mark: str,
+    item: str,
+    within: Sequence[str] = (),
     keep_open: bool = False,
-    marker_rows: DataFrame | None = None,
+    store: bool = False,
 ) -> DataFrame:
     """One row per segment, which runs from a marker up to, not including, the next one.
 
-    Rows before the first marker belong to no segment. Only one segment at a time is held in memory,
-    never a key's history, and the rows are shuffled at most once.
+    Rows before the first marker belong to no segment. No list ever holds more than one segment.
 
     Args:
         rows: The table to cut.
-        slicing: Its keys and order.
+        slicing: Its keys and order, which must have no ties.
         is_marker: Whether a row opens a segment; null counts as no.
         mark: What to say about a segment, evaluated on its marker.
         item: How a row appears in its segment.
-        side: A non-null boolean column that divides each key's rows into two separately cut sequences.
+        within: Non-null columns that divide a key's rows into separately cut sequences.
         keep_open: Also return each sequence's last segment, which no marker closes.
-        marker_rows: A part of `rows` that holds all markers and is cheaper to compute, if there is one.
+        store: Compute the segments now, so that they are cheap to read several times.
 
     Returns:
-        The keys and `side`; `seg_no`, from 1; `mark`; `items`, in order; `closed`; and `opens_at` and
-        `closes_at`, the order columns of this marker and of the next as structs.
+        The keys and `within`; `seg_no`, from 1; `closed`; `mark`; `opens_at`, the order columns of the
+        marker as a struct; and `items`, in order.
     """
-    groups = [*slicing.keys, side] if side else list(slicing.keys)
-    marker_rows = (rows if marker_rows is None else marker_rows).where(is_marker)
-    rows = rows.withColumn("_is_marker", F.coalesce(is_marker, F.lit(False))).select(
-        *groups, *slicing.order, "_is_marker", _on_marker(mark).alias("_mark"), item.alias("_item")
+    window = slicing.window(within)
+    marked = slicing.assign(rows).selectExpr(
+        *slicing.slice_key,
+        *within,
+        *slicing.order,
+        f"{is_marker} AS _is_marker",
+        f"if({is_marker}, {mark}, NULL) AS _mark",
+        f"{item} AS _item",
     )
-    rows = _aligned_with_markers(rows, marker_rows, slicing, groups, keep_open)
-
-    one_slice = Window.partitionBy(*groups, SLICE).orderBy(*slicing.order)
-    markers = F.count_if("_is_marker")
-    next_marker = F.lead(_on_marker(slicing.position())).over(one_slice)
-    numbered = rows.withColumns(
-        {
-            "_number": markers.over(so_far(one_slice)),
-            "_markers": markers.over(entire(one_slice)),
-            "_next_marker": next_marker,
-        }
-    ).withColumn("closed", (F.col("_number") < F.col("_markers")) | F.col("_later_marker").isNotNull())
-
-    in_order = F.sort_array(F.collect_list(F.struct(*slicing.order, "_item")))
-    return (
-        numbered.where((F.col("_number") > 0) & (F.col("closed") | F.lit(keep_open)))
-        .groupBy(*groups, SLICE, "_number")
-        .agg(
-            (F.col("_number") + F.max("_earlier_markers")).alias("seg_no"),
-            F.first("_mark", ignorenulls=True).alias("mark"),
-            in_order["_item"].alias("items"),
-            F.bool_and("closed").alias("closed"),
-            F.min(slicing.position()).alias("opens_at"),
-            F.coalesce(F.max("_next_marker"), F.min("_later_marker")).alias("closes_at"),
-        )
-        .drop(SLICE, "_number")
+    numbered = marked.selectExpr(
+        "*",
+        f"count_if(_is_marker) OVER ({window} {SO_FAR}) AS seg_no",
+        f"count_if(_is_marker) OVER ({window} {ENTIRE}) AS _markers",
     )
+    is_wanted = "(seg_no > 0)" if keep_open else "(seg_no > 0 AND seg_no < _markers)"
+    if slicing.has_hot_keys:
+        segments = _cut_slices(numbered, slicing, within, is_wanted)
+    else:
+        segments = _gather(numbered.where(is_wanted), [*slicing.keys, *within], slicing)
+        segments = checkpoint(segments) if store else segments
+    columns = ["seg_no", "seg_no < _markers AS closed", "mark", "opens_at", "items"]
+    return segments.selectExpr(*slicing.keys, *within, *columns)
 
 
 def cut_table(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **how: Any) -> DataFrame:
@@ -83,47 +80,50 @@ def cut_table(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **how:
     The rows are stored with a number that settles ties once and for all, so that even a flood of
     identical rows can be divided among tasks.
     """
-    stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()), "rows")
-    return cut_at_markers(stored, plan_slices(stored, keys, [*order, "_tie"]), **how)
+    numbered = rows.selectExpr("*", "monotonically_increasing_id() AS _tie")
+    return cut_at_markers(*sliced(numbered, keys, [*order, "_tie"]), **how)
 
 
-def _on_marker(value: Column) -> Column:
-    return F.when(F.col("_is_marker"), value)
-
+def _gather(numbered: DataFrame, groups: Sequence[str], slicing: Slicing) -> DataFrame:
+    """Collect the rows of each `seg_no` in order. They are in one task already, so nothing is shuffled."""
+    in_order = f"sort_array(collect_list(struct({', '.join(slicing.order)}, _mark, _item)))"
+    opens_at = f"struct({', '.join(f'_rows[0].{name} AS {name}' for name in slicing.order)})"
+    return (
+        numbered.groupBy(*groups, "seg_no", "_markers")
+        .agg(*named(_rows=in_order))
+        .selectExpr("* EXCEPT (_rows)", "_rows[0]._mark AS mark", f"{opens_at} AS opens_at", "_rows._item AS items")
+    )
 
-def _aligned_with_markers(
-    rows: DataFrame, marker_rows: DataFrame, slicing: Slicing, groups: list[str], keep_open: bool
-) -> DataFrame:
-    """Assign slices that hold whole segments, by moving each cut forward to the next marker.
 
-    Adds `_earlier_markers`, the number of markers in earlier slices, and `_later_marker`, the first one
-    in a later slice. Hot rows outside all wanted segments are dropped here, because no marker would
-    divide them among tasks. What is broadcast is one moved cut per original cut and side at most.
-    """
-    if not slicing.has_hot_keys:
-        return slicing.assign(rows).withColumns({"_earlier_markers": F.lit(0), "_later_marker": F.lit(None)})
-
-    position = slicing.position()
-    earlier = F.sum("n").over(before(Window.partitionBy(*groups).orderBy(SLICE)))
-    moved_cuts = (
-        slicing.assign(slicing.hot(marker_rows))
-        .groupBy(*groups, SLICE)
-        .agg(F.count("*").alias("n"), F.min(position).alias("first"), F.max(position).alias("last"))
-        .withColumn("earlier", F.zeroifnull(earlier))
-        .groupBy(*groups)
-        .agg(
-            F.sort_array(F.collect_list("first")).alias("_cuts"),
-            F.sort_array(F.collect_list("earlier")).alias("_earlier"),
-            F.max("last").alias("_final_marker"),
-        )
+def _cut_slices(numbered: DataFrame, slicing: Slicing, within: Sequence[str], is_wanted: str) -> DataFrame:
+    """Store the pieces of all slices, number them through their sequences and join the loose ones."""
+    piece_no = f"row_number() OVER ({slicing.window(within)}) DIV {LOOSE_PIECE_ROWS}"
+    is_loose = f"{slicing.column} > 0 AND seg_no IN (0, _markers)"
+    rows = numbered.selectExpr("*", f"if({is_loose}, {piece_no}, NULL) AS _loose")
+    pieces = _gather(rows.where(f"{is_wanted} OR _loose IS NOT NULL"), [*slicing.slice_key, *within, "_loose"], slicing)
+    # In a column of their own, the loose items can be read without the bulk of the others.
+    pieces = pieces.selectExpr(
+        "* EXCEPT (items)", "if(_loose IS NULL, items, NULL) AS items", "if(_loose IS NULL, NULL, items) AS _items"
+    )
+    pieces = _renumbered(materialize(pieces), slicing, within).where(is_wanted)
+
+    loose = pieces.where("_loose IS NOT NULL").groupBy(*slicing.keys, *within, "seg_no", "_markers")
+    in_order = "flatten(sort_array(collect_list(struct(opens_at, _items)))._items)"
+    rejoined = loose.agg(*named(mark="max(mark)", opens_at="min(opens_at)", items=in_order))
+    return pieces.where("_loose IS NULL").select(*rejoined.columns).union(rejoined)
+
+
+def _renumbered(pieces: DataFrame, slicing: Slicing, within: Sequence[str]) -> DataFrame:
+    """Turn `seg_no` and `_markers` from counts within a slice into counts within the whole sequence."""
+    slice_key, slices = [*slicing.slice_key, *within], slicing.window_over_slices(within)
+    per_slice = slicing.hot_rows(pieces).select(*slice_key, "_markers").distinct()
+    offsets = per_slice.selectExpr(
+        *slice_key,
+        f"sum(_markers) OVER ({slices} {BEFORE}) AS _earlier",
+        f"sum(_markers) OVER ({slices} {ENTIRE}) AS _all",
     )
-    hot_keys = slicing.cuts.select(*slicing.keys, F.lit(True).alias("_is_hot"))
-    rows = rows.join(F.broadcast(hot_keys), list(slicing.keys), "left")
-    is_wanted = (position >= F.get("_cuts", 0)) & (F.lit(keep_open) | (position <= F.col("_final_marker")))
-    wanted = rows.join(F.broadcast(moved_cuts), groups, "left").where(F.col("_is_hot").isNull() | is_wanted)
-    return slicing.search(wanted).withColumns(
-        {
-            "_earlier_markers": F.zeroifnull(F.get("_earlier", F.col(SLICE) - 1)),
-            "_later_marker": F.get("_cuts", F.col(SLICE)),
-        }
+    return look_up(pieces, offsets, slice_key, ["seg_no"], "left").selectExpr(
+        "* EXCEPT (seg_no, _markers, _earlier, _all)",
+        "seg_no + coalesce(_earlier, 0) AS seg_no",
+        "coalesce(_all, _markers) AS _markers",
     )

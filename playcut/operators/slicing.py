@@ -1,28 +1,31 @@
 """Cutting the rows of oversized keys into consecutive ranges that separate tasks can work on.
 
-One role may own a third of a log, and a window over that role would sort all of it in one task.
-A small sample finds such keys and places cuts at equal steps through their row order, so slices are
-even however the rows cluster in time. Every other key stays whole, as slice 0. The cuts only balance
-the work: results are the same wherever they fall.
+One role may own a third of a log, and a window or a join on that role would put all of it in one task.
+A small sample finds such hot keys and places cuts at equal steps through their row order, so slices are
+even however the rows cluster in time. The cuts only balance the work: results are the same wherever they
+fall, and no row is left out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcut.sources.scratch import materialize
+from playcut.functions.sql import computed_once, named
+from playcut.sources.scratch import checkpoint, checkpoint_with_totals
 
-SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.playcut.sliceRows"
 
-MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 4_000_000
+# One task sorts a smaller slice in less time than it takes to plan for it.
+MIN_SLICE_ROWS = 150_000
+MAX_SLICE_ROWS = 2_000_000
+# A key is hot if it would fill a partition on its own.
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 # Slices grow rather than pass this number, which bounds the sample and all that is broadcast.
@@ -31,103 +34,113 @@ MAX_CUTS = 250_000
 
 @dataclass(frozen=True)
 class Slicing:
-    """Where the hot keys of a table are cut. It also serves any subset of that table's rows.
+    """Where the hot keys of a table are cut. It also serves any other rows with the same columns.
 
     Attributes:
         keys: The columns that identify a sequence.
         order: The columns that order a sequence, ascending with nulls first.
         cuts: The keys that are cut, each with its sorted list `_cuts`; None if no key is.
         most_cuts: The length of the longest such list.
+        column: Where `assign` puts the slice number: from 1 for hot keys, and 0 for keys that stay whole.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    column: str = field(default_factory=lambda: f"_slice_{uuid.uuid4().hex[:8]}")
 
     @property
     def has_hot_keys(self) -> bool:
         """Whether any key is cut."""
         return self.cuts is not None
 
-    def position(self) -> Column:
+    @property
+    def position(self) -> str:
         """A row's place in its sequence, as one comparable value."""
-        return F.struct(*self.order)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`: how many of its key's cuts lie at or before the row."""
-        if not self.has_hot_keys:
-            return rows.withColumn(SLICE, F.lit(0))
-        return self.search(rows.join(F.broadcast(self.cuts), list(self.keys), "left")).drop("_cuts")
-
-    def search(self, rows: DataFrame) -> DataFrame:
-        """`assign` for rows that bring their own `_cuts`, of which there may be up to `most_cuts`."""
-        rows = rows.withColumns({SLICE: F.lit(0), "_sought": F.when(F.col("_cuts").isNotNull(), self.position())})
-        # A binary search, unrolled so that it stays inside generated code.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(SLICE) + 2**bit
-            passed = F.get("_cuts", further - 1) <= F.col("_sought")
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_sought")
+        return f"struct({', '.join(self.order)})"
 
-    def cut_rows(self) -> DataFrame:
-        """The keys and order columns of one row at the start of every slice but a key's first."""
-        return self.cuts.select(*self.keys, F.inline("_cuts"))
+    @property
+    def slice_key(self) -> list[str]:
+        """The columns that identify a slice among assigned rows."""
+        return [*self.keys, self.column] if self.has_hot_keys else list(self.keys)
 
-    def hot(self, rows: DataFrame) -> DataFrame:
-        """The rows of keys that are cut."""
-        return self._against_hot_keys(rows, "left_semi") if self.has_hot_keys else rows.limit(0)
+    def window(self, within: Sequence[str] = ()) -> str:
+        """The ordered window over one slice, optionally divided by further columns."""
+        return f"PARTITION BY {', '.join([*self.slice_key, *within])} ORDER BY {', '.join(self.order)}"
 
-    def ordinary(self, rows: DataFrame) -> DataFrame:
-        """The rows of keys that stay whole."""
-        return self._against_hot_keys(rows, "left_anti") if self.has_hot_keys else rows
+    def window_over_slices(self, within: Sequence[str] = ()) -> str:
+        """The ordered window over a table that has one row per slice."""
+        return f"PARTITION BY {', '.join([*self.keys, *within])} ORDER BY {self.column}"
 
-    def apart(self, work: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
-        """Run `work(slicing, *tables)` on the ordinary keys and on the hot ones, and unite the results.
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the slice number, if any key is cut.
 
-        Chained operators then share one shuffle for the ordinary keys; only hot rows pay for more.
+        Operators leave that column on their output. The next one then finds it there and shares the shuffle.
         """
-        whole = work(Slicing(self.keys, self.order), *map(self.ordinary, tables))
-        return whole.unionByName(work(self, *map(self.hot, tables))) if self.has_hot_keys else whole
+        if not self.has_hot_keys or self.column in rows.columns:
+            return rows
+        searched = rows.join(F.broadcast(self.cuts), list(self.keys), "left")
+        searched = searched.selectExpr("*", f"if(_cuts IS NULL, NULL, {self.position}) AS _sought", "0 AS _passed")
+        # A binary search, unrolled so that it stays inside generated code.
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            step = f"if(get(_cuts, _passed + {2**bit - 1}) <= _sought, {2**bit}, 0)"
+            searched = searched.selectExpr("* EXCEPT (_passed)", f"_passed + {step} AS _passed")
+        number = computed_once("if(_cuts IS NULL, 0, _passed + 1)")
+        return searched.selectExpr("* EXCEPT (_cuts, _sought, _passed)", f"{number} AS {self.column}")
 
-    def join(self, rows: DataFrame, one_per_key: DataFrame, how: str) -> DataFrame:
-        """An inner, left or semi join on the keys in which the rows of hot keys are not shuffled.
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The assigned rows of the keys that are cut, of which there must be some."""
+        return self.assign(rows).where(f"{self.column} > 0")
 
-        Adaptive execution won't split a skewed join whose partitioning the next step reuses.
-        """
-        keys = list(self.keys)
-        joined = self.ordinary(rows).join(one_per_key, keys, how)
+    def hot_slices(self) -> DataFrame:
+        """The `slice_key` of every slice of the keys that are cut, of which there must be some."""
+        return self.cuts.selectExpr(*self.keys, f"explode(sequence(1, size(_cuts) + 1)) AS {self.column}")
+
+    def replicate(self, per_key: DataFrame) -> DataFrame:
+        """Give every slice of a key its own copy of that key's rows, to join assigned rows on `slice_key`."""
         if not self.has_hot_keys:
-            return joined
-        return joined.unionByName(self.hot(rows).join(F.broadcast(self.hot(one_per_key)), keys, how))
+            return per_key
+        return per_key.join(F.broadcast(self.hot_slices()), list(self.keys), "left").fillna(0, [self.column])
 
-    def rereadable(self, rows: DataFrame, label: str) -> DataFrame:
-        """Materialize costly rows if there are hot keys, because operators then read them twice."""
-        return materialize(rows, label) if self.has_hot_keys else rows
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join on the keys, with the slice number as its salt."""
+        return self.assign(rows).join(self.replicate(per_key), self.slice_key, how).drop(self.column)
 
-    def _against_hot_keys(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self.cuts.select(*self.keys)), list(self.keys), how)
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint costly rows if there are hot keys, because operators then read them twice."""
+        return checkpoint(rows) if self.has_hot_keys else rows
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
-    """Find the hot keys of `rows` and where to cut them. This counts and samples the rows."""
+def plan_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None, one_in: int = 1
+) -> Slicing:
+    """Find the hot keys of a table and where to cut them.
+
+    Args:
+        rows: The table, which should be cheap to read, or a uniform sample of it.
+        keys: The columns that identify a sequence.
+        order: The columns that order a sequence.
+        n_rows: The size of `rows`, if known; else they are counted.
+        one_in: How many rows of the table each of `rows` stands for, no more than `sampling_step`.
+    """
     keys, order = tuple(keys), tuple(order)
-    n_rows = rows.count()
-    slice_rows = _slice_rows(rows.sparkSession, n_rows)
-    if n_rows <= 2 * slice_rows:
+    table_rows = one_in * (rows.count() if n_rows is None else n_rows)
+    slice_rows = _slice_rows(rows.sparkSession, table_rows)
+    if table_rows <= SLICES_PER_PARTITION * slice_rows:
         return Slicing(keys, order)
 
-    step = min(SAMPLES_PER_SLICE, slice_rows)
-    sequence = Window.partitionBy(*keys).orderBy("_position")
-    whole_sequence = sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    step = min(SAMPLES_PER_SLICE, slice_rows // one_in)
+    per_key = f"PARTITION BY {', '.join(keys)}"
     cuts = (
         rows.select(*keys, *order)
-        .sample(step / slice_rows, seed=0)
-        .select(*keys, F.struct(*order).alias("_position"))
-        .withColumns({"_rank": F.row_number().over(sequence), "_size": F.count("*").over(whole_sequence)})
-        .where((F.col("_size") > 2 * step) & (F.col("_rank") % step == 0))
+        .sample(step * one_in / slice_rows, seed=0)
+        .selectExpr(*keys, f"struct({', '.join(order)}) AS _position")
+        .selectExpr("*", f"row_number() OVER ({per_key} ORDER BY _position) AS _rank")
+        .selectExpr("*", f"count(*) OVER ({per_key}) AS _n")
+        .where(f"_n > {SLICES_PER_PARTITION * step} AND _rank % {step} = 0")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+        .agg(*named(_cuts="sort_array(collect_set(_position))"))
     )
     # Fetching the cuts fixes them, so that a task that is run again slices its rows the same way.
     fixed = cuts.toArrow()
@@ -137,6 +150,17 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     return Slicing(keys, order, rows.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts)
 
 
+def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Slicing]:
+    """Checkpoint costly rows and plan their slices."""
+    stored, totals = checkpoint_with_totals(rows, n_rows="count(*)")
+    return stored, plan_slices(stored, keys, order, totals.n_rows)
+
+
+def sampling_step(spark: SparkSession) -> int:
+    """One row in this many is enough to plan the slices of a table of any size."""
+    return max(_slice_rows(spark, 0) // SAMPLES_PER_SLICE, 1)
+
+
 def _slice_rows(spark: SparkSession, n_rows: int) -> int:
     """A slice is a fraction of a shuffle partition, unless the session names its size."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,53 +6,65 @@ into time scopes; its events inside a scope are team play and all others persona
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from playcut.functions.events import event_text, is_marker, kind_of, map_code, segment_mark
+from pyspark.sql import DataFrame
+
+from playcut.functions.events import EVENT_TEXT, LAST_FIELD, is_first_enter, kind_of, mark_at, starts_grade
+from playcut.functions.sql import is_one_of, named
 from playcut.operators.intervals import flag_covered
-from playcut.operators.scan import entire, overall, running_sum, scan
+from playcut.operators.scan import following, overall, row_number, running_sum, scan
 from playcut.operators.segmentation import cut_at_markers
 from playcut.operators.slicing import Slicing
 from playcut.rules import Rules
 
 SEGMENT_COLUMNS = ("kind", "role", "seg_no", "mark", "seqs")
 
+# Whether an annotated event is an enter or a leave.
+IS_MOVE = "(map_code IS NOT NULL)"
 
-def map_moves(events: DataFrame, rules: Rules) -> DataFrame:
-    """The enters and leaves among the events, with `map_code` and `is_enter` added."""
-    moves = events.where(F.col("code").isin(*rules.move_codes))
-    return moves.withColumns({"map_code": map_code(), "is_enter": F.col("code") == rules.enter_code})
 
+def annotate(events: DataFrame, rules: Rules) -> DataFrame:
+    """Add what upgrades, enters and leaves say, so that later steps need not carry the parameters.
 
-def count_enters(moves: DataFrame) -> DataFrame:
-    """`(map_code, n_enters)` for every entered map."""
-    return moves.where("is_enter").groupBy("map_code").agg(F.count("*").alias("n_enters"))
+    The flags are `is_enter`, `is_first_enter` and `starts_grade`. Where they apply, `grade` is the new grade,
+    `map_id` the kind of map entered and `map_code` the copy of it that is entered or left.
+    """
+    is_enter = f"code = '{rules.enter_code}'"
+    return events.selectExpr(
+        "*",
+        f"{is_enter} AS is_enter",
+        f"{is_first_enter(rules)} AS is_first_enter",
+        f"{starts_grade(rules)} AS starts_grade",
+        f"if({starts_grade(rules)}, {mark_at(rules.grade_position)}, NULL) AS grade",
+        f"if({is_enter}, {mark_at(rules.map_position)}, NULL) AS map_id",
+        f"if({is_one_of('code', rules.move_codes)}, {LAST_FIELD}, NULL) AS map_code",
+    )
 
 
-def is_team_size(n_enters: Column, rules: Rules) -> Column:
+def is_team_size(n_enters: str, rules: Rules) -> str:
     """Whether a map entered this often is a team map."""
-    return n_enters.between(rules.min_team_enters, rules.max_team_enters)
+    return f"({n_enters} >= {rules.min_team_enters:d} AND {n_enters} <= {rules.max_team_enters:d})"
 
 
-def find_team_maps(moves: DataFrame, rules: Rules) -> DataFrame:
+def find_team_maps(annotated: DataFrame, rules: Rules) -> DataFrame:
     """`(map_code, n_enters)` for the team maps. Enters count, not roles."""
-    return count_enters(moves).where(is_team_size(F.col("n_enters"), rules))
+    maps = annotated.where("is_enter").groupBy("map_code").agg(*named(n_enters="count(*)"))
+    return maps.where(is_team_size("n_enters", rules))
 
 
-def team_enters(moves: DataFrame, rules: Rules) -> DataFrame:
+def team_enters(annotated: DataFrame, rules: Rules) -> DataFrame:
     """The enters of team maps, in one pass and without a join.
 
     One enter more than a team has proves that a map is none, so each task sends on only that many per
     map. This keeps the crowded towns out of the shuffle and loses no enter of a team map.
     """
-    per_map = Window.partitionBy("map_code").orderBy("line_id", "pos")
     return (
-        moves.where("is_enter")
-        .withColumn("_place", F.row_number().over(per_map))
-        .where(F.col("_place") <= rules.max_team_enters + 1)
-        .withColumn("_enters", F.count("*").over(entire(per_map)))
-        .where(is_team_size(F.col("_enters"), rules))
+        annotated.where("is_enter")
+        .selectExpr("*", "row_number() OVER (PARTITION BY map_code ORDER BY line_id, pos) AS _place")
+        .where(f"_place <= {rules.max_team_enters + 1:d}")
+        .selectExpr("*", "count(*) OVER (PARTITION BY map_code) AS _enters")
+        .where(is_team_size("_enters", rules))
         .drop("_place", "_enters")
     )
 
@@ -64,72 +76,53 @@ def pair_scopes(team_moves: DataFrame, slicing: Slicing, rules: Rules) -> DataFr
     alone, so the maps may differ and a scope may start after it ends. `Rules.corrected_pairing` says
     when the first leave is skipped.
     """
-    is_enter = F.col("is_enter")
-
-    def of_enter(name: str) -> Column:
-        return F.when(is_enter, F.col(name))
-
-    def of_leave(name: str) -> Column:
-        return F.when(~is_enter, F.col(name))
-
     numbered = scan(
         team_moves,
         slicing,
-        enter_no=running_sum(is_enter),
-        leave_no=running_sum(~is_enter),
-        first_enter_ms=overall(F.min, of_enter("ts_ms")),
-        first_leave_ms=overall(F.min, of_leave("ts_ms")),
+        enter_no=running_sum("is_enter"),
+        leave_no=running_sum("NOT is_enter"),
+        first_enter_ms=overall("min", "if(is_enter, ts_ms, NULL)"),
+        first_leave_ms=overall("min", "if(is_enter, NULL, ts_ms)"),
+    )
+    skips_leave = "first_leave_ms < first_enter_ms" if rules.corrected_pairing else "first_leave_ms >= first_enter_ms"
+    ends = named(
+        start_ms="max(ts_ms) FILTER (WHERE is_enter)",
+        end_ms="max(ts_ms) FILTER (WHERE NOT is_enter)",
+        enter_map="max(map_code) FILTER (WHERE is_enter)",
+        leave_map="max(map_code) FILTER (WHERE NOT is_enter)",
     )
-    leaves_first = F.col("first_leave_ms") < F.col("first_enter_ms")
-    skipped = (leaves_first == rules.corrected_pairing).cast("int")
-    scope_no = F.coalesce(of_enter("enter_no"), F.col("leave_no") - skipped)
     return (
-        numbered.where(leaves_first.isNotNull())
-        .groupBy("role", scope_no.alias("scope_no"))
-        .agg(
-            F.max(of_enter("ts_ms")).alias("start_ms"),
-            F.max(of_leave("ts_ms")).alias("end_ms"),
-            F.max(of_enter("map_code")).alias("enter_map"),
-            F.max(of_leave("map_code")).alias("leave_map"),
-        )
-        .dropna(subset=["start_ms", "end_ms"])
+        numbered.where("first_enter_ms IS NOT NULL AND first_leave_ms IS NOT NULL")
+        .groupBy("role", *named(scope_no=f"if(is_enter, enter_no, leave_no - int({skips_leave}))"))
+        .agg(*ends)
+        .where("start_ms IS NOT NULL AND end_ms IS NOT NULL")
     )
 
 
-def split_by_scopes(events: DataFrame, scopes: DataFrame, slicing: Slicing) -> DataFrame:
-    """Add `is_team`, whether the event lies in one of its role's scopes, and the matching `kind`."""
-    return flag_covered(events, scopes, slicing, "is_team").withColumn("kind", kind_of(F.col("is_team")))
+def is_marker(is_team: str) -> str:
+    """Whether an annotated event opens a segment: an enter in team play, a new grade in personal play."""
+    return f"if({is_team}, is_enter, starts_grade)"
 
 
-def marker_candidates(events: DataFrame, rules: Rules) -> DataFrame:
-    """The events that may open a segment; which of them do depends on their kind of play."""
-    return events.where(F.col("code").isin(rules.upgrade_code, rules.enter_code))
+def split_by_scopes(annotated: DataFrame, scopes: DataFrame, slicing: Slicing) -> DataFrame:
+    """Add `is_team`, whether the event lies in one of its role's scopes, with `kind`, `is_marker` and `mark`."""
+    return flag_covered(annotated, slicing, is_team=scopes).selectExpr(
+        "*", f"{kind_of('is_team')} AS kind", f"{is_marker('is_team')} AS is_marker", "if(is_team, map_id, grade) AS mark"
+    )
 
 
-def cut_play(
-    events: DataFrame, scopes: DataFrame, slicing: Slicing, rules: Rules, only: Column | None = None
-) -> DataFrame:
-    """Split the events, then cut personal play at each new grade and team play at each enter.
+def cut_play(split: DataFrame, slicing: Slicing, keep: Sequence[str] = (), store: bool = False) -> DataFrame:
+    """Cut both kinds of play at their markers, within the shuffle that split them.
 
-    Splitting and both cuts share one shuffle. `only` may leave events out once they have their `kind`.
-    Returns `SEGMENT_COLUMNS` and `opens_at`.
+    Returns `SEGMENT_COLUMNS`, `start_ms` and the columns to `keep`, which have one value per role and kind.
     """
+    segments = cut_at_markers(
+        split, slicing, is_marker="is_marker", mark="mark", item=EVENT_TEXT, within=["kind", *keep], store=store
+    )
+    return segments.selectExpr("kind", "role", "seg_no", "mark", "items AS seqs", "opens_at.ts_ms AS start_ms", *keep)
+
 
-    def cut(slicing: Slicing, events: DataFrame, scopes: DataFrame) -> DataFrame:
-        def split(rows: DataFrame) -> DataFrame:
-            rows = split_by_scopes(rows, scopes, slicing)
-            return rows if only is None else rows.where(only)
-
-        return cut_at_markers(
-            split(events),
-            slicing,
-            is_marker=is_marker(rules),
-            mark=segment_mark(rules),
-            item=event_text(),
-            side="is_team",
-            marker_rows=split(marker_candidates(events, rules)) if slicing.has_hot_keys else None,
-        )
-
-    segments = slicing.apart(cut, events, scopes)
-    named = segments.withColumns({"kind": kind_of(F.col("is_team")), "seqs": F.col("items")})
-    return named.select(*SEGMENT_COLUMNS, "opens_at")
+def time_markers(split: DataFrame, slicing: Slicing) -> DataFrame:
+    """The markers among split events, with `marker_no` and `gap_ms`, the time up to the next of their kind."""
+    timed = scan(split.where("is_marker"), slicing, ["kind"], marker_no=row_number(), _next_ms=following("ts_ms"))
+    return timed.selectExpr("* EXCEPT (_next_ms)", "_next_ms - ts_ms AS gap_ms")

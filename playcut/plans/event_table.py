@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playcut.functions.events import EVENT_COLUMNS, EVENT_SCHEMA, event_date
+from playcut.functions.events import EVENT_DATE, EVENT_SCHEMA
+from playcut.functions.sql import named
+from playcut.operators.joins import measured
 from playcut.operators.parsing import LogParser
-from playcut.sources.scratch import materialize, scratch_scope
+from playcut.sources.scratch import checkpoint_with_totals
 from playcut.sources.versioned import MergeTable
 
 SCHEMA = f"{EVENT_SCHEMA}, delivered_on date, load_no int, event_date date"
 
+_KEY = ["event_date", "line_id", "pos"]
+_CONTENT = "struct(role, ts_ms, code, params)"
+# Where in the table the events of some lines can lie. The calendar bounds the number of dates.
+_EXTENT = {"dates": f"collect_set({EVENT_DATE})", "first_id": "min(line_id)", "last_id": "max(line_id)"}
+
 
 class EventTable:
     """Events keyed by `line_id` and `pos`. A line's text fixes its date, so a key never changes folders."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.table = MergeTable(spark, path, SCHEMA, ["event_date", "line_id", "pos"], ["event_date"])
+        self.table = MergeTable(spark, path, SCHEMA, _KEY, partition_by=["event_date"])
 
     def read(self) -> DataFrame:
         """All events, with the day and the load that delivered them and their `event_date`."""
@@ -26,39 +34,42 @@ class EventTable:
 
     def load(self, lines: DataFrame, parser: LogParser, load_no: int) -> None:
         """Parse one delivery of lines, which also have `delivered_on`, and upsert its events."""
-        self.upsert(parser.events(lines, keep=["delivered_on"]).withColumn("load_no", F.lit(load_no)))
+        self.upsert(parser.events(lines, keep=["delivered_on"]).selectExpr("*", f"{load_no:d} AS load_no"))
 
     def upsert(self, events: DataFrame) -> None:
         """Write the events that are new or differ. Only their dates are read, and only these gain files."""
-        with scratch_scope(self.spark):
-            arrived = materialize(events.withColumn("event_date", event_date()), "load")
-            changed = arrived.join(self._on_dates_of(arrived), list(EVENT_COLUMNS), "left_anti")
-            self.table.upsert(changed.hint("rebalance", "event_date"))
+        arrived, extent = checkpoint_with_totals(events.selectExpr("*", f"{EVENT_DATE} AS event_date"), **_EXTENT)
+        stored = measured(self._within(extent).selectExpr(*_KEY, f"{_CONTENT} AS _stored"))
+        changes = (
+            arrived.join(stored.join_side(), _KEY, "left")
+            .where(f"_stored IS NULL OR _stored != {_CONTENT}")
+            .selectExpr("*", "if(_stored IS NULL, 'inserted', 'updated') AS change")
+        )
+        self.table.apply(changes.hint("rebalance", "event_date"))
 
     def replace_lines(self, lines: DataFrame, events: DataFrame) -> None:
         """Make `events` the only events of the lines, given as a stored table of `line_id` and `ts_ms`."""
-        stored = self._on_dates_of(lines.withColumn("event_date", event_date()))
-        earlier = stored.join(lines, "line_id", "left_semi")
-        self.table.replace(earlier, events.withColumn("event_date", event_date()))
+        stored = self._within(lines.agg(*named(**_EXTENT)).first())
+        earlier = stored.join(measured(lines.select("line_id")).join_side(), "line_id", "left_semi")
+        self.table.replace(earlier, events.selectExpr("*", f"{EVENT_DATE} AS event_date"))
 
     def daily_summary(self) -> DataFrame:
         """Per event date: its events, their roles, how many came late and how many loads brought them."""
-        per_role = self.read().groupBy("event_date", "role", "load_no")
+        totals = named(
+            n_events="sum(events)",
+            n_roles="count(DISTINCT role)",
+            n_late="sum(late)",
+            n_loads="int(count(DISTINCT load_no))",
+        )
         return (
-            per_role.agg(
-                F.count("*").alias("events"),
-                F.count_if(F.col("delivered_on") > F.col("event_date")).alias("late"),
-            )
+            self.read()
+            .groupBy("event_date", "role", "load_no")
+            .agg(*named(events="count(*)", late="count_if(delivered_on > event_date)"))
             .groupBy("event_date")
-            .agg(
-                F.sum("events").alias("n_events"),
-                F.count_distinct("role").alias("n_roles"),
-                F.sum("late").alias("n_late"),
-                F.count_distinct("load_no").cast("int").alias("n_loads"),
-            )
+            .agg(*totals)
         )
 
-    def _on_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The stored events on the dates that occur in `rows`; the calendar bounds their number."""
-        dates = rows.agg(F.collect_set("event_date")).first()[0]
-        return self.read().where(F.col("event_date").isin(dates))
+    def _within(self, extent: Row) -> DataFrame:
+        """The stored events in an extent. Dates skip folders, and ids skip the files of other deliveries."""
+        is_among_ids = F.col("line_id").between(F.lit(extent.first_id), F.lit(extent.last_id))
+        return self.read().where(F.col("event_date").isin([*map(date.fromisoformat, extent.dates)]) & is_among_ids)

@@ -7,57 +7,58 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playcut.operators.rejects import QUARANTINED, count_records, quarantined, reject_class
-from playcut.operators.team_play import find_team_maps, map_moves
+from playcut.operators.rejects import IS_QUARANTINED, QUARANTINED, ROLE_ERROR_COUNTS, quarantined
+from playcut.operators.team_play import annotate, find_team_maps
 from playcut.plans.history import History
 from playcut.plans.parsed_log import count_codes
-from playcut.plans.segment_job import CODE_COUNTER
 from playcut.rules import KINDS, Rules
-from playcut.sources.files import child
-from playcut.sources.scratch import materialize
+from playcut.session import run_together
+from playcut.sources import text_reports
+from playcut.sources.files import child, require_absent
+from playcut.sources.scratch import checkpoint, checkpoint_with_totals
 from playcut.sources.segment_json import write_segments
-from playcut.sources.text_reports import counter_line, write_code_counter, write_map_counter, write_quarantine
-
-MAP_COUNTER = "map-counter"
 
 log = logging.getLogger(__name__)
 
 
 def export_quarantine(records: DataFrame, out_dir: str) -> DataFrame:
     """Write the records of unparsable lines and of unexpected codes to their two text folders."""
-    needed_line = F.when(reject_class().isin(*QUARANTINED), F.col("line")).alias("line")
-    roleless = records.where(F.col("role").isNull()).select("role_err", "errs", needed_line)
-    roleless = materialize(roleless, "rejects")
+    spark, paths = records.sparkSession, {folder: child(out_dir, folder) for folder in QUARANTINED}
+    require_absent(spark, *paths.values())
+    roleless = records.where("role IS NULL").selectExpr("role_err", "errs", f"if({IS_QUARANTINED}, line, NULL) AS line")
+    roleless, counts = checkpoint_with_totals(roleless, **ROLE_ERROR_COUNTS)
     rejects = quarantined(roleless)
-    for folder in QUARANTINED:
-        write_quarantine(rejects, folder, child(out_dir, folder))
-    counts = count_records(roleless).select("role_invalid", "role_dependent", "role_unexpected").first()
+    run_together(spark, *(partial(text_reports.write_quarantine, rejects, *target) for target in paths.items()))
     log.info("%d records have no role: %d of unparsable lines, %d with unexpected codes", *counts)
     return rejects
 
 
 def export_code_counter(events: DataFrame, out_dir: str) -> DataFrame:
     """Write the ranking of event codes as one text file."""
-    counts = materialize(count_codes(events), "code-counts")
-    write_code_counter(counts, child(out_dir, CODE_COUNTER))
-    return counts.withColumn("text_line", counter_line("code", "n_events"))
+    path = child(out_dir, text_reports.CODE_COUNTER)
+    require_absent(events.sparkSession, path)
+    counts = checkpoint(count_codes(events))
+    text_reports.write_code_counter(counts, path)
+    return counts.selectExpr("*", f"{text_reports.counter_line('code', 'n_events')} AS text_line")
 
 
 def export_team_maps(events: DataFrame, rules: Rules, out_dir: str) -> DataFrame:
     """Write the team maps with their numbers of enters as text."""
-    maps = materialize(find_team_maps(map_moves(events, rules), rules), "team-maps")
-    write_map_counter(maps, child(out_dir, MAP_COUNTER))
+    path = child(out_dir, text_reports.MAP_COUNTER)
+    require_absent(events.sparkSession, path)
+    maps = checkpoint(find_team_maps(annotate(events, rules), rules))
+    text_reports.write_map_counter(maps, path)
     return maps
 
 
 def export_segments(history: History, out_dir: str, kinds: Sequence[str] = KINDS) -> DataFrame:
     """Write one JSON folder per kind of play, leaving an existing folder untouched."""
-    segments = materialize(history.segments.where(F.col("kind").isin(*kinds)), "segments")
-    for kind in kinds:
-        write_segments(segments.where(F.col("kind") == kind), child(out_dir, kind))
-    log.info("%d segments have no mark", segments.where(F.col("mark").isNull()).count())
+    segments = history.segments(kinds, store=True)
+    writes = [partial(write_segments, segments.where(f"kind = '{kind}'"), child(out_dir, kind)) for kind in kinds]
+    n_unmarked, *_ = run_together(segments.sparkSession, segments.where("mark IS NULL").count, *writes)
+    log.info("%d segments have no mark", n_unmarked)
     return segments

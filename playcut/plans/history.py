@@ -1,130 +1,147 @@
-"""The path from valid events to segments, with every stage open to analysis."""
+"""The path from valid events to segments, with every stage open to analysis.
+
+Upgrades, enters and leaves are the landmarks of a log. They are a small part of it, yet they alone decide
+where scopes and segments lie. A first pass therefore parses and stores just them, along with a thin sample
+that shows the hot roles. All other events go from the parser straight into one shuffle and are never stored.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from playcut.functions.events import EVENT_ORDER, event_text, is_first_enter, is_marker, mark_at, segment_mark
-from playcut.operators.scan import following, row_number, running_sum, scan
+from playcut.functions.events import EVENT_ORDER, EVENT_TEXT, is_first_enter, mark_at
+from playcut.functions.sql import is_one_of, literal, named
+from playcut.operators import team_play
+from playcut.operators.joins import Measured, look_up, measured
+from playcut.operators.parsing import LogParser, mentions
+from playcut.operators.scan import following, locate, scan
 from playcut.operators.segmentation import cut_at_markers
-from playcut.operators.slicing import Slicing, plan_slices
-from playcut.operators.team_play import (
-    SEGMENT_COLUMNS,
-    cut_play,
-    find_team_maps,
-    map_moves,
-    marker_candidates,
-    pair_scopes,
-    split_by_scopes,
-)
+from playcut.operators.slicing import Slicing, plan_slices, sampling_step
 from playcut.rules import DEFAULT_RULES, KINDS, Rules
-from playcut.sources.scratch import materialize
+from playcut.sources.scratch import checkpoint_with_totals
+
+ROLE = ("role",)
 
 
 class History:
     """The valid events of all roles and what follows from them. Stages are planned on first use.
 
     Args:
-        events: Events that are cheap to read repeatedly, such as a stored table; else use `History.of`.
+        events: The events. They are read once for the landmarks and once or twice by each later stage.
         rules: How to find team play and where to cut.
+        scouted: A part of the events that is cheaper to read and holds the landmarks and the sample.
+
+    Attributes:
+        events: The events, annotated as `team_play.annotate` says.
+        landmarks: The annotated upgrades, enters and leaves, stored without their parameters.
+        slicing: The roles' event order, with the histories of very busy roles cut into slices.
     """
 
-    def __init__(self, events: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-        self.events = events
+    def __init__(self, events: DataFrame, rules: Rules = DEFAULT_RULES, scouted: DataFrame | None = None) -> None:
         self.rules = rules
+        self.events = team_play.annotate(events, rules)
 
-    @classmethod
-    def of(cls, events: DataFrame, rules: Rules = DEFAULT_RULES, with_params: bool = True) -> History:
-        """Store the events once, so that the log is parsed a single time.
+        is_landmark, is_sampled = is_one_of("code", rules.landmark_codes), _is_sampled(events.sparkSession)
+        picked = (events if scouted is None else scouted).where(f"{is_landmark} OR {is_sampled}")
+        picked = team_play.annotate(picked.select("role", *EVENT_ORDER, "code", "params"), rules).drop("params")
+        stored, totals = checkpoint_with_totals(picked, n_sampled=f"count_if({is_sampled})")
+        self.landmarks = stored.where(is_landmark)
+        self.slicing = _slice_roles(stored.where(is_sampled), totals.n_sampled)
 
-        Parameters are most of a log's bytes. Work that lists no event texts can leave them out; the
-        upgrades, enters and leaves keep theirs in any case.
-        """
-        if not with_params:
-            is_landmark = F.col("code").isin(*rules.landmark_codes)
-            events = events.withColumn("params", F.when(is_landmark, F.col("params")))
-        return cls(materialize(events, "events"), rules)
+    @classmethod
+    def of_log(cls, lines: DataFrame, parser: LogParser, keep: Sequence[str] = ()) -> History:
+        """The history of raw lines, whose events `keep` some of the lines' columns."""
+        picked = lines.where(f"{mentions(parser.rules.landmark_codes)} OR {_is_sampled(lines.sparkSession)}")
+        return cls(parser.events(lines, keep=keep), parser.rules, parser.events(picked))
 
     @cached_property
-    def slicing(self) -> Slicing:
-        """The roles' event order, with the histories of very busy roles cut into slices."""
-        return plan_slices(self.events, ["role"], EVENT_ORDER)
+    def team_maps(self) -> Measured:
+        """`(map_code, n_enters)` of the maps that small teams play. They grow with the log, so they are weighed."""
+        return measured(team_play.find_team_maps(self.landmarks, self.rules))
 
     @cached_property
     def moves(self) -> DataFrame:
-        """The enters and leaves, with `map_code` and `is_enter`."""
-        return map_moves(self.events, self.rules)
+        """The enters and leaves, with `is_team_map`."""
+        moves = look_up(self.landmarks.where(team_play.IS_MOVE), self.team_maps, ["map_code"], ["line_id"], "left")
+        return moves.selectExpr("* EXCEPT (n_enters)", "n_enters IS NOT NULL AS is_team_map")
 
     @cached_property
-    def team_maps(self) -> DataFrame:
-        """`(map_code, n_enters)` of the maps that small teams play."""
-        return find_team_maps(self.moves, self.rules)
+    def team_moves(self) -> DataFrame:
+        """The enters and leaves of team maps."""
+        moves = self.moves.where("is_team_map").select("role", *EVENT_ORDER, "map_code", "is_enter")
+        return self.slicing.rereadable(moves)
 
     @cached_property
-    def team_moves(self) -> DataFrame:
-        """The enters and leaves of team maps. These maps grow with the log, so no broadcast is forced."""
-        moves = self.moves.select("role", *EVENT_ORDER, "map_code", "is_enter")
-        return self.slicing.rereadable(moves.join(self.team_maps, "map_code", "left_semi"), "team-moves")
+    def team_roles(self) -> DataFrame:
+        """`(role, n_enters, n_leaves)` of the roles that both entered and left a team map, with a scope or not."""
+        counts = named(n_enters="count_if(is_enter)", n_leaves="count_if(NOT is_enter)")
+        return self.team_moves.groupBy("role").agg(*counts).where("n_enters > 0 AND n_leaves > 0")
 
     @cached_property
     def scopes(self) -> DataFrame:
-        """Each role's time scopes of team play; see `pair_scopes`."""
-        return self.slicing.rereadable(pair_scopes(self.team_moves, self.slicing, self.rules), "scopes")
+        """Each role's time scopes of team play; see `team_play.pair_scopes`."""
+        return self.slicing.rereadable(team_play.pair_scopes(self.team_moves, self.slicing, self.rules))
 
     @cached_property
     def split(self) -> DataFrame:
-        """The events with `is_team` and `kind`."""
-        return split_by_scopes(self.events, self.scopes, self.slicing)
+        """The events with `is_team`, `kind`, `is_marker` and `mark`."""
+        return team_play.split_by_scopes(self.events, self.scopes, self.slicing)
 
     @cached_property
-    def segments(self) -> DataFrame:
-        """`(kind, role, seg_no, mark, seqs)` for personal and team play."""
-        return cut_play(self.events, self.scopes, self.slicing, self.rules).select(*SEGMENT_COLUMNS)
+    def split_landmarks(self) -> DataFrame:
+        """The part of `split` that may open a segment. It needs no second pass over the log."""
+        return team_play.split_by_scopes(self.landmarks.where("is_enter OR starts_grade"), self.scopes, self.slicing)
 
-    @cached_property
-    def markers(self) -> DataFrame:
+    def segments(self, kinds: Sequence[str] = KINDS, store: bool = False) -> DataFrame:
+        """`(kind, role, seg_no, mark, seqs)`; `store` them if they will be read several times."""
+        wanted = self.split.where(is_one_of("kind", kinds))
+        return team_play.cut_play(wanted, self.slicing, store=store).select(*team_play.SEGMENT_COLUMNS)
+
+    def segment_counts(self) -> DataFrame:
+        """`(role, n_personal_segments, n_team_segments)` for the roles with a marker, from the markers alone."""
+        closed = {f"n_{kind}_segments": f"greatest(count_if(kind = '{kind}') - 1, 0)" for kind in KINDS}
+        return self.split_landmarks.where("is_marker").groupBy("role").agg(*named(**closed))
+
+    def located_markers(self) -> DataFrame:
+        """What `locate` finds of the markers among each role's events of one kind."""
+        events = self.split.select(*self.slicing.slice_key, *EVENT_ORDER, "kind", "is_marker", "mark")
+        return locate(events, self.slicing, "is_marker", ["kind"])
+
+    def marker_gaps(self) -> DataFrame:
         """Every marker with its place and its distance to the next one, which the last lacks."""
-        opens = is_marker(self.rules)
-        placed = scan(self.split, self.slicing, ["kind"], event_no=row_number(), marker_no=running_sum(opens))
-        markers = placed.where(opens).select(
-            "kind", "role", "marker_no", "event_no", segment_mark(self.rules).alias("mark"), *EVENT_ORDER
-        )
-        upcoming = following(F.struct("event_no", "ts_ms"))
-        return scan(self.slicing.rereadable(markers, "markers"), self.slicing, ["kind"], next=upcoming).select(
-            *("kind", "role", "marker_no", "event_no", "mark", "ts_ms"),
-            (F.col("next.event_no") - F.col("event_no")).alias("gap_events"),
-            (F.col("next.ts_ms") - F.col("ts_ms")).alias("gap_ms"),
+        markers = self.located_markers().where("is_marker")
+        spaced = scan(markers, self.slicing, ["kind"], next_no=following("row_no"))
+        return team_play.time_markers(spaced, self.slicing).selectExpr(
+            *("kind", "role", "marker_no", "row_no AS event_no", "mark", "ts_ms"),
+            *("next_no - row_no AS gap_events", "gap_ms"),
         )
 
-    @cached_property
-    def segment_counts(self) -> DataFrame:
-        """`(role, n_personal_segments, n_team_segments)` for roles with a marker, from the markers alone."""
-        split = split_by_scopes(marker_candidates(self.events, self.rules), self.scopes, self.slicing)
-        closed = [
-            F.greatest(F.count_if(F.col("kind") == kind) - 1, F.lit(0)).alias(f"n_{kind}_segments")
-            for kind in KINDS
-        ]
-        return split.where(is_marker(self.rules)).groupBy("role").agg(*closed)
 
-    @cached_property
-    def team_roles(self) -> DataFrame:
-        """The roles that both entered and left a team map, whether or not that gives them a scope."""
-        did_both = F.bool_or("is_enter") & ~F.bool_and("is_enter")
-        return self.team_moves.groupBy("role").agg(did_both.alias("both")).where("both").select("role")
-
-    def cut_at(self, code: str, mark_position: int, keep_open: bool = False) -> DataFrame:
-        """Cut whole histories, team play included, at one event code and at first enters.
-
-        Returns what `cut_at_markers` does, with the event texts as `seqs`.
-        """
-        return cut_at_markers(
-            self.events,
-            self.slicing,
-            is_marker=(F.col("code") == code) | is_first_enter(self.rules),
-            mark=mark_at(mark_position),
-            item=event_text(),
-            keep_open=keep_open,
-        ).withColumnRenamed("items", "seqs")
+def events_by_role(lines: DataFrame, parser: LogParser) -> tuple[DataFrame, Slicing]:
+    """The events of a log and their slicing, for work that needs the order of histories but no team play."""
+    n_sampled = lines.count() // sampling_step(lines.sparkSession)
+    sample = parser.events(lines.where(_is_sampled(lines.sparkSession)))
+    return parser.events(lines), _slice_roles(sample, n_sampled)
+
+
+def cut_histories(
+    events: DataFrame, slicing: Slicing, rules: Rules, code: str, mark_position: int, keep_open: bool = False
+) -> DataFrame:
+    """`(role, seg_no, mark, closed, seqs)`: whole histories, team play included, cut at a code and at first enters."""
+    is_marker = f"(code = {literal(code)} OR {is_first_enter(rules)})"
+    segments = cut_at_markers(
+        events, slicing, is_marker=is_marker, mark=mark_at(mark_position), item=EVENT_TEXT, keep_open=keep_open
+    )
+    return segments.selectExpr("role", "seg_no", "mark", "closed", "items AS seqs")
+
+
+def _is_sampled(spark: SparkSession) -> str:
+    """A thin sample that can be told on raw lines and on their events alike. It only serves to plan slices."""
+    return f"(pmod(xxhash64(line_id), {sampling_step(spark)}) = 0)"
+
+
+def _slice_roles(sample: DataFrame, n_sampled: int) -> Slicing:
+    return plan_slices(sample, ROLE, EVENT_ORDER, n_sampled, sampling_step(sample.sparkSession))

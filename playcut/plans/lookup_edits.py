@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from playcut.functions.sql import named
 from playcut.functions.text import is_exactly
 from playcut.rules import CODE_PATTERN
-from playcut.sources.files import child, marked_writer
+from playcut.sources.files import child, marked_writer, require_absent
 from playcut.sources.lookup import write_lookup
-from playcut.sources.scratch import materialize
+from playcut.sources.scratch import checkpoint
+
+_IS_USABLE = f"""
+    coalesce(
+        {is_exactly("code", CODE_PATTERN)} AND (
+            change_kind = 'drop'
+            OR change_kind = 'set' AND size(positions) > 0 AND forall(positions, position -> position IS NOT NULL)
+        ),
+        false
+    )"""
 
 
 def apply_edits(lookup: DataFrame, edits: DataFrame) -> DataFrame:
@@ -17,40 +26,28 @@ def apply_edits(lookup: DataFrame, edits: DataFrame) -> DataFrame:
 
     Per code only the latest usable edit counts: by `changed_at`, null being oldest, then `change_id`.
     """
-    outcome = F.when(F.col("change_kind") == "set", F.sort_array("positions")).otherwise(F.array())
-    latest = (
-        edits.where(_is_usable())
-        .groupBy("code")
-        .agg(F.max_by(outcome, F.struct("changed_at", "change_id")).alias("edited"))
-    )
-    positions = F.coalesce("edited", "listed")
-    status = (
-        F.when(F.col("listed").isNull(), "inserted")
-        .when(positions != F.col("listed"), "updated")
-        .otherwise("unchanged")
-    )
+    outcome = "if(change_kind = 'set', sort_array(positions), array())"
+    latest_outcome = f"max_by({outcome}, struct(changed_at, change_id))"
+    latest = edits.where(_IS_USABLE).groupBy("code").agg(*named(edited=latest_outcome))
+    status = "CASE WHEN listed IS NULL THEN 'inserted' WHEN edited != listed THEN 'updated' ELSE 'unchanged' END"
     return (
-        lookup.select("code", F.col("positions").alias("listed"))
+        lookup.selectExpr("code", "positions AS listed")
         .join(latest, "code", "full")
-        .select("code", positions.alias("positions"), status.alias("status"))
-        .where(F.size("positions") > 0)
+        .selectExpr("code", "coalesce(edited, listed) AS positions", f"{status} AS status")
+        .where("size(positions) > 0")
     )
 
 
 def unusable_edits(edits: DataFrame) -> DataFrame:
     """The edits that `apply_edits` ignores, each once."""
-    return edits.where(~_is_usable()).distinct()
+    return edits.where(f"NOT {_IS_USABLE}").distinct()
 
 
 def publish_edition(lookup: DataFrame, edits: DataFrame, out_dir: str) -> DataFrame:
     """Write the edited lookup to `lookup` and the unusable edits to `unusable-edits`; return the former."""
-    edition = materialize(apply_edits(lookup, edits), "lookup")
-    marked_writer(unusable_edits(edits)).json(child(out_dir, "unusable-edits"))
-    write_lookup(edition, child(out_dir, "lookup"))
+    lookup_path, quarantine_path = child(out_dir, "lookup"), child(out_dir, "unusable-edits")
+    require_absent(lookup.sparkSession, lookup_path, quarantine_path)
+    edition = checkpoint(apply_edits(lookup, edits))
+    marked_writer(unusable_edits(edits)).json(quarantine_path)
+    write_lookup(edition, lookup_path)
     return edition
-
-
-def _is_usable() -> Column:
-    lists_positions = (F.size("positions") > 0) & F.forall("positions", lambda p: p.isNotNull())
-    makes_sense = (F.col("change_kind") == "drop") | ((F.col("change_kind") == "set") & lists_positions)
-    return F.coalesce(is_exactly(F.col("code"), CODE_PATTERN) & makes_sense, F.lit(False))

@@ -1,23 +1,24 @@
-"""A log parsed once, with the counts that describe each stage of its segmentation."""
+"""A log parsed once and stored, for jobs with many outputs, and the counts that describe its segmentation."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from playcut.functions.events import is_marker, segment_mark
-from playcut.operators.parsing import LogParser, events_among, is_valid
-from playcut.operators.rejects import QUARANTINED, count_records, reject_class
+from playcut.functions.sql import is_one_of, named
+from playcut.operators.parsing import IS_VALID, LogParser, events_among
+from playcut.operators.rejects import IS_QUARANTINED, ROLE_ERROR_COUNTS
 from playcut.plans.history import History
-from playcut.rules import PERSONAL
+from playcut.rules import KINDS, Rules
+from playcut.sources.log_files import SPLIT_COLUMNS, read_log_folder
 from playcut.sources.scratch import materialize
 
 
 def count_codes(events: DataFrame) -> DataFrame:
     """`(code, n_events)`."""
-    return events.groupBy("code").agg(F.count("*").alias("n_events"))
+    return events.groupBy("code").agg(*named(n_events="count(*)"))
 
 
 def first_events(events: DataFrame, count: int) -> DataFrame:
@@ -26,52 +27,64 @@ def first_events(events: DataFrame, count: int) -> DataFrame:
 
 
 class ParsedLog:
-    """Parses the lines at once and keeps what the outputs need: events, and the text of quarantined lines.
+    """Stored records, in which only events have their `params` and only quarantined records their `line`.
 
     Attributes:
         records: All records, valid or not.
-        history: The valid ones.
+        events: The valid ones.
+        history: What follows from these.
     """
 
-    def __init__(self, lines: DataFrame, parser: LogParser, with_texts: bool = True) -> None:
-        needs_params = F.lit(with_texts) | F.col("code").isin(*parser.rules.landmark_codes)
-        needs_line = F.lit(with_texts) & reject_class().isin(*QUARANTINED)
-        records = parser.records(lines).select(
-            *("line_id", "pos", "role", "role_err", "errs", "ts_ms", "code"),
-            F.when(is_valid() & needs_params, F.col("params")).alias("params"),
-            F.when(needs_line, F.col("line")).alias("line"),
-        )
-        self.records = materialize(records, "records")
-        self.history = History(events_among(self.records), parser.rules)
+    def __init__(self, records: DataFrame, rules: Rules) -> None:
+        self.records = records
+        self.events = events_among(records)
+        self.history = History(self.events, rules)
 
-    def stage_counts(self) -> DataFrame:
-        """`(stage, n)`: how many records, roles, maps and segments the log yields.
+    @classmethod
+    def of_folder(cls, spark: SparkSession, log_dir: str, parser: LogParser) -> ParsedLog:
+        """Parse a folder of text logs in the same pass that reads it."""
+
+        def parse(lines: DataFrame) -> DataFrame:
+            return _slim(parser.records(lines), IS_VALID, IS_QUARANTINED, SPLIT_COLUMNS)
+
+        return cls(read_log_folder(spark, log_dir, parse), parser.rules)
 
-        Segments are counted from their markers, without building them.
-        """
+    @classmethod
+    def for_counting(cls, lines: DataFrame, parser: LogParser) -> ParsedLog:
+        """Parse a table of lines and store no more of their text than `stage_counts` needs."""
+        is_landmark = is_one_of("code", parser.rules.landmark_codes)
+        return cls(materialize(_slim(parser.records(lines), is_landmark, "false")), parser.rules)
+
+    def stage_counts(self) -> DataFrame:
+        """`(stage, n)`: how many records, roles, maps and segments the log yields."""
         history = self.history
         one_row_each = [
-            count_records(self.records),
-            history.team_maps.agg(F.count("*").alias("team_maps")),
-            history.team_roles.agg(F.count("*").alias("team_roles")),
-            _count_play(history),
+            self.records.agg(*named(records="count(*)", **ROLE_ERROR_COUNTS, valid_events=f"count_if({IS_VALID})")),
+            _count_roles(history),
+            history.team_maps.rows.selectExpr("count(*) AS team_maps"),
+            history.team_roles.selectExpr("count(*) AS team_roles"),
+            _count_segments(history),
         ]
         return reduce(DataFrame.union, (row.unpivot([], row.columns, "stage", "n") for row in one_row_each))
 
 
-def _count_play(history: History) -> DataFrame:
-    opens = is_marker(history.rules)
-    lacks_mark = segment_mark(history.rules).isNull()
-    last_marker = F.max(F.when(opens, F.struct(history.slicing.position(), lacks_mark.alias("lacks_mark"))))
-    per_kind = history.split.groupBy("role", "kind").agg(
-        F.greatest(F.count_if(opens) - 1, F.lit(0)).alias("segments"),
-        (F.count_if(opens & lacks_mark) - last_marker["lacks_mark"].cast("int")).alias("unmarked"),
+def _slim(records: DataFrame, needs_params: str, needs_line: str, keep: Sequence[str] = ()) -> DataFrame:
+    return records.selectExpr(
+        *("line_id", "pos", "role", "role_err", "errs", "ts_ms", "code", *keep),
+        f"if({needs_params}, params, NULL) AS params",
+        f"if({needs_line}, line, NULL) AS line",
     )
-    is_personal = F.col("kind") == PERSONAL
-    return per_kind.agg(
-        F.count_distinct("role").alias("roles"),
-        F.count_if(is_personal).alias("personal_roles"),
-        F.sum(F.when(is_personal, F.col("segments"))).alias("personal_segments"),
-        F.sum(F.when(~is_personal, F.col("segments"))).alias("team_segments"),
-        F.sum("unmarked").alias("null_marks"),
-    ).fillna(0)
+
+
+def _count_roles(history: History) -> DataFrame:
+    roles = history.split.groupBy("role").agg(*named(plays_alone="bool_or(NOT is_team)"))
+    return roles.agg(*named(roles="count(*)", personal_roles="count_if(plays_alone)"))
+
+
+def _count_segments(history: History) -> DataFrame:
+    """Every marker but a sequence's last opens a segment, so segments are counted without building them."""
+    last_lacks_mark = f"max_by(mark IS NULL, {history.slicing.position})"
+    sequences = history.split_landmarks.where("is_marker").groupBy("role", "kind")
+    counts = sequences.agg(*named(n="count(*) - 1", unmarked=f"count_if(mark IS NULL) - int({last_lacks_mark})"))
+    per_kind = {f"{kind}_segments": f"sum(n) FILTER (WHERE kind = '{kind}')" for kind in KINDS}
+    return counts.agg(*named(**per_kind, null_marks="sum(unmarked)")).fillna(0)

@@ -1,65 +1,70 @@
-"""Where parsed records are kept as deliveries come in: a table of events and a quarantine."""
+"""Where parsed records are kept as deliveries come in: the valid events and a quarantine of the others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcut.functions.events import EVENT_SCHEMA, event_text
-from playcut.operators.parsing import LogParser, events_among, is_valid
-from playcut.operators.rejects import reject_class, reject_text
-from playcut.sources.files import child
-from playcut.sources.versioned import AppendTable
+from playcut.functions.events import EVENT_COLUMNS, EVENT_ORDER, EVENT_SCHEMA, EVENT_TEXT
+from playcut.operators.joins import measured
+from playcut.operators.parsing import IS_VALID, LogParser
+from playcut.operators.rejects import REJECT_CLASS, REJECT_TEXT
+from playcut.operators.team_play import IS_MOVE, annotate
+from playcut.sources.versioned import NO_VERSION, AppendTable
 
 EVENTS_SINK = "events"
-QUARANTINE_SCHEMA = "line_id bigint, pos int, role string, record_text string, sink string"
+SCHEMA = f"{EVENT_SCHEMA}, map_code string, is_enter boolean, record_text string, sink string"
+
+_IS_EVENT = f"sink = '{EVENTS_SINK}'"
 
 
 class RecordStore:
     """Parses deliveries of log lines and stores every record exactly once.
 
-    Attributes:
-        events: The valid events. Enters and leaves lie in their own folders (`is_move` is 1), because
-            finding team play reads only these.
-        quarantine: The rejected records, divided by class.
+    Each sink, the events and every class of rejects, has its own folders, but one commit covers them all,
+    so they never disagree about what has arrived.
     """
 
     def __init__(self, spark: SparkSession, path: str, parser: LogParser) -> None:
         self.parser = parser
-        self.events = AppendTable(spark, child(path, "events"), f"{EVENT_SCHEMA}, is_move int", ["is_move"])
-        self.quarantine = AppendTable(spark, child(path, "quarantine"), QUARANTINE_SCHEMA, ["sink"])
+        self.table = AppendTable(spark, path, SCHEMA, partition_by=["sink"])
 
-    def add(self, lines: DataFrame, version: int | None = None) -> None:
-        """Store the records of a delivery.
+    def add(self, lines: DataFrame, version: int | None = None) -> int:
+        """Store the records of a delivery and return the version that includes them.
 
         A caller that numbers its deliveries, as a stream does, passes that number; a repeat is then
-        skipped at no cost. Without a number, the records are checked against those already stored.
+        skipped at no cost. Without a number, the lines are checked against those already stored.
         """
-        records = self.parser.records(lines).select(
-            *("line_id", "pos", "role", "errs", "ts_ms", "code", "params"),
-            F.col("code").isin(*self.parser.rules.move_codes).cast("int").alias("is_move"),
-            reject_class().alias("sink"),
-            F.when(~is_valid(), reject_text()).alias("record_text"),
+        fresh = self._not_stored(lines) if version is None else lines
+        records = annotate(self.parser.records(fresh), self.parser.rules).selectExpr(
+            "* EXCEPT (params)",
+            f"if({IS_VALID}, params, NULL) AS params",
+            f"if({IS_VALID}, NULL, {REJECT_TEXT}) AS record_text",
+            f"coalesce({REJECT_CLASS}, '{EVENTS_SINK}') AS sink",
         )
-        records.persist()
-        try:
-            routes = {self.quarantine: records.where(~is_valid()), self.events: events_among(records, ["is_move"])}
-            if version is None:
-                id_range = records.agg(F.min("line_id"), F.max("line_id")).first()
-                routes = {table: _not_stored(rows, table, *id_range) for table, rows in routes.items()}
-            for table, rows in routes.items():
-                table.append(rows, version)
-        finally:
-            records.unpersist()
+        self.table.append(records, version)
+        return self.table.version() if version is None else version
+
+    def events(self, after: int = NO_VERSION) -> DataFrame:
+        """The valid events: all, or those that came after a version."""
+        return self.table.read(after).where(_IS_EVENT).select(*EVENT_COLUMNS)
+
+    def moves(self, after: int = NO_VERSION, up_to: int | None = None) -> DataFrame:
+        """The enters and leaves of a range of versions, which are read without touching the parameters."""
+        moves = self.table.read(after, up_to).where(f"{_IS_EVENT} AND {IS_MOVE}")
+        return moves.select("role", *EVENT_ORDER, "map_code", "is_enter")
+
+    def quarantine(self) -> DataFrame:
+        """The rejected records among those of `read`."""
+        return self.read().where(f"NOT {_IS_EVENT}")
 
     def read(self) -> DataFrame:
         """`(line_id, pos, sink, role, record_text)` for every stored record."""
-        events = self.events.read().withColumns({"sink": F.lit(EVENTS_SINK), "record_text": event_text()})
-        columns = ["line_id", "pos", "sink", "role", "record_text"]
-        return events.select(columns).union(self.quarantine.read().select(columns))
-
+        text = f"coalesce(record_text, {EVENT_TEXT})"
+        return self.table.read().selectExpr("line_id", "pos", "sink", "role", f"{text} AS record_text")
 
-def _not_stored(rows: DataFrame, table: AppendTable, first_id: int | None, last_id: int | None) -> DataFrame:
-    """The rows that the table lacks. The id range lets Parquet skip the files of other deliveries."""
-    stored = table.read().where(F.col("line_id").between(F.lit(first_id), F.lit(last_id)))
-    return rows.join(stored, ["line_id", "pos"], "left_anti")
+    def _not_stored(self, lines: DataFrame) -> DataFrame:
+        """The lines without a stored record. Their range of ids lets Parquet skip the files of other deliveries."""
+        first_id, last_id = lines.selectExpr("min(line_id)", "max(line_id)").first()
+        stored = self.table.read().where(F.col("line_id").between(F.lit(first_id), F.lit(last_id)))
+        return lines.join(measured(stored.select("line_id")).join_side(), "line_id", "left_anti")

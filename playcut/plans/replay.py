@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playcut.operators.parsing import LogParser, events_among, is_valid
-from playcut.operators.rejects import UNEXPECTED, reject_class
+from playcut.functions.sql import named
+from playcut.operators.parsing import IS_VALID, LogParser, events_among
+from playcut.operators.rejects import IS_UNEXPECTED
 from playcut.plans.event_table import EventTable
+from playcut.session import run_together
 from playcut.sources.files import child
-from playcut.sources.scratch import materialize, scratch_scope
+from playcut.sources.scratch import checkpoint
 from playcut.sources.versioned import MergeTable
 
 _ORIGIN = ["delivered_on", "load_no"]
@@ -22,21 +25,14 @@ class ReplayableEvents:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.events = EventTable(spark, child(path, "events"))
-        self.quarantine = MergeTable(
-            spark,
-            child(path, "quarantine"),
-            "line_id bigint, line string, delivered_on date, load_no int",
-            key=["line_id"],
-        )
+        schema = "line_id bigint, line string, delivered_on date, load_no int"
+        self.quarantine = MergeTable(spark, child(path, "quarantine"), schema, key=["line_id"])
 
     def load(self, lines: DataFrame, parser: LogParser, load_no: int = 1) -> None:
         """Store a delivery's valid events and set its lines with unexpected codes aside."""
-        held_line = F.when(reject_class() == UNEXPECTED, F.col("line")).alias("line")
-        records = parser.records(lines.withColumn("load_no", F.lit(load_no)))
-        with scratch_scope(self.spark):
-            records = materialize(records.select(*_RECORD, "params", *_ORIGIN, held_line), "records")
-            self.quarantine.upsert(records.where(F.col("line").isNotNull()).dropDuplicates(["line_id"]))
-            self.events.upsert(events_among(records, _ORIGIN))
+        unexpected = parser.records(lines).where(IS_UNEXPECTED)
+        held = unexpected.selectExpr("line_id", "line", "delivered_on", f"{load_no:d} AS load_no").distinct()
+        run_together(self.spark, partial(self.quarantine.upsert, held), partial(self.events.load, lines, parser, load_no))
 
     def replay(self, parser: LogParser) -> DataFrame:
         """Parse the quarantine again and return its records; those without `errs` are recovered.
@@ -44,9 +40,8 @@ class ReplayableEvents:
         The recovered records replace their lines' earlier events. Only then are the lines without any
         remaining error released, so a replay that stops in between can simply be run again.
         """
-        records = parser.records(self.quarantine.read()).select(*_RECORD, "params", *_ORIGIN)
-        records = materialize(records, "replayed")
+        records = checkpoint(parser.records(self.quarantine.read()).select(*_RECORD, "params", *_ORIGIN))
         self.events.replace_lines(records.select("line_id", "ts_ms"), events_among(records, _ORIGIN))
-        verdicts = records.groupBy("line_id").agg(F.bool_and(is_valid()).alias("is_sound"))
+        verdicts = records.groupBy("line_id").agg(*named(is_sound=f"bool_and({IS_VALID})"))
         self.quarantine.delete(verdicts.where("is_sound"))
         return records.select(*_RECORD)

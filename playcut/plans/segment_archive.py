@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from playcut.functions.sql import literal, named
 from playcut.functions.text import fingerprint
-from playcut.sources.segment_json import SEGMENT_SCHEMA
+from playcut.sources.segment_json import MEMBERS, SEGMENT_SCHEMA
 from playcut.sources.versioned import AppendTable
 
 
@@ -15,28 +15,20 @@ class SegmentArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{SEGMENT_SCHEMA}, n_events int, content binary, source string, kind string"
-        self.table = AppendTable(spark, path, schema, ["kind"])
+        self.table = AppendTable(spark, path, schema, partition_by=["kind"])
 
     def merge(self, segments: DataFrame, source: str) -> None:
         """Insert the segments that are absent, noting their `source`. Of the table, only digests are read."""
-        content = fingerprint("kind", "role", "mark", "seqs")
-        absent = (
-            segments.withColumns({"content": content, "n_events": F.size("seqs"), "source": F.lit(source)})
-            .dropDuplicates(["content"])
-            .join(self.table.read().select("content"), "content", "left_anti")
-        )
-        self.table.append(absent)
+        digested = segments.selectExpr("kind", *MEMBERS, f"{fingerprint('kind', *MEMBERS)} AS content")
+        absent = digested.dropDuplicates(["content"]).join(self.table.read().select("content"), "content", "left_anti")
+        self.table.append(absent.selectExpr("*", "size(seqs) AS n_events", f"{literal(source)} AS source"))
 
     def read(self) -> DataFrame:
         """`(kind, role, mark, seqs, source)`."""
-        return self.table.read().select("kind", "role", "mark", "seqs", "source")
+        return self.table.read().select("kind", *MEMBERS, "source")
 
     def summary(self, new_source: str) -> DataFrame:
         """Per kind and role: the segments held from before, those `new_source` added, and their events."""
-        is_new = F.col("source") == new_source
-        per_role = self.table.read().groupBy("kind", "role")
-        return per_role.agg(
-            F.count_if(~is_new).alias("n_earlier"),
-            F.count_if(is_new).alias("n_new"),
-            F.sum("n_events").alias("n_events"),
-        )
+        is_new = f"source = {literal(new_source)}"
+        counts = named(n_earlier=f"count_if(NOT {is_new})", n_new=f"count_if({is_new})", n_events="sum(n_events)")
+        return self.table.read().groupBy("kind", "role").agg(*counts)

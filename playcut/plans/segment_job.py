@@ -5,23 +5,21 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from playcut.operators.parsing import LogParser
 from playcut.operators.rejects import QUARANTINED, quarantined, sample_unexpected
 from playcut.plans.parsed_log import ParsedLog, count_codes, first_events
 from playcut.rules import DEFAULT_RULES, KINDS, Rules
+from playcut.session import run_together
 from playcut.sources import files
-from playcut.sources.log_files import read_log_folder
 from playcut.sources.lookup import check_entries, positions_by_code, read_lookup_entries
-from playcut.sources.scratch import materialize, scratch_scope
+from playcut.sources.scratch import scratch_scope
 from playcut.sources.segment_json import read_both_kinds, read_segments, write_segments
-from playcut.sources.text_reports import QUARANTINE_FILES, write_code_counter, write_quarantine
+from playcut.sources.text_reports import CODE_COUNTER, QUARANTINE_FILES, write_code_counter, write_quarantine
 
-CODE_COUNTER = "code-counter"
 TEXT_OUTPUTS = (*QUARANTINED, CODE_COUNTER)
 OUTPUTS = (*TEXT_OUTPUTS, *KINDS)
 
@@ -57,7 +55,7 @@ class SegmentJob:
         out_dir: Where the outputs go.
         rules: Event codes, mark positions, team sizes and corrections.
         strict_lookup: Stop at a malformed lookup entry instead of reporting it.
-        quarantine_files: The most files, and so tasks, for each quarantine folder.
+        quarantine_files: The most files, and so writing tasks, for each quarantine folder.
     """
 
     spark: SparkSession
@@ -73,37 +71,31 @@ class SegmentJob:
         return files.child(self.out_dir, output)
 
     def run(self, restart: bool = False) -> JobReport:
-        """Write the outputs and report on the log.
+        """Write the outputs and report on the log, which is read and parsed once.
 
         A plain run refuses to start if a text folder exists, and leaves an existing JSON folder as it
         is. A restart keeps every complete output and writes the others; a partial one is first set
         aside as `_partial-<output>-<id>`, because the job never deletes what it finds.
         """
-        pending = self._unfinished_outputs() if restart else self._absent_outputs()
         entries = read_lookup_entries(self.spark, self.lookup_file)
         malformed = check_entries(entries, self.strict_lookup)
-        parser = LogParser(positions_by_code(entries), self.rules)
+        pending = self._unfinished_outputs() if restart else self._absent_outputs()
         with scratch_scope(self.spark):
-            parsed = ParsedLog(read_log_folder(self.spark, self.log_dir), parser)
-            self._write_pending(parsed, pending)
-            report = JobReport(
-                stage_counts=dict(parsed.stage_counts().collect()),
-                first_event=first_events(parsed.history.events, 1).first(),
-                unexpected_sample=sample_unexpected(parsed.records).collect(),
-                malformed_entries=malformed,
-                written=pending,
+            parsed = ParsedLog.of_folder(self.spark, self.log_dir, LogParser(positions_by_code(entries), self.rules))
+            counts, first_event, sample, *_ = run_together(
+                self.spark,
+                parsed.stage_counts().collect,
+                first_events(parsed.events, 1).first,
+                sample_unexpected(parsed.records).collect,
+                partial(self._write_segments, parsed, [kind for kind in KINDS if kind in pending]),
+                *(partial(self._write_text, parsed, output) for output in TEXT_OUTPUTS if output in pending),
             )
-        log.info("wrote %s to %s: %s", ", ".join(pending) or "nothing", self.out_dir, report.stage_counts)
-        return report
-
-    def write_output(self, output: str, rows: DataFrame) -> None:
-        """Write one of `OUTPUTS` in its format."""
-        if output in KINDS:
-            write_segments(rows, self.path(output))
-        elif output == CODE_COUNTER:
-            write_code_counter(rows, self.path(output))
-        else:
-            write_quarantine(rows, output, self.path(output), self.quarantine_files)
+        log.info("wrote %s to %s: %s", ", ".join(pending) or "nothing", self.out_dir, dict(counts))
+        return JobReport(dict(counts), first_event, sample, malformed, pending)
+
+    def write_kind(self, kind: str, segments: DataFrame) -> None:
+        """Write the segments of one kind of play."""
+        write_segments(segments, self.path(kind))
 
     def read_segments(self) -> DataFrame:
         """`(kind, role, mark, seqs)` from the two JSON folders."""
@@ -114,34 +106,31 @@ class SegmentJob:
 
         def measure(output: str) -> DataFrame:
             if output in KINDS:
-                rows = read_segments(self.spark, self.path(output))
-                n_events = F.coalesce(F.sum(F.size("seqs")), F.lit(0))
+                rows, n_events = read_segments(self.spark, self.path(output)), "coalesce(sum(size(seqs)), 0)"
             else:
-                rows, n_events = self.spark.read.text(self.path(output)), F.lit(None).cast("bigint")
-            sizes = rows.agg(F.count("*").alias("n_lines"), n_events.alias("n_events"))
-            return sizes.select(F.lit(output).alias("output"), "*")
+                rows, n_events = self.spark.read.text(self.path(output)), "bigint(NULL)"
+            return rows.selectExpr(f"'{output}' AS output", "count(*) AS n_lines", f"{n_events} AS n_events")
 
         return reduce(DataFrame.union, map(measure, OUTPUTS))
 
-    def _write_pending(self, parsed: ParsedLog, pending: tuple[str, ...]) -> None:
-        for output in pending:
-            if output in QUARANTINED:
-                self.write_output(output, quarantined(parsed.records))
-        if CODE_COUNTER in pending:
-            self.write_output(CODE_COUNTER, count_codes(parsed.history.events))
-        if kinds := [kind for kind in KINDS if kind in pending]:
-            segments = materialize(parsed.history.segments.where(F.col("kind").isin(kinds)), "segments")
+    def _write_text(self, parsed: ParsedLog, output: str) -> None:
+        if output == CODE_COUNTER:
+            write_code_counter(count_codes(parsed.events), self.path(output))
+        else:
+            write_quarantine(quarantined(parsed.records), output, self.path(output), self.quarantine_files)
+
+    def _write_segments(self, parsed: ParsedLog, kinds: list[str]) -> None:
+        if kinds:
+            segments = parsed.history.segments(kinds, store=len(kinds) > 1)
             for kind in kinds:
-                self.write_output(kind, segments.where(F.col("kind") == kind))
+                self.write_kind(kind, segments.where(f"kind = '{kind}'"))
 
     def _absent_outputs(self) -> tuple[str, ...]:
-        absent = tuple(output for output in OUTPUTS if not files.exists(self.spark, self.path(output)))
-        if taken := [self.path(output) for output in TEXT_OUTPUTS if output not in absent]:
-            raise FileExistsError(f"refusing to overwrite {', '.join(taken)}; restart to finish an earlier run")
-        return absent
+        files.require_absent(self.spark, *map(self.path, TEXT_OUTPUTS))
+        return (*TEXT_OUTPUTS, *(kind for kind in KINDS if not files.exists(self.spark, self.path(kind))))
 
     def _unfinished_outputs(self) -> tuple[str, ...]:
-        unfinished = tuple(o for o in OUTPUTS if not files.is_complete(self.spark, self.path(o)))
+        unfinished = tuple(output for output in OUTPUTS if not files.is_complete(self.spark, self.path(output)))
         for output in unfinished:
             if files.exists(self.spark, self.path(output)):
                 aside = files.child(self.out_dir, f"_partial-{output}-{uuid.uuid4().hex}")

@@ -3,34 +3,44 @@
 New lines reach further than their own roles: an enter can make a map a team map or end that, which
 shifts the scopes of everyone who was ever in it. An update follows that chain and no more:
 
-1. add the new enters to the counts per map;
-2. pair scopes again for roles with new moves or with moves in a map whose status changed;
+1. find the maps whose status changed, and so the roles that are affected without having new events;
+2. pair the scopes of all affected roles as they were and as they are;
 3. find each role's earliest affected instant, from its new events and its changed scopes;
 4. cut that role again from the last stored segment that opens before this instant.
 
-Every table is versioned by the delivery it reflects, and the segments are committed last, in one step.
-After a stop they are still the old ones, and the next update catches up from wherever each table is.
+Every table is versioned by the delivery it reflects, and the segments are committed in one step. After a
+stop they are still the old ones, and the next update catches up from wherever each table is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import partial
 
-from playcut.functions.events import EVENT_COLUMNS, EVENT_ORDER, POSITION_TYPE
+from pyspark.sql import DataFrame, SparkSession
+
+from playcut.functions.events import EVENT_ORDER
+from playcut.functions.sql import named
 from playcut.functions.text import fingerprint
-from playcut.operators.joins import compare
+from playcut.operators import team_play
+from playcut.operators.intervals import IS_SOUND
+from playcut.operators.joins import Measured, compare, look_up, measured
 from playcut.operators.parsing import LogParser
-from playcut.operators.slicing import Slicing, plan_slices
-from playcut.operators.team_play import SEGMENT_COLUMNS, count_enters, cut_play, is_team_size, map_moves, pair_scopes
+from playcut.operators.slicing import sliced
+from playcut.plans.history import ROLE, History
 from playcut.plans.parsed_log import count_codes
 from playcut.plans.record_store import RecordStore
-from playcut.rules import KINDS, PERSONAL, TEAM
+from playcut.rules import KINDS, TEAM
+from playcut.session import run_together
 from playcut.sources.files import child
-from playcut.sources.scratch import materialize, scratch_scope
-from playcut.sources.versioned import MergeTable
+from playcut.sources.scratch import checkpoint, scratch_scope
+from playcut.sources.versioned import NO_VERSION, AppendTable, MergeTable
 
 SEGMENT_KEY = ["kind", "role", "seg_no"]
+SCHEMA = "kind string, role string, seg_no bigint, mark string, seqs array<string>, start_ms bigint"
+
+# On rows joined with the resume points: the point for the row's kind of play.
+_RESUME_POINT = f"if(kind = '{TEAM}', team, personal)"
+_FIRST_NO = f"coalesce({_RESUME_POINT}.seg_no, 1)"
 
 
 class SegmentStore:
@@ -39,128 +49,99 @@ class SegmentStore:
     def __init__(self, spark: SparkSession, path: str, parser: LogParser) -> None:
         self.spark = spark
         self.rules = parser.rules
-        self.records = RecordStore(spark, path, parser)
-        self.code_counts = MergeTable(spark, child(path, "code-counts"), "code string, n_events bigint", ["code"])
-        self.map_counts = MergeTable(
-            spark, child(path, "map-counts"), "map_code string, n_enters bigint", ["map_code"]
-        )
-        self.scopes = MergeTable(
-            spark,
-            child(path, "scopes"),
-            "role string, scope_no bigint, start_ms bigint, end_ms bigint",
-            key=["role", "scope_no"],
-        )
-        self.segments = MergeTable(
-            spark,
-            child(path, "segments"),
-            f"kind string, role string, seg_no bigint, mark string, seqs array<string>, opens_at {POSITION_TYPE}",
-            key=SEGMENT_KEY,
-        )
+        self.records = RecordStore(spark, child(path, "records"), parser)
+        self.code_counts = AppendTable(spark, child(path, "code-counts"), "code string, n_events bigint")
+        self.segments = MergeTable(spark, child(path, "segments"), SCHEMA, SEGMENT_KEY)
 
     def load(self, lines: DataFrame, version: int | None = None) -> int:
         """Take in a delivery and return the version that includes it. Repeating one changes nothing."""
-        self.records.add(lines, version)
-        target = self.records.events.version()
-        steps = {
-            self.code_counts: self._update_code_counts,
-            self.map_counts: self._update_map_counts,
-            self.scopes: self._update_scopes,
-            self.segments: self._update_segments,
-        }
+        version = self.records.add(lines, version)
+        target = self.records.table.version()
+        steps = [(self._count_codes, self.code_counts.version()), (self._update_segments, self.segments.version())]
         with scratch_scope(self.spark):
-            for table, update in steps.items():
-                if (reached := table.version()) < target:
-                    update(reached, target)
-        return target
+            run_together(self.spark, *(partial(step, reached, target) for step, reached in steps if reached < target))
+        return version
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """`(kind, role, seg_no, mark, seqs)`, now or at an earlier version."""
-        return self.segments.read(as_of).select(*SEGMENT_COLUMNS)
+        return self.segments.read(as_of).select(*team_play.SEGMENT_COLUMNS)
+
+    def code_counter(self) -> DataFrame:
+        """`(code, n_events)` over all deliveries."""
+        return self.code_counts.read().groupBy("code").agg(*named(n_events="sum(n_events)"))
 
     def changes_since(self, version: int) -> DataFrame:
         """Every segment stored then or now, with its `change` and its present `mark` and `n_events`."""
+        outline = [*SEGMENT_KEY, "mark", "bigint(size(seqs)) AS n_events", f"{fingerprint('seqs')} AS content"]
+        then, now = self.read(version).selectExpr(*outline), self.read().selectExpr(*outline)
+        return compare(then, now, SEGMENT_KEY).drop("content")
 
-        def outline(segments: DataFrame) -> DataFrame:
-            size, content = F.size("seqs").cast("bigint"), fingerprint("seqs")
-            return segments.select(*SEGMENT_KEY, "mark", size.alias("n_events"), content.alias("content"))
-
-        return compare(outline(self.read(version)), outline(self.read()), SEGMENT_KEY).drop("content")
-
-    def _moves(self, events: DataFrame) -> DataFrame:
-        moves = map_moves(events.where(F.col("is_move") == 1), self.rules)
-        return moves.select("role", *EVENT_ORDER, "map_code", "is_enter")
-
-    def _update_code_counts(self, reached: int, target: int) -> None:
-        _add_counts(self.code_counts, count_codes(self.records.events.added_after(reached)), target)
-
-    def _update_map_counts(self, reached: int, target: int) -> None:
-        new_moves = self._moves(self.records.events.added_after(reached))
-        _add_counts(self.map_counts, count_enters(new_moves), target)
-
-    def _update_scopes(self, reached: int, target: int) -> None:
-        is_team = is_team_size(F.col("n_enters"), self.rules)
-        recounted = self.map_counts.touched_after(reached).select("map_code", is_team.alias("is_team"))
-        were_team = self.map_counts.read(reached).where(is_team).select("map_code", F.lit(True).alias("was"))
-        flipped = recounted.join(were_team, "map_code", "left").where(F.col("is_team") == F.col("was").isNull())
-
-        moves = self._moves(self.records.events.read())
-        movers = self._moves(self.records.events.added_after(reached)).select("role")
-        bystanders = moves.join(flipped, "map_code", "left_semi").select("role")
-        roles = materialize(movers.union(bystanders).distinct(), "roles")
-
-        team_maps = self.map_counts.read().where(is_team)
-        team_moves = moves.join(roles, "role", "left_semi").join(team_maps, "map_code", "left_semi")
-        team_moves = materialize(team_moves, "team-moves")
-        scopes = pair_scopes(team_moves, plan_slices(team_moves, ["role"], EVENT_ORDER), self.rules)
-        self.scopes.replace(self.scopes.read().join(roles, "role", "left_semi"), scopes, target)
+    def _count_codes(self, reached: int, target: int) -> None:
+        self.code_counts.append(count_codes(self.records.events(after=reached)), target)
 
     def _update_segments(self, reached: int, target: int) -> None:
         stored = self.segments.read()
-        resume = materialize(_resume_points(stored, self._affected_since(reached)), "resume")
-
-        resumes_from = [F.col(f"{kind}.opens_at.ts_ms") for kind in KINDS]
-        is_settled = (F.col("ts_ms") < resumes_from[0]) & (F.col("ts_ms") < resumes_from[1])
-        events = self.records.events.read().select(*EVENT_COLUMNS).join(resume, "role")
-        events = materialize(events.where(~is_settled.eqNullSafe(True)), "events")
-        slicing = plan_slices(events, ["role"], EVENT_ORDER)
-        scopes = slicing.rereadable(self.scopes.read().join(resume, "role", "left_semi"), "scopes")
-
-        is_earlier = slicing.position() < _resume_point()["opens_at"]
-        recut = cut_play(events, scopes, slicing, self.rules, only=~is_earlier.eqNullSafe(True))
-        first_no = F.coalesce(_resume_point()["seg_no"], F.lit(1))
-        recut = recut.join(resume, "role").withColumn("seg_no", F.col("seg_no") + first_no - 1)
-        outdated = stored.join(resume, "role").where(F.col("seg_no") >= first_no)
-        self.segments.replace(outdated, recut, target)
-
-    def _affected_since(self, reached: int) -> DataFrame:
-        """`(role, since_ms)`: before this instant the role's events and their kinds are as they were."""
-        rewritten = self.scopes.touched_after(reached)
-        replaced = self.scopes.read(reached).join(rewritten, self.scopes.key, "left_semi")
-        shifted = rewritten.unionByName(replaced).where(F.col("start_ms") <= F.col("end_ms"))
-        arrived = self.records.events.added_after(reached).select("role", "ts_ms")
-        instants = arrived.union(shifted.select("role", "start_ms"))
-        return instants.groupBy("role").agg(F.min("ts_ms").alias("since_ms"))
-
-
-def _add_counts(table: MergeTable, counts: DataFrame, version: int) -> None:
-    """Add to a table of one key and one count, writing only the keys that gain."""
-    key, count = table.columns
-    so_far = table.read().withColumnRenamed(count, "_so_far")
-    summed = counts.join(so_far, key, "left").withColumn(count, F.col(count) + F.zeroifnull("_so_far"))
-    table.upsert(summed, version)
-
-
-def _resume_points(stored: DataFrame, affected: DataFrame) -> DataFrame:
-    """Per affected role, a column for each kind: the last segment whose marker is sure to stand, if any."""
-    point = F.when(F.col("opens_at.ts_ms") < F.col("since_ms"), F.struct("seg_no", "opens_at"))
-    candidates = stored.join(affected, "role").select("role", "kind", point.alias("point"))
-    return (
-        candidates.unionByName(affected.select("role"), allowMissingColumns=True)
-        .groupBy("role")
-        .agg(*(F.max(F.when(F.col("kind") == kind, F.col("point"))).alias(kind) for kind in KINDS))
-    )
-
-
-def _resume_point() -> Column:
-    """The resume point for the row's `kind`, on rows joined with `_resume_points`."""
-    return F.when(F.col("kind") == TEAM, F.col(TEAM)).otherwise(F.col(PERSONAL))
+        if reached == NO_VERSION:
+            history = History(self.records.events(), self.rules)
+            self.segments.replace(stored, team_play.cut_play(history.split, history.slicing), target)
+            return
+
+        affected, scopes = self._follow_changes(reached)
+        resume = _resume_points(stored, affected)
+        outdated = look_up(stored, resume, ROLE, ["seg_no"]).where(f"seg_no >= {_FIRST_NO}")
+        self.segments.replace(outdated, self._cut_from(resume, scopes), target)
+
+    def _follow_changes(self, reached: int) -> tuple[Measured, DataFrame]:
+        """The roles affected after a version, as `(role, since_ms, first_scope_ms)`, and their present scopes.
+
+        Before `since_ms` a role's events and their kinds of play are as they were.
+        """
+        old_moves = self.records.moves(up_to=reached).selectExpr("*", "true AS is_old")
+        moves = old_moves.union(self.records.moves(after=reached).selectExpr("*", "false AS is_old"))
+        status = named(
+            is_team=team_play.is_team_size("count(*)", self.rules),
+            was_team=team_play.is_team_size("count_if(is_old)", self.rules),
+        )
+        maps = measured(moves.where("is_enter").groupBy("map_code").agg(*status).where("is_team OR was_team"))
+
+        bystanders = look_up(moves, maps.rows.where("is_team != was_team"), ["map_code"], ["line_id"], "left_semi")
+        arrivals = self.records.events(after=reached).select("role", "ts_ms")
+        sightings = arrivals.unionByName(bystanders.select("role"), allowMissingColumns=True)
+        roles = measured(sightings.groupBy("role").agg(*named(since_ms="min(ts_ms)")))
+
+        their_moves = look_up(moves, roles, ROLE, ["line_id"], "left_semi")
+        theirs, slicing = sliced(look_up(their_moves, maps, ["map_code"], ["line_id"]), ROLE, EVENT_ORDER)
+        now = team_play.pair_scopes(theirs.where("is_team"), slicing, self.rules)
+        then = team_play.pair_scopes(theirs.where("was_team AND is_old"), slicing, self.rules)
+        both = now.selectExpr("*", "true AS is_now").union(then.selectExpr("*", "false AS is_now")).where(IS_SOUND)
+        presence = named(is_now="bool_or(is_now)", was_then="bool_or(NOT is_now)")
+        scopes = checkpoint(both.groupBy("role", "start_ms", "end_ms").agg(*presence))
+
+        shifts = scopes.selectExpr("role", "if(is_now != was_then, start_ms, NULL) AS since_ms", "start_ms")
+        instants = shifts.unionByName(roles.rows, allowMissingColumns=True).groupBy("role")
+        affected = instants.agg(*named(since_ms="min(since_ms)", first_scope_ms="min(start_ms)"))
+        return measured(affected.where("since_ms IS NOT NULL")), scopes.where("is_now")
+
+    def _cut_from(self, resume: Measured, scopes: DataFrame) -> DataFrame:
+        """Cut the affected roles from their resume points on; their earlier events are not shuffled."""
+        may_be_personal = "personal IS NULL OR ts_ms >= personal.start_ms"
+        may_be_team = "ts_ms >= coalesce(team.start_ms, first_scope_ms)"
+        events = look_up(self.records.events(), resume, ROLE, ["line_id"]).where(f"{may_be_personal} OR {may_be_team}")
+        events, slicing = sliced(events.drop("first_scope_ms"), ROLE, EVENT_ORDER)
+
+        split = team_play.split_by_scopes(team_play.annotate(events, self.rules), scopes, slicing)
+        unsettled = split.where(f"coalesce(ts_ms >= {_RESUME_POINT}.start_ms, true)")
+        recut = team_play.cut_play(unsettled.selectExpr("*", f"{_FIRST_NO} AS first_no"), slicing, keep=["first_no"])
+        return recut.selectExpr("* EXCEPT (seg_no)", "seg_no + first_no - 1 AS seg_no")
+
+
+def _resume_points(stored: DataFrame, affected: Measured) -> Measured:
+    """Per affected role, a column for each kind: the `seg_no` and `start_ms` from which to cut again, if any.
+
+    That is the last segment whose marker is sure to stand, or the first of several in the same instant.
+    """
+    standing = look_up(stored, affected, ROLE, ["seg_no"]).where("start_ms < since_ms")
+    point = "max_by(struct(seg_no, start_ms), struct(start_ms, -seg_no))"
+    points = {kind: f"{point} FILTER (WHERE kind = '{kind}')" for kind in KINDS}
+    per_role = standing.unionByName(affected.rows, allowMissingColumns=True).groupBy("role", "first_scope_ms")
+    return measured(per_role.agg(*named(**points)))

@@ -10,22 +10,22 @@ from playcut.queries import inputs
 
 def role_split_summary(spark: SparkSession, tables: str) -> DataFrame:
     """How each role's events divide into personal and team play."""
-    return audits.summarize_split(inputs.outline(spark, tables))
+    return audits.summarize_split(inputs.history(spark, tables))
 
 
 def segment_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """How many of each role's events end up in segments, and how many fall before or after them."""
-    return audits.account_for_events(inputs.outline(spark, tables))
+    return audits.account_for_events(inputs.history(spark, tables))
 
 
 def scope_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each scope is inverted, spans two maps or is sound, and how many events it holds."""
-    return audits.audit_scopes(inputs.outline(spark, tables))
+    return audits.audit_scopes(inputs.history(spark, tables))
 
 
 def merged_scopes(spark: SparkSession, tables: str) -> DataFrame:
     """Each role's disjoint stretches of team play."""
-    return audits.team_stretches(inputs.outline(spark, tables))
+    return audits.team_stretches(inputs.history(spark, tables))
 
 
 def intended_rules_impact(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,8 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playcut.analytics.roles import settle_verdicts
 from playcut.operators.parsing import LogParser
-from playcut.plans.history import History
+from playcut.operators.slicing import Slicing
+from playcut.operators.team_play import annotate
+from playcut.plans.history import History, events_by_role
 from playcut.rules import DEFAULT_RULES, Rules
 from playcut.sources.lookup import positions_by_code
 from playcut.sources.segment_json import decode_segments, usable_segments
@@ -34,31 +37,29 @@ def records(spark: SparkSession, tables: str) -> DataFrame:
     return parser(spark, tables).records(log_lines(spark, tables))
 
 
-def events(
-    spark: SparkSession,
-    tables: str,
-    rules: Rules = DEFAULT_RULES,
-    codes: Sequence[str] = (),
-    keep: Sequence[str] = (),
-) -> DataFrame:
+def events(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, codes: Sequence[str] = ()) -> DataFrame:
     """The valid events: all, or those with one of the `codes`."""
-    return parser(spark, tables, rules).events(log_lines(spark, tables), codes, keep)
+    return parser(spark, tables, rules).events(log_lines(spark, tables), codes)
 
 
-def history(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> History:
-    """All events with their parameters."""
-    return History.of(events(spark, tables, rules), rules)
+def annotated(spark: SparkSession, tables: str, *codes: str) -> DataFrame:
+    """The events with one of the codes, with what they say about grades and maps."""
+    return annotate(events(spark, tables, codes=codes), DEFAULT_RULES)
 
 
-def outline(
-    spark: SparkSession,
-    tables: str,
-    rules: Rules = DEFAULT_RULES,
-    codes: Sequence[str] = (),
-    keep: Sequence[str] = (),
-) -> History:
-    """A lighter history for queries that list no event texts."""
-    return History.of(events(spark, tables, rules, codes, keep), rules, with_params=False)
+def ordered_events(spark: SparkSession, tables: str) -> tuple[DataFrame, Slicing]:
+    """The valid events, and how to go through each role's in order."""
+    return events_by_role(log_lines(spark, tables), parser(spark, tables))
+
+
+def history(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()) -> History:
+    """The valid events with their team maps, scopes and segments."""
+    return History.of_log(log_lines(spark, tables), parser(spark, tables, rules), keep)
+
+
+def verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """One bot label per labelled role."""
+    return settle_verdicts(read_table(spark, tables, "role_labels"))
 
 
 def stored_segments(spark: SparkSession, tables: str) -> DataFrame:

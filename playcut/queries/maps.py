@@ -5,33 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playcut.analytics import maps
-from playcut.operators.team_play import map_moves
+from playcut.operators.team_play import IS_MOVE
 from playcut.queries import inputs
 from playcut.rules import DEFAULT_RULES
 
 
 def map_counter(spark: SparkSession, tables: str) -> DataFrame:
     """The enters of every map, and their distinct roles."""
-    enters = inputs.events(spark, tables, codes=[DEFAULT_RULES.enter_code])
-    return maps.count_visitors(map_moves(enters, DEFAULT_RULES))
+    return maps.count_visitors(inputs.annotated(spark, tables, DEFAULT_RULES.enter_code))
 
 
 def event_context(spark: SparkSession, tables: str) -> DataFrame:
     """The grade and the map of every event's role at that moment."""
-    return maps.with_context(inputs.outline(spark, tables)).select("line_id", "pos", "role", "grade", "map_code")
+    return maps.with_context(inputs.history(spark, tables))
 
 
 def map_visits(spark: SparkSession, tables: str) -> DataFrame:
     """Each enter with its own leave, or with none if the visit never ended."""
-    history = inputs.outline(spark, tables, codes=DEFAULT_RULES.move_codes)
-    return maps.flag_team_maps(maps.match_visits(history), history.team_maps)
+    history = inputs.history(spark, tables)
+    visits = maps.match_visits(history.moves, history.slicing)
+    return visits.select("line_id", "pos", "role", "map_code", "map_id", "enter_ms", "leave_ms", "is_team_map")
 
 
 def map_peak_occupancy(spark: SparkSession, tables: str) -> DataFrame:
     """The most visits that each kind of map had to hold at once."""
-    return maps.peak_occupancy(maps.match_visits(inputs.outline(spark, tables, codes=DEFAULT_RULES.move_codes)))
+    history = inputs.history(spark, tables)
+    return maps.peak_occupancy(maps.match_visits(history.landmarks.where(IS_MOVE), history.slicing))
 
 
 def team_run_timeline(spark: SparkSession, tables: str) -> DataFrame:
     """The events of all members of each team map, woven into one sequence."""
-    return maps.team_timelines(inputs.outline(spark, tables))
+    return maps.team_timelines(inputs.history(spark, tables))

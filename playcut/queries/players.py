@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from playcut.analytics import activity, progress, roles
 from playcut.functions.clock import SECOND_MS
 from playcut.models.role_scores import score_bots, score_churn
+from playcut.operators.team_play import time_markers
 from playcut.queries import inputs
 from playcut.rules import DEFAULT_RULES
 from playcut.sources.scratch import new_output_folder
-from playcut.sources.tables import read_table
 
 
 def role_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every role's whole history in time order, one row per event."""
-    return roles.number_events(inputs.history(spark, tables))
+    return roles.number_events(*inputs.ordered_events(spark, tables))
 
 
 def role_trace(spark: SparkSession, tables: str, role: str | None = None) -> DataFrame:
@@ -28,40 +28,40 @@ def role_trace(spark: SparkSession, tables: str, role: str | None = None) -> Dat
 
 def role_features(spark: SparkSession, tables: str) -> DataFrame:
     """Each role's volume, variety, rhythm and team play in one row."""
-    return roles.describe_roles(inputs.outline(spark, tables))
+    return roles.describe_roles(inputs.history(spark, tables))
 
 
 def role_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """One bot label per labelled role, with the number of segments it offers for training."""
-    verdicts = roles.settle_verdicts(read_table(spark, tables, "role_labels"))
-    counts = inputs.outline(spark, tables, codes=DEFAULT_RULES.landmark_codes).segment_counts
-    return verdicts.join(counts, "role", "left").fillna(0)
+    counts = inputs.history(spark, tables).segment_counts()
+    return inputs.verdicts(spark, tables).join(counts, "role", "left").fillna(0)
 
 
 def segment_mark_stats(spark: SparkSession, tables: str) -> DataFrame:
     """How long each grade and each team map takes, in events and in time."""
-    return progress.mark_statistics(inputs.outline(spark, tables).markers)
+    return progress.mark_statistics(inputs.history(spark, tables).marker_gaps())
 
 
 def leveling_speed_ranks(spark: SparkSession, tables: str) -> DataFrame:
     """How fast each role passes its grades, compared with everyone at the same grade."""
-    return progress.leveling_speed(inputs.outline(spark, tables, codes=DEFAULT_RULES.landmark_codes).markers)
+    history = inputs.history(spark, tables)
+    return progress.leveling_speed(time_markers(history.split_landmarks, history.slicing))
 
 
 def grade_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """How far new roles get, and at which grades they stop."""
-    codes = [DEFAULT_RULES.upgrade_code, DEFAULT_RULES.enter_code]
-    return progress.funnel(inputs.events(spark, tables, codes=codes), DEFAULT_RULES)
+    events = inputs.annotated(spark, tables, DEFAULT_RULES.upgrade_code, DEFAULT_RULES.enter_code)
+    return progress.funnel(events, DEFAULT_RULES)
 
 
 def team_retention(spark: SparkSession, tables: str) -> DataFrame:
     """How many new roles come back, by whether they played in a team on their first day."""
-    return progress.retention(inputs.outline(spark, tables).split, DEFAULT_RULES)
+    return progress.retention(inputs.history(spark, tables).split)
 
 
 def activity_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Active roles and team play per day and server, with subtotals."""
-    return activity.roll_up(inputs.outline(spark, tables, keep=["server_name"]).split)
+    return activity.roll_up(inputs.history(spark, tables, keep=["server_name"]).split)
 
 
 def approx_active_roles(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -72,21 +72,20 @@ def approx_active_roles(spark: SparkSession, tables: str, out_dir: str | None =
 
 def approx_gap_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated quantiles of the pause before each kind of event."""
-    return activity.estimate_gap_quantiles(inputs.outline(spark, tables))
+    return activity.estimate_gap_quantiles(*inputs.ordered_events(spark, tables))
 
 
 def approx_frequent_runs(spark: SparkSession, tables: str) -> DataFrame:
     """The runs of four events that dominate all histories, with estimated counts."""
-    return activity.estimate_frequent_runs(inputs.outline(spark, tables))
+    return activity.estimate_frequent_runs(*inputs.ordered_events(spark, tables))
 
 
 def bot_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """Every role's chance of being a script, learned from the labelled ones."""
-    verdicts = roles.settle_verdicts(read_table(spark, tables, "role_labels"))
-    return score_bots(inputs.outline(spark, tables), verdicts).scores
+    return score_bots(inputs.history(spark, tables), inputs.verdicts(spark, tables)).scores
 
 
 def churn_model(spark: SparkSession, tables: str, cutoff: str = "2016-03-10") -> DataFrame:
     """Every role's risk of not logging in during the week from a UTC date on."""
     cutoff_ms = int(datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc).timestamp()) * SECOND_MS
-    return score_churn(inputs.outline(spark, tables), cutoff_ms).scores
+    return score_churn(inputs.events(spark, tables), cutoff_ms).scores

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from playcut.functions.sql import literal, named
 from playcut.operators.segmentation import cut_table
 from playcut.plans.exports import export_segments, export_team_maps
+from playcut.plans.history import cut_histories
 from playcut.plans.parsed_log import ParsedLog
 from playcut.plans.segment_store import SegmentStore
 from playcut.queries import inputs
@@ -26,7 +27,7 @@ def team_maps(spark: SparkSession, tables: str, out_dir: str | None = None) -> D
 
 def scope_pairs(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each role's enters and leaves of team maps, paired into time scopes."""
-    return inputs.outline(spark, tables, rules, rules.move_codes).scopes.select(*_SCOPE_COLUMNS)
+    return inputs.history(spark, tables, rules).scopes.select(*_SCOPE_COLUMNS)
 
 
 def scope_pairs_intended(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,12 +37,22 @@ def scope_pairs_intended(spark: SparkSession, tables: str) -> DataFrame:
 
 def scope_split(spark: SparkSession, tables: str) -> DataFrame:
     """Every event, marked as team play or not."""
-    return inputs.outline(spark, tables).split.select("line_id", "pos", "role", "ts_ms", "code", "is_team")
+    return inputs.history(spark, tables).split.select("line_id", "pos", "role", "ts_ms", "code", "is_team")
+
+
+def personal_roles(spark: SparkSession, tables: str) -> DataFrame:
+    """The roles that play alone at all, with their numbers of personal events."""
+    return inputs.history(spark, tables).split.where("NOT is_team").groupBy("role").agg(*named(n_events="count(*)"))
+
+
+def team_roles(spark: SparkSession, tables: str) -> DataFrame:
+    """The roles that both entered and left team maps. Unequal counts show whose scopes drift apart."""
+    return inputs.history(spark, tables).team_roles
 
 
 def marker_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The markers at which segments are cut, with the events and the time up to the next one."""
-    return inputs.outline(spark, tables).markers
+    return inputs.history(spark, tables).marker_gaps()
 
 
 def personal_segments(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -71,8 +82,7 @@ def log_to_segments_intended(spark: SparkSession, tables: str, out_dir: str | No
 
 def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """How many records, roles, maps and segments each stage of the segmentation yields."""
-    parsed = ParsedLog(inputs.log_lines(spark, tables), inputs.parser(spark, tables), with_texts=False)
-    return parsed.stage_counts()
+    return ParsedLog.for_counting(inputs.log_lines(spark, tables), inputs.parser(spark, tables)).stage_counts()
 
 
 def segments_incremental_merge(
@@ -80,11 +90,11 @@ def segments_incremental_merge(
 ) -> DataFrame:
     """Store the segments of the lines delivered before a day, merge the later ones in and list the changes."""
     lines = inputs.log_lines(spark, tables)
-    is_new = F.col("delivered_on") >= F.lit(new_from).cast("date")
+    is_new = f"delivered_on >= date({literal(new_from)})"
     store = SegmentStore(spark, out_dir or new_output_folder(spark, "store"), inputs.parser(spark, tables))
-    earlier = store.load(lines.where(~is_new))
-    store.load(lines.where(is_new))
-    return store.changes_since(earlier)
+    store.load(lines.where(f"NOT {is_new}"), version=0)
+    store.load(lines.where(is_new), version=1)
+    return store.changes_since(0)
 
 
 def segments_by_marker(
@@ -95,20 +105,19 @@ def segments_by_marker(
     keep_open: bool = True,
 ) -> DataFrame:
     """Whole histories cut at any event code, by default logins, with or without the unfinished last segment."""
-    segments = inputs.history(spark, tables).cut_at(marker_code, mark_position, keep_open)
-    return segments.select("role", "seg_no", "mark", "closed", "seqs")
+    return cut_histories(*inputs.ordered_events(spark, tables), DEFAULT_RULES, marker_code, mark_position, keep_open)
 
 
 def user_event_segments(spark: SparkSession, tables: str, marker_type: str = "signup") -> DataFrame:
     """The same cut on a table that is no game log: each user's `events` from one signup to the next."""
     events = read_table(spark, tables, "events").dropna(subset=["user_id", "ts"])
-    follows_marker = ~F.col("event_type").eqNullSafe(marker_type)
+    follows_marker = f"event_type IS DISTINCT FROM {literal(marker_type)}"
     segments = cut_table(
-        events.select("user_id", "ts", "event_id", follows_marker.alias("follows_marker")),
+        events.selectExpr("user_id", "ts", "event_id", f"{follows_marker} AS follows_marker"),
         keys=["user_id"],
         order=["ts", "event_id", "follows_marker"],
-        is_marker=~F.col("follows_marker"),
-        mark=F.col("event_id"),
-        item=F.col("event_id"),
+        is_marker="NOT follows_marker",
+        mark="event_id",
+        item="event_id",
     )
-    return segments.select("user_id", "seg_no", "mark", F.col("items").alias("event_ids"))
+    return segments.selectExpr("user_id", "seg_no", "mark", "items AS event_ids")

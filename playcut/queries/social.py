@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playcut.analytics import social
-from playcut.analytics.roles import settle_verdicts
 from playcut.graph.communities import find_communities
 from playcut.graph.components import connected_components
 from playcut.graph.cores import core_numbers
 from playcut.graph.distances import nearest_sources
 from playcut.graph.rank import page_rank
-from playcut.operators.team_play import map_moves, team_enters
+from playcut.operators.team_play import team_enters
 from playcut.queries import inputs
 from playcut.rules import DEFAULT_RULES, Rules
-from playcut.sources.tables import read_table
 
 
 def team_rosters(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,9 +42,8 @@ def team_communities(spark: SparkSession, tables: str) -> DataFrame:
 
 def hops_from_bots(spark: SparkSession, tables: str) -> DataFrame:
     """How many teammates away the nearest confirmed bot is, to choose whom to look at next."""
-    bots = settle_verdicts(read_table(spark, tables, "role_labels")).where("is_bot")
-    paths = nearest_sources(_teammate_graph(spark, tables), bots.select(F.col("role").alias("node")))
-    return paths.toDF("role", "hops", "nearest_bot")
+    bots = inputs.verdicts(spark, tables).where("is_bot").selectExpr("role AS node")
+    return nearest_sources(_teammate_graph(spark, tables), bots).toDF("role", "hops", "nearest_bot")
 
 
 def trade_flows(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,12 +55,12 @@ def trade_flows(spark: SparkSession, tables: str) -> DataFrame:
 def trade_rank(spark: SparkSession, tables: str) -> DataFrame:
     """How much of the traded goods flows to each role, directly or through others."""
     flows = trade_flows(spark, tables).select("seller", "buyer", "n_deals")
-    return page_rank(flows.toDF("source", "target", "weight")).toDF("role", "score", "n_sellers")
+    return page_rank(flows.toDF("node", "neighbour", "weight")).toDF("role", "score", "n_sellers")
 
 
 def _rosters(spark: SparkSession, tables: str) -> DataFrame:
-    enters = inputs.events(spark, tables, codes=[DEFAULT_RULES.enter_code])
-    return social.map_rosters(team_enters(map_moves(enters, DEFAULT_RULES), DEFAULT_RULES))
+    enters = inputs.annotated(spark, tables, DEFAULT_RULES.enter_code)
+    return social.map_rosters(team_enters(enters, DEFAULT_RULES))
 
 
 def _teammate_graph(spark: SparkSession, tables: str) -> DataFrame:

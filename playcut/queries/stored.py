@@ -40,7 +40,7 @@ def segment_store_merge(spark: SparkSession, tables: str, out_dir: str | None =
     out_dir = out_dir or new_output_folder(spark, "archive")
     archive = SegmentArchive(spark, child(out_dir, "segments"))
     archive.merge(usable_segments(stored_segments_load(spark, tables, out_dir)), source="stored")
-    archive.merge(inputs.history(spark, tables).segments, source="log")
+    archive.merge(inputs.history(spark, tables).segments(), source="log")
     return archive.summary(new_source="log")
 
 

@@ -14,6 +14,12 @@ CODE_LENGTH = 7
 CODE_PATTERN = f"[0-9]{{{CODE_LENGTH}}}"
 
 
+def check_code(code: str) -> None:
+    """Raise unless the text is an event code."""
+    if not re.fullmatch(CODE_PATTERN, code):
+        raise ValueError(f"an event code has seven digits, not {code!r}")
+
+
 class Error(IntEnum):
     """Why a record was rejected. The numbers are part of the quarantine file format."""
 
@@ -66,8 +72,7 @@ class Rules:
 
     def __post_init__(self) -> None:
         for code in (*self.landmark_codes, self.login_code):
-            if not re.fullmatch(CODE_PATTERN, code):
-                raise ValueError(f"an event code has seven digits, not {code!r}")
+            check_code(code)
         if self.enter_code == self.leave_code:
             raise ValueError("entering and leaving a map need different codes")
         if min(self.grade_position, self.map_position) < 0:

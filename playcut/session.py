@@ -1,29 +1,50 @@
-"""A Spark session with the settings the jobs work best with. Any other session works too."""
+"""A Spark session with the settings the jobs work best with, and running several jobs in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join partition even when the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Free a checkpoint's files once nothing reads it any more; a stream would otherwise pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keep the totals of streams on disk, because those per map grow with the log.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let inputs of a few megabytes be divided among all cores; parsing costs far more than opening a file.
     "spark.sql.files.openCostInBytes": "262144",
     # Keep generated code across the steps of a job and across the batches of a stream.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every expression slows the building of plans severalfold.
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "playcut", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. The master, memory and shuffle width are left to the deployment."""
+    """Start or fetch a session. The master, memory and shuffle width are left to the deployment.
+
+    The library gives the same results in any other session.
+    """
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that a narrow one does not leave the cluster idle.
+
+    Returns their results in order. If any fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -6,6 +6,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def child(folder: str, *names: str) -> str:
@@ -45,9 +46,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder as complete, even on clusters that have the marker turned off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.option(MARKER_OPTION, "true")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a `marked_writer` finished this folder."""
     return exists(spark, child(folder, SUCCESS_MARKER))
+
+
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Raise if any of the paths is taken, before work is spent on what could not be written."""
+    if taken := [path for path in paths if exists(spark, path)]:
+        raise FileExistsError(f"refusing to overwrite {', '.join(taken)}")

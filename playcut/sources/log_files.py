@@ -1,63 +1,69 @@
-"""Reading a folder of raw text logs with line numbers that don't depend on how Spark divides the files."""
+"""Reading a folder of raw text logs with line numbers that don't depend on how Spark divides the files.
+
+The lines are not shuffled, and a large file is read by many tasks. Each line first gets an id that is
+consecutive within its split. The running totals of the splits' sizes then tell every split where its
+numbers begin. A second read of the files might be divided differently, for instance after the cluster
+has shrunk, so the rows are stored in between.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
+from playcut.functions.sql import named
 from playcut.functions.text import trim_blanks
-from playcut.operators.joins import broadcast_if_small
+from playcut.operators.joins import look_up
 from playcut.operators.scan import running_sum, scan
-from playcut.operators.slicing import plan_slices
+from playcut.operators.slicing import sliced
 from playcut.sources.scratch import materialize
 
-_SPLIT_KEY = ["_task", "_path_hash", "_start"]
+# The columns that say which split a row comes from.
+SPLIT_COLUMNS = ("_path", "_start", "_task", "_split")
 
+# A hash tells the few splits of one task apart and keeps long paths out of the join.
+_SPLIT_KEY = ("_task", "_split")
+# The path without its percent escapes; a plus sign in it stands for itself.
+_PLAIN_PATH = "url_decode(replace(_path, '+', '%2B'))"
 
-def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read every text file of a folder, plain or compressed, as `(line_id, file_name, line_no, line)`.
+
+def read_log_folder(
+    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Read every text file of a folder, plain or compressed, as a stored table `(line_id, file_name, line_no, line)`.
 
     `line` is trimmed, `line_no` counts from 1 in each file and `line_id` from 1 through all files in
     the order of their paths. Names that begin with `_` or `.` are skipped, as everywhere in Spark.
 
-    The lines are not shuffled and a large file is read by many tasks. A first pass counts the lines
-    of each split, and the running totals of these counts tell every split where its numbers begin.
+    Args:
+        spark: The session.
+        path: The folder.
+        prepare: Turns the lines into what is stored in their place, which saves a copy of the log. It must
+            give at least one row per line and pass `line_id` and `SPLIT_COLUMNS` along.
     """
-    raw = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.spark_partition_id().alias("_task"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    # A hash tells the few files of one task apart and keeps the rows of the split table at a fixed width.
-    raw = raw.withColumn("_path_hash", F.xxhash64("_path"))
-    return raw.join(broadcast_if_small(_split_offsets(raw)), _SPLIT_KEY, "left").select(
-        (F.col("_row") + F.col("_to_line_id")).alias("line_id"),
-        _unescaped(F.substring_index("_path", "/", -1)).alias("file_name"),
-        (F.col("_row") + F.col("_to_line_no")).alias("line_no"),
-        trim_blanks(F.col("value")).alias("line"),
+    lines = spark.read.text(path).selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        f"{trim_blanks('value')} AS line",
+        "_metadata.file_path AS _path",
+        "_metadata.file_block_start AS _start",
+        "spark_partition_id() AS _task",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS _split",
     )
-
-
-def _split_offsets(raw: DataFrame) -> DataFrame:
-    """Per split, what to add to the ids of its rows to get their numbers in the file and in the folder."""
-    counted = raw.groupBy(*_SPLIT_KEY, "_path").agg(F.count("*").alias("_lines"), F.max("_row").alias("_last"))
-    named = counted.withColumns({"_path": _unescaped(F.col("_path")), "_folder": F.lit(0)})
-    splits = materialize(named, "splits")
-
-    slicing = plan_slices(splits, ["_folder"], ["_path", "_start"])
-    lines_so_far = running_sum(F.col("_lines"))
-    totals = scan(scan(splits, slicing, _in_folder=lines_so_far), slicing, ["_path"], _in_file=lines_so_far)
-    offsets = totals.select(
-        *_SPLIT_KEY,
-        (F.col("_in_folder") - F.col("_last")).alias("_to_line_id"),
-        (F.col("_in_file") - F.col("_last")).alias("_to_line_no"),
+    rows = materialize(prepare(lines) if prepare else lines)
+    return look_up(rows, _split_offsets(rows), _SPLIT_KEY, ["line_id"]).selectExpr(
+        "line_id + _to_line_id AS line_id",
+        f"substring_index({_PLAIN_PATH}, '/', -1) AS file_name",
+        "line_id + _to_line_no AS line_no",
+        *(name for name in rows.columns if name not in ("line_id", *SPLIT_COLUMNS)),
     )
-    return materialize(offsets, "offsets")
 
 
-def _unescaped(uri_text: Column) -> Column:
-    """Undo the percent escapes of a path, in which a plus sign stands for itself."""
-    decoded = F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))
-    return F.when(uri_text.contains("%"), decoded).otherwise(uri_text)
+def _split_offsets(rows: DataFrame) -> DataFrame:
+    """Per split, what to add to the ids of its lines to get their numbers in the folder and in the file."""
+    sizes = rows.groupBy(*SPLIT_COLUMNS).agg(*named(_lines="max(line_id) - min(line_id) + 1", _last="max(line_id)"))
+    ordered = sizes.selectExpr("*", "0 AS _folder", f"{_PLAIN_PATH} AS _file")
+    splits, slicing = sliced(ordered, ["_folder"], ["_file", "_start"])
+    in_folder = scan(splits, slicing, _in_folder=running_sum("_lines"))
+    in_file = scan(in_folder, slicing, ["_file"], _in_file=running_sum("_lines"))
+    return in_file.selectExpr(*_SPLIT_KEY, "_in_folder - _last AS _to_line_id", "_in_file - _last AS _to_line_no")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from playcut.functions.text import is_exactly
+from playcut.functions.sql import named
+from playcut.functions.text import first_match
 from playcut.sources.files import marked_writer
 
+# An entry's second piece if it is a plain 32-bit integer; a cast alone would forgive blanks.
+_POSITION_PATTERN = r"\A[^,]*+,([+-]?[0-9]++)(?:,|\z)"
+_POSITION = f"try_cast({first_match('entry', _POSITION_PATTERN)} AS int)"
+
 log = logging.getLogger(__name__)
 
 
@@ -25,21 +29,20 @@ def read_lookup_entries(spark: SparkSession, path: str) -> DataFrame:
 def positions_by_code(entries: DataFrame) -> DataFrame:
     """`(code, positions)` from the well-formed entries. Positions ascend, and repeats are kept."""
     return (
-        entries.select(F.substring_index("entry", ",", 1).alias("code"), _position().alias("position"))
-        .where(F.col("position").isNotNull())
-        .groupBy("code")
-        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
+        entries.where(f"{_POSITION} IS NOT NULL")
+        .groupBy(*named(code="substring_index(entry, ',', 1)"))
+        .agg(*named(positions=f"sort_array(collect_list({_POSITION}))"))
     )
 
 
 def malformed_entries(entries: DataFrame) -> DataFrame:
     """The entries that `positions_by_code` cannot use."""
-    return entries.where(_position().isNull())
+    return entries.where(f"{_POSITION} IS NULL")
 
 
 def check_entries(entries: DataFrame, strict: bool = False) -> int:
     """Report how many entries are malformed; in strict mode, raise if any is."""
-    count, example = malformed_entries(entries).agg(F.count("*"), F.max("entry")).first()
+    count, example = malformed_entries(entries).selectExpr("count(*)", "max(entry)").first()
     if count:
         message = f"the lookup has {count} malformed entries, such as {example!r}"
         if strict:
@@ -50,12 +53,6 @@ def check_entries(entries: DataFrame, strict: bool = False) -> int:
 
 def write_lookup(lookup: DataFrame, path: str) -> None:
     """Write `(code, positions)` as one sorted text file that `read_lookup_entries` reads back."""
-    entries = lookup.select("code", F.explode("positions").alias("position"))
+    entries = lookup.selectExpr("code", "explode(positions) AS position")
     ordered = entries.repartition(1).sortWithinPartitions("code", "position")
-    marked_writer(ordered.select(F.concat_ws(",", "code", "position"))).text(path)
-
-
-def _position() -> Column:
-    """The entry's second piece if it is a plain 32-bit integer; a cast alone would forgive blanks."""
-    text = F.get(F.split("entry", ","), 1)
-    return F.when(is_exactly(text, "[+-]?[0-9]+"), text.try_cast("int"))
+    marked_writer(ordered.selectExpr("concat_ws(',', code, position)")).text(path)

@@ -1,12 +1,13 @@
 """Intermediate results in the shared folder that `spark.checkpoint.dir` names.
 
-A result that is read several times is written there once as Parquet. Unlike a cache it outlives lost
-executors, later steps read only the columns they need, and Spark knows its true size when it chooses
-a join. Only folders that this module made under fresh random names are ever removed.
+Unlike a cache, they outlive lost executors. `checkpoint` is the quicker to write and suits narrow rows that
+are read whole; `materialize` writes Parquet, of which each later step reads only the columns it needs.
+Only folders that this module made under fresh random names are ever removed.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import tempfile
 import uuid
@@ -14,8 +15,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from playcut.functions.sql import named
 from playcut.sources.files import child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,14 +26,31 @@ log = logging.getLogger(__name__)
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Compute the rows now and return them as a table without lineage.
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and return them without lineage. Spark's cleaner frees the files."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def checkpoint_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, Row]:
+    """`checkpoint` the rows and compute aggregates over them in the same pass. Dates come back as text."""
+    name = f"totals_{uuid.uuid4().hex}"
+    observed = rows.observe(name, *named(**totals))
+    stored = checkpoint(observed)
+    # In Spark 4.1 an `Observation` leaves its session unserializable, which breaks Spark ML models used later.
+    return stored, Row(**json.loads(observed._jdf.queryExecution().observedMetrics().apply(name).json()))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and return them as a Parquet table, whose true size Spark knows.
 
     The table lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
     spark = rows.sparkSession
     scope = _scope_folder.get()
-    path = _fresh_path(scope or _shared_root(spark), f"playcut-scratch-{label}")
+    path = _fresh_path(scope or shared_folder(spark), "scratch")
     rows.write.parquet(path)
     if scope is None:
         system, location = locate(spark, path)
@@ -42,7 +61,7 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free all that is materialized inside the block when it ends, so long-lived jobs don't pile it up."""
-    folder = _fresh_path(_shared_root(spark), "playcut-scratch")
+    folder = _fresh_path(shared_folder(spark), "scratch")
     token = _scope_folder.set(folder)
     try:
         yield
@@ -54,21 +73,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def new_output_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output whose caller named no place. It is kept."""
-    path = _fresh_path(_shared_root(spark), f"playcut-{label}")
+    path = _fresh_path(shared_folder(spark), label)
     log.info("writing %s to %s", label, path)
     return path
 
 
-def _fresh_path(folder: str, prefix: str) -> str:
-    return child(folder, f"{prefix}-{uuid.uuid4().hex}")
-
-
-def _shared_root(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unnamed."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="playcut-"))
     return context.getCheckpointDir()
+
+
+def _fresh_path(folder: str, label: str) -> str:
+    return child(folder, f"playcut-{label}-{uuid.uuid4().hex}")

@@ -5,22 +5,25 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playcut.functions.text import is_exactly
+from playcut.functions.sql import literal
+from playcut.functions.text import is_exactly, matches
 from playcut.rules import KINDS
 from playcut.sources.files import child, exists, marked_writer
-from playcut.sources.scratch import materialize
+from playcut.sources.log_files import read_log_folder
+from playcut.sources.scratch import checkpoint
 
 SEGMENT_SCHEMA = "role string, mark string, seqs array<string>"
 MEMBERS = ("role", "mark", "seqs")
 
 _JSON_SPACE = r"[ \t\r\n]*+"
+_OBJECT_START = rf"\A{_JSON_SPACE}\{{"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unreadable",
 }
+_IS_DAMAGED = "status IN ('corrupt', 'incomplete')"
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +44,18 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
 
 def read_both_kinds(spark: SparkSession, out_dir: str) -> DataFrame:
     """`(kind, role, mark, seqs)` from the personal and the team folder under `out_dir`."""
-    personal, team = (read_segments(spark, child(out_dir, k)).select(F.lit(k).alias("kind"), "*") for k in KINDS)
+    personal, team = (read_segments(spark, child(out_dir, kind)).selectExpr(f"'{kind}' AS kind", "*") for kind in KINDS)
+    return personal.union(team)
+
+
+def read_segment_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """`(segment_id, kind, json_line)`: the undecoded lines of both folders under `out_dir`, with stable ids."""
+    personal, team = (
+        read_log_folder(spark, child(out_dir, kind)).selectExpr(
+            f"line_id * {len(KINDS)} + {number} AS segment_id", f"'{kind}' AS kind", "line AS json_line"
+        )
+        for number, kind in enumerate(KINDS)
+    )
     return personal.union(team)
 
 
@@ -51,32 +65,29 @@ def decode_segments(lines: DataFrame) -> DataFrame:
     `status` is `blank`, `corrupt` (no well-formed JSON object), `incomplete` (a member is missing or
     null) or `ok`. The three members are filled on `ok` rows only.
     """
-    text = F.col("json_line")
-    decoded = F.from_json(text, f"{SEGMENT_SCHEMA}, _unreadable string", _STRICT_JSON)
-    status = (
-        F.when(text.isNull() | is_exactly(text, _JSON_SPACE), "blank")
-        .when(F.col("_unreadable").isNotNull() | ~text.rlike(rf"\A{_JSON_SPACE}\{{"), "corrupt")
-        .when(F.col("role").isNull() | F.col("mark").isNull() | F.col("seqs").isNull(), "incomplete")
-        .otherwise("ok")
-    )
+    options = ", ".join(literal(text) for option in _STRICT_JSON.items() for text in option)
+    decoded = f"from_json(json_line, '{SEGMENT_SCHEMA}, _unreadable string', map({options}))"
+    status = f"""
+        CASE WHEN json_line IS NULL OR {is_exactly("json_line", _JSON_SPACE)} THEN 'blank'
+             WHEN _unreadable IS NOT NULL OR NOT {matches("json_line", _OBJECT_START)} THEN 'corrupt'
+             WHEN role IS NULL OR mark IS NULL OR seqs IS NULL THEN 'incomplete'
+             ELSE 'ok' END"""
     # As the output of a generator, the members are decoded once however many filters look at them.
     return (
-        lines.select("*", F.inline_outer(F.array(decoded)))
-        .withColumn("status", status)
-        .withColumns({member: F.when(F.col("status") == "ok", F.col(member)) for member in MEMBERS})
-        .select(*lines.columns, "status", *MEMBERS)
+        lines.selectExpr("*", f"inline_outer(array({decoded}))")
+        .selectExpr("*", f"{status} AS status")
+        .selectExpr(*lines.columns, "status", *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in MEMBERS))
     )
 
 
 def usable_segments(decoded: DataFrame) -> DataFrame:
     """The `ok` rows of `decode_segments`, without their raw text."""
-    return decoded.where(F.col("status") == "ok").drop("status", "json_line")
+    return decoded.where("status = 'ok'").drop("status", "json_line")
 
 
 def load_with_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Decode the lines once and return them without `json_line`; write the damaged ones, with it, as Parquet."""
-    is_damaged = F.col("status").isin("corrupt", "incomplete")
-    decoded = decode_segments(lines).withColumn("json_line", F.when(is_damaged, F.col("json_line")))
-    decoded = materialize(decoded, "decoded")
-    marked_writer(decoded.where(is_damaged).drop(*MEMBERS)).parquet(quarantine_path)
+    damaged_line = f"if({_IS_DAMAGED}, json_line, NULL) AS json_line"
+    decoded = checkpoint(decode_segments(lines).selectExpr("* EXCEPT (json_line)", damaged_line))
+    marked_writer(decoded.where(_IS_DAMAGED).drop(*MEMBERS)).parquet(quarantine_path)
     return decoded.drop("json_line")

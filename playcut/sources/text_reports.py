@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playcut.functions.sql import literal
 from playcut.sources.files import marked_writer
 
+CODE_COUNTER = "code-counter"
+MAP_COUNTER = "map-counter"
 QUARANTINE_FILES = 10
 
 
-def counter_line(name: str, count: str) -> Column:
+def counter_line(name: str, count: str) -> str:
     """A counter entry as `(name,count)`."""
-    return F.concat(F.lit("("), name, F.lit(","), F.col(count).cast("string"), F.lit(")"))
+    return f"concat('(', {name}, ',', string({count}), ')')"
 
 
 def write_code_counter(counts: DataFrame, path: str) -> None:
     """Write `(code, n_events)` as one file, most frequent first. Seven digits bound its length."""
     ranked = counts.repartition(1).sortWithinPartitions(F.desc("n_events"), "code")
-    marked_writer(ranked.select(counter_line("code", "n_events"))).text(path)
+    marked_writer(ranked.selectExpr(counter_line("code", "n_events"))).text(path)
 
 
 def write_map_counter(counts: DataFrame, path: str) -> None:
     """Write `(map_code, n_enters)`. Maps grow with the log, so each task writes its own file."""
-    marked_writer(counts.select(counter_line("map_code", "n_enters"))).text(path)
+    marked_writer(counts.selectExpr(counter_line("map_code", "n_enters"))).text(path)
 
 
 def write_quarantine(rejects: DataFrame, folder: str, path: str, max_files: int = QUARANTINE_FILES) -> None:
     """Write the `record_text` of one quarantine class.
 
-    `rejects` should be read from a stored table, since only `max_files` tasks will compute it.
+    The texts are shuffled to the few writing tasks, so that all executors share the search for them.
     """
-    texts = rejects.where(F.col("folder") == folder).select("record_text")
-    marked_writer(texts.coalesce(max_files)).text(path)
+    texts = rejects.where(f"folder = {literal(folder)}").select("record_text")
+    marked_writer(texts.repartition(max_files)).text(path)

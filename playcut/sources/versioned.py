@@ -13,14 +13,16 @@ import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playcut.operators.joins import compare
+from playcut.operators.joins import compare, measured
 from playcut.sources.files import child, is_complete, marked_writer, names_in
 
 NO_VERSION = -1
+# A table that merges its commits on reading is rewritten as one when it has this many.
+COMPACT_AT_COMMITS = 32
 
 _COMMIT_NAME = re.compile(r"commit=(?P<version>\d+)-[0-9a-f]+(?P<snapshot>-all)?")
 
@@ -43,50 +45,33 @@ class _VersionedTable:
         """The latest committed version, or `NO_VERSION`."""
         return next((commit.version for commit in self._newest_first()), NO_VERSION)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows now, or as they were at a version. Later commits don't affect the returned frame."""
-        commits = []
-        for commit in self._newest_first():
-            if as_of is None or commit.version <= as_of:
-                commits.insert(0, commit)
-                if commit.is_snapshot:
-                    break
-        return self._resolve(commits).select(*self.columns)
-
-    def compact(self) -> None:
-        """Write the current rows as one commit, so that reads no longer open the earlier ones."""
-        if (version := self.version()) != NO_VERSION:
-            self._write(self.read(), f"{version:010d}-{uuid.uuid4().hex}-all")
-
-    def _resolve(self, commits: list[_Commit]) -> DataFrame:
-        return self._scan(commits)
-
-    def _since(self, version: int) -> DataFrame:
-        later = [c for c in self._newest_first(after=version) if not c.is_snapshot]
-        return self._scan(later)
-
     def _commit(self, rows: DataFrame, version: int | None) -> None:
         reached = self.version()
         version = reached + 1 if version is None else version
         if version > reached:
-            self._write(rows, f"{version:010d}-{uuid.uuid4().hex}")
+            self._write(rows, version)
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        marked_writer(rows).partitionBy(*self._partition_by).parquet(child(self.path, f"commit={name}"))
+    def _write(self, rows: DataFrame, version: int, suffix: str = "") -> None:
+        folder = child(self.path, f"commit={version:010d}-{uuid.uuid4().hex}{suffix}")
+        marked_writer(rows).partitionBy(*self._partition_by).parquet(folder)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = f"{self._stored_schema}, commit string"
+        schema = StructType.fromDDL(f"{self._stored_schema}, commit string")
         if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.range(0).limit(0).selectExpr("NULL AS _nothing").to(schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(commit.path for commit in commits))
 
-    def _newest_first(self, after: int = NO_VERSION) -> Iterator[_Commit]:
+    def _newest_first(self, after: int = NO_VERSION, up_to: int | None = None) -> Iterator[_Commit]:
+        """The complete commits in a range of versions, back to the latest one that holds the whole table."""
         names = filter(None, map(_COMMIT_NAME.fullmatch, names_in(self.spark, self.path)))
         found = [_Commit(int(n["version"]), bool(n["snapshot"]), child(self.path, n[0])) for n in names]
         for commit in sorted(found, reverse=True):
-            if commit.version > after and is_complete(self.spark, commit.path):
+            is_in_range = commit.version > after and (up_to is None or commit.version <= up_to)
+            if is_in_range and is_complete(self.spark, commit.path):
                 yield commit
+                if commit.is_snapshot:
+                    return
 
 
 class AppendTable(_VersionedTable):
@@ -96,45 +81,60 @@ class AppendTable(_VersionedTable):
         """Add the rows, as the given version or else as the next."""
         self._commit(rows.select(*self.columns), version)
 
-    def added_after(self, version: int) -> DataFrame:
-        """The rows that later versions brought."""
-        return self._since(version).select(*self.columns)
+    def read(self, after: int = NO_VERSION, up_to: int | None = None) -> DataFrame:
+        """All rows, or those of a range of versions. Later commits don't affect the returned frame."""
+        return self._scan(list(self._newest_first(after, up_to))).select(*self.columns)
 
 
 class MergeTable(_VersionedTable):
-    """A table with a unique, non-null key. A commit holds only the changed rows; reads merge them."""
+    """A table with a unique, non-null key. A commit holds only the rows that it inserts, updates or deletes."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], partition_by: Sequence[str] = ()
     ) -> None:
         super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
-        self._stored_schema = f"{schema}, _deleted boolean"
+        self._stored_schema = f"{schema}, change string"
 
-    def upsert(self, rows: DataFrame, version: int | None = None, delete_where: Column | None = None) -> None:
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows now, or as they were at a version. Later commits don't affect the returned frame.
+
+        Only updated and deleted keys have to be joined against the table, and they are usually few.
+        """
+        commits = list(self._newest_first(up_to=as_of))
+        rows = self._scan(commits).where("change != 'deleted'")
+        if len(commits) > 1:
+            superseding = self._scan(commits[:-1]).where("change != 'inserted'").select(*self.key, "commit")
+            is_outdated = " AND ".join([*(f"r.{name} = s.{name}" for name in self.key), "r.commit < s.commit"])
+            rows = rows.alias("r").join(measured(superseding).join_side().alias("s"), F.expr(is_outdated), "left_anti")
+        return rows.select(*self.columns)
+
+    def apply(self, changes: DataFrame, version: int | None = None) -> None:
+        """Commit rows whose column `change` is `deleted`, `updated` or, if the key is surely new, `inserted`."""
+        self._commit(changes.select(*self.columns, "change"), version)
+
+    def upsert(self, rows: DataFrame, version: int | None = None, delete_where: str = "false") -> None:
         """Insert or replace the rows by key; those that meet `delete_where` remove their key instead."""
-        deleted = F.lit(False) if delete_where is None else delete_where
-        self._commit(rows.select(*self.columns, deleted.alias("_deleted")), version)
+        self.apply(rows.selectExpr(*self.columns, f"if({delete_where}, 'deleted', 'updated') AS change"), version)
 
     def delete(self, keys: DataFrame, version: int | None = None) -> None:
         """Remove the rows with these keys. Partition columns must be part of the key."""
-        self._commit(keys.select(*self.key, F.lit(True).alias("_deleted")), version)
+        self._commit(keys.selectExpr(*self.key, "'deleted' AS change"), version)
 
     def replace(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
-        """Turn `old`, a part of this table, into `new`, writing only the differences."""
+        """Turn `old`, a part of this table, into `new`, writing only the differences.
+
+        `old` must hold every stored row whose key is in `new`.
+        """
         changes = compare(old.select(*self.columns), new.select(*self.columns), self.key)
-        self.upsert(changes.where(F.col("change") != "unchanged"), version, F.col("change") == "deleted")
+        self.apply(changes.where("change != 'unchanged'"), version)
 
-    def touched_after(self, version: int) -> DataFrame:
-        """Every row that later versions wrote or removed. A removed row is sure to have only its key."""
-        return self._since(version).select(*self.columns)
+    def compact(self) -> None:
+        """Write the current rows as one commit, so that reads no longer open the earlier ones."""
+        if (version := self.version()) != NO_VERSION:
+            self._write(self.read().selectExpr("*", "'inserted' AS change"), version, "-all")
 
-    def _resolve(self, commits: list[_Commit]) -> DataFrame:
-        """The oldest commit is usually the bulk of the table, so it is only filtered, never ranked."""
-        rows = self._scan(commits[:1])
-        if len(commits) > 1:
-            later = self._scan(commits[1:])
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-            newest = later.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-            rows = rows.join(later.select(*self.key), self.key, "left_anti").unionByName(newest)
-        return rows.where(~F.col("_deleted").eqNullSafe(True))
+    def _commit(self, rows: DataFrame, version: int | None) -> None:
+        super()._commit(rows, version)
+        if len(list(self._newest_first())) >= COMPACT_AT_COMMITS:
+            self.compact()

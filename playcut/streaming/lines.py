@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcut.functions.clock import utc_date
+from playcut.functions.events import EVENT_DATE
 from playcut.operators.parsing import LogParser, extract_fields
 from playcut.plans.record_store import RecordStore
 from playcut.rules import DEFAULT_RULES, Rules
 from playcut.sources.files import child
-from playcut.sources.scratch import materialize
+from playcut.sources.scratch import checkpoint_with_totals
 from playcut.sources.versioned import AppendTable
 from playcut.streaming.job import StreamJob
 
@@ -20,7 +22,7 @@ class RecordRouter(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, parser: LogParser) -> None:
         super().__init__(spark, path)
-        self.store = RecordStore(spark, path, parser)
+        self.store = RecordStore(spark, child(path, "records"), parser)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.store.add(batch, batch_id)
@@ -40,17 +42,17 @@ class DistinctLines(StreamJob):
         super().__init__(spark, path)
         self.rules = rules
         schema = "server_name string, line string, ts_ms bigint, log_date date"
-        self.lines = AppendTable(spark, child(path, "lines"), schema, ["log_date"])
+        self.lines = AppendTable(spark, child(path, "lines"), schema, partition_by=["log_date"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        timed = extract_fields(lines, self.rules).where(F.col("ts_text").isNotNull())
-        return timed.select("server_name", "line", "ts_ms", utc_date(F.col("ts_ms")).alias("log_date"))
+        timed = extract_fields(lines, self.rules).where("ts_text IS NOT NULL")
+        return timed.selectExpr("server_name", "line", "ts_ms", f"{EVENT_DATE} AS log_date")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.distinct(), "lines")
-        dates = arrived.agg(F.collect_set("log_date")).first()[0]
-        stored = self.lines.read().where(F.col("log_date").isin(dates))
-        unseen = arrived.join(stored, ["server_name", "line"], "left_anti")
+        identity = ["server_name", "line"]
+        arrived, totals = checkpoint_with_totals(batch, dates="collect_set(log_date)")
+        stored = self.lines.read().where(F.col("log_date").isin([*map(date.fromisoformat, totals.dates)]))
+        unseen = arrived.dropDuplicates(identity).join(stored, identity, "left_anti")
         self.lines.append(unseen.hint("rebalance", "log_date"), batch_id)
 
     def result(self) -> DataFrame:

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playcut.functions.clock import HOUR_MS, SESSION_GAP_MS, period_start
+from playcut.functions.sql import named
 from playcut.operators.intervals import merge_intervals
+from playcut.operators.joins import look_up
 from playcut.operators.parsing import LogParser
 from playcut.operators.scan import latest, scan
-from playcut.operators.slicing import plan_slices
-from playcut.operators.team_play import map_moves
+from playcut.operators.slicing import sliced
+from playcut.operators.team_play import annotate
 from playcut.sources.files import child
-from playcut.sources.scratch import materialize
+from playcut.sources.scratch import checkpoint
 from playcut.sources.versioned import AppendTable, MergeTable
 from playcut.streaming.job import StreamJob
 
 _VISITOR = ["role", "map_code"]
-_SESSION_COUNTS = ["n_events", "n_upgrades", "n_enters"]
 
 
 class MapVisits(StreamJob):
@@ -33,33 +33,29 @@ class MapVisits(StreamJob):
         move = "line_id bigint, pos int, role string, map_code string"
         self.moves = AppendTable(spark, child(path, "moves"), f"{move}, ts_ms bigint, is_enter boolean")
         self.visits = MergeTable(
-            spark, child(path, "visits"), f"{move}, enter_ms bigint, leave_ms bigint", ["line_id", "pos"]
+            spark, child(path, "visits"), f"{move}, enter_ms bigint, leave_ms bigint", key=["line_id", "pos"]
         )
 
     def transform(self, lines: DataFrame) -> DataFrame:
         rules = self.parser.rules
-        return map_moves(self.parser.events(lines, rules.move_codes), rules)
+        return annotate(self.parser.events(lines, rules.move_codes), rules).select(*self.moves.columns)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.moves.append(batch, batch_id)
-        ts_ms, is_enter, stay = F.col("ts_ms"), F.col("is_enter"), self.max_stay_ms
+        stay = self.max_stay_ms
 
         # New moves can change the enters from one stay before them on, whose leaves reach one stay further.
-        arrived = self.moves.added_after(batch_id - 1).groupBy(*_VISITOR)
-        spans = arrived.agg((F.min(ts_ms) - stay).alias("from_ms"), F.max(ts_ms).alias("to_ms"))
-        nearby = (
-            self.moves.read()
-            .join(spans, _VISITOR)
-            .where(ts_ms.between(F.col("from_ms"), F.col("to_ms") + stay))
-            .withColumn("backwards", -ts_ms)
+        arrived = self.moves.read(after=batch_id - 1).groupBy(*_VISITOR)
+        spans = arrived.agg(*named(from_ms=f"min(ts_ms) - {stay:d}", to_ms="max(ts_ms)"))
+        theirs = look_up(self.moves.read(), spans, _VISITOR, ["line_id"])
+        nearby = theirs.where(f"ts_ms >= from_ms AND ts_ms <= to_ms + {stay:d}").selectExpr("*", "-ts_ms AS backwards")
+
+        nearby, latest_first = sliced(nearby, _VISITOR, ["backwards", "is_enter", "line_id", "pos"])
+        paired = scan(nearby, latest_first, next_leave=latest("if(is_enter, NULL, ts_ms)"))
+        visits = paired.where("is_enter AND ts_ms <= to_ms").selectExpr(
+            "*", "ts_ms AS enter_ms", f"if(next_leave <= ts_ms + {stay:d}, next_leave, NULL) AS leave_ms"
         )
-        nearby = materialize(nearby, "moves")
-
-        latest_first = plan_slices(nearby, _VISITOR, ["backwards", "is_enter", "line_id", "pos"])
-        paired = scan(nearby, latest_first, next_leave=latest(F.when(~is_enter, ts_ms)))
-        leave_ms = F.when(F.col("next_leave") <= ts_ms + stay, F.col("next_leave"))
-        enters = paired.where(is_enter & (ts_ms <= F.col("to_ms")))
-        self.visits.upsert(enters.withColumns({"enter_ms": ts_ms, "leave_ms": leave_ms}), batch_id)
+        self.visits.upsert(visits, batch_id)
 
     def result(self) -> DataFrame:
         return self.visits.read()
@@ -72,36 +68,29 @@ class PlaySessions(StreamJob):
     a session, so a batch is reduced to such fragments first and these are merged with nearby sessions.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, parser: LogParser, max_gap_ms: int = SESSION_GAP_MS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, parser: LogParser, max_gap_ms: int = SESSION_GAP_MS) -> None:
         super().__init__(spark, path)
         self.parser = parser
         self.max_gap_ms = max_gap_ms
-        self.sessions = MergeTable(
-            spark,
-            child(path, "sessions"),
-            "role string, start_ms bigint, end_ms bigint, n_events bigint, n_upgrades bigint, n_enters bigint",
-            key=["role", "start_ms"],
-        )
+        schema = "role string, start_ms bigint, end_ms bigint, n_events bigint, n_upgrades bigint, n_enters bigint"
+        self.sessions = MergeTable(spark, child(path, "sessions"), schema, key=["role", "start_ms"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return self.parser.events(lines).select("role", "ts_ms", "code")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         rules, gap = self.parser.rules, self.max_gap_ms
-        fragments = batch.groupBy("role", period_start(F.col("ts_ms"), gap).alias("period")).agg(
-            F.min("ts_ms").alias("start_ms"),
-            F.max("ts_ms").alias("end_ms"),
-            F.count("*").alias("n_events"),
-            F.count_if(F.col("code") == rules.upgrade_code).alias("n_upgrades"),
-            F.count_if(F.col("code") == rules.enter_code).alias("n_enters"),
-        )
-        fragments = materialize(fragments.drop("period"), "fragments")
-
-        reach = fragments.groupBy("role").agg((F.min("start_ms") - gap).alias("from_ms"))
-        nearby = self.sessions.read().join(reach, "role").where(F.col("end_ms") >= F.col("from_ms"))
-        merged = merge_intervals(fragments.unionByName(nearby.drop("from_ms")), ["role"], _SESSION_COUNTS, gap)
+        counts = {
+            "n_events": "count(*)",
+            "n_upgrades": f"count_if(code = '{rules.upgrade_code}')",
+            "n_enters": f"count_if(code = '{rules.enter_code}')",
+        }
+        periods = batch.groupBy("role", *named(period=period_start("ts_ms", gap)))
+        fragments = checkpoint(periods.agg(*named(start_ms="min(ts_ms)", end_ms="max(ts_ms)", **counts)).drop("period"))
+
+        reach = fragments.groupBy("role").agg(*named(from_ms=f"min(start_ms) - {gap:d}"))
+        nearby = look_up(self.sessions.read(), reach, ["role"], ["start_ms"]).where("end_ms >= from_ms").drop("from_ms")
+        merged = merge_intervals(nearby.unionByName(fragments), ["role"], list(counts), gap)
         self.sessions.replace(nearby, merged, batch_id)
 
     def result(self) -> DataFrame:

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playcut.functions.events import EVENT_COLUMNS, EVENT_ORDER, EVENT_SCHEMA
+from playcut.functions.events import EVENT_ORDER, EVENT_SCHEMA, EVENT_TEXT
+from playcut.functions.sql import named
+from playcut.operators.joins import look_up, measured
 from playcut.operators.parsing import LogParser
-from playcut.plans.history import History
+from playcut.operators.scan import following, scan
+from playcut.operators.segmentation import cut_at_markers
+from playcut.operators.slicing import sliced
+from playcut.operators.team_play import annotate
+from playcut.plans.history import ROLE
 from playcut.plans.segment_store import SegmentStore
 from playcut.sources.files import child
 from playcut.sources.versioned import AppendTable, MergeTable
@@ -39,35 +44,27 @@ class GradeSegments(StreamJob):
         super().__init__(spark, path)
         self.parser = parser
         self.events = AppendTable(spark, child(path, "events"), EVENT_SCHEMA)
-        self.segments = MergeTable(
-            spark,
-            child(path, "segments"),
-            "line_id bigint, pos int, role string, ts_ms bigint, mark string, end_ms bigint, seqs array<string>",
-            key=["role", "line_id", "pos"],
-        )
+        schema = "line_id bigint, pos int, role string, ts_ms bigint, mark string, end_ms bigint, seqs array<string>"
+        self.segments = MergeTable(spark, child(path, "segments"), schema, key=["line_id", "pos"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return self.parser.events(lines)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.events.append(batch, batch_id)
-        rules = self.parser.rules
-        history = History.of(self._unsettled_events(self.events.added_after(batch_id - 1)), rules)
-        segments = history.cut_at(rules.upgrade_code, rules.grade_position)
-        self.segments.upsert(segments.select("*", "opens_at.*", F.col("closes_at.ts_ms").alias("end_ms")), batch_id)
+        unsettled, slicing = sliced(self._unsettled_events(self.events.read(after=batch_id - 1)), ROLE, EVENT_ORDER)
+        events = annotate(unsettled, self.parser.rules)
+        events = scan(events, slicing, end_ms=following("if(starts_grade, ts_ms, NULL)"))
+        segments = cut_at_markers(events, slicing, is_marker="starts_grade", mark="struct(grade, end_ms)", item=EVENT_TEXT)
+        columns = ["role", "opens_at.*", "mark.grade AS mark", "mark.end_ms", "items AS seqs"]
+        self.segments.upsert(segments.selectExpr(*columns), batch_id)
 
     def result(self) -> DataFrame:
         return self.segments.read().drop("ts_ms")
 
     def _unsettled_events(self, arrived: DataFrame) -> DataFrame:
-        position = F.struct(*EVENT_ORDER)
-        affected = arrived.groupBy("role").agg(F.min("ts_ms").alias("since_ms"))
-        standing = self.segments.read().join(affected, "role").where(F.col("ts_ms") < F.col("since_ms"))
-        resume = (
-            standing.select("role", position.alias("resume_at"))
-            .unionByName(affected.select("role"), allowMissingColumns=True)
-            .groupBy("role")
-            .agg(F.max("resume_at").alias("resume_at"))
-        )
-        is_unsettled = F.col("resume_at").isNull() | (position >= F.col("resume_at"))
-        return self.events.read().join(resume, "role").where(is_unsettled).select(*EVENT_COLUMNS)
+        affected = measured(arrived.groupBy("role").agg(*named(since_ms="min(ts_ms)")))
+        standing = look_up(self.segments.read(), affected, ROLE, ["line_id"]).where("ts_ms < since_ms")
+        per_role = standing.unionByName(affected.rows, allowMissingColumns=True).groupBy("role")
+        events = look_up(self.events.read(), per_role.agg(*named(resume_ms="max(ts_ms)")), ROLE, ["line_id"])
+        return events.where("resume_ms IS NULL OR ts_ms >= resume_ms").drop("resume_ms")

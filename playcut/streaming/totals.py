@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcut.functions.clock import HOUR_MS, period_start
-from playcut.operators.parsing import LogParser, is_valid
-from playcut.operators.rejects import UNEXPECTED, reject_class
-from playcut.operators.team_play import map_moves
+from playcut.functions.sql import named
+from playcut.operators.parsing import IS_VALID, LogParser
+from playcut.operators.rejects import IS_UNEXPECTED
+from playcut.operators.team_play import annotate
 from playcut.sources.files import child
 from playcut.sources.versioned import MergeTable
 from playcut.streaming.job import StreamJob
@@ -34,9 +35,9 @@ class _TotalsJob(StreamJob):
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def is_withdrawn(self) -> Column:
+    def is_withdrawn(self) -> str:
         """Whether a changed total takes its row out of the table."""
-        return F.lit(False)
+        return "false"
 
 
 class HourlyCodeCounts(_TotalsJob):
@@ -46,8 +47,8 @@ class HourlyCodeCounts(_TotalsJob):
     key = ("hour_ms", "code")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        hour = period_start(F.col("ts_ms"), HOUR_MS).alias("hour_ms")
-        return self.parser.events(lines).groupBy(hour, "code").agg(F.count("*").alias("n_events"))
+        hours = self.parser.events(lines).groupBy(*named(hour_ms=period_start("ts_ms", HOUR_MS)), "code")
+        return hours.agg(*named(n_events="count(*)"))
 
 
 class ErrorRates(_TotalsJob):
@@ -59,20 +60,18 @@ class ErrorRates(_TotalsJob):
     window_step = "15 minutes"
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        window = F.window(F.timestamp_millis("ts_ms"), self.window_length, self.window_step)
+        counts = named(
+            n_records="count(*)", n_invalid=f"count_if(NOT {IS_VALID})", n_unexpected=f"count_if({IS_UNEXPECTED})"
+        )
         return (
             self.parser.records(lines)
-            .groupBy("server_name", window)
-            .agg(
-                F.count("*").alias("n_records"),
-                F.count_if(~is_valid()).alias("n_invalid"),
-                F.count_if(reject_class() == UNEXPECTED).alias("n_unexpected"),
-            )
-            .withColumn("window_ms", F.unix_millis("window.start"))
+            .groupBy("server_name", F.window(F.timestamp_millis("ts_ms"), self.window_length, self.window_step))
+            .agg(*counts)
+            .selectExpr("*", "unix_millis(window.start) AS window_ms")
         )
 
     def result(self) -> DataFrame:
-        return super().result().withColumn("invalid_share", F.col("n_invalid") / F.col("n_records"))
+        return super().result().selectExpr("*", "n_invalid / n_records AS invalid_share")
 
 
 class CurrentTeamMaps(_TotalsJob):
@@ -83,10 +82,12 @@ class CurrentTeamMaps(_TotalsJob):
 
     def transform(self, lines: DataFrame) -> DataFrame:
         rules = self.parser.rules
-        enters = map_moves(self.parser.events(lines, [rules.enter_code]), rules)
-        times = [F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")]
-        maps = enters.groupBy("map_code").agg(F.count("*").alias("n_enters"), *times)
-        return maps.where(F.col("n_enters") >= rules.min_team_enters)
+        return (
+            annotate(self.parser.events(lines, [rules.enter_code]), rules)
+            .groupBy("map_code")
+            .agg(*named(n_enters="count(*)", first_ms="min(ts_ms)", last_ms="max(ts_ms)"))
+            .where(f"n_enters >= {rules.min_team_enters:d}")
+        )
 
-    def is_withdrawn(self) -> Column:
-        return F.col("n_enters") > self.parser.rules.max_team_enters
+    def is_withdrawn(self) -> str:
+        return f"n_enters > {self.parser.rules.max_team_enters:d}"
