@@ -82,11 +82,12 @@ def estimate_frequent_runs(events: DataFrame, slicing: Slicing, length: int = 4,
     tracked = 16 * one_in
     return (
         runs(events, slicing, "code", length)
-        .selectExpr(f"{joined('run')} AS codes", f"pmod(hash(role), {SKETCH_GROUPS}) AS part")
+        .selectExpr(f"{joined('run')} AS codes", f"spark_partition_id() % {SKETCH_GROUPS} AS part")
         .groupBy("part")
         .agg(*named(sketch=f"approx_top_k_accumulate(codes, {tracked:d})", n="count(*)"))
+        # Unlike a global aggregate, a constant key gives no row where there is no sketch to combine.
+        .groupBy(*named(whole="true"))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked:d})", n_total="sum(n)"))
-        .where("n_total > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in:d})) AS (codes, n_estimate)", "n_total")
         .where(f"4 * {one_in:d} * n_estimate >= 3 * n_total")
     )

@@ -19,7 +19,7 @@ SCHEMA = f"{EVENT_SCHEMA}, delivered_on date, load_no int, event_date date"
 _KEY = ["event_date", "line_id", "pos"]
 _CONTENT = "struct(role, ts_ms, code, params)"
 # Where in the table the events of some lines can lie. The calendar bounds the number of dates.
-_EXTENT = {"dates": f"collect_set({EVENT_DATE})", "first_id": "min(line_id)", "last_id": "max(line_id)"}
+_EXTENT = {"dates": f"collect_set(string({EVENT_DATE}))", "first_id": "min(line_id)", "last_id": "max(line_id)"}
 
 
 class EventTable:

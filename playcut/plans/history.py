@@ -54,8 +54,10 @@ class History:
     @classmethod
     def of_log(cls, lines: DataFrame, parser: LogParser, keep: Sequence[str] = ()) -> History:
         """The history of raw lines, whose events `keep` some of the lines' columns."""
-        picked = lines.where(f"{mentions(parser.rules.landmark_codes)} OR {_is_sampled(lines.sparkSession)}")
-        return cls(parser.events(lines, keep=keep), parser.rules, parser.events(picked))
+        is_scouted = f"{mentions(parser.rules.landmark_codes)} OR {_is_sampled(lines.sparkSession)}"
+        events = parser.events(lines.selectExpr("*", f"{is_scouted} AS _is_scouted"), keep=[*keep, "_is_scouted"])
+        # Spark pushes this filter down to the scan, so the first pass parses no other line.
+        return cls(events.drop("_is_scouted"), parser.rules, events.where("_is_scouted"))
 
     @cached_property
     def team_maps(self) -> Measured:
@@ -122,9 +124,8 @@ class History:
 
 def events_by_role(lines: DataFrame, parser: LogParser) -> tuple[DataFrame, Slicing]:
     """The events of a log and their slicing, for work that needs the order of histories but no team play."""
-    n_sampled = lines.count() // sampling_step(lines.sparkSession)
-    sample = parser.events(lines.where(_is_sampled(lines.sparkSession)))
-    return parser.events(lines), _slice_roles(sample, n_sampled)
+    spark, events = lines.sparkSession, parser.events(lines)
+    return events, _slice_roles(events.where(_is_sampled(spark)), lines.count() // sampling_step(spark))
 
 
 def cut_histories(

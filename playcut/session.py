@@ -10,6 +10,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Lets a log of a few megabytes be divided among all cores; parsing costs far more than opening a file.
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+OPEN_COST_BYTES = "262144"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,8 +25,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Let inputs of a few megabytes be divided among all cores; parsing costs far more than opening a file.
-    "spark.sql.files.openCostInBytes": "262144",
+    OPEN_COST_SETTING: OPEN_COST_BYTES,
     # Keep generated code across the steps of a job and across the batches of a stream.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -40,6 +43,12 @@ def build_session(name: str = "playcut", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def allow_small_splits(spark: SparkSession) -> None:
+    """Lower the assumed cost of opening a file, unless the session has chosen one."""
+    if spark.conf.get(OPEN_COST_SETTING, None) is None:
+        spark.conf.set(OPEN_COST_SETTING, OPEN_COST_BYTES)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that a narrow one does not leave the cluster idle.
 

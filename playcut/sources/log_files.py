@@ -12,13 +12,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playcut.functions.sql import named
+from playcut.functions.sql import literal, named
 from playcut.functions.text import trim_blanks
 from playcut.operators.joins import look_up
 from playcut.operators.scan import running_sum, scan
 from playcut.operators.slicing import sliced
 from playcut.sources.scratch import materialize
 
+# A delivered file is named after the day of its collection and its server.
+FILE_NAME_PATTERN = r"\A([0-9]{8})-([^-.]+)"
+LINE_IDS_PER_DELIVERY = 10**13
+
 # The columns that say which split a row comes from.
 SPLIT_COLUMNS = ("_path", "_start", "_task", "_split")
 
@@ -59,6 +63,22 @@ def read_log_folder(
     )
 
 
+def read_delivery(spark: SparkSession, path: str, delivery_no: int = 0) -> DataFrame:
+    """A folder of text logs as rows of the table `game_log`; its line ids follow those of earlier deliveries."""
+
+    def from_name(group: int) -> str:
+        misnamed = "raise_error(concat(file_name, ' is not named like 20160301-gs03-00.log'))"
+        return f"coalesce(nullif(regexp_extract(file_name, {literal(FILE_NAME_PATTERN)}, {group}), ''), {misnamed})"
+
+    return read_log_folder(spark, path).selectExpr(
+        f"line_id + {delivery_no * LINE_IDS_PER_DELIVERY:d} AS line_id",
+        "file_name",
+        f"{from_name(2)} AS server_name",
+        f"to_date({from_name(1)}, 'yyyyMMdd') AS delivered_on",
+        "line",
+    )
+
+
 def _split_offsets(rows: DataFrame) -> DataFrame:
     """Per split, what to add to the ids of its lines to get their numbers in the folder and in the file."""
     sizes = rows.groupBy(*SPLIT_COLUMNS).agg(*named(_lines="max(line_id) - min(line_id) + 1", _last="max(line_id)"))
