@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from playcut.analytics.roles import with_gaps
+from playcut.analytics.roles import codes_in_order, with_gaps
 from playcut.functions.events import EVENT_DATE
 from playcut.functions.sequences import joined
 from playcut.functions.sql import named
@@ -64,7 +64,7 @@ def estimate_gap_quantiles(events: DataFrame, slicing: Slicing) -> DataFrame:
     """Per code: the median, 90th and 99th percentile of the pause before it, from mergeable summaries."""
     quantiles = f"percentile_approx(gap_ms, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
-        with_gaps(events, slicing)
+        with_gaps(codes_in_order(events, slicing), slicing)
         .where("gap_ms IS NOT NULL")
         .groupBy("code")
         .agg(*named(n_gaps="count(*)", quantiles=quantiles))
@@ -81,7 +81,7 @@ def estimate_frequent_runs(events: DataFrame, slicing: Slicing, length: int = 4,
     """
     tracked = 16 * one_in
     return (
-        runs(events, slicing, "code", length)
+        runs(codes_in_order(events, slicing), slicing, "code", length)
         .selectExpr(f"{joined('run')} AS codes", f"spark_partition_id() % {SKETCH_GROUPS} AS part")
         .groupBy("part")
         .agg(*named(sketch=f"approx_top_k_accumulate(codes, {tracked:d})", n="count(*)"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from playcut.analytics.maps import match_visits
 from playcut.functions.events import kind_of
 from playcut.functions.roles import SALE_CODES
 from playcut.functions.sql import is_one_of, named
@@ -43,7 +44,7 @@ def account_for_events(history: History) -> DataFrame:
 
 def audit_scopes(history: History) -> DataFrame:
     """Each scope with a verdict (`inverted`, `cross_map` or `same_map`) and the events it holds."""
-    verdict = f"CASE WHEN NOT {IS_SOUND} THEN 'inverted' WHEN enter_map != leave_map THEN 'cross_map' ELSE 'same_map' END"
+    verdict = f"if({IS_SOUND}, if(enter_map = leave_map, 'same_map', 'cross_map'), 'inverted')"
     counted = count_covered(history.events, history.scopes, history.slicing, "n_events")
     return counted.selectExpr("role", "scope_no", "enter_map", "leave_map", f"{verdict} AS verdict", "n_events")
 
@@ -54,6 +55,23 @@ def team_stretches(history: History) -> DataFrame:
     return count_covered(history.events, stretches, history.slicing, "n_events")
 
 
+def rate_pairings(history: History) -> DataFrame:
+    """Per pairing rule: the events it takes for team play, against those during a finished visit of a team map."""
+    moves, slicing = history.team_moves, history.slicing
+    visits = match_visits(moves, slicing).selectExpr("role", "enter_ms AS start_ms", "leave_ms AS end_ms")
+    default, corrected = (pair_scopes(moves, slicing, Rules(corrected_pairing=choice)) for choice in (False, True))
+    counts = named(
+        n_team_events="count_if(is_team)", n_visit_events="count_if(in_visit)", n_both="count_if(is_team AND in_visit)"
+    )
+    return (
+        flag_covered(history.events, slicing, in_visit=visits, by_default=default, corrected=corrected)
+        .selectExpr("in_visit", "stack(2, 'default', by_default, 'corrected', corrected) AS (pairing, is_team)")
+        .groupBy("pairing")
+        .agg(*counts)
+        .selectExpr("*", "try_divide(n_both, n_team_events + n_visit_events - n_both) AS agreement")
+    )
+
+
 def impact_of_corrections(lines: DataFrame, lookup: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per role: the events gained, the events that change sides and the segments with and without corrections.
 

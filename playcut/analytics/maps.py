@@ -8,8 +8,9 @@ from playcut.functions.events import EVENT_ORDER
 from playcut.functions.sql import named
 from playcut.operators.scan import following, latest, running_sum, scan
 from playcut.operators.slicing import Slicing, sliced
-from playcut.operators.team_play import IS_MOVE
+from playcut.operators.team_play import IS_MOVE, is_team_size
 from playcut.plans.history import History
+from playcut.rules import Rules
 
 # Wrapped in a struct, the null of a leave overwrites the map before it.
 _MAP_AFTER_MOVE = f"if({IS_MOVE}, struct(if(is_enter, map_code, NULL) AS map_code), NULL)"
@@ -21,6 +22,19 @@ def count_visitors(annotated: DataFrame) -> DataFrame:
     return enters.agg(*named(n_enters="count(*)", n_roles="count(DISTINCT role)"))
 
 
+def profile_sizes(annotated: DataFrame, rules: Rules) -> DataFrame:
+    """Per number of enters: the maps that have it, those among them with a single role, and their mean span."""
+    per_map = named(n_enters="count(*)", is_solo="min(role) = max(role)", span_ms="max(ts_ms) - min(ts_ms)")
+    return (
+        annotated.where("is_enter")
+        .groupBy("map_code")
+        .agg(*per_map)
+        .groupBy("n_enters")
+        .agg(*named(n_maps="count(*)", n_solo_maps="count_if(is_solo)", mean_span_ms="avg(span_ms)"))
+        .selectExpr("*", f"{is_team_size('n_enters', rules)} AS is_team_size")
+    )
+
+
 def with_context(history: History) -> DataFrame:
     """Every event with the `grade` its role had and the `map_code` it was in, if these are known."""
     known = scan(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from playcut.functions.clock import HOUR_MS, period_start
 from playcut.functions.events import EVENT_DATE, FIELDS, field
 from playcut.functions.roles import SPECIAL_CODE_ERRORS, role_id
 from playcut.functions.sql import is_one_of, named
@@ -60,6 +61,42 @@ def rate_files(records: DataFrame) -> DataFrame:
     )
 
 
+def find_format_drift(extracted: DataFrame) -> DataFrame:
+    """The days on which most of a server's lines of a code have another number of fields than is usual for it.
+
+    Shifted fields make the lookup point at the wrong ones. `extracted` is the output of `extract_fields`.
+    """
+    counts = checkpoint(
+        extracted.where("params IS NOT NULL AND ts_text IS NOT NULL")
+        .groupBy("server_name", "code", *named(log_date=EVENT_DATE, n_fields=f"size({FIELDS})"))
+        .agg(*named(n="count(*)"))
+    )
+    commonest = "min_by(n_fields, struct(-n, n_fields))"
+    overall = counts.groupBy("code", "n_fields").agg(*named(n="sum(n)"))
+    usual = overall.groupBy("code").agg(*named(usual_fields=commonest))
+    return (
+        look_up(counts, usual, ["code"], ["server_name", "log_date"])
+        .groupBy("server_name", "log_date", "code", "usual_fields")
+        .agg(*named(seen_fields=commonest, n_lines="sum(n)", n_unusual="sum(if(n_fields = usual_fields, 0, n))"))
+        .where("2 * n_unusual > n_lines")
+    )
+
+
+def find_silences(extracted: DataFrame, min_length_ms: int = HOUR_MS) -> DataFrame:
+    """`(server_name, start_ms, end_ms)`: the pauses of over that length between a server's timed lines.
+
+    No such pause fits inside a period of that length, so the lines are reduced to one row per period first.
+    """
+    timed = extracted.where("ts_text IS NOT NULL")
+    periods = timed.groupBy("server_name", *named(period=period_start("ts_ms", min_length_ms)))
+    spans = periods.agg(*named(first_ms="min(ts_ms)", last_ms="max(ts_ms)"))
+    return (
+        scan(*sliced(spans, ["server_name"], ["period"]), start_ms=previous("last_ms"))
+        .where(f"first_ms - start_ms > {min_length_ms:d}")
+        .selectExpr("server_name", "start_ms", "first_ms AS end_ms")
+    )
+
+
 def audit_lookup(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per code and listed position: in how many lines that field is a role id, missing or something else."""
     entries = lookup.selectExpr("code", "explode(positions) AS field_no")

@@ -11,6 +11,7 @@ from playcut.functions.events import EVENT_DATE, EVENT_ORDER, EVENT_TEXT
 from playcut.functions.roles import without_leading_zeros
 from playcut.functions.sql import literal, named
 from playcut.functions.text import is_exactly
+from playcut.operators.intervals import flag_covered
 from playcut.operators.parsing import LogParser
 from playcut.operators.scan import overall, previous, row_number, scan
 from playcut.operators.slicing import Slicing, sliced
@@ -23,6 +24,11 @@ def number_events(events: DataFrame, slicing: Slicing) -> DataFrame:
     return numbered.selectExpr("role", "seq_no", "n_events", "line_id", "pos", f"{EVENT_TEXT} AS event_text")
 
 
+def codes_in_order(events: DataFrame, slicing: Slicing) -> DataFrame:
+    """Just the role, order and code of the events. That little is cheaper to store than to parse a second time."""
+    return slicing.rereadable(events.select("role", *EVENT_ORDER, "code"))
+
+
 def with_gaps(events: DataFrame, slicing: Slicing, relevant: DataFrame | None = None) -> DataFrame:
     """Add `gap_ms`, the time since the role's previous event. `relevant` is as in `scan`."""
     placed = scan(events, slicing, relevant=relevant, _before_ms=previous("ts_ms"))
@@ -31,7 +37,8 @@ def with_gaps(events: DataFrame, slicing: Slicing, relevant: DataFrame | None =
 
 def last_logged_role(events: DataFrame) -> str | None:
     """The role of the last event in reading order, if there is any event."""
-    return events.agg(F.expr("max_by(role, struct(line_id, pos))")).first()[0]
+    last = events.orderBy(F.desc("line_id"), F.desc("pos")).select("role").first()
+    return last and last.role
 
 
 def trace(lines: DataFrame, parser: LogParser, role: str) -> DataFrame:
@@ -66,11 +73,13 @@ def describe_roles(history: History) -> DataFrame:
         mean_gap_ms="try_divide(sum(gap_sum), sum(gaps))",
         sd_gap_ms=f"try_divide(sqrt({spread}), sum(gaps))",
     )
-    events = with_gaps(history.split, history.slicing, relevant=history.events)
+    slicing, codes = history.slicing, codes_in_order(history.events, history.slicing)
+    events = with_gaps(flag_covered(codes, slicing, is_team=history.scopes), slicing, relevant=codes)
     behaviour = events.groupBy("role", "code").agg(*per_code).groupBy("role").agg(*per_role)
 
     edges = teammate_edges(map_rosters(history.team_moves.where("is_enter")))
-    company = edges.selectExpr("explode(array(role_a, role_b)) AS role").groupBy("role").agg(*named(n_teammates="count(*)"))
+    ends = edges.selectExpr("explode(array(role_a, role_b)) AS role")
+    company = ends.groupBy("role").agg(*named(n_teammates="count(*)"))
     return behaviour.join(company, "role", "left").fillna(0, ["n_teammates"])
 
 

@@ -82,8 +82,9 @@ def _in_mixed_buckets(bucketed: DataFrame) -> tuple[DataFrame, Slicing]:
     """
     bucketed, slicing = sliced(bucketed, ["bucket"], ["role", "id"])
     by_role = "struct(xxhash64(bucket, role), role, id)"
-    buckets = bucketed.groupBy("bucket").agg(*named(n_members="count(*)", low=f"min({by_role})", high=f"max({by_role})"))
-    members = slicing.join(bucketed, buckets.where("low.role != high.role")).selectExpr(
+    summary = named(n_members="count(*)", low=f"min({by_role})", high=f"max({by_role})")
+    mixed = bucketed.groupBy("bucket").agg(*summary).where("low.role != high.role")
+    members = slicing.join(bucketed, mixed).selectExpr(
         *("bucket", "id", "role", "n_members"),
         "if(role != low.role, low.id, high.id) AS leader_id",
         "pmod(xxhash64(bucket, id), n_members) AS lot",

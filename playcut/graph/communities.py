@@ -34,14 +34,14 @@ class _Level:
         )
         self.n_nodes, self.weight, self.modularity = totals
 
-    def regroup(self, sweeps: range) -> DataFrame:
+    def regroup(self, sweeps: int) -> DataFrame:
         """`(node, label)` after the nodes, which start alone, have moved for some sweeps."""
         members = self.nodes.selectExpr("node", "strength", "node AS label")
-        for sweep in sweeps:
+        for sweep in range(sweeps):
             members = materialize(self._move(members, sweep))
         return members.select("node", "label")
 
-    def contract(self, labels: DataFrame) -> _Level:
+    def collapse(self, labels: DataFrame) -> _Level:
         """The next level, in which each label is one node."""
         return _Level(Links(self.links.between(labels).groupBy("node", "neighbour").agg(*named(weight="sum(weight)"))))
 
@@ -52,11 +52,12 @@ class _Level:
         allows moves in one direction only; the next sweep allows the other.
         """
         slicing = plan_slices(members, ["label"], ["node"], self.n_nodes)
-        offers = scan(members, slicing, volume=overall("sum", "strength")).selectExpr("node", "label AS option", "volume")
+        offers = scan(members, slicing, volume=overall("sum", "strength")).select("node", "label", "volume")
         ties = self.links.carrying(offers).where("node != neighbour")
+        # An option links a node with a whole community. Its own is always one, with or without a tie.
         options = (
-            ties.selectExpr("stack(2, neighbour, weight, node, 0D) AS (node, weight)", "option", "volume")
-            .groupBy("node", *named(neighbour="option"))
+            ties.selectExpr("stack(2, neighbour, weight, node, 0D) AS (node, weight)", "label", "volume")
+            .groupBy("node", *named(neighbour="label"))
             .agg(*named(tie="sum(weight)", volume="max(volume)"))
         )
         direction = "<" if sweep % 2 else ">"
@@ -68,17 +69,18 @@ class _Level:
         return everyone.agg(*named(choice=choice)).selectExpr("node", "strength", "coalesce(choice, label) AS label")
 
 
-def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> DataFrame:
+def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.05) -> DataFrame:
     """`(node, name, size)` of each node's community in `(a, b, weight)`, which is named after its smallest node.
 
     Nodes move to better communities for `sweeps` sweeps; then each community becomes one node of a
-    smaller graph. That repeats until a level raises the modularity by less than `min_gain`.
+    smaller graph. Each level gains a fraction of what the one before did, so they end with the first that
+    raises the modularity by less than `min_gain`.
     """
     level = _Level(Links.both_ways(edges.selectExpr("a", "b", "double(weight) AS weight")))
     merges = [level.nodes.selectExpr("node", "node AS label")]
     while level.n_nodes > 1:
-        labels = level.regroup(range(len(merges) * 2 * sweeps, (len(merges) * 2 + 1) * sweeps))
-        merged = level.contract(labels)
+        labels = level.regroup(sweeps)
+        merged = level.collapse(labels)
         log.info("%d communities have modularity %.4f", merged.n_nodes, merged.modularity)
         if merged.modularity > level.modularity:
             merges.append(labels)

@@ -39,5 +39,5 @@ class Links:
     def between(self, labels: DataFrame) -> DataFrame:
         """The links of an undirected graph with both ends replaced by their label from `(node, label)`."""
         others = self.rows.drop("node", "neighbour").columns
-        turned = self.carrying(labels).selectExpr("neighbour AS node", "node AS neighbour", "label AS far_label", *others)
-        return self.attach(turned, labels).selectExpr("label AS node", "far_label AS neighbour", *others)
+        turned = self.carrying(labels).selectExpr("neighbour AS node", "node AS neighbour", "label AS far_end", *others)
+        return self.attach(turned, labels).selectExpr("label AS node", "far_end AS neighbour", *others)

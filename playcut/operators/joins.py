@@ -12,7 +12,7 @@ from playcut.operators.slicing import plan_slices
 from playcut.sources.scratch import checkpoint_with_totals
 
 BROADCAST_BYTES_SETTING = "spark.playcut.broadcastBytes"
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 _BYTES_PER_FIELD = 16
 

@@ -135,7 +135,7 @@ def _with_buyers(candidates: DataFrame) -> DataFrame:
 def _one_row_per_position(lookup: DataFrame) -> DataFrame:
     """Broadcast a lookup of ordinary size, as a copy that later edits of its file cannot change.
 
-    A larger one is joined by shuffling, where adaptive execution splits the frequent codes.
+    A larger one is shuffled afresh, which lets adaptive execution split the frequent codes in the join.
     """
     usable = lookup.where(is_exactly("code", CODE_PATTERN))
     positions = usable.selectExpr("code AS _listed_code", "posexplode(positions) AS (pos, field_no)")

@@ -78,7 +78,7 @@ def cut_table(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **how:
     """`cut_at_markers` for a table that has no slicing yet and whose `order` may have ties.
 
     The rows are stored with a number that settles ties once and for all, so that even a flood of
-    identical rows can be divided among tasks.
+    identical rows can be divided among tasks. Column names must be plain identifiers.
     """
     numbered = rows.selectExpr("*", "monotonically_increasing_id() AS _tie")
     return cut_at_markers(*sliced(numbered, keys, [*order, "_tie"]), **how)

@@ -107,7 +107,10 @@ def is_marker(is_team: str) -> str:
 def split_by_scopes(annotated: DataFrame, scopes: DataFrame, slicing: Slicing) -> DataFrame:
     """Add `is_team`, whether the event lies in one of its role's scopes, with `kind`, `is_marker` and `mark`."""
     return flag_covered(annotated, slicing, is_team=scopes).selectExpr(
-        "*", f"{kind_of('is_team')} AS kind", f"{is_marker('is_team')} AS is_marker", "if(is_team, map_id, grade) AS mark"
+        "*",
+        f"{kind_of('is_team')} AS kind",
+        f"{is_marker('is_team')} AS is_marker",
+        "if(is_team, map_id, grade) AS mark",
     )
 
 

@@ -7,13 +7,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playcut.functions.events import EVENT_ORDER
 from playcut.functions.sql import is_one_of, named
+from playcut.operators.intervals import flag_covered
+from playcut.operators.joins import look_up
 from playcut.operators.parsing import IS_VALID, LogParser, events_among
 from playcut.operators.rejects import IS_QUARANTINED, ROLE_ERROR_COUNTS
-from playcut.plans.history import History
+from playcut.operators.slicing import Slicing
+from playcut.plans.history import ROLE, History
 from playcut.rules import KINDS, Rules
 from playcut.sources.log_files import SPLIT_COLUMNS, read_log_folder
-from playcut.sources.scratch import materialize
+from playcut.sources.scratch import checkpoint, materialize
 
 
 def count_codes(events: DataFrame) -> DataFrame:
@@ -33,12 +37,14 @@ class ParsedLog:
         records: All records, valid or not.
         events: The valid ones.
         history: What follows from these.
+        scopes: Its scopes. Several outputs need them, so they are planned before those run side by side.
     """
 
     def __init__(self, records: DataFrame, rules: Rules) -> None:
         self.records = records
         self.events = events_among(records)
         self.history = History(self.events, rules)
+        self.scopes = self.history.scopes
 
     @classmethod
     def of_folder(cls, spark: SparkSession, log_dir: str, parser: LogParser) -> ParsedLog:
@@ -60,7 +66,7 @@ class ParsedLog:
         history = self.history
         one_row_each = [
             self.records.agg(*named(records="count(*)", **ROLE_ERROR_COUNTS, valid_events=f"count_if({IS_VALID})")),
-            _count_roles(history),
+            _count_roles(self.events, self.scopes, history.slicing),
             history.team_maps.rows.selectExpr("count(*) AS team_maps"),
             history.team_roles.selectExpr("count(*) AS team_roles"),
             _count_segments(history),
@@ -76,8 +82,18 @@ def _slim(records: DataFrame, needs_params: str, needs_line: str, keep: Sequence
     )
 
 
-def _count_roles(history: History) -> DataFrame:
-    roles = history.split.groupBy("role").agg(*named(plays_alone="bool_or(NOT is_team)"))
+def _count_roles(events: DataFrame, scopes: DataFrame, slicing: Slicing) -> DataFrame:
+    """Most roles begin or end outside a scope, which shows that they play alone. Only the others are swept."""
+
+    def sweep(instants: DataFrame) -> DataFrame:
+        split = flag_covered(instants, slicing, is_team=scopes)
+        return split.groupBy("role").agg(*named(plays_alone="bool_or(NOT is_team)"))
+
+    events = events.select("role", *EVENT_ORDER)
+    spans = events.groupBy("role").agg(*named(ends="array(min(ts_ms), max(ts_ms))"))
+    by_ends = checkpoint(sweep(spans.selectExpr("role", "explode(ends) AS ts_ms", "0L AS line_id", "0 AS pos")))
+    in_doubt = look_up(events, by_ends.where("NOT plays_alone"), ROLE, ["line_id"], "left_semi")
+    roles = by_ends.where("plays_alone").union(sweep(in_doubt))
     return roles.agg(*named(roles="count(*)", personal_roles="count_if(plays_alone)"))
 
 

@@ -32,7 +32,8 @@ class ReplayableEvents:
         """Store a delivery's valid events and set its lines with unexpected codes aside."""
         unexpected = parser.records(lines).where(IS_UNEXPECTED)
         held = unexpected.selectExpr("line_id", "line", "delivered_on", f"{load_no:d} AS load_no").distinct()
-        run_together(self.spark, partial(self.quarantine.upsert, held), partial(self.events.load, lines, parser, load_no))
+        store_events = partial(self.events.load, lines, parser, load_no)
+        run_together(self.spark, store_events, partial(self.quarantine.upsert, held))
 
     def replay(self, parser: LogParser) -> DataFrame:
         """Parse the quarantine again and return its records; those without `errs` are recovered.

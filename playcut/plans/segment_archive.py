@@ -25,10 +25,14 @@ class SegmentArchive:
 
     def read(self) -> DataFrame:
         """`(kind, role, mark, seqs, source)`."""
-        return self.table.read().select("kind", *MEMBERS, "source")
+        return self._rows().select("kind", *MEMBERS, "source")
 
     def summary(self, new_source: str) -> DataFrame:
         """Per kind and role: the segments held from before, those `new_source` added, and their events."""
         is_new = f"source = {literal(new_source)}"
         counts = named(n_earlier=f"count_if(NOT {is_new})", n_new=f"count_if({is_new})", n_events="sum(n_events)")
-        return self.table.read().groupBy("kind", "role").agg(*counts)
+        return self._rows().groupBy("kind", "role").agg(*counts)
+
+    def _rows(self) -> DataFrame:
+        """The stored rows. Spark reads the folder of an empty `kind` back as null."""
+        return self.table.read().fillna("", ["kind"])

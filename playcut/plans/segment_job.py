@@ -84,7 +84,7 @@ class SegmentJob:
             parsed = ParsedLog.of_folder(self.spark, self.log_dir, LogParser(positions_by_code(entries), self.rules))
             counts, first_event, sample, *_ = run_together(
                 self.spark,
-                parsed.stage_counts().collect,
+                lambda: parsed.stage_counts().collect(),
                 first_events(parsed.events, 1).first,
                 sample_unexpected(parsed.records).collect,
                 partial(self._write_segments, parsed, [kind for kind in KINDS if kind in pending]),

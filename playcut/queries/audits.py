@@ -28,6 +28,11 @@ def merged_scopes(spark: SparkSession, tables: str) -> DataFrame:
     return audits.team_stretches(inputs.history(spark, tables))
 
 
+def pairing_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the team play of each pairing rule agrees with the visits that roles really paid to team maps."""
+    return audits.rate_pairings(inputs.history(spark, tables))
+
+
 def intended_rules_impact(spark: SparkSession, tables: str) -> DataFrame:
     """What switching on both corrections would change for each role."""
     return audits.impact_of_corrections(inputs.log_lines(spark, tables), inputs.lookup(spark, tables))

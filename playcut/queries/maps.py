@@ -15,6 +15,11 @@ def map_counter(spark: SparkSession, tables: str) -> DataFrame:
     return maps.count_visitors(inputs.annotated(spark, tables, DEFAULT_RULES.enter_code))
 
 
+def team_size_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How many maps have each number of enters, and how many of them one role, for choosing the team size bounds."""
+    return maps.profile_sizes(inputs.annotated(spark, tables, DEFAULT_RULES.enter_code), DEFAULT_RULES)
+
+
 def event_context(spark: SparkSession, tables: str) -> DataFrame:
     """The grade and the map of every event's role at that moment."""
     return maps.with_context(inputs.history(spark, tables))

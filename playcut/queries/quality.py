@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playcut.analytics import quality
+from playcut.functions.clock import HOUR_MS
 from playcut.operators import rejects
-from playcut.operators.parsing import LogParser
+from playcut.operators.parsing import LogParser, extract_fields
 from playcut.plans.exports import export_quarantine
 from playcut.plans.lookup_edits import apply_edits, publish_edition
 from playcut.plans.replay import ReplayableEvents
@@ -37,6 +38,16 @@ def file_quality(spark: SparkSession, tables: str) -> DataFrame:
     return quality.rate_files(inputs.records(spark, tables))
 
 
+def format_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """The servers, days and codes whose lines have an unusual number of fields, so that roles are misread."""
+    return quality.find_format_drift(extract_fields(inputs.log_lines(spark, tables)))
+
+
+def log_silences(spark: SparkSession, tables: str, min_length_ms: int = HOUR_MS) -> DataFrame:
+    """The pauses of over an hour in each server's log, where an outage or a lost file may have cost markers."""
+    return quality.find_silences(extract_fields(inputs.log_lines(spark, tables)), min_length_ms)
+
+
 def lookup_audit(spark: SparkSession, tables: str) -> DataFrame:
     """What the log holds at every lookup position, which shows unused, doubled and wrong entries."""
     return quality.audit_lookup(inputs.log_lines(spark, tables), inputs.lookup(spark, tables))

@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -28,9 +29,10 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them without lineage. Spark's cleaner frees the files."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlsplit(folder).path not in in_use:
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

@@ -40,6 +40,7 @@ class _VersionedTable:
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = schema
         self._partition_by = list(partition_by)
+        self._complete: set[_Commit] = set()
 
     def version(self) -> int:
         """The latest committed version, or `NO_VERSION`."""
@@ -68,7 +69,8 @@ class _VersionedTable:
         found = [_Commit(int(n["version"]), bool(n["snapshot"]), child(self.path, n[0])) for n in names]
         for commit in sorted(found, reverse=True):
             is_in_range = commit.version > after and (up_to is None or commit.version <= up_to)
-            if is_in_range and is_complete(self.spark, commit.path):
+            if is_in_range and (commit in self._complete or is_complete(self.spark, commit.path)):
+                self._complete.add(commit)
                 yield commit
                 if commit.is_snapshot:
                     return

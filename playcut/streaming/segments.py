@@ -55,7 +55,8 @@ class GradeSegments(StreamJob):
         unsettled, slicing = sliced(self._unsettled_events(self.events.read(after=batch_id - 1)), ROLE, EVENT_ORDER)
         events = annotate(unsettled, self.parser.rules)
         events = scan(events, slicing, end_ms=following("if(starts_grade, ts_ms, NULL)"))
-        segments = cut_at_markers(events, slicing, is_marker="starts_grade", mark="struct(grade, end_ms)", item=EVENT_TEXT)
+        mark = "struct(grade, end_ms)"
+        segments = cut_at_markers(events, slicing, is_marker="starts_grade", mark=mark, item=EVENT_TEXT)
         columns = ["role", "opens_at.*", "mark.grade AS mark", "mark.end_ms", "items AS seqs"]
         self.segments.upsert(segments.selectExpr(*columns), batch_id)
 

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 
 from tests.helpers import frame
 
-UPGRADE, ENTER, LEAVE, LOGIN, GIFT, CHAT, ECHO = "5300125", "5300055", "5300060", "5300010", "5300180", "5300170", "5300002"
+UPGRADE, ENTER, LEAVE, LOGIN = "5300125", "5300055", "5300060", "5300010"
+GIFT, CHAT, ECHO = "5300180", "5300170", "5300002"
 LOOKUP = {UPGRADE: [0], ENTER: [2], LEAVE: [0], LOGIN: [0], CHAT: [0], GIFT: [0, 2], ECHO: [-1, 1, 1, 2**31 - 1]}
 START = datetime(2016, 3, 1)
 START_MS = 1456790400000
@@ -65,6 +66,7 @@ def damaged_log(seed, n_lines=1500):
 
     def sound():
         role = chance.choice(["1234567", "0000000", "0123456789", "123456789012", "1234567890123", "123456"])
+        sale = chance.choice(["5300585", "5300586"])
         return chance.choice(
             [
                 enter(5, role, "m1", first=True),
@@ -72,8 +74,8 @@ def damaged_log(seed, n_lines=1500):
                 line(5, "5300210", f"{role},,9").replace("[scene]", "[scene][bank]"),
                 line(5, "5300510", f"reward playerId=12 playerId={role} points=3"),
                 line(5, "5300581", f"open {role} slot2"),
-                line(5, chance.choice(["5300585", "5300586"]), f"{role},,7,,9", chance.choice(["PLAYER", "PLAYERS"])),
-                line(5, chance.choice(["5300585", "5300586"]), f"PlayerId={role} SellerId={role} BuyerId=7654321", "SALE"),
+                line(5, sale, f"{role},,7,,9", chance.choice(["PLAYER", "PLAYERS"])),
+                line(5, sale, f"PlayerId={role} SellerId={role} BuyerId=7654321", "SALE"),
                 line(5, chance.choice([GIFT, "5300210"]), "".join(chance.choices([",", ",,", "113", role], k=3))),
                 "2016-{:02}-{:02} {:02}:{:02}:{:02}".format(*chance.choices([0, 2, 13, 24, 30, 60, 99], k=5))
                 + upgrade(5, role, 2)[19:],
@@ -83,7 +85,8 @@ def damaged_log(seed, n_lines=1500):
     def damaged(text):
         for _ in range(chance.randrange(3)):
             at = chance.choice([0, len(text), len(text), chance.randrange(len(text) + 1)])
-            text = chance.choice([text[:at] + chance.choice(_SCRAPS) + text[at:]] * 4 + [text[:at], text[:at] + sound()])
+            strewn = text[:at] + chance.choice(_SCRAPS) + text[at:]
+            text = chance.choice([strewn] * 4 + [text[:at], text[:at] + sound()])
         return text
 
     return [damaged(sound()) for _ in range(n_lines)]

@@ -87,7 +87,8 @@ def test_ngrams_of_short_lists_are_empty(spark):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"enter_code": "55"}, {"enter_code": "5300060"}, {"map_position": -1}, {"min_team_enters": 7}, {"year": 16}]
+    "wrong",
+    [{"enter_code": "55"}, {"enter_code": "5300060"}, {"map_position": -1}, {"min_team_enters": 7}, {"year": 16}],
 )
 def test_senseless_rules_are_refused(wrong):
     with pytest.raises(ValueError):

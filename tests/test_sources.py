@@ -3,14 +3,14 @@
 import gzip
 import random
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from playcut.sources import scratch, segment_json, versioned
+from playcut.sources.files import exists
 from playcut.sources.log_files import LINE_IDS_PER_DELIVERY, read_delivery, read_log_folder
-from tests.helpers import bag, data_files, frame, settings
+from tests.helpers import bag, frame, settings
 
 STATUSES = {
     '{"seqs": ["1@5300001@\\u754c", null], "extra": {}, "mark": "", "role": " 1"}': "ok",
@@ -109,13 +109,11 @@ def test_later_commits_supersede_earlier_rows(spark, tmp_path, either_size, monk
 
 
 def test_a_scope_frees_its_own_tables_and_nothing_else(spark):
-    shared = Path(scratch.shared_folder(spark))
     kept = scratch.materialize(spark.range(3))
-    before = set(shared.iterdir())
     with scratch.scratch_scope(spark):
-        scratch.materialize(spark.range(3))
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+        freed = scratch.materialize(spark.range(3)).inputFiles()[0]
+        assert exists(spark, freed)
+    assert not exists(spark, freed)
     assert kept.count() == 3
 
 

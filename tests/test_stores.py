@@ -61,7 +61,7 @@ def test_a_replay_recovers_quarantined_lines_and_touches_no_others(spark, parser
 def test_the_archive_holds_each_segment_once(spark, tmp_path):
     schema = "kind string, role string, mark string, seqs array<string>"
     earlier = [("team", A, None, ["a", None]), ("team", A, "", ["a", None])]
-    new = [("team", A, None, ["a"]), ("personal", A, None, ["a", None])]
+    new = [("team", A, None, ["a"]), ("personal", A, None, ["a", None]), ("", A, None, [])]
     archive = SegmentArchive(spark, str(tmp_path))
     archive.merge(frame(spark, earlier * 2, schema), "january")
     archive.merge(frame(spark, earlier + new * 2, schema), "march")
@@ -80,7 +80,8 @@ def test_stored_segments_equal_a_batch_run_after_every_load(spark, parser, tmp_p
 
 
 def test_a_crowd_changes_the_segments_of_an_absent_role_even_across_a_stop(spark, parser, tmp_path, monkeypatch):
-    visits = [upgrade(1, A, 2), enter(2, A, "m"), leave(3, A, "m"), enter(4, A, "m"), leave(5, A, "m"), upgrade(6, A, 3)]
+    moves = [enter(2, A, "m"), leave(3, A, "m"), enter(4, A, "m"), leave(5, A, "m")]
+    visits = [upgrade(1, A, 2), *moves, upgrade(6, A, 3)]
     crowd = log_frame(spark, [enter(9, B, "m")] * 5, first_id=len(visits))
     store = SegmentStore(spark, str(tmp_path), parser)
     first = store.load(log_frame(spark, visits))

@@ -60,7 +60,8 @@ def test_each_timed_record_is_in_four_windows(streamed, parser):
     step, windows = HOUR_MS // 4, defaultdict(list)
     for record in RECORDS:
         for back in range(4 if record.ts_text else 0):
-            windows[server_of(record.line_id), (plain_model.millis(record.ts_text) // step - back) * step].append(record)
+            start_ms = (plain_model.millis(record.ts_text) // step - back) * step
+            windows[server_of(record.line_id), start_ms].append(record)
     expected = []
     for key, held in windows.items():
         n_invalid = sum(bool(record.errs) for record in held)
