@@ -80,17 +80,20 @@ class SegmentStore:
         self.code_counts.append(count_codes(self.records.events(after=reached)), target)
 
     def _update_segments(self, reached: int, target: int) -> None:
-        stored = self.segments.read()
         if reached == NO_VERSION:
             history = History(self.records.events(), self.rules)
-            self.segments.replace(stored, team_play.cut_play(history.split, history.slicing), target)
+            self.segments.replace(self.segments.read(), team_play.cut_play(history.split, history.slicing), target)
             return
 
         affected, scopes = self._follow_changes(reached)
-        resume = _resume_points(stored, affected)
-        outdated = look_up(stored, resume, ROLE, ["seg_no"]).where(f"seg_no >= {_FIRST_NO}")
+        resume = self._resume_points(affected)
+        outdated = self._stored_for(resume, f"seg_no >= {_FIRST_NO}")
         self.segments.replace(outdated, self._cut_from(resume, scopes), target)
 
+    def _stored_for(self, roles: Measured, condition: str) -> DataFrame:
+        """The stored segments of some roles, with these roles' columns, that meet a condition."""
+        return self.segments.read(pick=lambda stored: look_up(stored, roles, ROLE, ["seg_no"]).where(condition))
+
     def _follow_changes(self, reached: int) -> tuple[Measured, DataFrame]:
         """The roles affected after a version, as `(role, since_ms, first_scope_ms)`, and their present scopes.
 
@@ -122,6 +125,17 @@ class SegmentStore:
         affected = instants.agg(*named(since_ms="min(since_ms)", first_scope_ms="min(start_ms)"))
         return measured(affected.where("since_ms IS NOT NULL")), scopes.where("is_now")
 
+    def _resume_points(self, affected: Measured) -> Measured:
+        """Per affected role, a column for each kind: the `seg_no` and `start_ms` from which to cut again, if any.
+
+        That is the last segment whose marker is sure to stand, or the first of several in the same instant.
+        """
+        standing = self._stored_for(affected, "start_ms < since_ms")
+        point = "max_by(struct(seg_no, start_ms), struct(start_ms, -seg_no))"
+        points = {kind: f"{point} FILTER (WHERE kind = '{kind}')" for kind in KINDS}
+        per_role = standing.unionByName(affected.rows, allowMissingColumns=True).groupBy("role", "first_scope_ms")
+        return measured(per_role.agg(*named(**points)))
+
     def _cut_from(self, resume: Measured, scopes: DataFrame) -> DataFrame:
         """Cut the affected roles from their resume points on; their earlier events are not shuffled."""
         may_be_personal = "personal IS NULL OR ts_ms >= personal.start_ms"
@@ -133,15 +147,3 @@ class SegmentStore:
         unsettled = split.where(f"coalesce(ts_ms >= {_RESUME_POINT}.start_ms, true)")
         recut = team_play.cut_play(unsettled.selectExpr("*", f"{_FIRST_NO} AS first_no"), slicing, keep=["first_no"])
         return recut.selectExpr("* EXCEPT (seg_no)", "seg_no + first_no - 1 AS seg_no")
-
-
-def _resume_points(stored: DataFrame, affected: Measured) -> Measured:
-    """Per affected role, a column for each kind: the `seg_no` and `start_ms` from which to cut again, if any.
-
-    That is the last segment whose marker is sure to stand, or the first of several in the same instant.
-    """
-    standing = look_up(stored, affected, ROLE, ["seg_no"]).where("start_ms < since_ms")
-    point = "max_by(struct(seg_no, start_ms), struct(start_ms, -seg_no))"
-    points = {kind: f"{point} FILTER (WHERE kind = '{kind}')" for kind in KINDS}
-    per_role = standing.unionByName(affected.rows, allowMissingColumns=True).groupBy("role", "first_scope_ms")
-    return measured(per_role.agg(*named(**points)))

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_ACTIONS = 8
+
 # Lets a log of a few megabytes be divided among all cores; parsing costs far more than opening a file.
 OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 OPEN_COST_BYTES = "262144"
@@ -54,6 +56,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If any fails, the others still finish before its error is raised.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -98,18 +98,20 @@ class MergeTable(_VersionedTable):
         self.key = list(key)
         self._stored_schema = f"{schema}, change string"
 
-    def read(self, as_of: int | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows now, or as they were at a version. Later commits don't affect the returned frame.
 
-        Only updated and deleted keys have to be joined against the table, and they are usually few.
+        Outdated rows are removed by a join with the keys that were updated or deleted since. `pick` may filter
+        the rows or add columns to them before that, so that a small part of the table costs only a small join.
         """
         commits = list(self._newest_first(up_to=as_of))
-        rows = self._scan(commits).where("change != 'deleted'")
+        rows = self._scan(commits).where("change != 'deleted'").select(*self.columns, "commit")
+        rows = pick(rows) if pick else rows
         if len(commits) > 1:
             superseding = self._scan(commits[:-1]).where("change != 'inserted'").select(*self.key, "commit")
             is_outdated = " AND ".join([*(f"r.{name} = s.{name}" for name in self.key), "r.commit < s.commit"])
             rows = rows.alias("r").join(measured(superseding).join_side().alias("s"), F.expr(is_outdated), "left_anti")
-        return rows.select(*self.columns)
+        return rows.drop("commit")
 
     def apply(self, changes: DataFrame, version: int | None = None) -> None:
         """Commit rows whose column `change` is `deleted`, `updated` or, if the key is surely new, `inserted`."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcut.functions.events import EVENT_DATE
+from playcut.operators.joins import look_up
 from playcut.operators.parsing import LogParser, extract_fields
 from playcut.plans.record_store import RecordStore
 from playcut.rules import DEFAULT_RULES, Rules
@@ -35,7 +36,7 @@ class DistinctLines(StreamJob):
     """Keeps each server's timed lines once, however much later a copy comes.
 
     Without a watermark the state store would have to hold the whole log. A copy bears the time of its
-    original, though, so a batch is checked against the stored lines of its own dates only.
+    original, though, so a batch is checked against the stored lines of its own seconds only.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -49,10 +50,11 @@ class DistinctLines(StreamJob):
         return timed.selectExpr("server_name", "line", "ts_ms", f"{EVENT_DATE} AS log_date")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        identity = ["server_name", "line"]
+        identity, instant = ["server_name", "line"], ["server_name", "ts_ms"]
         arrived, totals = checkpoint_with_totals(batch, dates="collect_set(log_date)")
         stored = self.lines.read().where(F.col("log_date").isin([*map(date.fromisoformat, totals.dates)]))
-        unseen = arrived.dropDuplicates(identity).join(stored, identity, "left_anti")
+        simultaneous = look_up(stored, arrived.select(instant).distinct(), instant, ["line"], "left_semi")
+        unseen = arrived.dropDuplicates(identity).join(simultaneous, identity, "left_anti")
         self.lines.append(unseen.hint("rebalance", "log_date"), batch_id)
 
     def result(self) -> DataFrame:

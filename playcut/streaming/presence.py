@@ -89,7 +89,8 @@ class PlaySessions(StreamJob):
         fragments = checkpoint(periods.agg(*named(start_ms="min(ts_ms)", end_ms="max(ts_ms)", **counts)).drop("period"))
 
         reach = fragments.groupBy("role").agg(*named(from_ms=f"min(start_ms) - {gap:d}"))
-        nearby = look_up(self.sessions.read(), reach, ["role"], ["start_ms"]).where("end_ms >= from_ms").drop("from_ms")
+        theirs = self.sessions.read(pick=lambda stored: look_up(stored, reach, ["role"], ["start_ms"]))
+        nearby = theirs.where("end_ms >= from_ms").drop("from_ms")
         merged = merge_intervals(nearby.unionByName(fragments), ["role"], list(counts), gap)
         self.sessions.replace(nearby, merged, batch_id)
 

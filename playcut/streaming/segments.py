@@ -65,7 +65,8 @@ class GradeSegments(StreamJob):
 
     def _unsettled_events(self, arrived: DataFrame) -> DataFrame:
         affected = measured(arrived.groupBy("role").agg(*named(since_ms="min(ts_ms)")))
-        standing = look_up(self.segments.read(), affected, ROLE, ["line_id"]).where("ts_ms < since_ms")
+        theirs = self.segments.read(pick=lambda stored: look_up(stored, affected, ROLE, ["line_id"]))
+        standing = theirs.where("ts_ms < since_ms")
         per_role = standing.unionByName(affected.rows, allowMissingColumns=True).groupBy("role")
         events = look_up(self.events.read(), per_role.agg(*named(resume_ms="max(ts_ms)")), ROLE, ["line_id"])
         return events.where("resume_ms IS NULL OR ts_ms >= resume_ms").drop("resume_ms")

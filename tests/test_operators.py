@@ -126,6 +126,14 @@ def test_look_up_equals_a_plain_join(spark, either_size, how):
     assert bag(joins.look_up(rows, per_key, ["key"], ["id"], how)) == bag(rows.join(per_key, "key", how))
 
 
+def test_the_filter_before_a_shuffle_keeps_all_matches_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 256)
+    wanted = spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    kept = {row.id for row in joins.possible_matches(spark.range(100_000), wanted, ["id"]).collect()}
+    assert kept >= set(range(0, 100_000, 100))
+    assert len(kept) < 5000
+
+
 def test_bytes_and_not_rows_decide_on_a_broadcast(spark):
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: "5000"}):
         assert joins.measured(spark.range(100)).is_small
