@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from playcut.operators.parsing import LogParser
@@ -34,6 +35,8 @@ STREAM_JOBS = {
     "team-maps": totals.CurrentTeamMaps,
 }
 
+_INPUT_MISTAKES = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS", "INVALID_TIMEZONE")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Mistakes in the input end it with a message instead of a stack trace."""
@@ -44,6 +47,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.run(options)
     except (FileExistsError, MalformedLookupError) as error:
         raise SystemExit(f"playcut: {error}") from error
+    except PySparkException as error:
+        if error.getCondition() not in _INPUT_MISTAKES:
+            raise
+        raise SystemExit(f"playcut: {error}") from error
 
 
 def _segment(options: argparse.Namespace) -> None:

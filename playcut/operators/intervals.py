@@ -36,7 +36,7 @@ def flag_covered(rows: DataFrame, slicing: Slicing, **flags: DataFrame) -> DataF
 
 def count_covered(rows: DataFrame, intervals: DataFrame, slicing: Slicing, count: str) -> DataFrame:
     """Add `count` to distinct intervals: how many rows of their key they hold, overlapping or not."""
-    points = rows.select(*slicing.keys, *slicing.order)
+    points, intervals = rows.select(*slicing.keys, *slicing.order), intervals.drop(slicing.column)
     merged = points.unionByName(_edges(intervals, points, slicing), allowMissingColumns=True)
     edges = locate(merged, slicing, "_step IS NOT NULL").where("_step IS NOT NULL")
     between_edges = "greatest(-sum(_step * (row_no - _edge_no)), 0)"

@@ -20,8 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Free a checkpoint's files once nothing reads it any more; a stream would otherwise pile them up.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep the totals of streams on disk, because those per map grow with the log.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -49,6 +49,11 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option(MARKER_OPTION, "true")
 
 
+def write_text(lines: DataFrame, path: str) -> None:
+    """Write a new, marked folder with no more files than the lines have partitions."""
+    marked_writer(lines).option("maxRecordsPerFile", 0).text(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a `marked_writer` finished this folder."""
     return exists(spark, child(folder, SUCCESS_MARKER))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playcut.functions.sql import named
 from playcut.functions.text import first_match
-from playcut.sources.files import marked_writer
+from playcut.sources.files import write_text
 
 # An entry's second piece if it is a plain 32-bit integer; a cast alone would forgive blanks.
 _POSITION_PATTERN = r"\A[^,]*+,([+-]?[0-9]++)(?:,|\z)"
@@ -55,4 +55,4 @@ def write_lookup(lookup: DataFrame, path: str) -> None:
     """Write `(code, positions)` as one sorted text file that `read_lookup_entries` reads back."""
     entries = lookup.selectExpr("code", "explode(positions) AS position")
     ordered = entries.repartition(1).sortWithinPartitions("code", "position")
-    marked_writer(ordered.selectExpr("concat_ws(',', code, position)")).text(path)
+    write_text(ordered.selectExpr("concat_ws(',', code, position)"), path)

@@ -2,7 +2,8 @@
 
 Unlike a cache, they outlive lost executors. `checkpoint` is the quicker to write and suits narrow rows that
 are read whole; `materialize` writes Parquet, of which each later step reads only the columns it needs.
-Only folders that this module made under fresh random names are ever removed.
+Either lasts until the enclosing `scratch_scope` ends, or else until the application does. Only the folders
+that these two have just made are ever removed.
 """
 
 from __future__ import annotations
@@ -24,16 +25,18 @@ from playcut.sources.files import child, locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
-_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return them without lineage. Spark's cleaner frees the files."""
-    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
-    in_use = context.getCheckpointDir()
+    """Compute the rows now and return them without lineage."""
+    spark = rows.sparkSession
+    folder, in_use = shared_folder(spark), spark.sparkContext.getCheckpointDir()
     if in_use is None or urlsplit(folder).path not in in_use:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+        spark.sparkContext.setCheckpointDir(folder)
+    stored = rows.checkpoint()
+    _free_later(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def checkpoint_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, Row]:
@@ -46,36 +49,31 @@ def checkpoint_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, R
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return them as a Parquet table, whose true size Spark knows.
-
-    The table lasts until the enclosing `scratch_scope` ends, or else until the application does.
-    """
+    """Compute the rows now and return them as a Parquet table, whose true size Spark knows."""
     spark = rows.sparkSession
-    scope = _scope_folder.get()
-    path = _fresh_path(scope or shared_folder(spark), "scratch")
+    path = _fresh_path(spark, "scratch")
     rows.write.parquet(path)
-    if scope is None:
-        system, location = locate(spark, path)
-        system.deleteOnExit(location)
+    _free_later(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free all that is materialized inside the block when it ends, so long-lived jobs don't pile it up."""
-    folder = _fresh_path(shared_folder(spark), "scratch")
-    token = _scope_folder.set(folder)
+    """Free the intermediate results of a block when it ends, so that long-lived jobs don't pile them up."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _scope_folder.reset(token)
-        system, location = locate(spark, folder)
-        system.delete(location, True)
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, location = locate(spark, folder)
+            system.delete(location, True)
 
 
 def new_output_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output whose caller named no place. It is kept."""
-    path = _fresh_path(shared_folder(spark), label)
+    path = _fresh_path(spark, label)
     log.info("writing %s to %s", label, path)
     return path
 
@@ -91,5 +89,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _fresh_path(folder: str, label: str) -> str:
-    return child(folder, f"playcut-{label}-{uuid.uuid4().hex}")
+def _fresh_path(spark: SparkSession, label: str) -> str:
+    return child(shared_folder(spark), f"playcut-{label}-{uuid.uuid4().hex}")
+
+
+def _free_later(spark: SparkSession, new_folder: str) -> None:
+    if (made := _made_in_scope.get()) is not None:
+        made.append(new_folder)
+    else:
+        system, location = locate(spark, new_folder)
+        system.deleteOnExit(location)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcut.functions.sql import literal
-from playcut.sources.files import marked_writer
+from playcut.sources.files import write_text
 
 CODE_COUNTER = "code-counter"
 MAP_COUNTER = "map-counter"
@@ -21,12 +21,12 @@ def counter_line(name: str, count: str) -> str:
 def write_code_counter(counts: DataFrame, path: str) -> None:
     """Write `(code, n_events)` as one file, most frequent first. Seven digits bound its length."""
     ranked = counts.repartition(1).sortWithinPartitions(F.desc("n_events"), "code")
-    marked_writer(ranked.selectExpr(counter_line("code", "n_events"))).text(path)
+    write_text(ranked.selectExpr(counter_line("code", "n_events")), path)
 
 
 def write_map_counter(counts: DataFrame, path: str) -> None:
     """Write `(map_code, n_enters)`. Maps grow with the log, so each task writes its own file."""
-    marked_writer(counts.selectExpr(counter_line("map_code", "n_enters"))).text(path)
+    write_text(counts.selectExpr(counter_line("map_code", "n_enters")), path)
 
 
 def write_quarantine(rejects: DataFrame, folder: str, path: str, max_files: int = QUARANTINE_FILES) -> None:
@@ -35,4 +35,4 @@ def write_quarantine(rejects: DataFrame, folder: str, path: str, max_files: int
     The texts are shuffled to the few writing tasks, so that all executors share the search for them.
     """
     texts = rejects.where(f"folder = {literal(folder)}").select("record_text")
-    marked_writer(texts.repartition(max_files)).text(path)
+    write_text(texts.repartition(max_files), path)

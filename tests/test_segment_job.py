@@ -90,7 +90,12 @@ def test_the_command_leaves_an_existing_json_folder_alone(job, tmp_path, capsys)
 
 @pytest.mark.parametrize(
     ("options", "message"),
-    [([], "refusing to overwrite"), (["--strict-lookup"], "1 malformed"), (["--enter-code", "55"], "seven digits")],
+    [
+        ([], "refusing to overwrite"),
+        (["--strict-lookup"], "1 malformed"),
+        (["--enter-code", "55"], "seven digits"),
+        (["--lookup", "absent.txt"], "does not exist"),
+    ],
 )
 def test_the_command_stops_before_writing(job, tmp_path, options, message):
     (tmp_path / "code-counter").mkdir()

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from playcut.session import run_together
 from playcut.sources import scratch, segment_json, versioned
-from playcut.sources.files import exists
+from playcut.sources.files import exists, names_in
 from playcut.sources.log_files import LINE_IDS_PER_DELIVERY, read_delivery, read_log_folder
 from tests.helpers import bag, frame, settings
 
@@ -109,12 +110,17 @@ def test_later_commits_supersede_earlier_rows(spark, tmp_path, either_size, monk
 
 
 def test_a_scope_frees_its_own_tables_and_nothing_else(spark):
-    kept = scratch.materialize(spark.range(3))
+    kept = scratch.materialize(spark.range(3)).union(scratch.checkpoint(spark.range(3)))
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    before = names_in(spark, checkpoints)
     with scratch.scratch_scope(spark):
         freed = scratch.materialize(spark.range(3)).inputFiles()[0]
+        run_together(spark, lambda: scratch.checkpoint(spark.range(3)))
         assert exists(spark, freed)
+        assert len(names_in(spark, checkpoints)) == len(before) + 1
     assert not exists(spark, freed)
-    assert kept.count() == 3
+    assert names_in(spark, checkpoints) == before
+    assert kept.count() == 6
 
 
 def test_a_cluster_must_name_its_shared_folder():
