@@ -73,8 +73,7 @@ def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.05)
     """`(node, name, size)` of each node's community in `(a, b, weight)`, which is named after its smallest node.
 
     Nodes move to better communities for `sweeps` sweeps; then each community becomes one node of a
-    smaller graph. Each level gains a fraction of what the one before did, so they end with the first that
-    raises the modularity by less than `min_gain`.
+    smaller graph. That repeats until a level adds no more than the share `min_gain` to the modularity.
     """
     level = _Level(Links.both_ways(edges.selectExpr("a", "b", "double(weight) AS weight")))
     merges = [level.nodes.selectExpr("node", "node AS label")]
@@ -84,7 +83,7 @@ def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.05)
         log.info("%d communities have modularity %.4f", merged.n_nodes, merged.modularity)
         if merged.modularity > level.modularity:
             merges.append(labels)
-        if merged.modularity < level.modularity + min_gain:
+        if merged.modularity - level.modularity <= min_gain * abs(merged.modularity):
             break
         level = merged
     return name_groups(merges[1:] or merges)

@@ -85,19 +85,21 @@ class SegmentStore:
             self.segments.replace(self.segments.read(), team_play.cut_play(history.split, history.slicing), target)
             return
 
-        affected, scopes = self._follow_changes(reached)
-        resume = self._resume_points(affected)
+        roles, moves = self._touched_roles(reached)
+        scopes = self._scopes_then_and_now(moves)
+        resume = self._resume_points(_affected_roles(roles.rows, scopes))
         outdated = self._stored_for(resume, f"seg_no >= {_FIRST_NO}")
-        self.segments.replace(outdated, self._cut_from(resume, scopes), target)
+        self.segments.replace(outdated, self._cut_from(resume, scopes.where("is_now")), target)
 
     def _stored_for(self, roles: Measured, condition: str) -> DataFrame:
         """The stored segments of some roles, with these roles' columns, that meet a condition."""
         return self.segments.read(pick=lambda stored: look_up(stored, roles, ROLE, ["seg_no"]).where(condition))
 
-    def _follow_changes(self, reached: int) -> tuple[Measured, DataFrame]:
-        """The roles affected after a version, as `(role, since_ms, first_scope_ms)`, and their present scopes.
+    def _touched_roles(self, reached: int) -> tuple[Measured, DataFrame]:
+        """The roles that what came after a version may affect, and their moves in present or former team maps.
 
-        Before `since_ms` a role's events and their kinds of play are as they were.
+        The roles have `since_ms`, the time of their first new event if there is one. The moves have the
+        flags `is_old`, `is_team` and `was_team`.
         """
         old_moves = self.records.moves(up_to=reached).selectExpr("*", "true AS is_old")
         moves = old_moves.union(self.records.moves(after=reached).selectExpr("*", "false AS is_old"))
@@ -111,19 +113,17 @@ class SegmentStore:
         arrivals = self.records.events(after=reached).select("role", "ts_ms")
         sightings = arrivals.unionByName(bystanders.select("role"), allowMissingColumns=True)
         roles = measured(sightings.groupBy("role").agg(*named(since_ms="min(ts_ms)")))
-
         their_moves = look_up(moves, roles, ROLE, ["line_id"], "left_semi")
-        theirs, slicing = sliced(look_up(their_moves, maps, ["map_code"], ["line_id"]), ROLE, EVENT_ORDER)
-        now = team_play.pair_scopes(theirs.where("is_team"), slicing, self.rules)
-        then = team_play.pair_scopes(theirs.where("was_team AND is_old"), slicing, self.rules)
+        return roles, look_up(their_moves, maps, ["map_code"], ["line_id"])
+
+    def _scopes_then_and_now(self, moves: DataFrame) -> DataFrame:
+        """The distinct scopes that hold any time, with the flags `is_now` and `was_then`."""
+        moves, slicing = sliced(moves, ROLE, EVENT_ORDER)
+        now = team_play.pair_scopes(moves.where("is_team"), slicing, self.rules)
+        then = team_play.pair_scopes(moves.where("was_team AND is_old"), slicing, self.rules)
         both = now.selectExpr("*", "true AS is_now").union(then.selectExpr("*", "false AS is_now")).where(IS_SOUND)
         presence = named(is_now="bool_or(is_now)", was_then="bool_or(NOT is_now)")
-        scopes = checkpoint(both.groupBy("role", "start_ms", "end_ms").agg(*presence))
-
-        shifts = scopes.selectExpr("role", "if(is_now != was_then, start_ms, NULL) AS since_ms", "start_ms")
-        instants = shifts.unionByName(roles.rows, allowMissingColumns=True).groupBy("role")
-        affected = instants.agg(*named(since_ms="min(since_ms)", first_scope_ms="min(start_ms)"))
-        return measured(affected.where("since_ms IS NOT NULL")), scopes.where("is_now")
+        return checkpoint(both.groupBy("role", "start_ms", "end_ms").agg(*presence))
 
     def _resume_points(self, affected: Measured) -> Measured:
         """Per affected role, a column for each kind: the `seg_no` and `start_ms` from which to cut again, if any.
@@ -147,3 +147,11 @@ class SegmentStore:
         unsettled = split.where(f"coalesce(ts_ms >= {_RESUME_POINT}.start_ms, true)")
         recut = team_play.cut_play(unsettled.selectExpr("*", f"{_FIRST_NO} AS first_no"), slicing, keep=["first_no"])
         return recut.selectExpr("* EXCEPT (seg_no)", "seg_no + first_no - 1 AS seg_no")
+
+
+def _affected_roles(touched: DataFrame, scopes: DataFrame) -> Measured:
+    """`(role, since_ms, first_scope_ms)`. Before `since_ms` a role's events and their kinds are as they were."""
+    shifts = scopes.selectExpr("role", "if(is_now != was_then, start_ms, NULL) AS since_ms", "start_ms")
+    instants = shifts.unionByName(touched, allowMissingColumns=True).groupBy("role")
+    affected = instants.agg(*named(since_ms="min(since_ms)", first_scope_ms="min(start_ms)"))
+    return measured(affected.where("since_ms IS NOT NULL"))

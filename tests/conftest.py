@@ -16,7 +16,8 @@ from tests.helpers import AS_IF_LARGE, settings
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     local = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "6g",
         # Odd zones expose any reliance on those of the machine or the session.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Duser.timezone=Asia/Kolkata",

@@ -1,10 +1,13 @@
 """From lines to scopes and segments."""
 
 import pytest
+from pyspark import TaskContext
 
 from playcut import History, LogParser, Rules
+from playcut.sources.scratch import checkpoint_with_totals
+from playcut.sources.tables import GAME_LOG_SCHEMA
 from tests import made_up, plain_model
-from tests.helpers import bag
+from tests.helpers import bag, physical_plan
 from tests.made_up import START_MS, chat, enter, leave, upgrade
 
 A, B = "1111111", "2222222"
@@ -57,3 +60,29 @@ def test_a_busy_role_is_found_although_it_has_no_landmarks(spark, parser, as_if_
     history = History.of_log(made_up.log_frame(spark, [chat(1, A)] * 100 + [upgrade(1, B, 2)]), parser)
     assert [row.role for row in history.slicing.cuts.collect()] == [A]
     assert history.segments().isEmpty()
+
+
+def test_the_first_pass_filters_lines_at_the_scan(spark, parser, tmp_path, monkeypatch):
+    plans = []
+
+    def recording(rows, **totals):
+        plans.append(physical_plan(rows))
+        return checkpoint_with_totals(rows, **totals)
+
+    monkeypatch.setattr("playcut.plans.history.checkpoint_with_totals", recording)
+    made_up.log_frame(spark, STORY).write.parquet(str(tmp_path / "log"))
+    History.of_log(spark.read.parquet(str(tmp_path / "log")), parser)
+    assert "DataFilters: [(RLIKE(line" in plans[0]
+    assert "ReadSchema: struct<line_id:bigint,line:string>" in plans[0]
+
+
+def test_tasks_that_die_and_run_again_change_nothing(spark, parser, as_if_large):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionAbortedError("made-up loss of a worker")
+
+    lines = made_up.play_log(seed=19)
+    unreliable = made_up.log_frame(spark, lines).mapInArrow(dying_once, GAME_LOG_SCHEMA)
+    assert checkpoint_with_totals(unreliable, n="count(*)")[1].n == len(lines)
+    assert bag(History.of_log(unreliable, parser).segments()) == bag(plain_model.segments(lines))
