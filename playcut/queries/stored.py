@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playcut.analytics import sequences, stored
+from playcut.analytics.patterns import frequent_patterns
 from playcut.analytics.similarity import find_similar
 from playcut.models.embeddings import embed_codes
 from playcut.models.next_code import predict_next_codes
@@ -81,7 +82,7 @@ def segment_surprise(spark: SparkSession, tables: str) -> DataFrame:
 
 def frequent_code_patterns(spark: SparkSession, tables: str) -> DataFrame:
     """The ordered patterns of two to four events, gaps allowed, that a twentieth of the segments share."""
-    return sequences.frequent_patterns(_sequences(spark, tables))
+    return frequent_patterns(_sequences(spark, tables))
 
 
 def segment_clusters(spark: SparkSession, tables: str) -> DataFrame:

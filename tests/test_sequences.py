@@ -7,7 +7,8 @@ from itertools import combinations, pairwise
 import pytest
 
 from playcut.analytics import similarity
-from playcut.analytics.sequences import frequent_patterns, successive_distances
+from playcut.analytics.patterns import frequent_patterns
+from playcut.analytics.sequences import successive_distances
 from tests import made_up
 from tests.helpers import bag, frame
 
@@ -37,7 +38,7 @@ def test_edit_distances_count_whole_codes(spark, either_size):
     assert bag(successive_distances(frame(spark, rows, made_up.SEQUENCE_SCHEMA))) == bag(expected)
 
 
-def test_patterns_right_at_the_threshold_are_frequent(spark):
+def test_patterns_right_at_the_threshold_are_frequent(spark, either_size):
     drawn = made_up.code_sequences(14, n_segments=123, n_codes=6)
     rows = [(n, "team" if n < 60 else "personal", *rest) for n, _, *rest in drawn]
     sizes, holders = Counter(row[1] for row in rows), Counter()
