@@ -1,17 +1,19 @@
-"""Finding segments that another role played almost identically, without comparing all pairs.
+"""Finding segments that another role played almost identically: exactly, but without comparing all pairs.
 
 Similarity is the Jaccard index of two segments' sets of code trigrams. The search narrows in three ways:
 
 1. A role's segments with the same set are searched for once, as one variant.
-2. MinHash bands put similar variants into common buckets; others are never compared.
-3. A variant needs just one match. It is compared with one leading member of each of its buckets, then with
-   ever more members, and leaves the search at its first match. A bucket of a million runs of one script is
-   thus settled with one comparison each, and yet no member is ruled out unseen.
+2. Two similar sets must share one of their rarest trigrams, and early enough to leave room for the rest of
+   their overlap (Xiao and others, 2008). Variants meet only in the buckets of such trigrams, so a routine
+   that everyone plays brings none of them together.
+3. A variant needs just one match. It is compared with a few members of each of its buckets, then with ever
+   more, and leaves the search at its first match. A bucket of a million runs of one script is thus settled
+   with a few comparisons each, and yet no member is ruled out unseen.
 """
 
 from __future__ import annotations
 
-import math
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,14 +25,17 @@ from playcut.operators.joins import look_up
 from playcut.operators.slicing import Slicing, sliced
 from playcut.sources.scratch import checkpoint, checkpoint_with_totals, materialize
 
-HASHES_PER_BAND = 5
-# The chance that a pair right at the threshold shares a bucket; more similar pairs are surer.
-RECALL_AT_THRESHOLD = 0.98
-WIDENING = 16
+# How many members of a bucket are tried first, and by what factor each further step adds to them.
+FIRST_TRIED = 4
+WIDENING = 64
+
+_BUCKET = ["kind", "mark", "trigram"]
 
 
 def find_similar(sequences: DataFrame, threshold: float = 0.7, min_trigrams: int = 5) -> DataFrame:
-    """`(segment_id, match_id, similarity)`: one exactly verified match of equal kind and mark per segment."""
+    """`(segment_id, match_id, similarity)`: one match of equal kind and mark for every segment that has any."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     trigrams = computed_once(f"sort_array(array_distinct({ngrams('codes', 3)}))")
     segments = checkpoint(
         sequences.selectExpr("segment_id", "kind", "mark", "role", f"{trigrams} AS trigrams")
@@ -39,83 +44,71 @@ def find_similar(sequences: DataFrame, threshold: float = 0.7, min_trigrams: int
     )
     alike = segments.groupBy("content", "kind", "mark", "role", "trigrams")
     variants = materialize(alike.agg(*named(id="min(segment_id)")))
-    matches = _search(variants, threshold).join(variants.select("id", "content"), "id")
-    matched = look_up(segments.select("segment_id", "content"), matches, ["content"], ["segment_id"])
+    matched = look_up(segments, _search(variants, threshold), ["content"], ["segment_id"])
     return matched.select("segment_id", "match_id", "similarity")
 
 
 def _search(variants: DataFrame, threshold: float) -> DataFrame:
-    """`(id, match_id, similarity)` for the variants that have a match in one of their buckets."""
-    members, slicing = _in_mixed_buckets(_bucketed(variants, threshold))
+    """`(id, content, match_id, similarity)` for the variants that have a match."""
+    members, slicing = sliced(_bucketed(variants, threshold), _BUCKET, ["size", "role", "id"])
     found: list[DataFrame] = []
-    searching, candidates, tried = members, members.selectExpr("id", "leader_id AS match_id"), 0
+    searching, tried, wider = members, 0, FIRST_TRIED
     while True:
+        candidates = _pair_up(searching, members.where(f"lot >= {tried} AND lot < {wider}"), slicing)
         found.append(materialize(_best_matches(candidates, variants, threshold)))
-        unmatched = searching.where(f"n_members > {tried}").join(found[-1], "id", "left_anti")
+        unmatched = searching.where(f"n_holders > {wider}").join(found[-1], "id", "left_anti")
         searching, left = checkpoint_with_totals(unmatched, n="count(*)")
         if not left.n:
             return reduce(DataFrame.union, found)
-        wider = max(tried, 1) * WIDENING
-        candidates = _pair_up(searching, members.where(f"lot >= {tried} AND lot < {wider}"), slicing)
-        tried = wider
+        tried, wider = wider, wider * WIDENING
 
 
 def _bucketed(variants: DataFrame, threshold: float) -> DataFrame:
-    """`(id, role, bucket)`, one row per MinHash band."""
-    miss_per_band = 1 - threshold**HASHES_PER_BAND
-    n_bands = math.ceil(math.log(1 - RECALL_AT_THRESHOLD, miss_per_band)) if miss_per_band else 1
-    lowest = ", ".join(f"min(xxhash64(trigram, band, {seed}))" for seed in range(HASHES_PER_BAND))
-    return (
-        variants.selectExpr("id", "role", "xxhash64(kind, mark) AS block", "explode(trigrams) AS text")
-        .selectExpr("id", "role", "block", "xxhash64(text) AS trigram")
-        .selectExpr("*", f"explode(sequence(1, {n_bands})) AS band")
-        .groupBy("id", "role", "block", "band")
-        .agg(*named(bucket=f"xxhash64(block, band, {lowest})"))
-        .drop("block", "band")
-    )
-
+    """One row for each of a variant's rarest trigrams, with the variant's `size`, `largest` and a `lot`.
 
-def _in_mixed_buckets(bucketed: DataFrame) -> tuple[DataFrame, Slicing]:
-    """The members of buckets with several roles, with `n_members`, a leader of another role and a `lot`.
-
-    `lot` is a pseudo-random number below `n_members`, so about k members of a bucket have one below k.
+    `largest` is the most trigrams that a match can have if this is the rarest one they share. `lot` is a
+    pseudo-random number below `n_holders`, so about k holders of a trigram have one below k.
     """
-    bucketed, slicing = sliced(bucketed, ["bucket"], ["role", "id"])
-    by_role = "struct(xxhash64(bucket, role), role, id)"
-    summary = named(n_members="count(*)", low=f"min({by_role})", high=f"max({by_role})")
-    mixed = bucketed.groupBy("bucket").agg(*summary).where("low.role != high.role")
-    members = slicing.join(bucketed, mixed).selectExpr(
-        *("bucket", "id", "role", "n_members"),
-        "if(role != low.role, low.id, high.id) AS leader_id",
-        "pmod(xxhash64(bucket, id), n_members) AS lot",
+    shared, either = Fraction(str(threshold)).limit_denominator().as_integer_ratio()
+    held = variants.selectExpr("id", "role", "kind", "mark", "size(trigrams) AS size", "explode(trigrams) AS trigram")
+    rarity = held.groupBy(*_BUCKET).agg(*named(n_holders="count(*)"))
+    return (
+        look_up(held, rarity, _BUCKET, ["id"])
+        .selectExpr("*", "size + 1L - row_number() OVER (PARTITION BY id ORDER BY n_holders, trigram) AS room")
+        .where(f"room * {either} >= size * {shared}L")
+        .selectExpr(
+            "* EXCEPT (room)",
+            f"room * {shared + either} DIV {shared} - size AS largest",
+            "pmod(xxhash64(trigram, id), n_holders) AS lot",
+        )
     )
-    return checkpoint(members), slicing
 
 
 def _pair_up(searching: DataFrame, admitted: DataFrame, slicing: Slicing) -> DataFrame:
-    """`(id, match_id)`: the unmatched variants with the newly admitted members of other roles in their buckets.
+    """`(id, match_id)`: the unmatched variants with those newly admitted members of their buckets that could match.
 
-    Members are offered to roles first, so the many variants of one busy role are never paired with each other.
+    Members are offered to each distinct size first, then to its roles and only then to their variants. Pairs
+    that their sizes rule out, or that lie within one busy role, are thus never formed.
     """
-    seekers = slicing.assign(searching.select("bucket", "role", "id"))
-    seeking_roles = seekers.select(*slicing.slice_key, "role").distinct()
-    offers = slicing.replicate(admitted.selectExpr("bucket", "role AS match_role", "id AS match_id"))
-    offered = seeking_roles.join(offers, slicing.slice_key).where("role != match_role")
-    return seekers.join(offered, [*slicing.slice_key, "role"]).select("id", "match_id")
+    seekers = slicing.assign(searching)
+    shape = [*slicing.slice_key, "size", "largest"]
+    offers = slicing.replicate(admitted.selectExpr(*_BUCKET, "struct(id, role, size, largest) AS other"))
+    to_shapes = seekers.select(*shape).distinct().join(offers, slicing.slice_key)
+    fitting = to_shapes.where("other.size <= largest AND size <= other.largest")
+    foreign = seekers.select(*shape, "role").distinct().join(fitting, shape).where("role != other.role")
+    return seekers.join(foreign, [*shape, "role"]).selectExpr("id", "other.id AS match_id")
 
 
 def _best_matches(candidates: DataFrame, variants: DataFrame, threshold: float) -> DataFrame:
-    """Verify the candidates. One leader may be proposed to very many variants, so that join is salted."""
+    """Verify the candidates. One member may be proposed to very many variants, so that join is salted."""
     candidates, slicing = sliced(candidates.distinct(), ["match_id"], ["id"])
-    proposed = variants.selectExpr("id AS match_id", "struct(kind, mark, trigrams) AS other")
     return (
-        slicing.join(candidates, proposed)
+        slicing.join(candidates, variants.selectExpr("id AS match_id", "trigrams AS theirs"))
         .join(variants, "id")
-        .where("kind = other.kind AND mark = other.mark")
-        .selectExpr("*", "size(array_intersect(trigrams, other.trigrams)) AS shared")
-        .selectExpr("id", "match_id", "shared / (size(trigrams) + size(other.trigrams) - shared) AS similarity")
-        .groupBy("id")
+        .selectExpr("*", "size(array_intersect(trigrams, theirs)) AS shared")
+        .selectExpr("*", "shared / (size(trigrams) + size(theirs) - shared) AS similarity")
+        .groupBy("id", "content")
         .agg(*named(best="max(struct(similarity, match_id))"))
         .where(f"best.similarity >= {threshold!r}D")
-        .select("id", "best.match_id", "best.similarity")
+        .select("id", "content", "best.match_id", "best.similarity")
     )

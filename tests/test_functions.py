@@ -1,4 +1,4 @@
-"""The expressions for text, times and code sequences."""
+"""The expressions for text, times and code sequences, on made-up and partly malformed values."""
 
 from datetime import datetime, timedelta
 from itertools import product

@@ -1,4 +1,4 @@
-"""Reading the lookup and applying edits to it."""
+"""Reading the lookup and applying edits to it. The entries and edits are made up, many of them wrong on purpose."""
 
 from datetime import datetime
 

@@ -69,7 +69,14 @@ def test_near_copies_are_found_and_verified(spark, either_size):
     }
     found = similarity.find_similar(frame(spark, rows, made_up.SEQUENCE_SCHEMA)).collect()
     assert all(row.similarity == pytest.approx(matches[row.segment_id, row.match_id]) for row in found)
-    assert len({row.segment_id for row in found}) == len(found) >= 0.97 * len({own for own, _ in matches}) > 50
+    assert sorted(row.segment_id for row in found) == sorted({own for own, _ in matches})
+    assert len(found) > 51
+
+
+def test_a_pair_right_at_the_threshold_matches(spark):
+    codes = [str(n) for n in range(12)]
+    rows = [(1, "team", "a", "1", codes, 0), (2, "team", "b", "1", codes[:9], 0), (3, "team", "c", "1", codes[4:], 0)]
+    assert bag(similarity.find_similar(frame(spark, rows, made_up.SEQUENCE_SCHEMA))) == bag([(1, 2, 0.7), (2, 1, 0.7)])
 
 
 def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
@@ -77,6 +84,9 @@ def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     rows = [(n, "team", "busy", "1", [*script, f"x{n}"], 0) for n in range(n_copies)]
     rows.append((n_copies, "team", "other", "1", script[:28], 0))
     rows += [(-1 - n, "team", f"role{n}", "2", [*script, f"x{n}"], 0) for n in range(n_copies)]
+    n_alike = len(rows)
+    # These share the script too, but differ in too much else to match.
+    rows += [(5000 + n, "team", f"role{n}", "3", script + [f"{n}-{k}" for k in range(10)], 0) for n in range(n_copies)]
     compared, verify = [], similarity._best_matches
 
     def counting(candidates, *rest):
@@ -85,4 +95,4 @@ def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 
     monkeypatch.setattr(similarity, "_best_matches", counting)
     assert similarity.find_similar(frame(spark, rows, made_up.SEQUENCE_SCHEMA)).count() == n_copies
-    assert sum(compared) < 30 * len(rows)
+    assert sum(compared) < 30 * n_alike
