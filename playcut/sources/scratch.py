@@ -12,7 +12,7 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlsplit
@@ -57,6 +57,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of a function, and free the intermediate results that it needed right away."""
+    path = _fresh_path(spark, "scratch")
+    with scratch_scope(spark):
+        rows = step()
+        rows.write.parquet(path)
+    _free_later(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate results of a block when it ends, so that long-lived jobs don't pile them up."""
