@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playcut.functions.sql import is_one_of, literal, named
 from playcut.functions.text import matches
@@ -90,7 +91,8 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, stop_words: Seq
         n_cut_lines=_count("lines", "endswith(it, '...') OR endswith(it, '…')"),
         n_upper_lines=_count("lines", f"NOT {matches('it', r'\p{Ll}')} AND {matches('it', r'\p{Lu}{2}')}"),
     )
-    counted = _with_repeated_triples(parts).select("doc_id", *counts)
+    # As the output of a generator, the counts are taken once; Spark would else copy their lambdas into any filter.
+    counted = _with_repeated_triples(parts).select("doc_id", F.inline(F.array(F.struct(*counts))))
     every_rule = [*BASE_RULES, *rules]
     broken = ", ".join(f"if({rule.is_broken()}, {literal(rule.measure)}, NULL)" for rule in every_rule)
     verdicts = named(
