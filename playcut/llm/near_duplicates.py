@@ -37,6 +37,9 @@ class JaccardJoin:
     compared without ASCII case. A similarity exactly at the threshold links. Null text and text without words have an
     empty set and link with nothing. Repeated rows are copies like any other. A null id comes after all others, so it
     names a group only if no member has an id.
+
+    Attributes:
+        forest: The signature trees over the distinct texts.
     """
 
     def __init__(
@@ -50,7 +53,7 @@ class JaccardJoin:
         texts = self._rows.groupBy("digest").agg(*named(doc_id="min(doc_id)", n_bytes="sum(n_bytes)"))
         self._nodes = materialize(texts.selectExpr("*", "monotonically_increasing_id() AS node"))
         self._profiles = materialize(profile_sets(docs, self._nodes, width, min_percent))
-        self._forest = Forest(self._profiles, min_percent, branch_sets)
+        self.forest = Forest(self._profiles, min_percent, branch_sets)
 
     def copies(self) -> DataFrame:
         """Per row its `doc_id` and the smallest id with exactly its text, the `representative`."""
@@ -63,7 +66,7 @@ class JaccardJoin:
         A group of near copies has quadratically many links; `components` gets by without listing them.
         """
         a, b = (self._nodes.selectExpr(f"node AS {end}", f"{_PRECEDENCE} AS {end}_doc") for end in "ab")
-        named_ends = self._compared(self._forest.all_candidates()).join(a, "a").join(b, "b")
+        named_ends = self._compared(self.forest.all_candidates()).join(a, "a").join(b, "b")
         ids = named(doc_id="least(a_doc, b_doc).doc_id", other_id="greatest(a_doc, b_doc).doc_id")
         return named_ends.select(*ids, "similarity")
 
@@ -101,9 +104,9 @@ class JaccardJoin:
         One good link per node already connects nearly every group. The complete traversal then skips all pairs within
         those groups, which is where nearly all pairs lie, and finds every link that is still missing between them.
         """
-        likely = self._compared(self._forest.best_candidates())
+        likely = self._compared(self.forest.best_candidates())
         groups = _labelled(likely)
-        missing = self._compared(self._forest.all_candidates(groups))
+        missing = self._compared(self.forest.all_candidates(groups))
         return groups if missing.isEmpty() else _labelled(likely.union(missing))
 
     def _compared(self, candidates: DataFrame) -> DataFrame:
