@@ -8,6 +8,7 @@ order column of its slicing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,7 +41,7 @@ def count_covered(rows: DataFrame, intervals: DataFrame, slicing: Slicing, count
     merged = points.unionByName(_edges(intervals, points, slicing), allowMissingColumns=True)
     edges = locate(merged, slicing, "_step IS NOT NULL").where("_step IS NOT NULL")
     between_edges = "greatest(-sum(_step * (row_no - _edge_no)), 0)"
-    numbered = scan(edges, slicing, _edge_no=running_sum("1"))
+    numbered = scan(edges, replace(slicing, order=("row_no",)), _edge_no=running_sum("1"))
     return numbered.groupBy(*intervals.columns).agg(*named(**{count: between_edges}))
 
 

@@ -7,18 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from playcut.functions.sql import named
 from playcut.operators.slicing import plan_slices
-from playcut.sources.scratch import checkpoint, checkpoint_with_totals
+from playcut.sources.scratch import checkpoint_with_totals
 
 BROADCAST_BYTES_SETTING = "spark.playcut.broadcastBytes"
 MAX_BROADCAST_BYTES = 64 * 2**20
-FILTER_WORDS = 2**22
 
 _BYTES_PER_FIELD = 16
-# With more keys than this, the filter would let most rows through.
-_KEYS_PER_WORD = 40
 
 
 @dataclass(frozen=True)
@@ -36,7 +33,9 @@ class Measured:
 
 def measured(rows: DataFrame) -> Measured:
     """Checkpoint a table and weigh it on the way. Bytes count, since one text may be very long."""
-    lengths = (f"coalesce(octet_length(string(`{name}`)), 0L) + {_BYTES_PER_FIELD}" for name in rows.columns)
+    variable = (field.name for field in rows.schema if not isinstance(field.dataType, NumericType))
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0L)" for name in variable]
+    lengths.append(str(_BYTES_PER_FIELD * len(rows.columns)))
     stored, size = checkpoint_with_totals(rows, n_rows="count(*)", n_bytes=f"coalesce(sum({' + '.join(lengths)}), 0)")
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
     return Measured(stored, size.n_rows, size.n_bytes <= limit)
@@ -59,24 +58,9 @@ def look_up(
     table = per_key if isinstance(per_key, Measured) else measured(per_key)
     if table.is_small:
         return rows.join(table.join_side(), list(keys), how)
-    if how in ("inner", "left_semi") and table.n_rows < FILTER_WORDS * _KEYS_PER_WORD:
-        rows = possible_matches(rows, table.rows, keys)
     return plan_slices(rows, keys, spread_by).join(rows, table.rows, how)
 
 
-def possible_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key is in the table, and few others, found without shuffling the rows.
-
-    Each key of the table sets two bits in one word of a Bloom filter, whose fixed size is all that is broadcast.
-    """
-    digest = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
-    word = f"pmod({digest}, {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (52, 58))
-    words = table.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
-    probed = rows.selectExpr("*", f"{word} AS _word").join(F.broadcast(checkpoint(words)), "_word")
-    return probed.where(f"(_bits | {bits}) = _bits").drop("_word", "_bits")
-
-
 def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key in either table, with the new values (null if it is gone) and `change`.
 

@@ -8,7 +8,7 @@ contribute, and that is merged into its local values.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,7 +118,8 @@ def locate(rows: DataFrame, slicing: Slicing, is_sought: str, within: Sequence[s
     """The few rows that are sought, each with its `row_no` among all `n_rows` of its sequence.
 
     The first row of every slice is returned too, so no sequence vanishes. It also speaks for the size of
-    its slice, which is why the rows are read only once even if there are hot keys.
+    its slice, which is why the rows are read only once even if there are hot keys. Rows that tie get their numbers
+    in any order, so later steps must order them by `row_no`.
     """
     window = slicing.window(within)
     placed = slicing.assign(rows).selectExpr(
@@ -126,7 +127,8 @@ def locate(rows: DataFrame, slicing: Slicing, is_sought: str, within: Sequence[s
     )
     kept = slicing.rereadable(placed.where(f"({is_sought}) OR _place = 1"))
     size_once = "if(_place = 1, _size, 0)"
-    counted = scan(kept, slicing, within, _through=running_sum(size_once), n_rows=overall("sum", size_once))
+    as_placed = replace(slicing, order=("_place",))
+    counted = scan(kept, as_placed, within, _through=running_sum(size_once), n_rows=overall("sum", size_once))
     return counted.selectExpr("* EXCEPT (_place, _size, _through)", "_through - _size + _place AS row_no")
 
 

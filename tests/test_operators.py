@@ -49,7 +49,17 @@ def values_of(rows):
 
 
 @pytest.fixture
-def table(spark, either_size):
+def spilling_sorts(spark):
+    """Sorts spill every few rows, and merging the spills reorders rows that tie."""
+    setting = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    running = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    running.set(setting, "7")
+    yield
+    running.remove(setting)
+
+
+@pytest.fixture
+def table(spark, either_size, spilling_sorts):
     return slicing.sliced(frame(spark, ROWS, SCHEMA), ["key"], ORDER)
 
 
@@ -126,14 +136,6 @@ def test_look_up_equals_a_plain_join(spark, either_size, how):
     assert bag(joins.look_up(rows, per_key, ["key"], ["id"], how)) == bag(rows.join(per_key, "key", how))
 
 
-def test_the_filter_before_a_shuffle_keeps_all_matches_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 256)
-    wanted = spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
-    kept = {row.id for row in joins.possible_matches(spark.range(100_000), wanted, ["id"]).collect()}
-    assert kept >= set(range(0, 100_000, 100))
-    assert len(kept) < 5000
-
-
 def test_bytes_and_not_rows_decide_on_a_broadcast(spark):
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: "5000"}):
         assert joins.measured(spark.range(100)).is_small
@@ -166,6 +168,16 @@ def test_each_interval_counts_its_own_rows(table, spans):
     assert bag(intervals.count_covered(rows, spans, planned, "n")) == bag(expected)
 
 
+def test_intervals_that_share_their_ends_count_right_when_sorts_spill(spark, spilling_sorts):
+    shared = [("hot", start, end) for start in range(0, 40, 3) for end in range(start, 40, 3)]
+    expected = [(*span, sum(row.key == "hot" and span[1] <= row.time <= span[2] for row in ROWS)) for span in shared]
+    with settings(spark, {slicing.SLICE_ROWS_SETTING: "30"}):
+        rows, planned = slicing.sliced(frame(spark, ROWS, SCHEMA), ["key"], ORDER)
+    assert planned.has_hot_keys
+    spans = frame(spark, shared, "key string, start_ms bigint, end_ms bigint")
+    assert bag(intervals.count_covered(rows, spans, planned, "n")) == bag(expected)
+
+
 @pytest.mark.parametrize("gap", [0, 2])
 def test_near_intervals_merge(spark, either_size, gap):
     chance = random.Random(5)
