@@ -14,6 +14,7 @@ from playcut.functions.events import EVENT_COLUMNS, field
 from playcut.functions.sql import computed_once, is_one_of
 from playcut.functions.text import first_match, is_exactly, last_piece, matches, trim_blanks
 from playcut.rules import CODE_LENGTH, CODE_PATTERN, DEFAULT_RULES, Error, Rules, check_code
+from playcut.sources.scratch import materialize
 
 # The line format: `2016-03-01 20:15:07 [tags]INFO|FAMILY|[5300125] parameters`.
 TIME_AFTER_YEAR = r"-\d\d-\d\d \d\d:\d\d:\d\d"
@@ -133,13 +134,14 @@ def _with_buyers(candidates: DataFrame) -> DataFrame:
 
 
 def _one_row_per_position(lookup: DataFrame) -> DataFrame:
-    """Broadcast a lookup of ordinary size, as a copy that later edits of its file cannot change.
+    """A copy of the lookup that later edits of its file cannot change.
 
-    A larger one is shuffled afresh, which lets adaptive execution split the frequent codes in the join.
+    One of ordinary size is broadcast. A larger one is stored and shuffled, which lets adaptive execution split the
+    frequent codes in the join.
     """
     usable = lookup.where(is_exactly("code", CODE_PATTERN))
     positions = usable.selectExpr("code AS _listed_code", "posexplode(positions) AS (pos, field_no)")
     head = positions.limit(MAX_BROADCAST_POSITIONS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_POSITIONS:
-        return positions.hint("rebalance")
+        return materialize(positions).hint("rebalance")
     return F.broadcast(lookup.sparkSession.createDataFrame(head, positions.schema))

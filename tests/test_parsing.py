@@ -4,6 +4,7 @@ import pytest
 
 from playcut import LogParser, Rules
 from playcut.operators import parsing, rejects
+from playcut.sources.lookup import positions_by_code, read_lookup_entries
 from tests import made_up, plain_model
 from tests.helpers import bag, physical_plan
 
@@ -85,6 +86,15 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_records(spark, lookup, m
     assert bag(found.select(*plain_model.Record._fields)) == bag(plain_model.records(EXAMPLES))
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_editing_the_lookup_file_does_not_change_a_parser(spark, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(parsing, "MAX_BROADCAST_POSITIONS", most_broadcast)
+    (tmp_path / "lookup").write_text("5300125,0")
+    running = LogParser(positions_by_code(read_lookup_entries(spark, str(tmp_path / "lookup"))))
+    (tmp_path / "lookup").write_text("5300125,1")
+    assert running.events(made_up.log_frame(spark, [made_up.upgrade(0, 1111111, 2222222)])).first().role == "1111111"
+
+
 def test_an_error_number_in_a_role_field_is_quarantined_like_the_error(spark, parser):
     lines = [f"{T} INFO|PLAYER|[5300125] {number}" for number in (106, 113, 114)]
     found = rejects.quarantined(parser.records(made_up.log_frame(spark, lines)))
