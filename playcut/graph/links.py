@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from playcut.operators.joins import Measured
 from playcut.operators.slicing import plan_slices
 from playcut.sources.scratch import materialize
 
@@ -28,12 +29,17 @@ class Links:
         """The links of undirected edges `(a, b, ...)`."""
         return cls(edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", *edges.drop("a", "b").columns))
 
-    def carrying(self, per_node: DataFrame) -> DataFrame:
-        """The links of the nodes in `per_node`, each with the columns of its node."""
+    def carrying(self, per_node: DataFrame | Measured) -> DataFrame:
+        """The links of the nodes in `per_node`, each with the columns of its node.
+
+        If these were measured and found few, no link is shuffled.
+        """
         return self.attach(self.rows, per_node)
 
-    def attach(self, rows: DataFrame, per_node: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, per_node: DataFrame | Measured) -> DataFrame:
         """`carrying` for other rows `(node, neighbour, ...)` that have the same hubs as the links."""
+        if isinstance(per_node, Measured):
+            return rows.join(per_node.join_side(), "node") if per_node.is_small else self.attach(rows, per_node.rows)
         return self._slicing.join(rows, per_node)
 
     def between(self, labels: DataFrame) -> DataFrame:

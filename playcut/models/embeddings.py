@@ -6,16 +6,15 @@ segments is one count of neighbouring codes, and the result is repeatable.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from playcut.functions.sql import computed_once, literal, named
+from playcut.functions.sql import computed_once, named
+from playcut.graph.links import Links
 from playcut.sources.scratch import checkpoint, checkpoint_with_totals
 
-# The width of the factorized matrix. Codes beyond the most frequent ones share columns by hash.
-MAX_CONTEXTS = 1024
+# The factorization has converged when a step adds less than this share to what it explains.
+TOLERANCE = 1e-3
 
 
 def embed_codes(sequences: DataFrame, dimensions: int = 16, reach: int = 2) -> DataFrame:
@@ -25,17 +24,10 @@ def embed_codes(sequences: DataFrame, dimensions: int = 16, reach: int = 2) -> D
     """
     pairs = checkpoint(_count_pairs(sequences, reach))
     per_code = pairs.groupBy("code").agg(*named(n_events="sum(n_events)", mass="sum(weight)"))
-    codes, totals = checkpoint_with_totals(per_code, mass="sum(mass)")
-    frequent = [row.code for row in codes.orderBy(F.desc("mass"), "code").limit(MAX_CONTEXTS).collect()]
-    if len(frequent) < 2 or not totals.mass:
-        return codes.selectExpr("code", "n_events", f"array_repeat(0D, {dimensions:d}) AS vector")
-
-    profiles = checkpoint(_normalized(_information(pairs, codes, frequent, totals.mass), "profile"))
-    matrix = profiles.withColumn("features", array_to_vector("profile"))
-    rank = min(dimensions, len(frequent))
-    projected = PCA(k=rank, inputCol="features", outputCol="projected").fit(matrix).transform(matrix)
-    padded = F.concat(vector_to_array("projected"), F.expr(f"array_repeat(0D, {dimensions - rank})"))
-    return _normalized(projected.select("code", "n_events", padded.alias("vector")), "vector")
+    codes, totals = checkpoint_with_totals(per_code, mass="coalesce(sum(mass), 0D)")
+    vectors = _factorize(Links(_information(pairs, codes, totals.mass)), dimensions).toDF("code", "vector")
+    filled = f"coalesce(vector, array_repeat(0D, {dimensions:d})) AS vector"
+    return _normalized(codes.join(vectors, "code", "left").selectExpr("code", "n_events", filled), "vector")
 
 
 def _count_pairs(sequences: DataFrame, reach: int) -> DataFrame:
@@ -51,20 +43,42 @@ def _count_pairs(sequences: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _information(pairs: DataFrame, codes: DataFrame, frequent: list[str], total_mass: float) -> DataFrame:
-    """`(code, n_events, profile)`: how much more often than by chance a code is near each frequent one."""
-    own_slot = f"nullif(array_position(split({literal(' '.join(frequent))}, ' '), context), 0) - 1"
-    cells = (
+def _information(pairs: DataFrame, codes: DataFrame, total_mass: float) -> DataFrame:
+    """`(node, neighbour, value)`: how much more often than by chance two codes are near, if they are."""
+    information = f"ln(weight * {total_mass!r}D / (mass * context_mass))"
+    return (
         pairs.where("weight > 0")
         .join(codes.select("code", "mass"), "code")
         .join(codes.selectExpr("code AS context", "mass AS context_mass"), "context")
-        .groupBy("code", *named(slot=f"int(coalesce({own_slot}, pmod(xxhash64(context), {len(frequent)})))"))
-        .agg(*named(value=f"sum(greatest(ln(weight * {total_mass!r}D / (mass * context_mass)), 0))"))
-        .groupBy("code")
-        .agg(*named(cells="map_from_entries(collect_list(struct(slot, value)))"))
+        .selectExpr("code AS node", "context AS neighbour", f"{information} AS value")
+        .where("value > 0")
     )
-    dense = f"transform(sequence(0, {len(frequent) - 1}), slot -> coalesce(try_element_at(cells, slot), 0D))"
-    return codes.join(cells, "code", "left").selectExpr("code", "n_events", f"{dense} AS profile")
+
+
+def _factorize(matrix: Links, rank: int) -> DataFrame:
+    """`(node, vector)`: the rows of a sparse symmetric matrix, projected on its leading eigenvectors.
+
+    Subspace iteration multiplies the matrix with a basis, at first a random one, and makes the product orthonormal.
+    Both stay distributed however many codes there are; only the product's `rank` by `rank` Gram matrix is fetched.
+    """
+
+    def per_axis(form: str) -> str:
+        return f"array({', '.join(form.format(axis=axis) for axis in range(rank))})"
+
+    gram = ", ".join(per_axis(f"coalesce(sum(vector[{row}] * vector[{{axis}}]), 0)") for row in range(rank))
+    random_vector = per_axis(f"xxhash64(node, {{axis}}) / {2.0**63}D")
+    basis, explained = matrix.rows.select("node").distinct().selectExpr("node", f"{random_vector} AS vector"), []
+    while True:
+        product = matrix.carrying(basis).groupBy(*named(node="neighbour"))
+        product = product.agg(*named(vector=per_axis("sum(value * vector[{axis}])")))
+        product, totals = checkpoint_with_totals(product, gram=f"array({gram})")
+        strengths, axes = np.linalg.eigh(totals.gram)
+        explained.append(strengths.sum())
+        if len(explained) > 2 and explained[-1] - explained[-2] <= TOLERANCE * explained[-1]:
+            return product
+        scales = np.where(strengths > 1e-12 * strengths[-1], strengths, np.inf) ** -0.5
+        terms = ([f"{weight!r}D * vector[{n}]" for n, weight in enumerate(axis)] for axis in (axes * scales).T.tolist())
+        basis = product.selectExpr("node", f"array({', '.join(map(' + '.join, terms))}) AS vector")
 
 
 def _normalized(rows: DataFrame, name: str) -> DataFrame:

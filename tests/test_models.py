@@ -2,11 +2,13 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
 from playcut.analytics.stored import code_sequences
+from playcut.models import play_styles
 from playcut.models.embeddings import embed_codes
 from playcut.models.next_code import predict_next_codes
 from playcut.models.play_styles import cluster_segments, find_topics
@@ -118,9 +120,33 @@ def test_codes_used_alike_get_near_vectors(two_activities):
     assert max(vectors["hit"] @ vectors[code] for code in TRADING) < 0.1
 
 
+def test_thousands_of_codes_keep_their_own_contexts(spark):
+    chance = random.Random(19)
+    groups = [[f"{name}{n}" for n in range(size)] for name, size in (("a", 1100), ("b", 400), ("c", 400))]
+    walks = (chance.choices(group, k=2000) for group, n in zip(groups, (50, 6, 6), strict=True) for _ in range(n))
+    rows = frame(spark, [(n, "team", "1", "1", codes, 0) for n, codes in enumerate(walks)], made_up.SEQUENCE_SCHEMA)
+    vectors = {row.code: row.vector for row in embed_codes(rows, dimensions=3).collect()}
+    for own, other in product(groups, repeat=2):
+        cosines = np.array([vectors[code] for code in own]) @ np.array([vectors[code] for code in other]).T
+        assert cosines.min() > 0.9 if own is other else cosines.max() < 0.1
+
+
+def test_clusters_that_do_not_converge_are_reported(two_activities, monkeypatch):
+    monkeypatch.setattr(play_styles, "MAX_CLUSTER_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        cluster_segments(two_activities)
+
+
+def test_every_segment_enters_the_topics(spark):
+    rows = frame(spark, [(n, "team", "1", "1", [f"code{n}"] * 30, 0) for n in range(300)], made_up.SEQUENCE_SCHEMA)
+    topics = find_topics(rows, n_topics=2, n_top_codes=300, iterations=3).where("segment_id = 0")
+    weights = topics.selectExpr("inline(arrays_zip(top_codes, code_weights))").groupBy("top_codes").sum()
+    assert [weight for _, weight in weights.collect()] == pytest.approx([2 / 300] * 300, rel=0.2)
+
+
 def test_topics_recover_the_activities(two_activities):
     mixes = defaultdict(list)
-    for row in find_topics(two_activities, n_topics=2, n_top_codes=3, iterations=10).collect():
+    for row in find_topics(two_activities, n_topics=2, n_top_codes=3).collect():
         mixes[row.segment_id].append((row.share, sorted(row.top_codes)))
     assert [sum(share for share, _ in mix) for mix in mixes.values()] == pytest.approx([1] * 81)
     assert all(max(mixes[n])[1] == sorted(TRADING if n % 2 else FIGHTING) for n in range(80))
