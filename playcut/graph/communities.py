@@ -7,6 +7,7 @@ does not pull the whole graph into a single community.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,9 @@ from playcut.operators.scan import overall, scan
 from playcut.operators.slicing import plan_slices
 from playcut.sources.scratch import checkpoint_with_totals, materialize
 
+# A smaller difference in modularity only shows that sums were added in another order.
+_ROUNDING = 1e-12
+
 log = logging.getLogger(__name__)
 
 
@@ -34,12 +38,20 @@ class _Level:
         )
         self.n_nodes, self.weight, self.modularity = totals
 
-    def regroup(self, sweeps: int) -> DataFrame:
-        """`(node, label)` after the nodes, which start alone, have moved for some sweeps."""
+    def regroup(self) -> tuple[DataFrame | None, _Level]:
+        """Let the nodes, which start alone, move for as long as that raises the modularity.
+
+        Returns the best `(node, label)` and the level that it collapses to, or None and this level if no move helps.
+        """
         members = self.nodes.selectExpr("node", "strength", "node AS label")
-        for sweep in range(sweeps):
-            members = materialize(self._move(members, sweep))
-        return members.select("node", "label")
+        labels, best = None, self
+        for sweep in count(step=2):
+            members = materialize(self._move(materialize(self._move(members, sweep)), sweep + 1))
+            merged = self.collapse(members.select("node", "label"))
+            if merged.modularity <= best.modularity + _ROUNDING:
+                break
+            labels, best = members.select("node", "label"), merged
+        return labels, best
 
     def collapse(self, labels: DataFrame) -> _Level:
         """The next level, in which each label is one node."""
@@ -69,21 +81,18 @@ class _Level:
         return everyone.agg(*named(choice=choice)).selectExpr("node", "strength", "coalesce(choice, label) AS label")
 
 
-def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.05) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """`(node, name, size)` of each node's community in `(a, b, weight)`, which is named after its smallest node.
 
-    Nodes move to better communities for `sweeps` sweeps; then each community becomes one node of a
-    smaller graph. That repeats until a level adds no more than the share `min_gain` to the modularity.
+    Nodes move to better communities until the modularity no longer rises; then each community becomes one node
+    of a smaller graph. That repeats until a level brings no rise either.
     """
     level = _Level(Links.both_ways(edges.selectExpr("a", "b", "double(weight) AS weight")))
     merges = [level.nodes.selectExpr("node", "node AS label")]
     while level.n_nodes > 1:
-        labels = level.regroup(sweeps)
-        merged = level.collapse(labels)
-        log.info("%d communities have modularity %.4f", merged.n_nodes, merged.modularity)
-        if merged.modularity > level.modularity:
-            merges.append(labels)
-        if merged.modularity - level.modularity <= min_gain * abs(merged.modularity):
+        labels, level = level.regroup()
+        if labels is None:
             break
-        level = merged
+        log.info("%d communities have modularity %.4f", level.n_nodes, level.modularity)
+        merges.append(labels)
     return name_groups(merges[1:] or merges)

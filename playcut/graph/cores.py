@@ -6,41 +6,40 @@ from pyspark.sql import DataFrame
 
 from playcut.functions.sql import named
 from playcut.graph.links import Links
+from playcut.operators.joins import Measured, measured
 from playcut.operators.scan import SO_FAR
-from playcut.sources.scratch import checkpoint_with_totals
-
-# Steps that run as one job, and so share one exchange of the links.
-STEPS_PER_JOB = 4
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """`(node, degree, core)`, exact.
 
     A node's degree bounds its core number. The bound drops to the greatest k such that k neighbours have
-    a bound of at least k. Bounds never rise, so they are final once their sum stays the same.
+    a bound of at least k. That can only happen after a neighbour's has dropped, so each step works on the links
+    of such nodes alone, and the bounds are final when none drops.
     """
     links = Links.both_ways(edges.select("a", "b"))
-    degrees = links.rows.groupBy("node").agg(*named(degree="count(*)"))
-    bounds, total, earlier_total = degrees.toDF("node", "core"), links.count, 0
-    while total != earlier_total:
-        for _ in range(STEPS_PER_JOB):
-            bounds = _lowered(links, bounds)
-        bounds, totals = checkpoint_with_totals(bounds, cores="sum(core)")
-        earlier_total, total = total, totals.cores
-    return degrees.join(bounds, "node").selectExpr("node", "degree", "int(core) AS core")
+    bounds = fallen = measured(links.rows.groupBy("node").agg(*named(degree="count(*)", core="count(*)")))
+    while fallen.n_rows:
+        stirred = measured(links.carrying(fallen).selectExpr("neighbour AS node").distinct())
+        lowered = _supported(links, stirred, bounds).join(bounds.join_side(), "node").where("supported < core")
+        fallen = measured(lowered.select("node", "supported"))
+        updated = bounds.rows.join(fallen.join_side(), "node", "left")
+        bounds = measured(updated.selectExpr("node", "degree", "coalesce(supported, core) AS core"))
+    return bounds.rows.selectExpr("node", "degree", "int(core) AS core")
 
 
-def _lowered(links: Links, bounds: DataFrame) -> DataFrame:
-    """The h-index of each node's neighbours' bounds, taken from their histogram.
+def _supported(links: Links, nodes: Measured, bounds: Measured) -> DataFrame:
+    """`(node, supported)`: the h-index of the bounds of some nodes' neighbours, taken from their histogram.
 
     A graph of m edges has fewer than 2 * sqrt(m) different bounds, which limits the window even for a hub.
     """
+    inward = links.carrying(nodes).selectExpr("neighbour AS node", "node AS neighbour")
     at_least = f"sum(n) OVER (PARTITION BY neighbour ORDER BY core DESC {SO_FAR})"
     return (
-        links.carrying(bounds)
+        links.attach(inward, bounds)
         .groupBy("neighbour", "core")
         .agg(*named(n="count(*)"))
         .selectExpr("neighbour AS node", f"least(core, {at_least}) AS supported")
         .groupBy("node")
-        .agg(*named(core="max(supported)"))
+        .agg(*named(supported="max(supported)"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from playcut.functions.sql import named
 from playcut.graph.links import Links
-from playcut.sources.scratch import checkpoint, checkpoint_with_totals
+from playcut.operators.joins import measured
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -16,14 +16,14 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     Of equally near sources the smallest is named. The search moves outward one ring at a time. In an
     undirected graph a ring only touches the rings next to it, so each step checks just the last two.
+    A small ring is broadcast, so the far ends of long chains cost no shuffle of the links.
     """
     links = Links.both_ways(edges.select("a", "b"))
-    rings = [checkpoint(sources.selectExpr("node", "0 AS hops", "node AS source"))]
-    while True:
-        reached = links.carrying(rings[-1]).selectExpr("neighbour AS node", "hops + 1 AS hops", "source")
+    ring = measured(sources.selectExpr("node", "0 AS hops", "node AS source"))
+    rings = [ring.rows]
+    while ring.n_rows:
+        reached = links.carrying(ring).selectExpr("neighbour AS node", "hops + 1 AS hops", "source")
         nearest = reduce(DataFrame.union, rings[-2:], reached).groupBy("node")
-        unseen = nearest.agg(*named(hops="min(hops)", source="min(source)")).where(f"hops = {len(rings)}")
-        ring, totals = checkpoint_with_totals(unseen, n="count(*)")
-        if not totals.n:
-            return reduce(DataFrame.union, rings)
-        rings.append(ring)
+        ring = measured(nearest.agg(*named(hops="min(hops)", source="min(source)")).where(f"hops = {len(rings)}"))
+        rings.append(ring.rows)
+    return reduce(DataFrame.union, rings)
