@@ -8,6 +8,7 @@ from playcut.functions.clock import HOUR_MS, period_start
 from playcut.functions.events import EVENT_DATE, FIELDS, field
 from playcut.functions.roles import SPECIAL_CODE_ERRORS, role_id
 from playcut.functions.sql import is_one_of, named
+from playcut.functions.text import fingerprint
 from playcut.operators.joins import look_up
 from playcut.operators.parsing import IS_VALID, LogParser
 from playcut.operators.scan import previous, scan
@@ -38,7 +39,7 @@ def rate_files(records: DataFrame) -> DataFrame:
         *("file_name", "line_id", "pos", "ts_ms"),
         f"if({IS_VALID}, NULL, line_id) AS invalid_line",
         f"pos = 0 AND {EVENT_DATE} < delivered_on AS is_late",
-        "if(pos = 0 AND ts_text IS NOT NULL, line, NULL) AS timed_line",
+        f"if(pos = 0 AND ts_text IS NOT NULL, {fingerprint('line')}, NULL) AS timed_line",
     )
     facts, slicing = sliced(facts, ["file_name"], ["line_id"])
     timed = facts.where("timed_line IS NOT NULL")

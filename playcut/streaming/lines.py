@@ -53,7 +53,8 @@ class DistinctLines(StreamJob):
         identity, instant = ["server_name", "line"], ["server_name", "ts_ms"]
         arrived, totals = checkpoint_with_totals(batch, dates="collect_set(log_date)")
         stored = self.lines.read().where(F.col("log_date").isin([*map(date.fromisoformat, totals.dates)]))
-        simultaneous = look_up(stored, arrived.select(instant).distinct(), instant, ["line"], "left_semi")
+        hashed = stored.selectExpr("*", "xxhash64(line) AS line_hash")
+        simultaneous = look_up(hashed, arrived.select(instant).distinct(), instant, ["line_hash"], "left_semi")
         unseen = arrived.dropDuplicates(identity).join(simultaneous, identity, "left_anti")
         self.lines.append(unseen.hint("rebalance", "log_date"), batch_id)
 
