@@ -12,7 +12,6 @@ from playcut.operators.slicing import Slicing
 from playcut.operators.team_play import annotate
 from playcut.plans.history import History, events_by_role
 from playcut.rules import DEFAULT_RULES, Rules
-from playcut.session import allow_small_splits
 from playcut.sources.lookup import positions_by_code
 from playcut.sources.segment_json import decode_segments, usable_segments
 from playcut.sources.tables import read_table
@@ -20,7 +19,6 @@ from playcut.sources.tables import read_table
 
 def log_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The raw log."""
-    allow_small_splits(spark)
     return read_table(spark, tables, "game_log")
 
 
