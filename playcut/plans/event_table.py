@@ -45,7 +45,7 @@ class EventTable:
             .where(f"_stored IS NULL OR _stored != {_CONTENT}")
             .selectExpr("*", "if(_stored IS NULL, 'inserted', 'updated') AS change")
         )
-        self.table.apply(changes.hint("rebalance", "event_date"))
+        self.table.apply(changes)
 
     def replace_lines(self, lines: DataFrame, events: DataFrame) -> None:
         """Make `events` the only events of the lines, given as a stored table of `line_id` and `ts_ms`."""

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playcut.functions.events import EVENT_COLUMNS, EVENT_ORDER, EVENT_SCHEMA, EVENT_TEXT
+from playcut.functions.events import EVENT_COLUMNS, EVENT_DATE, EVENT_SCHEMA, EVENT_TEXT
 from playcut.operators.joins import measured
 from playcut.operators.parsing import IS_VALID, LogParser
 from playcut.operators.rejects import REJECT_CLASS, REJECT_TEXT
-from playcut.operators.team_play import IS_MOVE, annotate
 from playcut.sources.versioned import NO_VERSION, AppendTable
 
 EVENTS_SINK = "events"
-SCHEMA = f"{EVENT_SCHEMA}, map_code string, is_enter boolean, record_text string, sink string"
+SCHEMA = f"{EVENT_SCHEMA}, record_text string, sink string, event_date date"
 
 _IS_EVENT = f"sink = '{EVENTS_SINK}'"
 
@@ -22,12 +21,12 @@ class RecordStore:
     """Parses deliveries of log lines and stores every record exactly once.
 
     Each sink, the events and every class of rejects, has its own folders, but one commit covers them all,
-    so they never disagree about what has arrived.
+    so they never disagree about what has arrived. The events are further divided by their date.
     """
 
     def __init__(self, spark: SparkSession, path: str, parser: LogParser) -> None:
         self.parser = parser
-        self.table = AppendTable(spark, path, SCHEMA, partition_by=["sink"])
+        self.table = AppendTable(spark, path, SCHEMA, partition_by=["sink", "event_date"])
 
     def add(self, lines: DataFrame, version: int | None = None) -> int:
         """Store the records of a delivery and return the version that includes them.
@@ -36,23 +35,19 @@ class RecordStore:
         skipped at no cost. Without a number, the lines are checked against those already stored.
         """
         fresh = self._not_stored(lines) if version is None else lines
-        records = annotate(self.parser.records(fresh), self.parser.rules).selectExpr(
+        records = self.parser.records(fresh).selectExpr(
             "* EXCEPT (params)",
             f"if({IS_VALID}, params, NULL) AS params",
             f"if({IS_VALID}, NULL, {REJECT_TEXT}) AS record_text",
             f"coalesce({REJECT_CLASS}, '{EVENTS_SINK}') AS sink",
+            f"if({IS_VALID}, {EVENT_DATE}, NULL) AS event_date",
         )
         self.table.append(records, version)
         return self.table.version() if version is None else version
 
     def events(self, after: int = NO_VERSION) -> DataFrame:
-        """The valid events: all, or those that came after a version."""
-        return self.table.read(after).where(_IS_EVENT).select(*EVENT_COLUMNS)
-
-    def moves(self, after: int = NO_VERSION, up_to: int | None = None) -> DataFrame:
-        """The enters and leaves of a range of versions, which are read without touching the parameters."""
-        moves = self.table.read(after, up_to).where(f"{_IS_EVENT} AND {IS_MOVE}")
-        return moves.select("role", *EVENT_ORDER, "map_code", "is_enter")
+        """The valid events with their `event_date`: all, or those that came after a version."""
+        return self.table.read(after).where(_IS_EVENT).select(*EVENT_COLUMNS, "event_date")
 
     def quarantine(self) -> DataFrame:
         """The rejected records among those of `read`."""

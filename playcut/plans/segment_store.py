@@ -6,7 +6,10 @@ shifts the scopes of everyone who was ever in it. An update follows that chain a
 1. find the maps whose status changed, and so the roles that are affected without having new events;
 2. pair the scopes of all affected roles as they were and as they are;
 3. find each role's earliest affected instant, from its new events and its changed scopes;
-4. cut that role again from the last stored segment that opens before this instant.
+4. have the `SegmentTable` cut that role again from the segment in which this instant falls.
+
+Events and segments of earlier dates stay unread. Scopes are paired by counting from a role's first visit, so the
+narrow tables of moves and of map counts are scanned whole.
 
 Every table is versioned by the delivery it reflects, and the segments are committed in one step. After a
 stop they are still the old ones, and the next update catches up from wherever each table is.
@@ -14,33 +17,30 @@ stop they are still the old ones, and the next update catches up from wherever e
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playcut.functions.events import EVENT_ORDER
-from playcut.functions.sql import named
+from playcut.functions.sql import is_one_of, named
 from playcut.functions.text import fingerprint
 from playcut.operators import team_play
 from playcut.operators.intervals import IS_SOUND
 from playcut.operators.joins import Measured, compare, look_up, measured
 from playcut.operators.parsing import LogParser
-from playcut.operators.slicing import sliced
+from playcut.operators.slicing import Slicing, sliced
 from playcut.plans.history import ROLE, History
 from playcut.plans.parsed_log import count_codes
 from playcut.plans.record_store import RecordStore
-from playcut.rules import KINDS, TEAM
+from playcut.plans.segment_table import SEGMENT_KEY, SegmentTable
 from playcut.session import run_together
 from playcut.sources.files import child
 from playcut.sources.scratch import checkpoint, scratch_scope
 from playcut.sources.versioned import NO_VERSION, AppendTable, MergeTable
 
-SEGMENT_KEY = ["kind", "role", "seg_no"]
-SCHEMA = "kind string, role string, seg_no bigint, mark string, seqs array<string>, start_ms bigint"
-
-# On rows joined with the resume points: the point for the row's kind of play.
-_RESUME_POINT = f"if(kind = '{TEAM}', team, personal)"
-_FIRST_NO = f"coalesce({_RESUME_POINT}.seg_no, 1)"
+_MOVE_SCHEMA = "role string, ts_ms bigint, line_id bigint, pos int, map_code string, is_enter boolean"
+_MAP = ["map_code"]
 
 
 class SegmentStore:
@@ -51,15 +51,23 @@ class SegmentStore:
         self.rules = parser.rules
         self.records = RecordStore(spark, child(path, "records"), parser)
         self.code_counts = AppendTable(spark, child(path, "code-counts"), "code string, n_events bigint")
-        self.segments = MergeTable(spark, child(path, "segments"), SCHEMA, SEGMENT_KEY)
+        self.moves = AppendTable(spark, child(path, "moves"), _MOVE_SCHEMA)
+        self.map_counts = MergeTable(spark, child(path, "map-counts"), "map_code string, n_enters bigint", _MAP)
+        self.segments = SegmentTable(spark, child(path, "segments"), self.rules)
 
     def load(self, lines: DataFrame, version: int | None = None) -> int:
         """Take in a delivery and return the version that includes it. Repeating one changes nothing."""
         version = self.records.add(lines, version)
         target = self.records.table.version()
-        steps = [(self._count_codes, self.code_counts.version()), (self._update_segments, self.segments.version())]
+
+        def catch_up(*steps: tuple[AppendTable | MergeTable, Callable[[int, int], None]]) -> None:
+            for table, step in steps:
+                if (reached := table.version()) < target:
+                    step(reached, target)
+
+        play = (self.moves, self._note_moves), (self.map_counts, self._count_maps), (self.segments.table, self._cut)
         with scratch_scope(self.spark):
-            run_together(self.spark, *(partial(step, reached, target) for step, reached in steps if reached < target))
+            run_together(self.spark, partial(catch_up, *play), partial(catch_up, (self.code_counts, self._count_codes)))
         return version
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -79,21 +87,33 @@ class SegmentStore:
     def _count_codes(self, reached: int, target: int) -> None:
         self.code_counts.append(count_codes(self.records.events(after=reached)), target)
 
-    def _update_segments(self, reached: int, target: int) -> None:
+    def _note_moves(self, reached: int, target: int) -> None:
+        arrived = self.records.events(after=reached).where(is_one_of("code", self.rules.move_codes))
+        self.moves.append(team_play.annotate(arrived, self.rules), target)
+
+    def _count_maps(self, reached: int, target: int) -> None:
+        entered = measured(self._enters_after(reached))
+        earlier = self.map_counts.read(pick=lambda stored: stored.join(entered.join_side(), _MAP, "left_semi"))
+        both = entered.rows.join(earlier, _MAP, "left")
+        change = "if(n_enters IS NULL, 'inserted', 'updated') AS change"
+        self.map_counts.apply(both.selectExpr("map_code", "coalesce(n_enters, 0) + n_new AS n_enters", change), target)
+
+    def _enters_after(self, version: int) -> DataFrame:
+        return self.moves.read(after=version).where("is_enter").groupBy("map_code").agg(*named(n_new="count(*)"))
+
+    def _cut(self, reached: int, target: int) -> None:
         if reached == NO_VERSION:
             history = History(self.records.events(), self.rules)
-            self.segments.replace(self.segments.read(), team_play.cut_play(history.split, history.slicing), target)
+            self.segments.fill(history.split, history.slicing, target)
             return
 
         roles, moves = self._touched_roles(reached)
         scopes = self._scopes_then_and_now(moves)
-        resume = self._resume_points(_affected_roles(roles.rows, scopes))
-        outdated = self._stored_for(resume, f"seg_no >= {_FIRST_NO}")
-        self.segments.replace(outdated, self._cut_from(resume, scopes.where("is_now")), target)
 
-    def _stored_for(self, roles: Measured, condition: str) -> DataFrame:
-        """The stored segments of some roles, with these roles' columns, that meet a condition."""
-        return self.segments.read(pick=lambda stored: look_up(stored, roles, ROLE, ["seg_no"]).where(condition))
+        def classify(events: DataFrame, slicing: Slicing) -> DataFrame:
+            return team_play.split_by_scopes(events, scopes.where("is_now"), slicing)
+
+        self.segments.update(_affected_roles(roles.rows, scopes), self.records.events(), classify, target)
 
     def _touched_roles(self, reached: int) -> tuple[Measured, DataFrame]:
         """The roles that what came after a version may affect, and their moves in present or former team maps.
@@ -101,20 +121,21 @@ class SegmentStore:
         The roles have `since_ms`, the time of their first new event if there is one. The moves have the
         flags `is_old`, `is_team` and `was_team`.
         """
-        old_moves = self.records.moves(up_to=reached).selectExpr("*", "true AS is_old")
-        moves = old_moves.union(self.records.moves(after=reached).selectExpr("*", "false AS is_old"))
+        old_moves = self.moves.read(up_to=reached).selectExpr("*", "true AS is_old")
+        moves = old_moves.union(self.moves.read(after=reached).selectExpr("*", "false AS is_old"))
         status = named(
-            is_team=team_play.is_team_size("count(*)", self.rules),
-            was_team=team_play.is_team_size("count_if(is_old)", self.rules),
+            is_team=team_play.is_team_size("n_enters", self.rules),
+            was_team=team_play.is_team_size("n_enters - coalesce(n_new, 0)", self.rules),
         )
-        maps = measured(moves.where("is_enter").groupBy("map_code").agg(*status).where("is_team OR was_team"))
+        counts = self.map_counts.read().join(self._enters_after(reached), _MAP, "left")
+        maps = measured(counts.select("map_code", *status).where("is_team OR was_team"))
 
-        bystanders = look_up(moves, maps.rows.where("is_team != was_team"), ["map_code"], ["line_id"], "left_semi")
+        bystanders = look_up(moves, maps.rows.where("is_team != was_team"), _MAP, ["line_id"], "left_semi")
         arrivals = self.records.events(after=reached).select("role", "ts_ms")
         sightings = arrivals.unionByName(bystanders.select("role"), allowMissingColumns=True)
         roles = measured(sightings.groupBy("role").agg(*named(since_ms="min(ts_ms)")))
         their_moves = look_up(moves, roles, ROLE, ["line_id"], "left_semi")
-        return roles, look_up(their_moves, maps, ["map_code"], ["line_id"])
+        return roles, look_up(their_moves, maps, _MAP, ["line_id"])
 
     def _scopes_then_and_now(self, moves: DataFrame) -> DataFrame:
         """The distinct scopes that hold any time, with the flags `is_now` and `was_then`."""
@@ -125,33 +146,8 @@ class SegmentStore:
         presence = named(is_now="bool_or(is_now)", was_then="bool_or(NOT is_now)")
         return checkpoint(both.groupBy("role", "start_ms", "end_ms").agg(*presence))
 
-    def _resume_points(self, affected: Measured) -> Measured:
-        """Per affected role, a column for each kind: the `seg_no` and `start_ms` from which to cut again, if any.
-
-        That is the last segment whose marker is sure to stand, or the first of several in the same instant.
-        """
-        standing = self._stored_for(affected, "start_ms < since_ms")
-        point = "max_by(struct(seg_no, start_ms), struct(start_ms, -seg_no))"
-        points = {kind: f"{point} FILTER (WHERE kind = '{kind}')" for kind in KINDS}
-        per_role = standing.unionByName(affected.rows, allowMissingColumns=True).groupBy("role", "first_scope_ms")
-        return measured(per_role.agg(*named(**points)))
-
-    def _cut_from(self, resume: Measured, scopes: DataFrame) -> DataFrame:
-        """Cut the affected roles from their resume points on; their earlier events are not shuffled."""
-        may_be_personal = "personal IS NULL OR ts_ms >= personal.start_ms"
-        may_be_team = "ts_ms >= coalesce(team.start_ms, first_scope_ms)"
-        events = look_up(self.records.events(), resume, ROLE, ["line_id"]).where(f"{may_be_personal} OR {may_be_team}")
-        events, slicing = sliced(events.drop("first_scope_ms"), ROLE, EVENT_ORDER)
-
-        split = team_play.split_by_scopes(team_play.annotate(events, self.rules), scopes, slicing)
-        unsettled = split.where(f"coalesce(ts_ms >= {_RESUME_POINT}.start_ms, true)")
-        recut = team_play.cut_play(unsettled.selectExpr("*", f"{_FIRST_NO} AS first_no"), slicing, keep=["first_no"])
-        return recut.selectExpr("* EXCEPT (seg_no)", "seg_no + first_no - 1 AS seg_no")
-
 
 def _affected_roles(touched: DataFrame, scopes: DataFrame) -> Measured:
-    """`(role, since_ms, first_scope_ms)`. Before `since_ms` a role's events and their kinds are as they were."""
-    shifts = scopes.selectExpr("role", "if(is_now != was_then, start_ms, NULL) AS since_ms", "start_ms")
-    instants = shifts.unionByName(touched, allowMissingColumns=True).groupBy("role")
-    affected = instants.agg(*named(since_ms="min(since_ms)", first_scope_ms="min(start_ms)"))
-    return measured(affected.where("since_ms IS NOT NULL"))
+    """`(role, since_ms)`. Before that instant a role's events and their kinds are as they were."""
+    instants = scopes.where("is_now != was_then").selectExpr("role", "start_ms AS since_ms").union(touched)
+    return measured(instants.groupBy("role").agg(*named(since_ms="min(since_ms)")).where("since_ms IS NOT NULL"))

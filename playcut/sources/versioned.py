@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playcut.functions.clock import utc_date
 from playcut.operators.joins import compare, measured
 from playcut.sources.files import child, is_complete, marked_writer, names_in
 
@@ -27,6 +28,15 @@ COMPACT_AT_COMMITS = 32
 _COMMIT_NAME = re.compile(r"commit=(?P<version>\d+)-[0-9a-f]+(?P<snapshot>-all)?")
 
 
+def from_earliest(date_column: str, rows: DataFrame, instant_ms: str) -> str:
+    """The condition that a date is that of the earliest instant among the rows, or later.
+
+    It holds the date as a literal, so that a table divided by the column skips its earlier folders.
+    """
+    earliest = rows.selectExpr(utc_date(f"min({instant_ms})")).first()[0]
+    return f"{date_column} >= DATE '{earliest}'" if earliest else "false"
+
+
 class _Commit(NamedTuple):
     version: int
     is_snapshot: bool
@@ -98,17 +108,21 @@ class MergeTable(_VersionedTable):
         self.key = list(key)
         self._stored_schema = f"{schema}, change string"
 
-    def read(self, as_of: int | None = None, pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(
+        self, as_of: int | None = None, folders: str = "true", pick: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The rows now, or as they were at a version. Later commits don't affect the returned frame.
 
         Outdated rows are removed by a join with the keys that were updated or deleted since. `pick` may filter
         the rows or add columns to them before that, so that a small part of the table costs only a small join.
+        `folders` is a condition on partition columns that are part of the key; no other folder is opened.
         """
         commits = list(self._newest_first(up_to=as_of))
-        rows = self._scan(commits).where("change != 'deleted'").select(*self.columns, "commit")
+        rows = self._scan(commits).where(f"({folders}) AND change != 'deleted'").select(*self.columns, "commit")
         rows = pick(rows) if pick else rows
         if len(commits) > 1:
-            superseding = self._scan(commits[:-1]).where("change != 'inserted'").select(*self.key, "commit")
+            later = self._scan(commits[:-1]).where(folders)
+            superseding = later.where("change != 'inserted'").select(*self.key, "commit")
             is_outdated = " AND ".join([*(f"r.{name} = s.{name}" for name in self.key), "r.commit < s.commit"])
             rows = rows.alias("r").join(measured(superseding).join_side().alias("s"), F.expr(is_outdated), "left_anti")
         return rows.drop("commit")
@@ -138,6 +152,10 @@ class MergeTable(_VersionedTable):
         if (version := self.version()) != NO_VERSION:
             self._write(self.read().selectExpr("*", "'inserted' AS change"), version, "-all")
 
+    def _write(self, rows: DataFrame, version: int, suffix: str = "") -> None:
+        # Changes come out of joins on the key, so without this every task would write to every folder.
+        super()._write(rows.hint("rebalance", *self._partition_by) if self._partition_by else rows, version, suffix)
+
     def _commit(self, rows: DataFrame, version: int | None) -> None:
         super()._commit(rows, version)
         if len(list(self._newest_first())) >= COMPACT_AT_COMMITS:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playcut.functions.clock import HOUR_MS, SESSION_GAP_MS, period_start
+from playcut.functions.clock import HOUR_MS, SESSION_GAP_MS, period_start, utc_date
+from playcut.functions.events import EVENT_DATE
 from playcut.functions.sql import named
 from playcut.operators.intervals import merge_intervals
 from playcut.operators.joins import look_up
@@ -14,7 +15,7 @@ from playcut.operators.slicing import sliced
 from playcut.operators.team_play import annotate
 from playcut.sources.files import child
 from playcut.sources.scratch import checkpoint
-from playcut.sources.versioned import AppendTable, MergeTable
+from playcut.sources.versioned import AppendTable, MergeTable, from_earliest
 from playcut.streaming.job import StreamJob
 
 _VISITOR = ["role", "map_code"]
@@ -31,14 +32,16 @@ class MapVisits(StreamJob):
         self.parser = parser
         self.max_stay_ms = max_stay_ms
         move = "line_id bigint, pos int, role string, map_code string"
-        self.moves = AppendTable(spark, child(path, "moves"), f"{move}, ts_ms bigint, is_enter boolean")
+        dated_move = f"{move}, ts_ms bigint, is_enter boolean, event_date date"
+        self.moves = AppendTable(spark, child(path, "moves"), dated_move, partition_by=["event_date"])
         self.visits = MergeTable(
             spark, child(path, "visits"), f"{move}, enter_ms bigint, leave_ms bigint", key=["line_id", "pos"]
         )
 
     def transform(self, lines: DataFrame) -> DataFrame:
         rules = self.parser.rules
-        return annotate(self.parser.events(lines, rules.move_codes), rules).select(*self.moves.columns)
+        moves = annotate(self.parser.events(lines, rules.move_codes), rules)
+        return moves.selectExpr("*", f"{EVENT_DATE} AS event_date").select(*self.moves.columns)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.moves.append(batch, batch_id)
@@ -46,8 +49,9 @@ class MapVisits(StreamJob):
 
         # New moves can change the enters from one stay before them on, whose leaves reach one stay further.
         arrived = self.moves.read(after=batch_id - 1).groupBy(*_VISITOR)
-        spans = arrived.agg(*named(from_ms=f"min(ts_ms) - {stay:d}", to_ms="max(ts_ms)"))
-        theirs = look_up(self.moves.read(), spans, _VISITOR, ["line_id"])
+        spans = measured(arrived.agg(*named(from_ms=f"min(ts_ms) - {stay:d}", to_ms="max(ts_ms)")))
+        recent = self.moves.read().where(from_earliest("event_date", spans.rows, "from_ms"))
+        theirs = look_up(recent, spans, _VISITOR, ["line_id"])
         nearby = theirs.where(f"ts_ms >= from_ms AND ts_ms <= to_ms + {stay:d}").selectExpr("*", "-ts_ms AS backwards")
 
         nearby, latest_first = sliced(nearby, _VISITOR, ["backwards", "is_enter", "line_id", "pos"])
@@ -66,6 +70,7 @@ class PlaySessions(StreamJob):
 
     Only the sessions are stored, not their events. Events in one period of that length are sure to share
     a session, so a batch is reduced to such fragments first and these are merged with nearby sessions.
+    Sessions are divided by the date on which they end, and those that ended before the batch are not read.
     """
 
     def __init__(self, spark: SparkSession, path: str, parser: LogParser, max_gap_ms: int = SESSION_GAP_MS) -> None:
@@ -73,7 +78,8 @@ class PlaySessions(StreamJob):
         self.parser = parser
         self.max_gap_ms = max_gap_ms
         schema = "role string, start_ms bigint, end_ms bigint, n_events bigint, n_upgrades bigint, n_enters bigint"
-        self.sessions = MergeTable(spark, child(path, "sessions"), schema, key=["role", "start_ms"])
+        key = ["role", "start_ms", "end_date"]
+        self.sessions = MergeTable(spark, child(path, "sessions"), f"{schema}, end_date date", key, ["end_date"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return self.parser.events(lines).select("role", "ts_ms", "code")
@@ -88,11 +94,12 @@ class PlaySessions(StreamJob):
         periods = batch.groupBy("role", *named(period=period_start("ts_ms", gap)))
         fragments = checkpoint(periods.agg(*named(start_ms="min(ts_ms)", end_ms="max(ts_ms)", **counts)).drop("period"))
 
-        reach = fragments.groupBy("role").agg(*named(from_ms=f"min(start_ms) - {gap:d}"))
-        theirs = self.sessions.read(pick=lambda stored: look_up(stored, reach, ["role"], ["start_ms"]))
+        reach = measured(fragments.groupBy("role").agg(*named(from_ms=f"min(start_ms) - {gap:d}")))
+        folders = from_earliest("end_date", reach.rows, "from_ms")
+        theirs = self.sessions.read(folders=folders, pick=lambda stored: look_up(stored, reach, ["role"], ["start_ms"]))
         nearby = theirs.where("end_ms >= from_ms").drop("from_ms")
-        merged = merge_intervals(nearby.unionByName(fragments), ["role"], list(counts), gap)
-        self.sessions.replace(nearby, merged, batch_id)
+        merged = merge_intervals(nearby.drop("end_date").unionByName(fragments), ["role"], list(counts), gap)
+        self.sessions.replace(nearby, merged.selectExpr("*", f"{utc_date('end_ms')} AS end_date"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("end_date")

@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playcut.functions.events import EVENT_ORDER, EVENT_SCHEMA, EVENT_TEXT
+from playcut.functions.events import EVENT_DATE, EVENT_SCHEMA
 from playcut.functions.sql import named
-from playcut.operators.joins import look_up, measured
+from playcut.operators.joins import measured
 from playcut.operators.parsing import LogParser
-from playcut.operators.scan import following, scan
-from playcut.operators.segmentation import cut_at_markers
-from playcut.operators.slicing import sliced
-from playcut.operators.team_play import annotate
-from playcut.plans.history import ROLE
+from playcut.operators.slicing import Slicing
 from playcut.plans.segment_store import SegmentStore
+from playcut.plans.segment_table import SegmentTable
 from playcut.sources.files import child
-from playcut.sources.versioned import AppendTable, MergeTable
+from playcut.sources.versioned import AppendTable
 from playcut.streaming.job import StreamJob
 
 
@@ -36,37 +33,26 @@ class ContinuousSegmentation(StreamJob):
 class GradeSegments(StreamJob):
     """Stores a grade's segment, team play included, as soon as the role's next grade arrives.
 
-    New events can fill or split a segment but never remove its marker, so upserts are enough. A role is
-    cut again from its last stored segment that opens before its earliest new event.
+    Late events fill or split the stored segments; see `SegmentTable`.
     """
 
     def __init__(self, spark: SparkSession, path: str, parser: LogParser) -> None:
         super().__init__(spark, path)
         self.parser = parser
-        self.events = AppendTable(spark, child(path, "events"), EVENT_SCHEMA)
-        schema = "line_id bigint, pos int, role string, ts_ms bigint, mark string, end_ms bigint, seqs array<string>"
-        self.segments = MergeTable(spark, child(path, "segments"), schema, key=["line_id", "pos"])
+        self.events = AppendTable(spark, child(path, "events"), f"{EVENT_SCHEMA}, event_date date", ["event_date"])
+        self.segments = SegmentTable(spark, child(path, "segments"), parser.rules)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return self.parser.events(lines)
+        return self.parser.events(lines).selectExpr("*", f"{EVENT_DATE} AS event_date")
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.events.append(batch, batch_id)
-        unsettled, slicing = sliced(self._unsettled_events(self.events.read(after=batch_id - 1)), ROLE, EVENT_ORDER)
-        events = annotate(unsettled, self.parser.rules)
-        events = scan(events, slicing, end_ms=following("if(starts_grade, ts_ms, NULL)"))
-        mark = "struct(grade, end_ms)"
-        segments = cut_at_markers(events, slicing, is_marker="starts_grade", mark=mark, item=EVENT_TEXT)
-        columns = ["role", "opens_at.*", "mark.grade AS mark", "mark.end_ms", "items AS seqs"]
-        self.segments.upsert(segments.selectExpr(*columns), batch_id)
+        affected = self.events.read(after=batch_id - 1).groupBy("role").agg(*named(since_ms="min(ts_ms)"))
+        self.segments.update(measured(affected), self.events.read(), _by_grade, batch_id)
 
     def result(self) -> DataFrame:
-        return self.segments.read().drop("ts_ms")
-
-    def _unsettled_events(self, arrived: DataFrame) -> DataFrame:
-        affected = measured(arrived.groupBy("role").agg(*named(since_ms="min(ts_ms)")))
-        theirs = self.segments.read(pick=lambda stored: look_up(stored, affected, ROLE, ["line_id"]))
-        standing = theirs.where("ts_ms < since_ms")
-        per_role = standing.unionByName(affected.rows, allowMissingColumns=True).groupBy("role")
-        events = look_up(self.events.read(), per_role.agg(*named(resume_ms="max(ts_ms)")), ROLE, ["line_id"])
-        return events.where("resume_ms IS NULL OR ts_ms >= resume_ms").drop("resume_ms")
+        return self.segments.read().select("opens_at.line_id", "opens_at.pos", "role", "mark", "end_ms", "seqs")
+
+
+def _by_grade(events: DataFrame, _: Slicing) -> DataFrame:
+    return events.selectExpr("*", "'grade' AS kind", "starts_grade AS is_marker", "grade AS mark")

@@ -89,7 +89,7 @@ def test_a_crowd_changes_the_segments_of_an_absent_role_even_across_a_stop(spark
     def stop(*_):
         raise InterruptedError
 
-    monkeypatch.setattr(store.segments, "replace", stop)
+    monkeypatch.setattr(store.segments.table, "replace", stop)
     with pytest.raises(InterruptedError):
         store.load(crowd)
     resumed = SegmentStore(spark, str(tmp_path), parser)
@@ -99,3 +99,12 @@ def test_a_crowd_changes_the_segments_of_an_absent_role_even_across_a_stop(spark
     expected = [("personal", A, 1, "updated", "2", 5), ("team", A, 1, "deleted", None, None)]
     assert bag(resumed.changes_since(first)) == bag(expected)
     assert dict(resumed.code_counter().collect()) == {made_up.UPGRADE: 2, made_up.ENTER: 7, made_up.LEAVE: 2}
+    assert dict(resumed.map_counts.read().collect()) == {"m": 7}
+
+
+def test_a_delivery_rewrites_the_counts_of_its_own_maps_only(spark, parser, tmp_path):
+    store = SegmentStore(spark, str(tmp_path), parser)
+    store.load(log_frame(spark, [enter(0, A, "settled"), enter(1, A, "again")]))
+    store.load(log_frame(spark, [enter(2, B, "again"), enter(3, B, "new")], first_id=2))
+    changes = spark.read.parquet(str(next(tmp_path.glob("map-counts/commit=0000000001-*"))))
+    assert bag(changes) == bag([("again", 2, "updated"), ("new", 1, "inserted")])

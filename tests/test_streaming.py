@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import pytest
 
+from playcut import LogParser, Rules
 from playcut.functions.clock import HOUR_MS, SESSION_GAP_MS
 from playcut.streaming import lines, presence, segments, totals
 from playcut.streaming.job import read_arrivals
@@ -115,3 +116,34 @@ def test_the_continuous_job_equals_the_batch_rules(streamed, parser):
     assert bag(job.result()) == bag(plain_model.segments(LINES))
     assert dict(job.store.code_counter().collect()) == Counter(event.code for event in EVENTS)
     assert job.store.records.quarantine().count() == len(RECORDS) - len(EVENTS)
+
+
+def day_of_play(day, role="3000001"):
+    start, place = day * 86_400 + 40_000, f"run{day}"
+    moves = [move(start + n, role, place) for n, move in enumerate([made_up.enter, made_up.leave] * 2, 1)]
+    # The second role never gains another grade, so its one open segment reaches back to the first day.
+    veteran = made_up.chat(start, "3000002") if day else made_up.upgrade(start, "3000002", 60)
+    return [made_up.upgrade(start, role, day + 2), *moves, veteran]
+
+
+@pytest.mark.parametrize(
+    "job_type", [segments.ContinuousSegmentation, segments.GradeSegments, presence.MapVisits, presence.PlaySessions]
+)
+def test_a_new_day_does_not_open_the_files_of_a_settled_one(spark, lookup, tmp_path, job_type):
+    def deliver(name, delivery, first_id=0):
+        made_up.log_frame(spark, delivery, first_id).write.mode("append").parquet(str(tmp_path / f"{name}-arrivals"))
+        job = job_type(spark, str(tmp_path / name), LogParser(lookup, Rules(corrected_pairing=True)))
+        job.catch_up(read_arrivals(spark, str(tmp_path / f"{name}-arrivals")))
+        return job
+
+    earlier, new = day_of_play(0) + day_of_play(1), day_of_play(2) + day_of_play(2, role="3000003")
+    deliver("stepwise", earlier)
+    settled = {path: path.read_bytes() for path in tmp_path.glob("stepwise/**/*_date=2016-03-01/part-*")}
+    assert settled
+    # Made-up damage, so that any read of these files fails.
+    for path in settled:
+        path.write_bytes(b"not Parquet")
+    job = deliver("stepwise", new, len(earlier))
+    for path, content in settled.items():
+        path.write_bytes(content)
+    assert bag(job.result()) == bag(deliver("at-once", earlier + new).result())
