@@ -24,6 +24,42 @@ def code_shares(sequences: DataFrame) -> DataFrame:
     return counted.selectExpr("* EXCEPT (codes)", "n_events / size(codes) AS share")
 
 
+def drift(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Per kind and mark, how far the mix of codes in current segments has moved from that in earlier ones.
+
+    `divergence` is that of Jensen and Shannon, from 0 to 1 bit. `top_code` is the code whose share has changed
+    most, by `top_change`; of equals the smallest. These three are null unless both sides have segments.
+    """
+    then, now = (rows.select("kind", "mark", "codes") for rows in (earlier, current))
+    both = then.selectExpr("*", "false AS is_current").union(now.selectExpr("*", "true"))
+    counts = named(
+        before="count_if(NOT is_current)",
+        after="count_if(is_current)",
+        n_earlier="count_if(place = 0 AND NOT is_current)",
+        n_current="count_if(place = 0 AND is_current)",
+    )
+    # The number of codes bounds these windows.
+    totals = (f"sum({side}) OVER (PARTITION BY kind, mark) AS all_{side}" for side in ("before", "after"))
+    bits = " + ".join(f"if({share} = 0, 0, {share} * log2(2 * {share} / (p + q)))" for share in "pq")
+    exact_gap = "abs(cast(after AS decimal(19)) * all_before - cast(before AS decimal(19)) * all_after)"
+    findings = named(
+        n_earlier="sum(n_earlier)",
+        n_current="sum(n_current)",
+        divergence=f"sum({bits}) / 2",
+        top=f"min(struct(-{exact_gap}, code, q - p AS change)) FILTER (WHERE p + q IS NOT NULL)",
+    )
+    return (
+        both.selectExpr("*", "posexplode(codes) AS (place, code)")
+        .groupBy("kind", "mark", "code")
+        .agg(*counts)
+        .selectExpr("*", *totals)
+        .selectExpr("*", "try_divide(before, all_before) AS p", "try_divide(after, all_after) AS q")
+        .groupBy("kind", "mark")
+        .agg(*findings)
+        .selectExpr("* EXCEPT (top)", "top.code AS top_code", "top.change AS top_change")
+    )
+
+
 def code_weights(sequences: DataFrame) -> DataFrame:
     """Per segment and code: its count, its share, and its TF-IDF weight among the segments of that kind."""
     sequences = checkpoint(sequences.select("segment_id", "kind", "codes"))

@@ -1,6 +1,6 @@
 """Finding segments that another role played almost identically: exactly, but without comparing all pairs.
 
-Similarity is the Jaccard index of two segments' sets of code trigrams. The search narrows in three ways:
+Similarity is the Jaccard index of two segments' sets of code trigrams. The search narrows in four ways:
 
 1. A role's segments with the same set are searched for once, as one variant.
 2. Two similar sets must share one of their rarest trigrams, and early enough to leave room for the rest of
@@ -9,10 +9,14 @@ Similarity is the Jaccard index of two segments' sets of code trigrams. The sear
 3. A variant needs just one match. It is compared with a few members of each of its buckets, then with ever
    more, and leaves the search at its first match. A bucket of a million runs of one script is thus settled
    with a few comparisons each, and yet no member is ruled out unseen.
+4. There are only so many codes, so buckets fill up as the segments grow in number. Before a variant without
+   a match is compared with all members, the bucket is divided by the next trigram that they share, and again,
+   for as long as that at least halves the pairs in it.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from functools import reduce
 
@@ -21,15 +25,22 @@ from pyspark.sql import DataFrame
 from playcut.functions.sequences import ngrams
 from playcut.functions.sql import computed_once, named
 from playcut.functions.text import fingerprint
-from playcut.operators.joins import look_up
+from playcut.operators.joins import look_up, measured
 from playcut.operators.slicing import Slicing, sliced
-from playcut.sources.scratch import checkpoint, checkpoint_with_totals, materialize
+from playcut.sources.scratch import checkpoint, materialize
 
 # How many members of a bucket are tried first, and by what factor each further step adds to them.
 FIRST_TRIED = 4
 WIDENING = 64
+# Dividing a bucket is tried if it takes no more rows than this for each pair that it may save.
+ROWS_PER_PAIR = 8
 
-_BUCKET = ["kind", "mark", "trigram"]
+_BUCKET = ["bucket"]
+# A variant's place in a bucket. It has `room` for so many shared trigrams, of which it has `needed` so many. The
+# `rest` are its next rarest trigrams, one of which a match in this bucket must have too.
+_MEMBER = ["bucket", "id", "role", "size", "room", "needed", "rest", "is_seeking"]
+_N_CHOICES = "int(room - needed + 1)"
+_N_PAIRS = "count_if(is_seeking) * (count(*) - 1D)"
 
 
 def find_similar(sequences: DataFrame, threshold: float = 0.7, min_trigrams: int = 5) -> DataFrame:
@@ -44,44 +55,85 @@ def find_similar(sequences: DataFrame, threshold: float = 0.7, min_trigrams: int
     )
     alike = segments.groupBy("content", "kind", "mark", "role", "trigrams")
     variants = materialize(alike.agg(*named(id="min(segment_id)")))
-    matched = look_up(segments, _search(variants, threshold), ["content"], ["segment_id"])
+    matched = look_up(segments, _search(variants, threshold, min_trigrams), ["content"], ["segment_id"])
     return matched.select("segment_id", "match_id", "similarity")
 
 
-def _search(variants: DataFrame, threshold: float) -> DataFrame:
+def _search(variants: DataFrame, threshold: float, min_trigrams: int) -> DataFrame:
     """`(id, content, match_id, similarity)` for the variants that have a match."""
-    members, slicing = sliced(_bucketed(variants, threshold), _BUCKET, ["size", "role", "id"])
-    found: list[DataFrame] = []
-    searching, tried, wider = members, 0, FIRST_TRIED
-    while True:
+    ratio = Fraction(str(threshold)).limit_denominator()
+    surely_shared = math.ceil(ratio * max(min_trigrams, 1))
+    members, slicing = _with_lots(_divided(_rare_first(variants, ratio, surely_shared)), ratio)
+    candidates = _pair_up(members, members.where(f"lot < {FIRST_TRIED}"), slicing)
+    found = [materialize(_best_matches(candidates, variants, threshold))]
+
+    untried = members.where(f"n_holders > {FIRST_TRIED}").join(found[0], "id", "left")
+    untried = untried.selectExpr("* EXCEPT (is_seeking)", "match_id IS NULL AS is_seeking")
+    members, slicing = _with_lots(_sharpened(untried, surely_shared - 1), ratio)
+    searching, tried, wider = members.where("is_seeking"), 0, FIRST_TRIED
+    while not searching.isEmpty():
         candidates = _pair_up(searching, members.where(f"lot >= {tried} AND lot < {wider}"), slicing)
         found.append(materialize(_best_matches(candidates, variants, threshold)))
-        unmatched = searching.where(f"n_holders > {wider}").join(found[-1], "id", "left_anti")
-        searching, left = checkpoint_with_totals(unmatched, n="count(*)")
-        if not left.n:
-            return reduce(DataFrame.union, found)
+        searching = checkpoint(searching.where(f"n_holders > {wider}").join(found[-1], "id", "left_anti"))
         tried, wider = wider, wider * WIDENING
+    return reduce(DataFrame.union, found)
 
 
-def _bucketed(variants: DataFrame, threshold: float) -> DataFrame:
-    """One row for each of a variant's rarest trigrams, with the variant's `size`, `largest` and a `lot`.
+def _rare_first(variants: DataFrame, ratio: Fraction, n_divisions: int) -> DataFrame:
+    """Every variant as a member of the one bucket of its kind and mark, with enough trigrams for all divisions."""
+    held = variants.selectExpr("id", "role", "xxhash64(kind, mark) AS bucket", "explode(trigrams) AS trigram")
+    rarity = held.groupBy("bucket", "trigram").agg(*named(n_holders="count(*)"))
+    in_order = "sort_array(collect_list(struct(n_holders, xxhash64(trigram) AS trigram))).trigram"
+    needed = f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}"
+    return (
+        look_up(held, rarity, ["bucket", "trigram"], ["id"])
+        .groupBy("bucket", "id", "role")
+        .agg(*named(size="count(*)", trigrams=in_order))
+        .selectExpr("*", "size AS room", f"{needed} AS needed", "true AS is_seeking")
+        .selectExpr("* EXCEPT (trigrams)", f"slice(trigrams, 1, {_N_CHOICES} + {n_divisions - 1}) AS rest")
+    )
+
+
+def _divided(members: DataFrame) -> DataFrame:
+    """Each member in one smaller bucket for every trigram that may be the next rarest it shares with a match."""
+    choices = members.selectExpr("*", f"posexplode(slice(rest, 1, {_N_CHOICES})) AS (n_skipped, trigram)")
+    return choices.selectExpr(
+        "* EXCEPT (bucket, room, rest, n_skipped, trigram)",
+        "xxhash64(bucket, trigram) AS bucket",
+        "room - n_skipped AS room",
+        "slice(rest, n_skipped + 2, size(rest)) AS rest",
+    )
 
-    `largest` is the most trigrams that a match can have if this is the rarest one they share. `lot` is a
-    pseudo-random number below `n_holders`, so about k holders of a trigram have one below k.
+
+def _sharpened(members: DataFrame, n_divisions: int) -> DataFrame:
+    """The members of the buckets in which someone still seeks, divided up to so many times where that pays."""
+    final = []
+    for _ in range(n_divisions):
+        members = checkpoint(members.select(*_MEMBER))
+        loads = members.groupBy("bucket").agg(*named(n_pairs=_N_PAIRS, n_rows=f"sum({_N_CHOICES})"))
+        busy = look_up(members, loads.where("n_pairs > 0"), _BUCKET, ["id"]).selectExpr("*", "bucket AS parent")
+        parts = _divided(busy.where(f"n_rows <= {ROWS_PER_PAIR} * n_pairs"))
+        per_part = parts.groupBy("parent", "n_pairs", "bucket").agg(*named(n_left=_N_PAIRS))
+        per_parent = per_part.groupBy("parent", "n_pairs").agg(*named(n_left="sum(n_left)"))
+        paying = measured(per_parent.where("2 * n_left <= n_pairs").select("parent"))
+        final.append(look_up(busy, paying, ["parent"], ["id"], "left_anti"))
+        members = look_up(parts, paying, ["parent"], ["id"], "left_semi")
+    return reduce(DataFrame.union, (rows.select(*_MEMBER) for rows in [*final, members]))
+
+
+def _with_lots(members: DataFrame, ratio: Fraction) -> tuple[DataFrame, Slicing]:
+    """Store the members of buckets with several, each with `largest` and a `lot`.
+
+    `largest` is the most trigrams that a match in this bucket can have. `lot` is a pseudo-random number below
+    `n_holders`, so about k members of a bucket have one below k.
     """
-    shared, either = Fraction(str(threshold)).limit_denominator().as_integer_ratio()
-    held = variants.selectExpr("id", "role", "kind", "mark", "size(trigrams) AS size", "explode(trigrams) AS trigram")
-    rarity = held.groupBy(*_BUCKET).agg(*named(n_holders="count(*)"))
-    return (
-        look_up(held, rarity, _BUCKET, ["id"])
-        .selectExpr("*", "size + 1L - row_number() OVER (PARTITION BY id ORDER BY n_holders, trigram) AS room")
-        .where(f"room * {either} >= size * {shared}L")
-        .selectExpr(
-            "* EXCEPT (room)",
-            f"room * {shared + either} DIV {shared} - size AS largest",
-            "pmod(xxhash64(trigram, id), n_holders) AS lot",
-        )
+    sizes = members.groupBy("bucket").agg(*named(n_holders="count(*)")).where("n_holders > 1")
+    drawn = look_up(members, sizes, _BUCKET, ["id"]).selectExpr(
+        "*",
+        f"room * {ratio.numerator + ratio.denominator} DIV {ratio.numerator} - size AS largest",
+        "pmod(xxhash64(bucket, id), n_holders) AS lot",
     )
+    return sliced(drawn, _BUCKET, ["size", "role", "id"])
 
 
 def _pair_up(searching: DataFrame, admitted: DataFrame, slicing: Slicing) -> DataFrame:
@@ -103,8 +155,8 @@ def _best_matches(candidates: DataFrame, variants: DataFrame, threshold: float)
     """Verify the candidates. One member may be proposed to very many variants, so that join is salted."""
     candidates, slicing = sliced(candidates.distinct(), ["match_id"], ["id"])
     return (
-        slicing.join(candidates, variants.selectExpr("id AS match_id", "trigrams AS theirs"))
-        .join(variants, "id")
+        slicing.join(candidates, variants.selectExpr("id AS match_id", "kind", "mark", "trigrams AS theirs"))
+        .join(variants, ["id", "kind", "mark"])
         .selectExpr("*", "size(array_intersect(trigrams, theirs)) AS shared")
         .selectExpr("*", "shared / (size(trigrams) + size(theirs) - shared) AS similarity")
         .groupBy("id", "content")

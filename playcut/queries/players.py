@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from playcut.analytics import activity, progress, roles
+from playcut.analytics.repeats import find_self_repeats
 from playcut.functions.clock import SECOND_MS
 from playcut.models.role_scores import score_bots, score_churn
 from playcut.operators.team_play import time_markers
@@ -31,6 +32,12 @@ def role_features(spark: SparkSession, tables: str) -> DataFrame:
     return roles.describe_roles(inputs.history(spark, tables))
 
 
+def role_self_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Each role's longest recurring run of events and its share of repeated play, which expose lone scripts."""
+    events, slicing = inputs.ordered_events(spark, tables)
+    return find_self_repeats(roles.codes_in_order(events, slicing), slicing)
+
+
 def role_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """One bot label per labelled role, with the number of segments it offers for training."""
     counts = inputs.history(spark, tables).segment_counts()

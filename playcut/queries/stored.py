@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playcut.analytics import sequences, stored
 from playcut.analytics.patterns import frequent_patterns
 from playcut.analytics.similarity import find_similar
+from playcut.functions.sequences import event_code
 from playcut.models.embeddings import embed_codes
 from playcut.models.next_code import predict_next_codes
 from playcut.models.play_styles import cluster_segments, find_topics
@@ -45,6 +46,13 @@ def segment_store_merge(spark: SparkSession, tables: str, out_dir: str | None =
     return archive.summary(new_source="log")
 
 
+def play_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How differently each grade and map is played in the log than in the stored segments."""
+    marked = inputs.history(spark, tables).segments().where("mark IS NOT NULL")
+    current = marked.selectExpr("kind", "mark", f"transform(seqs, text -> {event_code('text')}) AS codes")
+    return sequences.drift(_sequences(spark, tables), current)
+
+
 def segment_code_weights(spark: SparkSession, tables: str) -> DataFrame:
     """Each stored segment as a bag of event codes, weighted by their rarity."""
     return sequences.code_weights(_sequences(spark, tables))

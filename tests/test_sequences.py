@@ -1,14 +1,16 @@
 """Distances, patterns and near copies of code sequences, against brute force."""
 
 import random
-from collections import Counter
-from itertools import combinations, pairwise
+from collections import Counter, defaultdict
+from itertools import combinations, count, pairwise
 
 import pytest
 
 from playcut.analytics import similarity
 from playcut.analytics.patterns import frequent_patterns
-from playcut.analytics.sequences import successive_distances
+from playcut.analytics.repeats import find_self_repeats
+from playcut.analytics.sequences import drift, successive_distances
+from playcut.operators.slicing import sliced
 from tests import made_up
 from tests.helpers import bag, frame
 
@@ -96,3 +98,56 @@ def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     monkeypatch.setattr(similarity, "_best_matches", counting)
     assert similarity.find_similar(frame(spark, rows, made_up.SEQUENCE_SCHEMA)).count() == n_copies
     assert sum(compared) < 30 * n_alike
+
+
+def test_comparisons_grow_in_proportion_to_unmatched_segments(spark, monkeypatch):
+    compared, verify, totals = [], similarity._best_matches, []
+
+    def counting(candidates, *rest):
+        compared.append(candidates.count())
+        return verify(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_best_matches", counting)
+    for n_segments in (600, 6000):
+        chance = random.Random(n_segments)
+        rows = [(n, "team", f"role{n}", "1", chance.choices("abcdefgh", k=20), 0) for n in range(n_segments)]
+        planted = [(-1 - n, "team", "copier", "1", [*rows[n][4][:17], *"zzz"], 0) for n in range(30)]
+        expected = {end for n in range(30) if jaccard(rows[n][4], planted[n][4]) >= 0.7 for end in (n, -1 - n)}
+        found = similarity.find_similar(frame(spark, rows + planted, made_up.SEQUENCE_SCHEMA))
+        assert {row.segment_id for row in found.collect()} == expected
+        totals.append(sum(compared) - sum(totals))
+    assert totals[1] < 15 * totals[0]
+
+
+def plain_self_repeats(role, codes):
+    def recurring(length):
+        starts = defaultdict(list)
+        for start in range(len(codes) - length + 1):
+            starts[codes[start : start + length]].append(start)
+        return [places for places in starts.values() if len(places) > 1]
+
+    longest = next(length for length in count() if not recurring(length + 1))
+    places = min(recurring(longest))
+    run = (places[0] + 1, len(places), ">".join(codes[places[0] : places[0] + longest])) if longest else (None,) * 3
+    repeated = {start + step for places in recurring(8) for start in places for step in range(8)}
+    return role, len(codes), longest, *run, len(repeated) / len(codes)
+
+
+def test_self_repeats_equal_brute_force(spark, either_size):
+    chance = random.Random(20)
+    histories = ["ababa", "abc", "a", "a" * 24, "abcdefgh-abcdefgh", "xy.ab,xy;ab", "abcdefg-abcdefg"]
+    histories += ["".join(chance.choices("ab", k=length)) for length in (5, 20, 60, 150)]
+    rows = [(str(role), time, code) for role, codes in enumerate(histories) for time, code in enumerate(codes)]
+    found = find_self_repeats(*sliced(frame(spark, rows, "role string, time int, code string"), ["role"], ["time"]))
+    assert bag(found) == bag(plain_self_repeats(str(role), codes) for role, codes in enumerate(histories))
+
+
+def test_drift_between_mixes_of_codes(spark):
+    def segments(*marked):
+        return frame(spark, [(0, "team", "1", mark, list(codes), 0) for mark, codes in marked], made_up.SEQUENCE_SCHEMA)
+
+    earlier = segments(("same", "ab"), ("same", "ab"), ("apart", "b"), ("half", "ab"), ("gone", "a"))
+    current = segments(("same", "ba"), ("apart", "a"), ("half", "cb"), ("new", "a"))
+    expected = [("same", 2, 1, 0, "a", 0), ("apart", 1, 1, 1, "a", 1), ("half", 1, 1, 0.5, "a", -0.5)]
+    expected += [("gone", 1, 0, None, None, None), ("new", 0, 1, None, None, None)]
+    assert bag(drift(earlier, current).drop("kind")) == bag(expected)
