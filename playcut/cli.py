@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import argparse
-import json
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from playcut.operators.parsing import LogParser
+from playcut.plans.erasure import ERASABLE, erase_roles
 from playcut.plans.segment_job import SegmentJob
 from playcut.queries.catalog import QUERIES
 from playcut.rules import Rules
 from playcut.session import build_session
-from playcut.sources.files import marked_writer
+from playcut.sources.files import child, marked_writer
 from playcut.sources.log_files import read_delivery
 from playcut.sources.lookup import MalformedLookupError, check_entries, positions_by_code, read_lookup_entries
 from playcut.sources.text_reports import QUARANTINE_FILES
@@ -36,6 +37,13 @@ STREAM_JOBS = {
 }
 
 _INPUT_MISTAKES = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS", "INVALID_TIMEZONE")
+_READERS = {
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
+    int: int,
+    float: float,
+    str: str,
+    type(None): str,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,14 +62,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _segment(options: argparse.Namespace) -> None:
-    paths = (options.logs, options.lookup, options.out)
-    job = SegmentJob(_session(), *paths, _rules(options), options.strict_lookup, options.quarantine_files)
-    report = job.run(options.restart)
-    rows = {
-        "first_event": report.first_event and report.first_event.asDict(),
-        "unexpected_sample": [row.record_text for row in report.unexpected_sample],
-    }
-    print(json.dumps({**vars(report), **rows}, indent=2, ensure_ascii=False))
+    folders = (options.logs, options.lookup, options.out)
+    how = (_rules(options), options.strict_lookup, options.quarantine_files, dict(options.path))
+    try:
+        job = SegmentJob(_session(), *folders, *how)
+    except ValueError as error:
+        raise SystemExit(f"playcut: {error}") from error
+    print(job.run(options.restart).as_json())
+
+
+def _erase(options: argparse.Namespace) -> None:
+    spark = _session()
+    sources = {output: child(options.outputs, output) for output in ERASABLE} | dict(options.path)
+    if len(sources) > len(ERASABLE):
+        raise SystemExit(f"playcut: roles can be erased from {', '.join(ERASABLE)}")
+    targets = {output: child(options.out, output) for output in ERASABLE}
+    erase_roles(spark.read.text(options.roles).toDF("role"), sources, targets)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -77,13 +93,32 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    rows = QUERIES[options.name](_session(), options.tables)
+    query = QUERIES[options.name]
+    rows = query(_session(), options.tables, **_parameters(query, dict(options.set)))
     if options.out:
         marked_writer(rows).parquet(options.out)
     else:
         rows.show(truncate=60)
 
 
+def _parameters(query: Callable[..., object], texts: Mapping[str, str]) -> dict[str, object]:
+    """The values for a query's optional parameters, each read as the type of its default."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    readers = {name: _READERS[type(value)] for name, value in defaults.items() if type(value) in _READERS}
+    try:
+        return {name: readers[name](text) for name, text in texts.items()}
+    except (KeyError, ValueError) as error:
+        offered = ", ".join(f"{name}={defaults[name]}" for name in readers) or "no parameters"
+        raise SystemExit(f"playcut: cannot use {error}; {query.__name__} takes {offered}") from error
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, has_value, value = text.partition("=")
+    if not has_value:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=value")
+    return name, value
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in QUERIES.items():
         print(f"{name:28}{query.__doc__.splitlines()[0]}")
@@ -117,18 +152,27 @@ def _parsing_options() -> argparse.ArgumentParser:
 def _command_line() -> argparse.ArgumentParser:
     command_line = argparse.ArgumentParser(prog="playcut", description="Cut game-server logs into player segments.")
     commands = command_line.add_subparsers(required=True, metavar="command")
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
     segment = commands.add_parser("segment", parents=[_parsing_options()], help="run the whole batch job")
     segment.add_argument("--logs", required=True, help="folder of raw text logs")
     segment.add_argument("--out", required=True, help="folder for the five outputs")
     segment.add_argument("--restart", action="store_true", help="keep complete outputs and write the others")
     segment.add_argument("--quarantine-files", type=int, default=QUARANTINE_FILES, help="most files per quarantine")
+    segment.add_argument("--path", **assignments, help="another folder for one output, such as team=hdfs:///team")
     segment.set_defaults(run=_segment)
 
+    erase = commands.add_parser("erase", help="copy the batch job's outputs without any trace of some roles")
+    erase.add_argument("--roles", required=True, help="text file with one role id per line")
+    erase.add_argument("--outputs", required=True, help="folder of the job's outputs")
+    erase.add_argument("--path", **assignments, help="the folder of an output that lies elsewhere")
+    erase.add_argument("--out", required=True, help="folder for the cleaned outputs")
+    erase.set_defaults(run=_erase)
+
     ingest = commands.add_parser("ingest", help="turn a delivery of raw text logs into Parquet lines")
     ingest.add_argument("--logs", required=True, help="folder of files named like 20160301-gs03-00.log")
     ingest.add_argument("--out", required=True, help="new folder for the lines")
-    ingest.add_argument("--delivery-no", type=int, default=0, help="keeps the line ids of deliveries apart")
+    ingest.add_argument("--delivery-no", type=int, required=True, help="a number that no other delivery has")
     ingest.set_defaults(run=_ingest)
 
     stream = commands.add_parser("stream", parents=[_parsing_options()], help="run or resume a streaming job")
@@ -142,6 +186,7 @@ def _command_line() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--tables", required=True, help="folder of the Parquet tables")
     query.add_argument("--out", help="new folder for the result as Parquet; by default its first rows are shown")
+    query.add_argument("--set", **assignments, help="a parameter of the query, such as role=3123456789")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)

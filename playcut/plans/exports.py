@@ -1,6 +1,6 @@
 """Single outputs of the segmentation, for when the whole job is not needed.
 
-Each function writes under `out_dir`, logs its findings and returns the rows it wrote.
+Each function writes under `out_dir` and returns the rows it wrote, with its findings if it has any.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -25,16 +26,27 @@ from playcut.sources.segment_json import write_segments
 log = logging.getLogger(__name__)
 
 
-def export_quarantine(records: DataFrame, out_dir: str) -> DataFrame:
-    """Write the records of unparsable lines and of unexpected codes to their two text folders."""
+class Export(NamedTuple):
+    """Rows that were written, and what was counted on the way."""
+
+    rows: DataFrame
+    findings: dict[str, int]
+
+    def reported(self) -> DataFrame:
+        """The rows, after the findings have been logged at a level that is shown by default."""
+        log.warning("found %s", ", ".join(f"{name}={count}" for name, count in self.findings.items()))
+        return self.rows
+
+
+def export_quarantine(records: DataFrame, out_dir: str) -> Export:
+    """Write the records of unparsable lines and of unexpected codes to two text folders; count those without role."""
     spark, paths = records.sparkSession, {folder: child(out_dir, folder) for folder in QUARANTINED}
     require_absent(spark, *paths.values())
     roleless = records.where("role IS NULL").selectExpr("role_err", "errs", f"if({IS_QUARANTINED}, line, NULL) AS line")
     roleless, counts = checkpoint_with_totals(roleless, **ROLE_ERROR_COUNTS)
     rejects = quarantined(roleless)
     run_together(spark, *(partial(text_reports.write_quarantine, rejects, *target) for target in paths.items()))
-    log.info("%d records have no role: %d of unparsable lines, %d with unexpected codes", *counts)
-    return rejects
+    return Export(rejects, counts.asDict())
 
 
 def export_code_counter(events: DataFrame, out_dir: str) -> DataFrame:
@@ -55,10 +67,9 @@ def export_team_maps(events: DataFrame, rules: Rules, out_dir: str) -> DataFrame
     return maps
 
 
-def export_segments(history: History, out_dir: str, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Write one JSON folder per kind of play, leaving an existing folder untouched."""
+def export_segments(history: History, out_dir: str, kinds: Sequence[str] = KINDS) -> Export:
+    """Write one JSON folder per kind of play, leaving an existing folder untouched; count the missing marks."""
     segments = history.segments(kinds, store=True)
     writes = [partial(write_segments, segments.where(f"kind = '{kind}'"), child(out_dir, kind)) for kind in kinds]
     n_unmarked, *_ = run_together(segments.sparkSession, segments.where("mark IS NULL").count, *writes)
-    log.info("%d segments have no mark", n_unmarked)
-    return segments
+    return Export(segments, {"null_marks": n_unmarked})

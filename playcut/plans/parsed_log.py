@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playcut.functions.events import EVENT_ORDER
-from playcut.functions.sql import is_one_of, named
-from playcut.operators.intervals import flag_covered
-from playcut.operators.joins import look_up
+from playcut.functions.sql import named
 from playcut.operators.parsing import IS_VALID, LogParser, events_among
 from playcut.operators.rejects import IS_QUARANTINED, ROLE_ERROR_COUNTS
-from playcut.operators.slicing import Slicing
-from playcut.plans.history import ROLE, History
+from playcut.operators.team_play import annotate, split_by_scopes
+from playcut.plans.history import History
 from playcut.rules import KINDS, Rules
 from playcut.sources.log_files import SPLIT_COLUMNS, read_log_folder
-from playcut.sources.scratch import checkpoint, materialize
+
+# Invalid records travel under stand-in roles, each for this many neighbouring lines, so that they form no hot key.
+_LINES_PER_STAND_IN = 1000
 
 
 def count_codes(events: DataFrame) -> DataFrame:
@@ -51,56 +49,38 @@ class ParsedLog:
         """Parse a folder of text logs in the same pass that reads it."""
 
         def parse(lines: DataFrame) -> DataFrame:
-            return _slim(parser.records(lines), IS_VALID, IS_QUARANTINED, SPLIT_COLUMNS)
+            return parser.records(lines).selectExpr(
+                *("line_id", "pos", "role", "role_err", "errs", "ts_ms", "code", *SPLIT_COLUMNS),
+                f"if({IS_VALID}, params, NULL) AS params",
+                f"if({IS_QUARANTINED}, line, NULL) AS line",
+            )
 
         return cls(read_log_folder(spark, log_dir, parse), parser.rules)
 
-    @classmethod
-    def for_counting(cls, lines: DataFrame, parser: LogParser) -> ParsedLog:
-        """Parse a table of lines and store no more of their text than `stage_counts` needs."""
-        is_landmark = is_one_of("code", parser.rules.landmark_codes)
-        return cls(materialize(_slim(parser.records(lines), is_landmark, "false")), parser.rules)
-
-    def stage_counts(self) -> DataFrame:
-        """`(stage, n)`: how many records, roles, maps and segments the log yields."""
-        history = self.history
-        one_row_each = [
-            self.records.agg(*named(records="count(*)", **ROLE_ERROR_COUNTS, valid_events=f"count_if({IS_VALID})")),
-            _count_roles(self.events, self.scopes, history.slicing),
-            history.team_maps.rows.selectExpr("count(*) AS team_maps"),
-            history.team_roles.selectExpr("count(*) AS team_roles"),
-            _count_segments(history),
-        ]
-        return reduce(DataFrame.union, (row.unpivot([], row.columns, "stage", "n") for row in one_row_each))
-
-
-def _slim(records: DataFrame, needs_params: str, needs_line: str, keep: Sequence[str] = ()) -> DataFrame:
-    return records.selectExpr(
-        *("line_id", "pos", "role", "role_err", "errs", "ts_ms", "code", *keep),
-        f"if({needs_params}, params, NULL) AS params",
-        f"if({needs_line}, line, NULL) AS line",
-    )
-
-
-def _count_roles(events: DataFrame, scopes: DataFrame, slicing: Slicing) -> DataFrame:
-    """Most roles begin or end outside a scope, which shows that they play alone. Only the others are swept."""
-
-    def sweep(instants: DataFrame) -> DataFrame:
-        split = flag_covered(instants, slicing, is_team=scopes)
-        return split.groupBy("role").agg(*named(plays_alone="bool_or(NOT is_team)"))
-
-    events = events.select("role", *EVENT_ORDER)
-    spans = events.groupBy("role").agg(*named(ends="array(min(ts_ms), max(ts_ms))"))
-    by_ends = checkpoint(sweep(spans.selectExpr("role", "explode(ends) AS ts_ms", "0L AS line_id", "0 AS pos")))
-    in_doubt = look_up(events, by_ends.where("NOT plays_alone"), ROLE, ["line_id"], "left_semi")
-    roles = by_ends.where("plays_alone").union(sweep(in_doubt))
-    return roles.agg(*named(roles="count(*)", personal_roles="count_if(plays_alone)"))
-
-
-def _count_segments(history: History) -> DataFrame:
-    """Every marker but a sequence's last opens a segment, so segments are counted without building them."""
-    last_lacks_mark = f"max_by(mark IS NULL, {history.slicing.position})"
-    sequences = history.split_landmarks.where("is_marker").groupBy("role", "kind")
-    counts = sequences.agg(*named(n="count(*) - 1", unmarked=f"count_if(mark IS NULL) - int({last_lacks_mark})"))
-    per_kind = {f"{kind}_segments": f"sum(n) FILTER (WHERE kind = '{kind}')" for kind in KINDS}
-    return counts.agg(*named(**per_kind, null_marks="sum(unmarked)")).fillna(0)
+
+def count_stages(records: DataFrame, history: History) -> DataFrame:
+    """`(stage, n)`: how many records, roles, maps and segments a log yields, from its records and their history."""
+    swept = _sweep_totals(records, history)
+    teams = history.team_roles.selectExpr(f"{history.team_maps.n_rows}L AS team_maps", "count(*) AS team_roles")
+    return reduce(DataFrame.union, (row.unpivot([], row.columns, "stage", "n") for row in (swept, teams)))
+
+
+def _sweep_totals(records: DataFrame, history: History) -> DataFrame:
+    """One pass over the records, of which only flags and times are shuffled.
+
+    Every marker but a sequence's last opens a segment, so segments are counted without building them.
+    """
+    owner = f"if({IS_VALID}, role, concat('?', line_id DIV {_LINES_PER_STAND_IN})) AS role"
+    annotated = annotate(records.selectExpr("* EXCEPT (role)", owner), history.rules)
+    split = split_by_scopes(annotated, history.scopes, history.slicing)
+
+    sums = {"records": "count(*)", **ROLE_ERROR_COUNTS, "valid_events": f"count_if({IS_VALID})"}
+    sums |= {"roles": f"max(int({IS_VALID}))", "personal_roles": f"max(int({IS_VALID} AND NOT is_team))"}
+    unmarked = []
+    for kind in KINDS:
+        is_marker = f"{IS_VALID} AND is_marker AND kind = '{kind}'"
+        last_lacks_mark = f"max_by(int(mark IS NULL), {history.slicing.position}) FILTER (WHERE {is_marker})"
+        sums[f"{kind}_segments"] = f"greatest(count_if({is_marker}) - 1, 0)"
+        unmarked.append(f"count_if({is_marker} AND mark IS NULL) - coalesce({last_lacks_mark}, 0)")
+    per_role = split.groupBy("role").agg(*named(**sums, null_marks=" + ".join(unmarked))).drop("role")
+    return per_role.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in per_role.columns}))

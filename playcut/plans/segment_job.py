@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
-import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from playcut.operators.parsing import LogParser
 from playcut.operators.rejects import QUARANTINED, quarantined, sample_unexpected
-from playcut.plans.parsed_log import ParsedLog, count_codes, first_events
+from playcut.plans.parsed_log import ParsedLog, count_codes, count_stages, first_events
 from playcut.rules import DEFAULT_RULES, KINDS, Rules
 from playcut.session import run_together
 from playcut.sources import files
@@ -36,6 +37,7 @@ class JobReport:
         unexpected_sample: Up to 100 records whose code the lookup lacks.
         malformed_entries: The number of lookup lines that were ignored.
         written: The outputs that this run wrote; the others were there already.
+        hidden_files: The files of the log folder that were not read because their names begin with `_` or `.`.
     """
 
     stage_counts: dict[str, int]
@@ -43,11 +45,20 @@ class JobReport:
     unexpected_sample: list[Row]
     malformed_entries: int
     written: tuple[str, ...]
+    hidden_files: list[str]
+
+    def as_json(self) -> str:
+        """The report for people to read."""
+        rows = {
+            "first_event": self.first_event and self.first_event.asDict(),
+            "unexpected_sample": [row.record_text for row in self.unexpected_sample],
+        }
+        return json.dumps({**vars(self), **rows}, indent=2, ensure_ascii=False)
 
 
 @dataclass(frozen=True)
 class SegmentJob:
-    """The whole segmentation. Each of `OUTPUTS` becomes a folder under `out_dir`.
+    """The whole segmentation. Each of `OUTPUTS` becomes a folder, by default under `out_dir`.
 
     Attributes:
         log_dir: The folder of raw text logs.
@@ -56,6 +67,7 @@ class SegmentJob:
         rules: Event codes, mark positions, team sizes and corrections.
         strict_lookup: Stop at a malformed lookup entry instead of reporting it.
         quarantine_files: The most files, and so writing tasks, for each quarantine folder.
+        paths: Folders for the outputs that go elsewhere.
     """
 
     spark: SparkSession
@@ -65,10 +77,17 @@ class SegmentJob:
     rules: Rules = DEFAULT_RULES
     strict_lookup: bool = False
     quarantine_files: int = QUARANTINE_FILES
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.paths.keys() - set(OUTPUTS)):
+            raise ValueError(f"there is no output {', '.join(unknown)}; choose among {', '.join(OUTPUTS)}")
+        if len(set(map(self.path, OUTPUTS))) < len(OUTPUTS):
+            raise ValueError("every output needs a folder of its own")
 
     def path(self, output: str) -> str:
         """The folder of one of `OUTPUTS`."""
-        return files.child(self.out_dir, output)
+        return files.child(self.paths[output]) if output in self.paths else files.child(self.out_dir, output)
 
     def run(self, restart: bool = False) -> JobReport:
         """Write the outputs and report on the log, which is read and parsed once.
@@ -84,14 +103,15 @@ class SegmentJob:
             parsed = ParsedLog.of_folder(self.spark, self.log_dir, LogParser(positions_by_code(entries), self.rules))
             counts, first_event, sample, *_ = run_together(
                 self.spark,
-                lambda: parsed.stage_counts().collect(),
+                lambda: count_stages(parsed.records, parsed.history).collect(),
                 first_events(parsed.events, 1).first,
                 sample_unexpected(parsed.records).collect,
                 partial(self._write_segments, parsed, [kind for kind in KINDS if kind in pending]),
                 *(partial(self._write_text, parsed, output) for output in TEXT_OUTPUTS if output in pending),
             )
         log.info("wrote %s to %s: %s", ", ".join(pending) or "nothing", self.out_dir, dict(counts))
-        return JobReport(dict(counts), first_event, sample, malformed, pending)
+        hidden = files.hidden_files(self.spark, self.log_dir)
+        return JobReport(dict(counts), first_event, sample, malformed, pending, hidden)
 
     def write_kind(self, kind: str, segments: DataFrame) -> None:
         """Write the segments of one kind of play."""
@@ -99,7 +119,7 @@ class SegmentJob:
 
     def read_segments(self) -> DataFrame:
         """`(kind, role, mark, seqs)` from the two JSON folders."""
-        return read_both_kinds(self.spark, self.out_dir)
+        return read_both_kinds(self.spark, self.out_dir, self.paths)
 
     def measure_outputs(self) -> DataFrame:
         """`(output, n_lines, n_events)` as read back from the folders; text outputs list no events."""
@@ -130,10 +150,4 @@ class SegmentJob:
         return (*TEXT_OUTPUTS, *(kind for kind in KINDS if not files.exists(self.spark, self.path(kind))))
 
     def _unfinished_outputs(self) -> tuple[str, ...]:
-        unfinished = tuple(output for output in OUTPUTS if not files.is_complete(self.spark, self.path(output)))
-        for output in unfinished:
-            if files.exists(self.spark, self.path(output)):
-                aside = files.child(self.out_dir, f"_partial-{output}-{uuid.uuid4().hex}")
-                files.rename(self.spark, self.path(output), aside)
-                log.warning("%s was incomplete and is kept as %s", self.path(output), aside)
-        return unfinished
+        return tuple(output for output in OUTPUTS if not files.keep_if_complete(self.spark, self.path(output)))

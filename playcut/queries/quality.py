@@ -18,7 +18,8 @@ from playcut.sources.tables import read_table
 
 def invalid_record_analysis(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """The records of unparsable lines and of unexpected codes, also written to two quarantine folders."""
-    return export_quarantine(inputs.records(spark, tables), out_dir or new_output_folder(spark, "quarantine"))
+    out_dir = out_dir or new_output_folder(spark, "quarantine")
+    return export_quarantine(inputs.records(spark, tables), out_dir).reported()
 
 
 def error_breakdown(spark: SparkSession, tables: str) -> DataFrame:

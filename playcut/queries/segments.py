@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playcut.functions.sql import literal, named
 from playcut.operators.segmentation import cut_table
 from playcut.plans.exports import export_segments, export_team_maps
-from playcut.plans.history import cut_histories
-from playcut.plans.parsed_log import ParsedLog
+from playcut.plans.history import History, cut_histories
+from playcut.plans.parsed_log import count_stages
 from playcut.plans.segment_store import SegmentStore
 from playcut.queries import inputs
 from playcut.rules import DEFAULT_RULES, PERSONAL, TEAM, Rules
@@ -58,13 +58,13 @@ def marker_gaps(spark: SparkSession, tables: str) -> DataFrame:
 def personal_segments(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Each role's solo play as one event sequence per grade, also written as JSON."""
     out_dir = out_dir or new_output_folder(spark, "segments")
-    return export_segments(inputs.history(spark, tables), out_dir, [PERSONAL]).drop("kind")
+    return export_segments(inputs.history(spark, tables), out_dir, [PERSONAL]).reported().drop("kind")
 
 
 def team_segments(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Each role's team play as one event sequence per entered map, also written as JSON."""
     out_dir = out_dir or new_output_folder(spark, "segments")
-    return export_segments(inputs.history(spark, tables), out_dir, [TEAM]).drop("kind")
+    return export_segments(inputs.history(spark, tables), out_dir, [TEAM]).reported().drop("kind")
 
 
 def segments_json_roundtrip(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
@@ -77,12 +77,13 @@ def segments_json_roundtrip(spark: SparkSession, tables: str, out_dir: str | Non
 def log_to_segments_intended(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Both kinds of segments with sale roles read and the pairing corrected, also written as JSON."""
     history = inputs.history(spark, tables, DEFAULT_RULES.corrected())
-    return export_segments(history, out_dir or new_output_folder(spark, "segments"))
+    return export_segments(history, out_dir or new_output_folder(spark, "segments")).reported()
 
 
 def stage_counts(spark: SparkSession, tables: str) -> DataFrame:
     """How many records, roles, maps and segments each stage of the segmentation yields."""
-    return ParsedLog.for_counting(inputs.log_lines(spark, tables), inputs.parser(spark, tables)).stage_counts()
+    lines, parser = inputs.log_lines(spark, tables), inputs.parser(spark, tables)
+    return count_stages(parser.records(lines), History.of_log(lines, parser))
 
 
 def segments_incremental_merge(

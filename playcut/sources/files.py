@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+log = logging.getLogger(__name__)
+
 
 def child(folder: str, *names: str) -> str:
     """Join path parts; `folder` may be a URI."""
@@ -34,6 +39,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files in a folder that Spark's readers pass over, without markers and checksums."""
+    system, pattern = locate(spark, child(folder, "[_.]*"))
+    names = (status.getPath().getName() for status in system.globStatus(pattern) or () if status.isFile())
+    return sorted(name for name in names if name != SUCCESS_MARKER and not name.endswith(".crc"))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, origin = locate(spark, source)
@@ -59,6 +71,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, SUCCESS_MARKER))
 
 
+def keep_if_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder `is_complete`. A partial one is set aside as `_partial-<name>-<id>`, to be written again."""
+    if is_complete(spark, folder):
+        return True
+    if exists(spark, folder):
+        parent, separator, name = child(folder).rpartition("/")
+        aside = f"{parent}{separator}_partial-{name}-{uuid.uuid4().hex}"
+        rename(spark, folder, aside)
+        log.warning("%s was incomplete and is kept as %s", folder, aside)
+    return False
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Raise if any of the paths is taken, before work is spent on what could not be written."""
     if taken := [path for path in paths if exists(spark, path)]:

@@ -8,15 +8,17 @@ has shrunk, so the rows are stored in between.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playcut.functions.sql import literal, named
 from playcut.functions.text import trim_blanks
-from playcut.operators.joins import look_up
+from playcut.operators.joins import look_up, measured
 from playcut.operators.scan import running_sum, scan
 from playcut.operators.slicing import sliced
+from playcut.sources.files import hidden_files
 from playcut.sources.scratch import materialize
 
 # A delivered file is named after the day of its collection and its server.
@@ -31,6 +33,8 @@ _SPLIT_KEY = ("_task", "_split")
 # The path without its percent escapes; a plus sign in it stands for itself.
 _PLAIN_PATH = "url_decode(replace(_path, '+', '%2B'))"
 
+log = logging.getLogger(__name__)
+
 
 def read_log_folder(
     spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None
@@ -38,7 +42,7 @@ def read_log_folder(
     """Read every text file of a folder, plain or compressed, as a stored table `(line_id, file_name, line_no, line)`.
 
     `line` is trimmed, `line_no` counts from 1 in each file and `line_id` from 1 through all files in
-    the order of their paths. Names that begin with `_` or `.` are skipped, as everywhere in Spark.
+    the order of their paths. Spark cannot read names that begin with `_` or `.`; each gets a warning.
 
     Args:
         spark: The session.
@@ -46,6 +50,8 @@ def read_log_folder(
         prepare: Turns the lines into what is stored in their place, which saves a copy of the log. It must
             give at least one row per line and pass `line_id` and `SPLIT_COLUMNS` along.
     """
+    for name in hidden_files(spark, path):
+        log.warning("%s in %s is not read, because its name hides it from Spark", name, path)
     lines = spark.read.text(path).selectExpr(
         "monotonically_increasing_id() AS line_id",
         f"{trim_blanks('value')} AS line",
@@ -55,16 +61,22 @@ def read_log_folder(
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS _split",
     )
     rows = materialize(prepare(lines) if prepare else lines)
-    return look_up(rows, _split_offsets(rows), _SPLIT_KEY, ["line_id"]).selectExpr(
+    offsets = measured(_split_offsets(rows))
+    numbered = look_up(rows, offsets, _SPLIT_KEY, ["line_id"]).selectExpr(
         "line_id + _to_line_id AS line_id",
         f"substring_index({_PLAIN_PATH}, '/', -1) AS file_name",
         "line_id + _to_line_no AS line_no",
         *(name for name in rows.columns if name not in ("line_id", *SPLIT_COLUMNS)),
     )
+    # Beyond a million splits the offsets take a shuffle, which must not be repeated for every reader.
+    return numbered if offsets.is_small else materialize(numbered)
+
 
+def read_delivery(spark: SparkSession, path: str, delivery_no: int) -> DataFrame:
+    """A folder of text logs as rows of the table `game_log`.
 
-def read_delivery(spark: SparkSession, path: str, delivery_no: int = 0) -> DataFrame:
-    """A folder of text logs as rows of the table `game_log`; its line ids follow those of earlier deliveries."""
+    Every delivery needs a number of its own, which puts its line ids after those of all lower numbers.
+    """
 
     def from_name(group: int) -> str:
         misnamed = "raise_error(concat(file_name, ' is not named like 20160301-gs03-00.log'))"

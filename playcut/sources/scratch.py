@@ -3,7 +3,7 @@
 Unlike a cache, they outlive lost executors. `checkpoint` is the quicker to write and suits narrow rows that
 are read whole; `materialize` writes Parquet, of which each later step reads only the columns it needs.
 Either lasts until the enclosing `scratch_scope` ends, or else until the application does. Only the folders
-that these two have just made are ever removed.
+that this module has just made are ever removed.
 """
 
 from __future__ import annotations
@@ -67,6 +67,15 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> Data
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder for intermediate files. It is freed like the other intermediate results."""
+    path = _fresh_path(spark, "scratch")
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    _free_later(spark, path)
+    return path
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate results of a block when it ends, so that long-lived jobs don't pile them up."""

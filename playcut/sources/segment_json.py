@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,9 +43,10 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SEGMENT_SCHEMA).json(path, mode="FAILFAST")
 
 
-def read_both_kinds(spark: SparkSession, out_dir: str) -> DataFrame:
-    """`(kind, role, mark, seqs)` from the personal and the team folder under `out_dir`."""
-    personal, team = (read_segments(spark, child(out_dir, kind)).selectExpr(f"'{kind}' AS kind", "*") for kind in KINDS)
+def read_both_kinds(spark: SparkSession, out_dir: str, paths: Mapping[str, str] | None = None) -> DataFrame:
+    """`(kind, role, mark, seqs)` from the personal and the team folder, under `out_dir` unless `paths` names them."""
+    folders = {kind: child(out_dir, kind) for kind in KINDS} | dict(paths or {})
+    personal, team = (read_segments(spark, folders[kind]).selectExpr(f"'{kind}' AS kind", "*") for kind in KINDS)
     return personal.union(team)
 
 

@@ -12,9 +12,11 @@ from playcut import SegmentJob
 from playcut.cli import main
 from playcut.plans.segment_job import OUTPUTS
 from playcut.queries.catalog import QUERIES
+from playcut.streaming.presence import MapVisits
 from playcut.streaming.totals import HourlyCodeCounts
 from tests import made_up, plain_model
 from tests.helpers import bag, data_files, text_lines
+from tests.tables import write_tables
 
 LINES = [line or "" for line in made_up.play_log(seed=8)]
 RECORDS = list(plain_model.records(LINES))
@@ -27,6 +29,7 @@ def job(spark, tmp_path_factory):
     (folder / "logs").mkdir()
     for start in range(0, len(LINES), 100):
         (folder / "logs" / f"20160301-gs{start:03}.log").write_text("\n".join(LINES[start : start + 100]) + "\n")
+    (folder / "logs" / "_hidden.log").write_text("unread\n")
     (folder / "lookup").write_text("\n".join(["code,position", *made_up.lookup_entries()]))
     return SegmentJob(spark, *(str(folder / name) for name in ("logs", "lookup", "out")))
 
@@ -62,6 +65,7 @@ def test_the_report(report):
     assert (report.first_event.line_id, report.first_event.params) == (valid[0].line_id + 1, valid[0].params)
     assert len(report.unexpected_sample) == report.stage_counts["role_unexpected"]
     assert report.malformed_entries == 1
+    assert report.hidden_files == ["_hidden.log"]
 
 
 def test_a_restart_completes_a_partial_output_and_keeps_the_rest(job, report, tmp_path):
@@ -95,6 +99,8 @@ def test_the_command_leaves_an_existing_json_folder_alone(job, tmp_path, capsys)
         (["--strict-lookup"], "1 malformed"),
         (["--enter-code", "55"], "seven digits"),
         (["--lookup", "absent.txt"], "does not exist"),
+        (["--path", "solo=elsewhere"], "no output solo"),
+        (["--path", "team=same", "--path", "personal=same/"], "folder of its own"),
     ],
 )
 def test_the_command_stops_before_writing(job, tmp_path, options, message):
@@ -106,7 +112,7 @@ def test_the_command_stops_before_writing(job, tmp_path, options, message):
 
 def test_ingested_logs_feed_queries_and_streams(spark, parser, job, tmp_path):
     lines, fields, counts = (str(tmp_path / name) for name in ("game_log.parquet", "fields", "counts"))
-    main(["ingest", "--logs", job.log_dir, "--out", lines])
+    main(["ingest", "--logs", job.log_dir, "--delivery-no", "0", "--out", lines])
     main(["query", "extract_fields", "--tables", str(tmp_path), "--out", fields])
     main(["stream", "code-counts", "--arrivals", lines, "--lookup", job.lookup_file, "--out", counts])
     assert spark.read.parquet(fields).count() == len(LINES)
@@ -114,6 +120,40 @@ def test_ingested_logs_feed_queries_and_streams(spark, parser, job, tmp_path):
     assert dict(counted.collect()) == Counter(record.code for record in RECORDS if not record.errs)
 
 
+def test_each_output_can_have_its_own_path(job, tmp_path):
+    elsewhere = [option for output in ("team", "role-dep") for option in ("--path", f"{output}={tmp_path / output}-x")]
+    main(["segment", "--logs", job.log_dir, "--lookup", job.lookup_file, "--out", str(tmp_path / "out"), *elsewhere])
+    written = {str(path.parent.relative_to(tmp_path)) for path in data_files(tmp_path)}
+    assert written == {"team-x", "role-dep-x", "out/personal", "out/role-unexp", "out/code-counter"}
+
+
+def test_two_deliveries_keep_their_lines_apart(spark, parser, job, tmp_path):
+    for number in "01":
+        (tmp_path / number).mkdir()
+        (tmp_path / number / "20160301-gs01.log").write_text(made_up.enter(0, "1111111", f"map{number}"))
+        ingest = ["ingest", "--logs", str(tmp_path / number), "--out", str(tmp_path / "arrivals" / number)]
+        with pytest.raises(SystemExit):
+            main(ingest)
+        main([*ingest, "--delivery-no", number])
+    arrivals, store = str(tmp_path / "arrivals" / "*"), str(tmp_path / "store")
+    main(["stream", "map-visits", "--arrivals", arrivals, "--lookup", job.lookup_file, "--out", store])
+    assert bag(MapVisits(spark, store, parser).result().select("map_code")) == bag([("map0",), ("map1",)])
+
+
+def test_a_query_takes_parameters(spark, tmp_path):
+    write_tables(spark, tmp_path, LINES)
+    trace = ["query", "role_trace", "--tables", str(tmp_path), "--out", str(tmp_path / "trace")]
+    with pytest.raises(SystemExit, match="role_trace takes role=None"):
+        main([*trace, "--set", "player=3000001"])
+    main([*trace, "--set", "role=3000001"])
+    assert bag(spark.read.parquet(trace[-1]).select("role").distinct()) == bag([("3000001",)])
+
+    cut = ["--set", f"marker_code={made_up.UPGRADE}", "--set", "mark_position=4", "--set", "keep_open=false"]
+    main(["query", "segments_by_marker", "--tables", str(tmp_path), "--out", str(tmp_path / "cut"), *cut])
+    assert ("3", True) in (found := bag(spark.read.parquet(str(tmp_path / "cut")).select("mark", "closed")))
+    assert all(closed for _, closed in found)
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

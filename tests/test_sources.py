@@ -11,7 +11,7 @@ from playcut.session import run_together
 from playcut.sources import scratch, segment_json, versioned
 from playcut.sources.files import exists, names_in
 from playcut.sources.log_files import LINE_IDS_PER_DELIVERY, read_delivery, read_log_folder
-from tests.helpers import bag, frame, settings
+from tests.helpers import bag, frame, physical_plan, settings
 
 STATUSES = {
     '{"seqs": ["1@5300001@\\u754c", null], "extra": {}, "mark": "", "role": " 1"}': "ok",
@@ -47,6 +47,14 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, either_size):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "600"}):
         numbered = read_log_folder(spark, str(tmp_path))
     assert bag(numbered) == bag((line_id, *row) for line_id, row in enumerate(expected, 1))
+    assert "Exchange hashpartitioning" not in physical_plan(numbered)
+
+
+def test_files_that_spark_passes_over_are_reported(spark, tmp_path, caplog):
+    for name in ("a.log", "_b.log", ".c.log", "_SUCCESS", ".gone.log.crc"):
+        (tmp_path / name).write_text("line\n")
+    assert read_log_folder(spark, str(tmp_path)).count() == 1
+    assert [record.args[0] for record in caplog.records] == [".c.log", "_b.log"]
 
 
 def test_a_delivery_takes_server_and_day_from_file_names(spark, tmp_path):
