@@ -30,6 +30,7 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 # Classes such as `has-sidebar` or `tag-cookies` describe the page, not the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+ROOT_PATH = "body"
 PATH_STEPS = 8
 # The share of a section's score that counts for the section around it, so that the tightest container wins.
 INHERITED_SHARE = 0.5
@@ -88,7 +89,7 @@ class Layout:
     """
 
     def __init__(self, html: str) -> None:
-        self.containers = [Container(parent=0, path="body")]
+        self.containers = [Container(parent=0, path=ROOT_PATH)]
         self.blocks: list[tuple[int, str]] = []
         self._open = [_Open("", 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)

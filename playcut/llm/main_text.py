@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame
 from playcut.functions.sql import named
 from playcut.llm.batches import per_text
 from playcut.llm.documents import host_of
-from playcut.llm.html_layout import Layout
+from playcut.llm.html_layout import ROOT_PATH, Layout
 from playcut.operators.joins import look_up
+from playcut.sources.scratch import materialize
 
 # A path wins if it is the best on this many pages, and on most of the pages that have it.
 MIN_VOTES = 2
 # A path is template if nearly all its pages show a text there that several different pages show.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.8
-# Bounds the winners and the templates of a host. A page with none of the winners takes its own best container.
-PATHS_PER_HOST = 64
+# A path on fewer of a host's pages is no part of its design. So a host has at most 1,000 winners, however large it is.
+MIN_HOST_SHARE = 0.002
 
 _BALLOT_FIELDS = {"path": pa.string(), "is_best": pa.bool_(), "content": pa.int64(), "page": pa.int64()}
 _BALLOTS = "array<struct<path: string, is_best: boolean, content: bigint, page: bigint>>"
@@ -40,23 +41,27 @@ def host_paths(pages: DataFrame) -> DataFrame:
     ballots = hosted.select("host", per_text(_ballots, _BALLOTS, "html").alias("ballots"))
     repeating = f"sum(if(n_pages >= {TEMPLATE_PAGES} AND content > 0, n_pages, 0)) / sum(n_pages)"
     totals = named(is_template=f"{repeating} >= {TEMPLATE_SHARE}", n_pages="sum(n_pages)", n_votes="sum(n_votes)")
-    return (
+    is_telling = f"(is_template OR n_votes >= {MIN_VOTES} AND 2 * n_votes > n_pages)"
+    tallies = materialize(
         ballots.selectExpr("host", "inline_outer(ballots)")
         .distinct()
         .groupBy("host", "path", "content")
         .agg(*named(n_pages="count(*)", n_votes="count_if(is_best)"))
         .groupBy("host", "path")
         .agg(*totals)
-        .where(f"is_template OR n_votes >= {MIN_VOTES} AND 2 * n_votes > n_pages")
+        .where(f"{is_telling} OR path = '{ROOT_PATH}'")
     )
+    sizes = tallies.where(f"path = '{ROOT_PATH}'").selectExpr("host", "n_pages AS host_pages")
+    weighed = look_up(tallies.where(is_telling), sizes, ["host"], ["path"])
+    return weighed.where(f"n_pages >= {MIN_HOST_SHARE} * host_pages").drop("host_pages")
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """The article of every `(page_id, url, html)`, without menus, adverts, forms, comments, scripts or markup.
 
     Character references are decoded, and blocks are joined by single spaces in page order. Null HTML gives empty text.
-    A page without a host is judged on its own. Of several winning paths on a page, that with more votes is taken, then
-    the first by name. Every row gets its own result, repeated rows and null ids too.
+    A page without a host or without a winning path takes its own best container. Of several winners on a page, that
+    with more votes is taken, then the first by name. Every row gets its own result, repeated rows and null ids too.
 
     Args:
         pages: The pages.
@@ -65,13 +70,11 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     Returns:
         `page_id`, `url`, `text`, the `path` that it was taken from, and whether that was chosen `by_consensus`.
     """
-    rank = "row_number() OVER (PARTITION BY host, is_template ORDER BY if(is_template, n_pages, n_votes) DESC, path)"
     gathered = named(
-        winners="sort_array(collect_list(struct(rank, path)) FILTER (WHERE NOT is_template)).path",
+        winners="sort_array(collect_list(struct(-n_votes, path)) FILTER (WHERE NOT is_template)).path",
         templates="collect_list(path) FILTER (WHERE is_template)",
     )
-    ranked = (host_paths(pages) if paths is None else paths).selectExpr("*", f"{rank} AS rank")
-    per_host = ranked.where(f"rank <= {PATHS_PER_HOST}").groupBy("host").agg(*gathered)
+    per_host = (host_paths(pages) if paths is None else paths).groupBy("host").agg(*gathered)
     hosted = pages.selectExpr("page_id", "url", "html", f"{host_of('url')} AS host")
     found = per_text(_extract, "text string, path string, by_consensus boolean", "html", "winners", "templates")
     guided = look_up(hosted, per_host, ["host"], ["page_id"], "left")

@@ -54,8 +54,8 @@ def profile_sets(docs: DataFrame, nodes: DataFrame, width: int, min_percent: int
     )
     reported = blocks.applyInArrow(lambda rows: _report(rows, width, n_blocks), _TALLIES)
     shared = reported.groupBy("bucket").applyInArrow(_add_up, _TALLIES)
-    answered = blocks.cogroup(shared.groupBy("block"))
-    return answered.applyInArrow(lambda rows, sums: _describe(_Block(rows, width, n_blocks), sums, min_percent), _PROFILE)
+    paired = blocks.cogroup(shared.groupBy("block"))
+    return paired.applyInArrow(lambda rows, sums: _describe(_Block(rows, width, n_blocks), sums, min_percent), _PROFILE)
 
 
 class _Block:

@@ -48,7 +48,8 @@ def test_every_shared_window_is_found(spark, window):
 def test_a_passage_in_most_documents_and_items(spark, as_if_large):
     items = [(n, f"{prose(n, 5)} {prose('shared', 14)}") for n in range(20)]
     rows = [(n, f"{prose(n, 5)} {prose('shared', 12 + n % 3)}") for n in range(40)]
-    assert bag(find_contamination(documents(spark, rows), benchmark(spark, items))) == bag(plain_findings(rows, items, 13))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert bag(found) == bag(plain_findings(rows, items, 13))
 
 
 def test_a_twentieth_is_contaminated_and_other_rows_stay_whole(spark):
@@ -62,4 +63,5 @@ def test_a_twentieth_is_contaminated_and_other_rows_stay_whole(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).collect() == []
-    assert bag(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))) == bag([(1, 2, [], 0, [], False)])
+    untested = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
+    assert bag(untested) == bag([(1, 2, [], 0, [], False)])

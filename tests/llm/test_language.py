@@ -81,6 +81,7 @@ def test_empty_tables(spark, model):
 
 def test_held_out_documents_teach_nothing_and_are_recognised(spark, data_dir):
     tables = str(data_dir / "sf0.01")
-    held_out = document_languages(spark, tables).where("held_out").join(read_table(spark, tables, "documents"), "doc_id")
+    docs = read_table(spark, tables, "documents")
+    held_out = document_languages(spark, tables).where("held_out").join(docs, "doc_id")
     assert held_out.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.97
     assert fit_without_held_out(held_out).languages == ()

@@ -71,5 +71,6 @@ def test_the_query_on_the_sample_tables(spark, data_dir):
     for row in read_table(spark, tables, "documents").collect():
         n_words, places = plain_places(row.text)
         starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-        expected.append((row.doc_id, n_words, len(places), min(starts, default=None), max(starts, default=None), labels))
+        first, last = min(starts, default=None), max(starts, default=None)
+        expected.append((row.doc_id, n_words, len(places), first, last, labels))
     assert bag(license_labels(spark, tables).drop("labels", "score")) == bag(expected)

@@ -50,7 +50,8 @@ def test_the_host_outvotes_a_page_and_copies_do_not(spark, either_size):
     usual, outlier = [site_page(n, 60) for n in range(5)], site_page(9, 5, 200)
     other_layout = [(prose(n, 30), f"<section>{prose(n, 30)}</section>") for n in range(20, 23)]
     site = [*usual, *[outlier] * 20, *other_layout]
-    rows = [(n, f"https://{'EXAMPLE.org:80' if n % 2 else 'example.org'}/{n}", page) for n, (_, page) in enumerate(site)]
+    spellings = ["example.org", "EXAMPLE.org:80"]
+    rows = [(n, f"https://{spellings[n % 2]}/{n}", page) for n, (_, page) in enumerate(site)]
     found = extract_main_text(pages(spark, [*rows, (99, "https://example.net/", outlier[1])]))
     expected = [(n, article, True) for n, (article, _) in enumerate(site)] + [(99, prose(-9.5, 200), False)]
     assert bag(found.select("page_id", "text", "by_consensus")) == bag(expected)

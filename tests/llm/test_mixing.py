@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, odd_rows
 def corpus(n_docs_by_source, seed=7):
     chance = random.Random(seed)
     sources = [source for source, n_docs in n_docs_by_source.items() for _ in range(n_docs)]
-    return [(n, "w " * chance.randrange(60), chance.choice(["x", "y", None]), source) for n, source in enumerate(sources)]
+    return [(n, "w " * chance.randrange(60), chance.choice(["x", "y", None]), name) for n, name in enumerate(sources)]
 
 
 def weights(spark, rows):
@@ -71,7 +71,8 @@ def test_sources_win_where_they_and_the_languages_conflict(spark):
     rows = [(n, "w " * 10, source, source) for n, source in enumerate("pqrs" * 25)]
     wanted = weights(spark, [("p", 2.0), ("p", 1.0), ("q", 1.0), ("r", -1.0), ("s", None), ("absent", 9.0)])
     found = by_source(plan_mix(documents(spark, rows), wanted, total_words=800).report())
-    assert {source: sum(row.taken for row in own) for source, own in found.items()} == {"p": 600, "q": 200, "r": 0, "s": 0}
+    taken = {source: sum(row.taken for row in own) for source, own in found.items()}
+    assert taken == {"p": 600, "q": 200, "r": 0, "s": 0}
 
 
 def test_the_mix_holds_the_reported_copies_whatever_the_partitions(spark):
@@ -84,7 +85,8 @@ def test_the_mix_holds_the_reported_copies_whatever_the_partitions(spark):
     mixed = mix.apply(docs.selectExpr("*", "'own' AS copy_no"))
     assert mixed.columns == [*docs.columns, "copy_no"]
     assert set(bag(mixed.drop("copy_no"))) <= set(bag(docs))
-    assert bag(mixed.select("doc_id", "copy_no")) == bag((row.doc_id, n + 1) for row in report for n in range(row.copies))
+    copies = ((row.doc_id, n + 1) for row in report for n in range(row.copies))
+    assert bag(mixed.select("doc_id", "copy_no")) == bag(copies)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")], [(1, "a b"), (2, "c")]])

@@ -34,7 +34,7 @@ def plain_components(rows, width=5, min_percent=80):
 
 
 def families(seed, n_texts):
-    """Distinct texts, most of them an earlier one with a few words changed, so that many pairs lie near any threshold."""
+    """Distinct texts, mostly an earlier one with a few words changed, so that many pairs lie near any threshold."""
     chance, texts = random.Random(seed), [prose(seed, 60)]
     while len(texts) < n_texts:
         words = chance.choice(texts).split()

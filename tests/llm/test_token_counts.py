@@ -61,5 +61,6 @@ def test_the_query_agrees_with_another_unigram_tokenizer(spark, data_dir):
     special = [(name, pieces[-1][1]) for name in ("<unk>", *(f"<0x{byte:02X}>" for byte in range(256)))]
     other = Tokenizer(models.Unigram(special + pieces, unk_id=0, byte_fallback=True))
     tables = str(data_dir / "sf0.001")
-    expected = {row.doc_id: len(other.encode(f" {row.text}")) for row in read_table(spark, tables, "documents").collect()}
+    docs = read_table(spark, tables, "documents").collect()
+    expected = {row.doc_id: len(other.encode(f" {row.text}")) for row in docs}
     assert dict(document_tokens(spark, tables).select("doc_id", "n_tokens").collect()) == expected
