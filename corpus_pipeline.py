@@ -7,7 +7,8 @@ each operator describes, and an empty table stays empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from playcut.llm.mixing import cyclic_weights, plan_mix
 from playcut.llm.near_duplicates import JaccardJoin
 from playcut.llm.personal_data import find_personal_data
 from playcut.llm.queries import fit_without_held_out
-from playcut.sources.scratch import materialize_step
+from playcut.session import build_session
+from playcut.sources.files import marked_writer, require_absent
+from playcut.sources.scratch import materialize_step, scratch_scope
 from playcut.sources.tables import read_table
 
 
@@ -62,3 +65,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    command_line = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    command_line.add_argument("--tables", required=True, help="folder of documents.parquet and benchmark.parquet")
+    command_line.add_argument("--out", required=True, help="new folder for the mix as Parquet")
+    options = command_line.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    require_absent(spark, options.out)
+    with scratch_scope(spark):
+        marked_writer(run(spark, options.tables)).parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
