@@ -59,11 +59,12 @@ def test_redaction_changes_only_its_case(stages):
     assert bag(after) - bag(before) == bag(documents(spark, [(104, f"{prose(104, 80)} [EMAIL]", "north", "b")]))
 
 
-def test_the_whole_run_equals_the_chain_of_stages(spark, tables, stages):
+def test_the_command_equals_the_chain_of_stages(spark, tables, stages, tmp_path):
     before, mixed = stages["source_mix"]
     assert set(bag(mixed.drop("copy_no"))) <= set(bag(before))
     assert mixed.where("copy_no = 3").count() > 0
-    assert bag(corpus_pipeline.run(spark, tables)) == bag(mixed)
+    corpus_pipeline.main(["--tables", tables, "--out", str(tmp_path / "mix")])
+    assert bag(spark.read.parquet(str(tmp_path / "mix"))) == bag(mixed)
 
 
 def test_an_empty_table(spark, tmp_path):
