@@ -24,7 +24,7 @@ from playcut.llm.documents import SPACED_WORD
 from playcut.llm.word_hashes import Words, scramble
 
 DIGEST = "substring(unhex(sha2(coalesce(text, ''), 256)), 1, 16)"
-BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**22
 SIGNATURE_WORDS = 64
 
 _UNIT_WEIGHT = 2**29
