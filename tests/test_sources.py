@@ -63,7 +63,7 @@ def test_a_delivery_takes_server_and_day_from_file_names(spark, tmp_path):
     assert bag(read_delivery(spark, str(tmp_path), delivery_no=2)) == bag([expected])
     (tmp_path / "notes.txt").write_text("two\n")
     with pytest.raises(Exception, match="notes.txt is not named like"):
-        read_delivery(spark, str(tmp_path)).collect()
+        read_delivery(spark, str(tmp_path), delivery_no=3).collect()
 
 
 def test_segments_come_back_from_json_and_are_never_overwritten(spark, tmp_path):
