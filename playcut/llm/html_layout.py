@@ -21,10 +21,10 @@ _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td",
 # Tags, and words in a class, id or role, that mark page furniture or the main text.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog disclaimer foot footer masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond responses share
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # Classes such as `has-sidebar` or `tag-cookies` describe the page, not the element.
@@ -179,7 +179,7 @@ class Layout:
         """Sections and groups are containers, and so is any other element that is furniture."""
         if not (attributes or tag in _SECTIONS or tag in _GROUPS or tag in _FURNITURE_TAGS):
             return None
-        name, words, is_hidden = _read_attributes(attributes)
+        name, words, is_hidden = _read_attributes(tag, attributes)
         in_article = self._depths["article"] or self._depths["main"] or words & _CONTENT_WORDS - {"main"}
         heads_page = (tag == "header" or "header" in words) and not in_article
         by_name = tag != "main" and not words.isdisjoint(_FURNITURE_WORDS)
@@ -219,11 +219,16 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _read_attributes(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's first class or id without digits, the words that name it, and whether it is hidden."""
+def _read_attributes(tag: str, attributes: str) -> tuple[str, set[str], bool]:
+    """An element's first class or id without digits, the words that name it, and whether it is hidden.
+
+    Once an element is plainly called content, a name with unknown words, such as `ad-supported`, no longer counts.
+    """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = [name for attribute in ("class", "id", "role") for name in values.get(attribute, "").split()]
-    split = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    split = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+    if tag == "article" or any(parts and parts <= _CONTENT_WORDS for parts in split):
+        split = [parts for parts in split if parts - _CONTENT_WORDS <= _FURNITURE_WORDS]
     words = {word for parts in split if _DESCRIBING_WORDS.isdisjoint(parts) for word in parts}
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return _NUMBER.sub("", names[0]) if names else "", words, is_hidden

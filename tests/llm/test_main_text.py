@@ -24,6 +24,7 @@ SINGLE_PAGES = {
     f"<article>text<section id=comments><article>{prose(1, 3)}</article></section></article>": "text",
     '<form><div class="post has-sidebar"><p>wrapped</div><div class=cookieNotice>we use them</div></form>': "wrapped",
     "<table><tr><td class=menu>a b c d e f<td>cell</table>": "cell",
+    '<div class="post ad-supported">paid<div class="post comment-body">no</div></div>': "paid",
     "<nav>only</nav><footer>furniture</footer>": "",
     "</div></b><div><b><p>a</b>b</div>": "ab",
 }
