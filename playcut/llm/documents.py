@@ -11,7 +11,8 @@ from playcut.functions.sql import literal
 from playcut.operators.joins import measured
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, small ASCII letters and all beyond ASCII. Java matches this several times faster than the negated class.
+PLAIN_WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 # Tells documents apart even where ids are null or repeated, and keeps the copies of one text from sharing a key.
 ROW_KEY = "concat_ws(':', doc_id, xxhash64(text))"
