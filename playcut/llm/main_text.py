@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from playcut.functions.sql import named
 from playcut.llm.batches import per_text
-from playcut.llm.documents import host_of
+from playcut.llm.documents import host_of, path_of
 from playcut.llm.html_layout import ROOT_PATH, Layout
 from playcut.operators.joins import look_up
 from playcut.sources.scratch import materialize
@@ -35,18 +35,22 @@ _BALLOTS = "array<struct<path: string, is_best: boolean, content: bigint, page:
 def host_paths(pages: DataFrame) -> DataFrame:
     """`(host, path, is_template, n_pages, n_votes)` of the winning and the template paths among pages `(url, html)`.
 
-    Pages of a host that show the same text count once, so copies cannot outvote the rest.
+    Pages of a host that show the same text count once, so copies cannot outvote the rest. Text that only recurs at
+    one address is no template: it is an article that was fetched several times.
     """
-    hosted = pages.selectExpr(f"{host_of('url')} AS host", "html").where("host != ''")
-    ballots = hosted.select("host", per_text(_ballots, _BALLOTS, "html").alias("ballots"))
-    repeating = f"sum(if(n_pages >= {TEMPLATE_PAGES} AND content > 0, n_pages, 0)) / sum(n_pages)"
+    origin = named(host=host_of("url"), address=f"xxhash64({path_of('url')})")
+    hosted = pages.select("html", *origin).where("host != ''")
+    ballots = hosted.select("host", "address", per_text(_ballots, _BALLOTS, "html").alias("ballots"))
+    is_repeated = f"n_pages >= {TEMPLATE_PAGES} AND content > 0 AND is_spread"
+    repeating = f"sum(if({is_repeated}, n_pages, 0)) / sum(n_pages)"
     totals = named(is_template=f"{repeating} >= {TEMPLATE_SHARE}", n_pages="sum(n_pages)", n_votes="sum(n_votes)")
     is_telling = f"(is_template OR n_votes >= {MIN_VOTES} AND 2 * n_votes > n_pages)"
     tallies = materialize(
-        ballots.selectExpr("host", "inline_outer(ballots)")
-        .distinct()
+        ballots.selectExpr("host", "address", "inline_outer(ballots)")
+        .groupBy("host", *_BALLOT_FIELDS)
+        .agg(*named(low="min(address)", high="max(address)"))
         .groupBy("host", "path", "content")
-        .agg(*named(n_pages="count(*)", n_votes="count_if(is_best)"))
+        .agg(*named(n_pages="count(*)", n_votes="count_if(is_best)", is_spread="min(low) < max(high)"))
         .groupBy("host", "path")
         .agg(*totals)
         .where(f"{is_telling} OR path = '{ROOT_PATH}'")

@@ -1,6 +1,7 @@
 """Main text of pages made up for the tests, alone and by the consensus of their hosts."""
 
 import html
+import random
 import re
 
 import pytest
@@ -59,12 +60,29 @@ def test_the_host_outvotes_a_page_and_copies_do_not(spark, either_size):
 
 
 def test_paths_of_an_earlier_crawl_can_be_reused(spark):
-    paths = host_paths(pages(spark, [(n, "http://example.org", site_page(n, 60)[1]) for n in range(4)]))
+    paths = host_paths(pages(spark, [(n, f"http://example.org/{n}", site_page(n, 60)[1]) for n in range(4)]))
     assert dict(paths.select("path", "is_template").collect()) == {"body div.k": False, "body div.k div.q": True}
     article, page = site_page(9, 5, 200)
     assert extract_main_text(pages(spark, [(9, "http://example.org/9", page)]), paths).first().text == article
 
 
+def test_articles_that_were_fetched_several_times_are_no_template(spark):
+    fetches = [(n, f"<div class=k>{prose(n, 60)}</div><div>visit {time}</div>") for n in (1, 2) for time in range(5)]
+    found = extract_main_text(pages(spark, [(n, f"http://example.org/{n}", page) for n, page in fetches]))
+    assert bag(found.select("text")) == bag((prose(n, 60),) for n, _ in fetches)
+
+
+def test_no_markup_can_break_the_parser():
+    chance = random.Random(5)
+    tags = "p div li td tr table a b span article main header nav script svg br hr".split()
+    scraps = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad>", "<{}/>", "<{} a='")]
+    scraps += ["text", " ", "<", ">", "<!--", "-->", "&", "&#xD800;", "&#0;", "'", "\x00"] * 5
+    for _ in range(3000):
+        layout = Layout("".join(chance.choices(scraps, k=30)))
+        text = layout.text_under(layout.best_path())
+        assert text.encode().decode() == " ".join(text.split())
+
+
 def test_odd_pages(spark):
     long = prose(1, 60_000)
     odd = {
