@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from playcut.functions.sql import named
+from playcut.functions.text import matches
 from playcut.llm.batches import PIECE_BYTES, lists, offsets_of, per_text, pieces, run_starts, structs
 from playcut.llm.scripts import LONGEST_GRAM, N_FEATURES, N_SCRIPTS, ScriptWords, script_table
 from playcut.llm.viterbi import best_labels
@@ -89,7 +90,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows to which `identify_languages` gives a score above zero and of at least `min_score`."""
+    """The rows to which `identify_languages` gives a score above zero and of at least `min_score`.
+
+    An empty model has no grounds to reject a language, so it keeps every text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(matches("text", r"\p{L}"))
     return docs.where(_prediction(model, SWITCH_PENALTY)["score"] >= max(min_score, float(np.finfo(float).tiny)))
 
 

@@ -75,8 +75,10 @@ def test_only_text_mostly_in_one_known_language_is_kept(spark, model):
 
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
-    untrained = identify_languages(documents(spark, [(1, "word")]), fit_languages(documents(spark, [])))
-    assert bag(untrained) == bag([(1, "und", 0.0, [])])
+    unlabelled = documents(spark, [(1, "word"), (2, "123")])
+    empty = fit_languages(unlabelled)
+    assert bag(identify_languages(unlabelled, empty)) == bag([(1, "und", 0.0, []), (2, "und", 0.0, [])])
+    assert bag(keep_identified(unlabelled, empty).select("doc_id")) == bag([(1,)])
 
 
 def test_held_out_documents_teach_nothing_and_are_recognised(spark, data_dir):

@@ -53,7 +53,7 @@ def test_a_filter_drops_its_cases_and_nothing_else(stages, name, gone):
     assert bag(row[:1] for row in (bag(before) - bag(after)).elements()) == bag((doc_id,) for doc_id in gone)
 
 
-def test_redaction_changes_only_its_case(stages):
+def test_redaction_changes_only_its_case(spark, stages):
     before, after = stages["personal_data"]
     assert (after.dtypes, after.count()) == (before.dtypes, before.count())
     assert bag(after) - bag(before) == bag(documents(spark, [(104, f"{prose(104, 80)} [EMAIL]", "north", "b")]))
