@@ -14,11 +14,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playcut.llm.contamination import drop_contaminated
-from playcut.llm.language import keep_identified
+from playcut.llm.language import fit_languages, keep_identified
 from playcut.llm.mixing import cyclic_weights, plan_mix
 from playcut.llm.near_duplicates import JaccardJoin
 from playcut.llm.personal_data import find_personal_data
-from playcut.llm.queries import fit_without_held_out
 from playcut.session import build_session
 from playcut.sources.files import marked_writer, require_absent
 from playcut.sources.scratch import materialize_step, scratch_scope
@@ -27,7 +26,7 @@ from playcut.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters, and those that are not mostly in one of the labelled languages."""
-    return keep_identified(docs, fit_without_held_out(docs))
+    return keep_identified(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
