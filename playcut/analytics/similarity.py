@@ -1,6 +1,6 @@
 """Finding segments that another role played almost identically: exactly, but without comparing all pairs.
 
-Similarity is the Jaccard index of two segments' sets of code trigrams. The search narrows in four ways:
+Similarity is the Jaccard index of two segments' sets of code trigrams. The search narrows in five ways:
 
 1. A role's segments with the same set are searched for once, as one variant.
 2. Two similar sets must share one of their rarest trigrams, and early enough to leave room for the rest of
@@ -12,6 +12,8 @@ Similarity is the Jaccard index of two segments' sets of code trigrams. The sear
 4. There are only so many codes, so buckets fill up as the segments grow in number. Before a variant without
    a match is compared with all members, the bucket is divided by the next trigram that they share, and again,
    for as long as that at least halves the pairs in it.
+5. Each variant carries a small bitmap of its trigrams. Pairs whose bitmaps differ too much are dropped
+   within the join, so that little more than the true matches is shuffled and compared in full.
 """
 
 from __future__ import annotations
@@ -34,11 +36,12 @@ FIRST_TRIED = 4
 WIDENING = 64
 # Dividing a bucket is tried if it takes no more rows than this for each pair that it may save.
 ROWS_PER_PAIR = 8
+BITMAP_WORDS = 4
 
 _BUCKET = ["bucket"]
 # A variant's place in a bucket. It has `room` for so many shared trigrams, of which it has `needed` so many. The
 # `rest` are its next rarest trigrams, one of which a match in this bucket must have too.
-_MEMBER = ["bucket", "id", "role", "size", "room", "needed", "rest", "is_seeking"]
+_MEMBER = ["bucket", "id", "role", "size", "bits", "room", "needed", "rest", "is_seeking"]
 _N_CHOICES = "int(room - needed + 1)"
 _N_PAIRS = "count_if(is_seeking) * (count(*) - 1D)"
 
@@ -64,7 +67,7 @@ def _search(variants: DataFrame, threshold: float, min_trigrams: int) -> DataFra
     ratio = Fraction(str(threshold)).limit_denominator()
     surely_shared = math.ceil(ratio * max(min_trigrams, 1))
     members, slicing = _with_lots(_divided(_rare_first(variants, ratio, surely_shared)), ratio)
-    candidates = _pair_up(members, members.where(f"lot < {FIRST_TRIED}"), slicing)
+    candidates = _pair_up(members, members.where(f"lot < {FIRST_TRIED}"), slicing, ratio)
     found = [materialize(_best_matches(candidates, variants, threshold))]
 
     untried = members.where(f"n_holders > {FIRST_TRIED}").join(found[0], "id", "left")
@@ -72,7 +75,7 @@ def _search(variants: DataFrame, threshold: float, min_trigrams: int) -> DataFra
     members, slicing = _with_lots(_sharpened(untried, surely_shared - 1), ratio)
     searching, tried, wider = members.where("is_seeking"), 0, FIRST_TRIED
     while not searching.isEmpty():
-        candidates = _pair_up(searching, members.where(f"lot >= {tried} AND lot < {wider}"), slicing)
+        candidates = _pair_up(searching, members.where(f"lot >= {tried} AND lot < {wider}"), slicing, ratio)
         found.append(materialize(_best_matches(candidates, variants, threshold)))
         searching = checkpoint(searching.where(f"n_holders > {wider}").join(found[-1], "id", "left_anti"))
         tried, wider = wider, wider * WIDENING
@@ -84,11 +87,13 @@ def _rare_first(variants: DataFrame, ratio: Fraction, n_divisions: int) -> DataF
     held = variants.selectExpr("id", "role", "xxhash64(kind, mark) AS bucket", "explode(trigrams) AS trigram")
     rarity = held.groupBy("bucket", "trigram").agg(*named(n_holders="count(*)"))
     in_order = "sort_array(collect_list(struct(n_holders, xxhash64(trigram) AS trigram))).trigram"
+    bit = "shiftleft(1L, int(xxhash64(trigram) & 63))"
+    words = (f"bit_or(if(pmod(hash(trigram), {BITMAP_WORDS}) = {word}, {bit}, 0))" for word in range(BITMAP_WORDS))
     needed = f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}"
     return (
         look_up(held, rarity, ["bucket", "trigram"], ["id"])
         .groupBy("bucket", "id", "role")
-        .agg(*named(size="count(*)", trigrams=in_order))
+        .agg(*named(size="count(*)", trigrams=in_order, bits=f"array({', '.join(words)})"))
         .selectExpr("*", "size AS room", f"{needed} AS needed", "true AS is_seeking")
         .selectExpr("* EXCEPT (trigrams)", f"slice(trigrams, 1, {_N_CHOICES} + {n_divisions - 1}) AS rest")
     )
@@ -136,7 +141,7 @@ def _with_lots(members: DataFrame, ratio: Fraction) -> tuple[DataFrame, Slicing]
     return sliced(drawn, _BUCKET, ["size", "role", "id"])
 
 
-def _pair_up(searching: DataFrame, admitted: DataFrame, slicing: Slicing) -> DataFrame:
+def _pair_up(searching: DataFrame, admitted: DataFrame, slicing: Slicing, ratio: Fraction) -> DataFrame:
     """`(id, match_id)`: the unmatched variants with those newly admitted members of their buckets that could match.
 
     Members are offered to each distinct size first, then to its roles and only then to their variants. Pairs
@@ -144,11 +149,14 @@ def _pair_up(searching: DataFrame, admitted: DataFrame, slicing: Slicing) -> Dat
     """
     seekers = slicing.assign(searching)
     shape = [*slicing.slice_key, "size", "largest"]
-    offers = slicing.replicate(admitted.selectExpr(*_BUCKET, "struct(id, role, size, largest) AS other"))
+    offers = slicing.replicate(admitted.selectExpr(*_BUCKET, "struct(id, role, size, largest, bits) AS other"))
     to_shapes = seekers.select(*shape).distinct().join(offers, slicing.slice_key)
     fitting = to_shapes.where("other.size <= largest AND size <= other.largest")
     foreign = seekers.select(*shape, "role").distinct().join(fitting, shape).where("role != other.role")
-    return seekers.join(foreign, [*shape, "role"]).selectExpr("id", "other.id AS match_id")
+    differing = " + ".join(f"bit_count(bits[{word}] ^ other.bits[{word}])" for word in range(BITMAP_WORDS))
+    most = (1 - ratio) / (1 + ratio)
+    is_close = f"({differing}) * {most.denominator}L <= (size + other.size) * {most.numerator}"
+    return seekers.join(foreign, [*shape, "role"]).where(is_close).selectExpr("id", "other.id AS match_id")
 
 
 def _best_matches(candidates: DataFrame, variants: DataFrame, threshold: float) -> DataFrame:
