@@ -22,7 +22,8 @@ from playcut.operators.joins import compare, measured
 from playcut.sources.files import child, is_complete, marked_writer, names_in
 
 NO_VERSION = -1
-# A table that merges its commits on reading is rewritten as one when it has this many.
+# A table that merges its commits on reading is rewritten as one when it has this many. Later rewrites wait until
+# the number of versions has doubled, so that all of them together stay in proportion to what was written.
 COMPACT_AT_COMMITS = 32
 
 _COMMIT_NAME = re.compile(r"commit=(?P<version>\d+)-[0-9a-f]+(?P<snapshot>-all)?")
@@ -158,5 +159,6 @@ class MergeTable(_VersionedTable):
 
     def _commit(self, rows: DataFrame, version: int | None) -> None:
         super()._commit(rows, version)
-        if len(list(self._newest_first())) >= COMPACT_AT_COMMITS:
+        commits = list(self._newest_first())
+        if commits and len(commits) >= max(COMPACT_AT_COMMITS, commits[-1].version):
             self.compact()
