@@ -1,13 +1,15 @@
-"""The corpus queries that have one exact result, against their statements in DuckDB SQL."""
+"""The corpus queries that have one exact result, run from the command line, against their statements in DuckDB SQL."""
 
 import pytest
 
 from playcut.llm import queries
+from playcut.llm.__main__ import main
 from playcut.queries.statements import statement
 from tests.helpers import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", sorted(path.stem for path in queries.SQL_FOLDER.glob("*.sql")))
-def test_on_the_sample_tables(spark, data_dir, name):
-    tables = str(data_dir / "sf0.01")
-    assert_matches_sql(getattr(queries, name)(spark, tables), statement(name, [queries.SQL_FOLDER]), tables)
+def test_on_the_sample_tables(spark, data_dir, tmp_path, name):
+    tables, out = str(data_dir / "sf0.01"), str(tmp_path / "out")
+    main([name, "--tables", tables, "--out", out])
+    assert_matches_sql(spark.read.parquet(out), statement(name, [queries.SQL_FOLDER]), tables)
