@@ -2,9 +2,8 @@
 
 All shingles are put in one order, from rare to common. Two similar sets share a shingle among the first fifth or so
 of each, so a set only joins the trees of those shingles, and none if no other text has them. A shingle's place in the
-order is the sum of the weights of the texts that hold it. Weights are nearly but not quite equal, so that sum grows
-with the number of holders and is the same for all shingles with the same holders: the hundreds of shingles that only
-two near copies share give one tree.
+order is its weight: a large unit for every text that holds it, plus a smaller hash of who these are. Shingles with the
+same holders have the same weight and share a tree, so the hundreds that only two near copies have give just one.
 
 Texts are dealt into blocks. A block reports each of its shingles once, so a passage that a third of the corpus holds
 reaches the task that adds it up once per block, and only shingles with several holders are reported back.
@@ -28,7 +27,8 @@ BLOCK_BYTES = 2**22
 SIGNATURE_WORDS = 64
 
 _UNIT_WEIGHT = 2**29
-_TALLIES = "block bigint, bucket bigint, keys array<int>, weights array<bigint>"
+_REPORT = "block bigint, bucket bigint, keys array<int>, n_holders array<int>, holder_hashes array<smallint>"
+_ANSWER = "block bigint, bucket bigint, keys array<int>, weights array<bigint>"
 _PROFILE = """node bigint, size bigint, oddness double, hidden bigint, signature array<bigint>,
     trees array<struct<tree: bigint, room: bigint>>, shingles binary"""
 
@@ -52,14 +52,14 @@ def profile_sets(docs: DataFrame, nodes: DataFrame, width: int, min_percent: int
         .repartition("block")
         .groupBy("block")
     )
-    reported = blocks.applyInArrow(lambda rows: _report(rows, width, n_blocks), _TALLIES)
-    shared = reported.groupBy("bucket").applyInArrow(_add_up, _TALLIES)
+    reported = blocks.applyInArrow(lambda rows: _report(rows, width, n_blocks), _REPORT)
+    shared = reported.groupBy("bucket").applyInArrow(_add_up, _ANSWER)
     paired = blocks.cogroup(shared.groupBy("block"))
     return paired.applyInArrow(lambda rows, sums: _describe(_Block(rows, width, n_blocks), sums, min_percent), _PROFILE)
 
 
 class _Block:
-    """The sets of one block as pairs of `text_no` and `shingle_no`, in the order of the texts."""
+    """The sorted distinct `shingles` of one block, and its sets as sorted pairs of `text_no` and `shingle_no`."""
 
     def __init__(self, rows: pa.Table, width: int, n_buckets: int) -> None:
         wanted, texts = rows.filter(rows["node"].is_valid()), rows.filter(rows["node"].is_null())
@@ -71,36 +71,35 @@ class _Block:
         for length in range(1, width):
             numbers.append(np.flatnonzero(words.counts == length))
             hashes.append(words.run_hashes(length, words.firsts[numbers[-1]]))
-        encoded = pa.array(np.concatenate(hashes)).dictionary_encode()
-        pairs = np.sort(np.concatenate(numbers) << 32 | encoded.indices.to_numpy())
+        self.shingles, shingle_no = np.unique(np.concatenate(hashes), return_inverse=True)
+        pairs = np.sort(np.concatenate(numbers) << 32 | shingle_no)
         pairs = pairs[run_starts(pairs)]
         self.text_no, self.shingle_no = pairs >> 32, pairs & (2**32 - 1)
-        self.shingles = encoded.dictionary.to_numpy()
         # Shingles that share bucket and key are counted together, which can only make them seem more common.
         self.buckets = ((self.shingles >> 32) * n_buckets >> 32).view(np.int64)
         self.keys = self.shingles.astype(np.uint32).view(np.int32)
 
 
 def _report(rows: pa.Table, width: int, n_buckets: int) -> pa.Table:
-    """Per bucket, the shingles of a block with the total weight of their holders."""
+    """Per bucket, the shingles of a block with the number of their holders there and a hash of who these are."""
     block = _Block(rows, width, n_buckets)
-    own_weight = _UNIT_WEIGHT + scramble(block.nodes.view(np.uint64)) % (_UNIT_WEIGHT // 2)
-    weights = np.bincount(block.shingle_no, own_weight[block.text_no].astype(float)).astype(np.int64)
-    order = np.argsort(block.buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    blocks = np.broadcast_to(rows["block"][0].as_py(), order.shape)
-    return _tallies(blocks, block.buckets[order], block.keys[order], weights[order])
+    holder_hashes = np.zeros(len(block.shingles), np.int16)
+    np.add.at(holder_hashes, block.shingle_no, scramble(block.nodes.view(np.uint64)).astype(np.int16)[block.text_no])
+    blocks = np.broadcast_to(rows["block"][0].as_py(), block.buckets.shape)
+    n_holders = np.bincount(block.shingle_no).astype(np.int32)
+    return _packed(blocks, block.buckets, keys=block.keys, n_holders=n_holders, holder_hashes=holder_hashes)
 
 
 def _add_up(reports: pa.Table) -> pa.Table:
     """Per block, those of its shingles in one bucket that several texts hold, with their weight in all blocks."""
-    keys = pc.list_flatten(reports["keys"]).to_numpy()
-    encoded = pa.array(keys).dictionary_encode()
-    totals = np.zeros(len(encoded.dictionary), np.int64)
-    np.add.at(totals, encoded.indices.to_numpy(), pc.list_flatten(reports["weights"]).to_numpy())
-    weights = totals[encoded.indices.to_numpy()]
-    shared = weights.view(np.uint64) >= 2 * _UNIT_WEIGHT
     blocks, buckets = _per_key(reports, "block"), _per_key(reports, "bucket")
-    return _tallies(blocks[shared], buckets[shared], keys[shared], weights[shared])
+    keys, n_holders, holder_hashes = (pc.list_flatten(column).to_numpy() for column in reports.columns[2:])
+    who = scramble(((blocks << 16) + holder_hashes).view(np.uint64)) % (_UNIT_WEIGHT // 2)
+    distinct, key_no = np.unique(keys, return_inverse=True)
+    totals = np.zeros(len(distinct), np.uint64)
+    np.add.at(totals, key_no, n_holders.astype(np.uint64) * _UNIT_WEIGHT + who)
+    shared = np.flatnonzero(totals[key_no] >= 2 * _UNIT_WEIGHT)
+    return _packed(blocks[shared], buckets[shared], keys=keys[shared], weights=totals[key_no[shared]].view(np.int64))
 
 
 def _describe(block: _Block, sums: pa.Table, min_percent: int) -> pa.Table:
@@ -122,7 +121,7 @@ def _describe(block: _Block, sums: pa.Table, min_percent: int) -> pa.Table:
     hidden[members] -= np.bitwise_count(signatures).sum(axis=1, dtype=np.int64)
     bounds, sets = offsets_of(sizes), [None] * n_texts
     for number in members:
-        sets[number] = np.sort(block.shingles[block.shingle_no[bounds[number] : bounds[number + 1]]]).tobytes()
+        sets[number] = block.shingles[block.shingle_no[bounds[number] : bounds[number + 1]]].tobytes()
     commonness = np.bincount(text_no, np.log(weight.view(np.uint64) / _UNIT_WEIGHT), n_texts)
     return pa.table(
         {
@@ -153,14 +152,12 @@ def _signatures(set_no: np.ndarray, shingles: np.ndarray, n_sets: int) -> np.nda
     return signatures
 
 
-def _tallies(blocks: np.ndarray, buckets: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> pa.Table:
-    """One row for each run of shingles with the same block and bucket."""
+def _packed(blocks: np.ndarray, buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row for each run of shingles with the same block and bucket, with the other columns as lists."""
     first = run_starts(blocks, buckets)
-    sizes = np.diff(first, append=len(keys))
-    return pa.table(
-        {"block": blocks[first], "bucket": buckets[first], "keys": lists(sizes, keys), "weights": lists(sizes, weights)}
-    )
+    listed = {name: lists(np.diff(first, append=len(blocks)), values) for name, values in columns.items()}
+    return pa.table({"block": blocks[first], "bucket": buckets[first], **listed})
 
 
-def _per_key(tallies: pa.Table, column: str) -> np.ndarray:
-    return np.repeat(tallies[column].to_numpy(), pc.list_value_length(tallies["keys"]).to_numpy())
+def _per_key(packed: pa.Table, column: str) -> np.ndarray:
+    return np.repeat(packed[column].to_numpy(), pc.list_value_length(packed["keys"]).to_numpy())
