@@ -18,7 +18,7 @@ from playcut.functions.sql import named
 from playcut.llm.batches import lists, owners, per_text, ranges, run_starts, structs
 from playcut.llm.documents import PLAIN_WORD, ROW_KEY, with_findings
 from playcut.llm.word_hashes import Words
-from playcut.operators.joins import look_up
+from playcut.operators.joins import look_up, measured
 from playcut.sources.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -40,6 +40,7 @@ def find_contamination(
     A window is `window` consecutive words of an item, or all words of a shorter one. Words are compared without
     ASCII case and punctuation, by 64-bit hashes. Null text has no words. Every document row gets its own result,
     repeated rows and null ids too. Items that share an id count as one; an item without id hits but is not listed.
+    Texts of any length are read whole, other columns are ignored, and an empty benchmark hits nothing.
 
     Returns:
         `doc_id`, `n_words`, the `spans` of occurring windows in words with exclusive ends, the `n_hit` words inside
@@ -60,7 +61,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, min_hit_percent: int = MIN_HIT_PERCENT
 ) -> DataFrame:
-    """The rows that `find_contamination` does not call contaminated."""
+    """The rows that `find_contamination` does not call contaminated, with all their columns."""
     _, hits = _scan(docs, benchmark, window, min_hit_percent)
     marked, mark = with_findings(docs, hits.where("contaminated"), "true")
     return marked.where(f"{mark} IS NULL").drop(mark)
@@ -98,9 +99,12 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, min_hit_percent: i
 def _shared_fingerprints(texts: DataFrame, tests: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """`(row_key, shared)`: the fingerprints that a document has in common with any test item."""
     winnowed = per_text(partial(_winnow, lengths), "array<bigint>", "text").alias("fingerprints")
-    keyed = texts.select(*named(row_key=ROW_KEY), winnowed)
+    keyed, sought = texts.select(*named(row_key=ROW_KEY), winnowed), measured(tests.select("fingerprint").distinct())
+    if not sought.is_small:
+        # The salted join that a very large benchmark needs reads its input more than once.
+        keyed = materialize(keyed)
     probes = keyed.selectExpr("row_key", "explode_outer(fingerprints) AS fingerprint")
-    shared = look_up(probes, tests.select("fingerprint").distinct(), ["fingerprint"], ["row_key"], "left_semi")
+    shared = look_up(probes, sought, ["fingerprint"], ["row_key"], "left_semi")
     return shared.groupBy("row_key").agg(*named(shared="collect_set(fingerprint)"))
 
 

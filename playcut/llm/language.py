@@ -79,6 +79,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     """Label every whole `(doc_id, text)` from its text alone, without a shuffle.
 
     Every row gets its own result, repeated rows and null ids too. Ties go to the language with more training text.
+    Other columns are ignored, and an empty table gives no rows.
 
     Returns:
         `doc_id`; the `spans` `(lang, start, end)` in code points with exclusive ends; the language `lang_pred` that

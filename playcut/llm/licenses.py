@@ -58,7 +58,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the license phrases and all blocks that match a template in every `(doc_id, text)`.
 
-    Every row gets its own result, repeated rows and null ids too. Null text counts as empty.
+    Every row gets its own result, repeated rows and null ids too. Null text counts as empty, and texts of any length
+    are read whole. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: The documents.

@@ -66,6 +66,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     Character references are decoded, and blocks are joined by single spaces in page order. Null HTML gives empty text.
     A page without a host or without a winning path takes its own best container. Of several winners on a page, that
     with more votes is taken, then the first by name. Every row gets its own result, repeated rows and null ids too.
+    Pages of any length are read whole, other columns are ignored, and an empty table gives no rows.
 
     Args:
         pages: The pages.

@@ -90,6 +90,7 @@ def plan_mix(
     The words taken from a source miss its target by at most half of one document. Rows with the same id and text draw
     the same lot, so they count as one document there. Null is a source and a language like any other. Documents
     without words are not taken. The plan depends on the rows and the seed, not on their order or partitions.
+    A document is taken whole however long it is. Other columns play no part, and an empty table gives an empty mix.
 
     Args:
         docs: The documents.

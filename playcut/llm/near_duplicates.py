@@ -36,7 +36,8 @@ class JaccardJoin:
     A shingle is `width` consecutive words, or all words of a shorter text; words are split at ASCII white space and
     compared without ASCII case. A similarity exactly at the threshold links. Null text and text without words have an
     empty set and link with nothing. Repeated rows are copies like any other. A null id comes after all others, so it
-    names a group only if no member has an id.
+    names a group only if no member has an id. Texts of any length are read whole, other columns play no part, and an
+    empty table gives no rows.
 
     Attributes:
         forest: The signature trees over the distinct texts.

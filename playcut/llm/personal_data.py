@@ -91,7 +91,8 @@ def find_personal_data(
     """Search every whole `(doc_id, text)`, reading the texts once.
 
     Null text counts as empty, and stays null when redacted. Every row gets its own result, repeated rows and null ids
-    too. Only distinct instances and contexts are evidence, so copies of a text change no score.
+    too. Only distinct instances and contexts are evidence, so copies of a text change no score. Other columns are
+    ignored, and an empty table gives no spans and no patterns.
 
     Args:
         docs: The documents.
@@ -116,9 +117,10 @@ def find_personal_data(
 def _bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float) -> tuple[DataFrame, Measured]:
     """Score patterns and instances in turn; returns the reliable patterns and the known instances."""
     known = measured(seeds.selectExpr("instance", "1D AS confidence"))
+    fillers = materialize(edges.select("pattern", "instance").distinct())
     patterns = edges.selectExpr("pattern", "0D AS confidence").limit(0)
     for generation in count():
-        scored = _score_patterns(edges, known, DECAY**generation)
+        scored = _score_patterns(fillers, known, DECAY**generation)
         reliable = measured(scored.where(f"confidence >= {float(min_confidence)!r}D"))
         if not reliable.n_rows:
             break
@@ -129,10 +131,10 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float) -> tup
     return _best_per("pattern", patterns), known
 
 
-def _score_patterns(edges: DataFrame, known: Measured, trust: float) -> DataFrame:
+def _score_patterns(fillers: DataFrame, known: Measured, trust: float) -> DataFrame:
     """`(pattern, confidence)`: how surely the distinct instances of each pattern are known ones."""
     return (
-        look_up(edges.select("pattern", "instance").distinct(), known, ["instance"], ["pattern"], "left")
+        look_up(fillers, known, ["instance"], ["pattern"], "left")
         .groupBy("pattern")
         .agg(*named(n="double(count(*))", share="avg(coalesce(confidence, 0))"))
         .selectExpr("pattern", f"round({trust!r}D * {_SURE_SHARE}, 6) AS confidence")

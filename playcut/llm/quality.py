@@ -70,7 +70,8 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, stop_words: Seq
     """Measure every `(doc_id, text)` and hold it against `BASE_RULES` and `rules`, without a shuffle.
 
     Each row is judged on its own and in whole, so repeated rows and null ids come back as they are. Null or empty
-    text has no words and fails for being short. A measure that equals its threshold passes.
+    text has no words and fails for being short. A measure that equals its threshold passes. Other columns are
+    ignored, and an empty table gives no rows.
 
     Returns:
         `doc_id`, the counts, `base_failed`, `kept` and the measures that are `out_of_range`. Of the counts,

@@ -27,6 +27,8 @@ def count_tokens(docs: DataFrame, model: Unigram) -> DataFrame:
 
     Each task builds tries over its own documents, so nothing is shuffled and no frequent word is a hot key. Texts are
     not normalised. Null and empty text have no tokens. Every row gets its own result, repeated rows and null ids too.
+    Of equally likely divisions, that with the longer last piece counts. Other columns are ignored, and an empty table
+    gives no rows.
     """
     returns = "n_pretokens bigint, n_tokens bigint, log_prob double"
     counts = per_text(partial(_count, model), returns, "text", piece_bytes=TEXT_BYTES_PER_TRIE)

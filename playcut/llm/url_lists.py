@@ -45,7 +45,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     The most specific active pattern decides: that with the most host labels, then with the most path segments.
     Among equals `block` wins, then the later start, then the greater list name. A capture without URL, time or active
-    entry is not blocked. Every row gets its own result, repeated rows and null ids too.
+    entry is not blocked. Every row gets its own result, repeated rows and null ids too. URLs may have any length,
+    other columns are ignored, and empty lists block nothing.
 
     Returns:
         The three columns, `blocked`, the number `n_active` of entries that applied, and the `list_name`, `pattern`,

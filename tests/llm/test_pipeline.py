@@ -67,5 +67,13 @@ def test_the_command_equals_the_chain_of_stages(spark, tables, stages, tmp_path)
     assert bag(spark.read.parquet(str(tmp_path / "mix"))) == bag(mixed)
 
 
+@pytest.mark.parametrize(("name", "n_dropped"), [("near_duplicates", 1), ("decontamination", 0), ("personal_data", 0)])
+def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, tables, name, n_dropped):
+    docs = documents(spark, odd_rows(long_words=100))
+    kept = bag(dict(corpus_pipeline.STAGES)[name](spark, docs, tables))
+    assert set(kept) == set(bag(docs))
+    assert kept.total() == docs.count() - n_dropped
+
+
 def test_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
