@@ -25,27 +25,36 @@ from playcut.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those that are not mostly in one of the labelled languages."""
+    """Drop the documents without letters, and those that are not mostly in one of the labelled languages.
+
+    So null and empty texts go. Rows without `lang` are judged like all others, and repeated rows share their fate.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of repeated rows one stays, and a null id loses against any other. Texts without words belong to no group and stay.
+    """
     return JaccardJoin(docs).deduplicated()
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is taken from the benchmark."""
+    """Drop the documents of which a twentieth or more is taken from the benchmark; those without words stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put placeholders in place of personal data, and correct `n_chars` of the texts that change."""
+    """Put placeholders in place of personal data, and correct `n_chars` of the texts that change. All rows stay."""
     return find_personal_data(docs).redact(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources weigh 1, 2, 3, 1 and so on; adds `copy_no`."""
+    """Repeat and leave out documents until the sources weigh 1, 2, 3, 1 and so on; adds `copy_no`.
+
+    Null is the last source, and documents without words are left out.
+    """
     return plan_mix(docs, cyclic_weights(docs)).apply(docs)
 
 
