@@ -69,22 +69,29 @@ def team_enters(annotated: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def pair_scopes(team_moves: DataFrame, slicing: Slicing, rules: Rules) -> DataFrame:
-    """Pair each role's i-th enter of a team map with its i-th leave, after skipping one leave or none.
+def number_moves(team_moves: DataFrame, slicing: Slicing, rules: Rules) -> DataFrame:
+    """Add the running counts `enter_no` and `leave_no`, and whether the role's pairing `skips_leave`.
 
-    Returns `role`, `scope_no`, `start_ms`, `end_ms`, `enter_map` and `leave_map`. Pairing is by count
-    alone, so the maps may differ and a scope may start after it ends. `Rules.corrected_pairing` says
-    when the first leave is skipped.
+    That is null for a role without an enter or without a leave.
     """
-    numbered = scan(
+    skips_leave = "first_leave_ms < first_enter_ms" if rules.corrected_pairing else "first_leave_ms >= first_enter_ms"
+    return scan(
         team_moves,
         slicing,
         enter_no=running_sum("is_enter"),
         leave_no=running_sum("NOT is_enter"),
         first_enter_ms=overall("min", "if(is_enter, ts_ms, NULL)"),
         first_leave_ms=overall("min", "if(is_enter, NULL, ts_ms)"),
-    )
-    skips_leave = "first_leave_ms < first_enter_ms" if rules.corrected_pairing else "first_leave_ms >= first_enter_ms"
+    ).selectExpr("*", f"{skips_leave} AS skips_leave")
+
+
+def pair_scopes(team_moves: DataFrame, slicing: Slicing, rules: Rules) -> DataFrame:
+    """Pair each role's i-th enter of a team map with its i-th leave, after skipping one leave or none.
+
+    Returns `role`, `scope_no`, `start_ms`, `end_ms`, `enter_map` and `leave_map`. Pairing is by count
+    alone, so the maps may differ and a scope may start after it ends. `Rules.corrected_pairing` says
+    when the first leave is skipped.
+    """
     ends = named(
         start_ms="max(ts_ms) FILTER (WHERE is_enter)",
         end_ms="max(ts_ms) FILTER (WHERE NOT is_enter)",
@@ -92,8 +99,9 @@ def pair_scopes(team_moves: DataFrame, slicing: Slicing, rules: Rules) -> DataFr
         leave_map="max(map_code) FILTER (WHERE NOT is_enter)",
     )
     return (
-        numbered.where("first_enter_ms IS NOT NULL AND first_leave_ms IS NOT NULL")
-        .groupBy("role", *named(scope_no=f"if(is_enter, enter_no, leave_no - int({skips_leave}))"))
+        number_moves(team_moves, slicing, rules)
+        .where("skips_leave IS NOT NULL")
+        .groupBy("role", *named(scope_no="if(is_enter, enter_no, leave_no - int(skips_leave))"))
         .agg(*ends)
         .where("start_ms IS NOT NULL AND end_ms IS NOT NULL")
     )

@@ -4,12 +4,11 @@ New lines reach further than their own roles: an enter can make a map a team map
 shifts the scopes of everyone who was ever in it. An update follows that chain and no more:
 
 1. find the maps whose status changed, and so the roles that are affected without having new events;
-2. pair the scopes of all affected roles as they were and as they are;
+2. have the `ScopeTable` pair each role's team moves again from the first that is new or gone;
 3. find each role's earliest affected instant, from its new events and its changed scopes;
 4. have the `SegmentTable` cut that role again from the segment in which this instant falls.
 
-Events and segments of earlier dates stay unread. Scopes are paired by counting from a role's first visit, so the
-narrow tables of moves and of map counts are scanned whole.
+Events, moves, scopes and segments are divided by date, and those of earlier dates stay unread.
 
 Every table is versioned by the delivery it reflects, and the segments are committed in one step. After a
 stop they are still the old ones, and the next update catches up from wherever each table is.
@@ -22,24 +21,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playcut.functions.events import EVENT_ORDER
 from playcut.functions.sql import is_one_of, named
 from playcut.functions.text import fingerprint
 from playcut.operators import team_play
-from playcut.operators.intervals import IS_SOUND
 from playcut.operators.joins import Measured, compare, look_up, measured
 from playcut.operators.parsing import LogParser
-from playcut.operators.slicing import Slicing, sliced
+from playcut.operators.slicing import Slicing
 from playcut.plans.history import ROLE, History
 from playcut.plans.parsed_log import count_codes
 from playcut.plans.record_store import RecordStore
+from playcut.plans.scope_table import ScopeTable
 from playcut.plans.segment_table import SEGMENT_KEY, SegmentTable
 from playcut.session import run_together
 from playcut.sources.files import child
 from playcut.sources.scratch import checkpoint, scratch_scope
-from playcut.sources.versioned import NO_VERSION, AppendTable, MergeTable
+from playcut.sources.versioned import NO_VERSION, AppendTable, MergeTable, from_earliest
 
-_MOVE_SCHEMA = "role string, ts_ms bigint, line_id bigint, pos int, map_code string, is_enter boolean"
+_MOVE_SCHEMA = "role string, ts_ms bigint, line_id bigint, map_code string, is_enter boolean, event_date date"
+_MAP_SCHEMA = "map_code string, n_enters bigint, first_ms bigint"
 _MAP = ["map_code"]
 
 
@@ -51,8 +50,9 @@ class SegmentStore:
         self.rules = parser.rules
         self.records = RecordStore(spark, child(path, "records"), parser)
         self.code_counts = AppendTable(spark, child(path, "code-counts"), "code string, n_events bigint")
-        self.moves = AppendTable(spark, child(path, "moves"), _MOVE_SCHEMA)
-        self.map_counts = MergeTable(spark, child(path, "map-counts"), "map_code string, n_enters bigint", _MAP)
+        self.moves = AppendTable(spark, child(path, "moves"), _MOVE_SCHEMA, partition_by=["event_date"])
+        self.map_counts = MergeTable(spark, child(path, "map-counts"), _MAP_SCHEMA, _MAP)
+        self.scopes = ScopeTable(spark, child(path, "scopes"), self.rules)
         self.segments = SegmentTable(spark, child(path, "segments"), self.rules)
 
     def load(self, lines: DataFrame, version: int | None = None) -> int:
@@ -65,7 +65,12 @@ class SegmentStore:
                 if (reached := table.version()) < target:
                     step(reached, target)
 
-        play = (self.moves, self._note_moves), (self.map_counts, self._count_maps), (self.segments.table, self._cut)
+        play = (
+            (self.moves, self._note_moves),
+            (self.map_counts, self._count_maps),
+            (self.scopes.table, self._pair_scopes),
+            (self.segments.table, self._cut_segments),
+        )
         with scratch_scope(self.spark):
             run_together(self.spark, partial(catch_up, *play), partial(catch_up, (self.code_counts, self._count_codes)))
         return version
@@ -92,62 +97,52 @@ class SegmentStore:
         self.moves.append(team_play.annotate(arrived, self.rules), target)
 
     def _count_maps(self, reached: int, target: int) -> None:
-        entered = measured(self._enters_after(reached))
-        earlier = self.map_counts.read(pick=lambda stored: stored.join(entered.join_side(), _MAP, "left_semi"))
-        both = entered.rows.join(earlier, _MAP, "left")
-        change = "if(n_enters IS NULL, 'inserted', 'updated') AS change"
-        self.map_counts.apply(both.selectExpr("map_code", "coalesce(n_enters, 0) + n_new AS n_enters", change), target)
-
-    def _enters_after(self, version: int) -> DataFrame:
-        return self.moves.read(after=version).where("is_enter").groupBy("map_code").agg(*named(n_new="count(*)"))
-
-    def _cut(self, reached: int, target: int) -> None:
+        visited = self._maps_visited_after(reached)
+        earlier = self.map_counts.read(pick=lambda stored: stored.join(visited.join_side(), _MAP, "left_semi"))
+        counts = named(
+            n_enters="coalesce(n_enters, 0) + n_new",
+            first_ms="least(first_ms, first_new_ms)",
+            change="if(n_enters IS NULL, 'inserted', 'updated')",
+        )
+        self.map_counts.apply(visited.rows.join(earlier, _MAP, "left").select("map_code", *counts), target)
+
+    def _pair_scopes(self, reached: int, target: int) -> None:
+        roles = measured(self._changed_team_moves(reached).groupBy("role").agg(*named(since_ms="min(ts_ms)")))
+        recent = self.moves.read().where(from_earliest("event_date", roles.rows, "since_ms"))
+        theirs = checkpoint(look_up(recent, roles, ROLE, ["line_id"]).where("ts_ms >= since_ms"))
+        visited = measured(theirs.select("map_code").distinct())
+        counts = self.map_counts.read(pick=lambda stored: stored.join(visited.join_side(), _MAP, "left_semi"))
+        team_maps = counts.where(team_play.is_team_size("n_enters", self.rules))
+        self.scopes.update(roles, look_up(theirs, team_maps, _MAP, ["line_id"], "left_semi"), target)
+
+    def _cut_segments(self, reached: int, target: int) -> None:
         if reached == NO_VERSION:
             history = History(self.records.events(), self.rules)
             self.segments.fill(history.split, history.slicing, target)
             return
 
-        roles, moves = self._touched_roles(reached)
-        scopes = self._scopes_then_and_now(moves)
-
         def classify(events: DataFrame, slicing: Slicing) -> DataFrame:
-            return team_play.split_by_scopes(events, scopes.where("is_now"), slicing)
+            return team_play.split_by_scopes(events, self.scopes.reaching(events), slicing)
 
-        self.segments.update(_affected_roles(roles.rows, scopes), self.records.events(), classify, target)
+        arrivals = self.records.events(after=reached).select("role", "ts_ms")
+        changes = arrivals.union(self.scopes.changed_since(reached).select("role", "start_ms"))
+        affected = measured(changes.groupBy("role").agg(*named(since_ms="min(ts_ms)")))
+        self.segments.update(affected, self.records.events(), classify, target)
 
-    def _touched_roles(self, reached: int) -> tuple[Measured, DataFrame]:
-        """The roles that what came after a version may affect, and their moves in present or former team maps.
+    def _maps_visited_after(self, version: int) -> Measured:
+        news = named(n_new="count_if(is_enter)", first_new_ms="min(ts_ms)")
+        return measured(self.moves.read(after=version).groupBy("map_code").agg(*news))
 
-        The roles have `since_ms`, the time of their first new event if there is one. The moves have the
-        flags `is_old`, `is_team` and `was_team`.
-        """
-        old_moves = self.moves.read(up_to=reached).selectExpr("*", "true AS is_old")
-        moves = old_moves.union(self.moves.read(after=reached).selectExpr("*", "false AS is_old"))
+    def _changed_team_moves(self, version: int) -> DataFrame:
+        """The later moves in team maps, and all moves in the maps that have gained or lost that status since."""
+        visited = self._maps_visited_after(version)
         status = named(
             is_team=team_play.is_team_size("n_enters", self.rules),
-            was_team=team_play.is_team_size("n_enters - coalesce(n_new, 0)", self.rules),
+            was_team=team_play.is_team_size("n_enters - n_new", self.rules),
         )
-        counts = self.map_counts.read().join(self._enters_after(reached), _MAP, "left")
-        maps = measured(counts.select("map_code", *status).where("is_team OR was_team"))
-
-        bystanders = look_up(moves, maps.rows.where("is_team != was_team"), _MAP, ["line_id"], "left_semi")
-        arrivals = self.records.events(after=reached).select("role", "ts_ms")
-        sightings = arrivals.unionByName(bystanders.select("role"), allowMissingColumns=True)
-        roles = measured(sightings.groupBy("role").agg(*named(since_ms="min(ts_ms)")))
-        their_moves = look_up(moves, roles, ROLE, ["line_id"], "left_semi")
-        return roles, look_up(their_moves, maps, _MAP, ["line_id"])
-
-    def _scopes_then_and_now(self, moves: DataFrame) -> DataFrame:
-        """The distinct scopes that hold any time, with the flags `is_now` and `was_then`."""
-        moves, slicing = sliced(moves, ROLE, EVENT_ORDER)
-        now = team_play.pair_scopes(moves.where("is_team"), slicing, self.rules)
-        then = team_play.pair_scopes(moves.where("was_team AND is_old"), slicing, self.rules)
-        both = now.selectExpr("*", "true AS is_now").union(then.selectExpr("*", "false AS is_now")).where(IS_SOUND)
-        presence = named(is_now="bool_or(is_now)", was_then="bool_or(NOT is_now)")
-        return checkpoint(both.groupBy("role", "start_ms", "end_ms").agg(*presence))
-
-
-def _affected_roles(touched: DataFrame, scopes: DataFrame) -> Measured:
-    """`(role, since_ms)`. Before that instant a role's events and their kinds are as they were."""
-    instants = scopes.where("is_now != was_then").selectExpr("role", "start_ms AS since_ms").union(touched)
-    return measured(instants.groupBy("role").agg(*named(since_ms="min(since_ms)")).where("since_ms IS NOT NULL"))
+        counts = self.map_counts.read(pick=lambda stored: stored.join(visited.join_side(), _MAP))
+        maps = checkpoint(counts.select("map_code", "first_ms", *status))
+        flipped = measured(maps.where("is_team != was_team"))
+        since_opened = self.moves.read().where(from_earliest("event_date", flipped.rows, "first_ms"))
+        new = look_up(self.moves.read(after=version), maps.where("is_team"), _MAP, ["line_id"], "left_semi")
+        return new.union(look_up(since_opened, flipped, _MAP, ["line_id"], "left_semi"))

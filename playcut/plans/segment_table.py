@@ -21,7 +21,7 @@ from playcut.operators.slicing import Slicing, sliced
 from playcut.operators.team_play import annotate
 from playcut.plans.history import ROLE
 from playcut.rules import Rules
-from playcut.sources.versioned import MergeTable, from_earliest
+from playcut.sources.versioned import OPEN_DATE, MergeTable, from_earliest
 
 SEGMENT_KEY = ["kind", "role", "seg_no"]
 SCHEMA = """kind string, role string, seg_no bigint, mark string, seqs array<string>,
@@ -30,8 +30,6 @@ SCHEMA = """kind string, role string, seg_no bigint, mark string, seqs array<str
 # Adds `kind`, `is_marker` and `mark` to annotated events, keeping their other columns.
 Classifier = Callable[[DataFrame, Slicing], DataFrame]
 
-_OPEN = "DATE '9999-12-31'"
-
 
 class SegmentTable:
     """Segments by kind, role and number, each with the event that it `opens_at` and the time of the next marker."""
@@ -42,7 +40,7 @@ class SegmentTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The closed segments, now or at an earlier version."""
-        return self.table.read(as_of, folders=f"end_date < {_OPEN}").drop("end_date")
+        return self.table.read(as_of, folders=f"end_date < {OPEN_DATE}").drop("end_date")
 
     def fill(self, classified: DataFrame, slicing: Slicing, version: int) -> None:
         """Store the segments of whole histories in a table that is still empty."""
@@ -110,5 +108,5 @@ def _cut(classified: DataFrame, slicing: Slicing) -> DataFrame:
     )
     return segments.selectExpr(
         *("kind", "role", "seg_no + first_no - 1 AS seg_no", "mark.*", "items AS seqs", "opens_at"),
-        f"coalesce({utc_date('mark.end_ms')}, {_OPEN}) AS end_date",
+        f"coalesce({utc_date('mark.end_ms')}, {OPEN_DATE}) AS end_date",
     )

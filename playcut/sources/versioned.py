@@ -22,6 +22,8 @@ from playcut.operators.joins import compare, measured
 from playcut.sources.files import child, is_complete, marked_writer, names_in
 
 NO_VERSION = -1
+# In a table that is divided by the date on which its rows end, the folder of those that have not ended.
+OPEN_DATE = "DATE '9999-12-31'"
 # A table that merges its commits on reading is rewritten as one when it has this many. Later rewrites wait until
 # the number of versions has doubled, so that all of them together stay in proportion to what was written.
 COMPACT_AT_COMMITS = 32
@@ -128,6 +130,10 @@ class MergeTable(_VersionedTable):
             rows = rows.alias("r").join(measured(superseding).join_side().alias("s"), F.expr(is_outdated), "left_anti")
         return rows.drop("commit")
 
+    def changes(self, after: int) -> DataFrame:
+        """The keys that were written after a version, which include all that have changed since."""
+        return self._scan(list(self._newest_first(after))).select(*self.key)
+
     def apply(self, changes: DataFrame, version: int | None = None) -> None:
         """Commit rows whose column `change` is `deleted`, `updated` or, if the key is surely new, `inserted`."""
         self._commit(changes.select(*self.columns, "change"), version)

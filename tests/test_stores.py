@@ -70,7 +70,7 @@ def test_the_archive_holds_each_segment_once(spark, tmp_path):
 
 
 def test_stored_segments_equal_a_batch_run_after_every_load(spark, parser, tmp_path, either_size):
-    shuffled = made_up.play_log(seed=9, n_lines=600)
+    shuffled = made_up.play_log(seed=9, n_lines=600, pace=1500)
     late, in_order = shuffled[:12], sorted(shuffled[12:], key=lambda line: line or "")
     store, lines = SegmentStore(spark, str(tmp_path), parser), []
     for delivery in (in_order[:400], in_order[400:], late):
@@ -99,7 +99,7 @@ def test_a_crowd_changes_the_segments_of_an_absent_role_even_across_a_stop(spark
     expected = [("personal", A, 1, "updated", "2", 5), ("team", A, 1, "deleted", None, None)]
     assert bag(resumed.changes_since(first)) == bag(expected)
     assert dict(resumed.code_counter().collect()) == {made_up.UPGRADE: 2, made_up.ENTER: 7, made_up.LEAVE: 2}
-    assert dict(resumed.map_counts.read().collect()) == {"m": 7}
+    assert dict(resumed.map_counts.read().drop("first_ms").collect()) == {"m": 7}
 
 
 def test_a_delivery_rewrites_the_counts_of_its_own_maps_only(spark, parser, tmp_path):
@@ -107,4 +107,4 @@ def test_a_delivery_rewrites_the_counts_of_its_own_maps_only(spark, parser, tmp_
     store.load(log_frame(spark, [enter(0, A, "settled"), enter(1, A, "again")]))
     store.load(log_frame(spark, [enter(2, B, "again"), enter(3, B, "new")], first_id=2))
     changes = spark.read.parquet(str(next(tmp_path.glob("map-counts/commit=0000000001-*"))))
-    assert bag(changes) == bag([("again", 2, "updated"), ("new", 1, "inserted")])
+    assert bag(changes.drop("first_ms")) == bag([("again", 2, "updated"), ("new", 1, "inserted")])
