@@ -13,7 +13,7 @@ Similarity is the Jaccard index of two segments' sets of code trigrams. The sear
    a match is compared with all members, the bucket is divided by the next trigram that they share, and again,
    for as long as that at least halves the pairs in it.
 5. Each variant carries a small bitmap of its trigrams. Pairs whose bitmaps differ too much are dropped
-   within the join, so that little more than the true matches is shuffled and compared in full.
+   within the join, so that little more than the true matches is compared in full.
 """
 
 from __future__ import annotations
