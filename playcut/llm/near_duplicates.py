@@ -51,7 +51,7 @@ class JaccardJoin:
         self._docs, self._min_percent = docs, min_percent
         described = named(row_key=ROW_KEY, digest=DIGEST, n_bytes="coalesce(octet_length(text), 0) + 64L")
         self._rows = materialize(docs.select("doc_id", *described))
-        texts = self._rows.groupBy("digest").agg(*named(doc_id="min(doc_id)", n_bytes="sum(n_bytes)"))
+        texts = self._rows.groupBy("digest", "n_bytes").agg(*named(doc_id="min(doc_id)", n_copies="count(*)"))
         self._nodes = materialize(texts.selectExpr("*", "monotonically_increasing_id() AS node"))
         self._profiles = materialize(profile_sets(docs, self._nodes, width, min_percent))
         self.forest = Forest(self._profiles, min_percent, branch_sets)

@@ -6,7 +6,8 @@ order is its weight: a large unit for every text that holds it, plus a smaller h
 same holders have the same weight and share a tree, so the hundreds that only two near copies have give just one.
 
 Texts are dealt into blocks. A block reports each of its shingles once, so a passage that a third of the corpus holds
-reaches the task that adds it up once per block, and only shingles with several holders are reported back.
+reaches the task that adds it up once per block, and only shingles with several holders are reported back. Copies of
+one text that would fill more than a block are reduced to one before they are dealt.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from playcut.functions.sql import named
 from playcut.llm.batches import lists, offsets_of, owners, run_starts, structs
 from playcut.llm.documents import SPACED_WORD
 from playcut.llm.word_hashes import Words, scramble
+from playcut.operators.joins import look_up, measured
 
 DIGEST = "substring(unhex(sha2(coalesce(text, ''), 256)), 1, 16)"
 BLOCK_BYTES = 2**22
@@ -34,7 +37,7 @@ _PROFILE = """node bigint, size bigint, oddness double, hidden bigint, signature
 
 
 def profile_sets(docs: DataFrame, nodes: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """Describe the set of each of the `nodes` `(node, doc_id, digest, n_bytes)`, whose texts are among `docs`.
+    """Describe the set of each of the `nodes` `(node, doc_id, digest, n_copies, n_bytes)`, the texts of `docs`.
 
     Returns:
         `node` and its set's `size`. The other columns are empty or meaningless for a set that joins no `trees`.
@@ -42,12 +45,11 @@ def profile_sets(docs: DataFrame, nodes: DataFrame, width: int, min_percent: int
         has a bit for each shingle that another text holds too, and `hidden` counts those that fell on a taken bit.
         `oddness` is lowest for the most typical text of a group. `shingles` are its sorted 64-bit hashes.
     """
-    n_bytes = nodes.selectExpr("coalesce(sum(n_bytes), 0)").first()[0]
+    texts, n_bytes = _texts_to_deal(docs, nodes)
     n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Texts meet their nodes within the block, so that one shuffle of them serves both passes.
     blocks = (
-        docs.selectExpr("doc_id", f"{DIGEST} AS digest", "coalesce(text, '') AS text")
-        .unionByName(nodes.select("doc_id", "digest", "node"), allowMissingColumns=True)
+        texts.unionByName(nodes.select("doc_id", "digest", "node"), allowMissingColumns=True)
         .selectExpr(f"pmod(xxhash64(doc_id, digest), {n_blocks}) AS block", "digest", "node", "text")
         .repartition("block")
         .groupBy("block")
@@ -58,6 +60,19 @@ def profile_sets(docs: DataFrame, nodes: DataFrame, width: int, min_percent: int
     return paired.applyInArrow(lambda rows, sums: _describe(_Block(rows, width, n_blocks), sums, min_percent), _PROFILE)
 
 
+def _texts_to_deal(docs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
+    """`(doc_id, digest, text)` with only the first row of each flood of copies, and the bytes that are left."""
+    texts = docs.selectExpr("doc_id", f"{DIGEST} AS digest", "coalesce(text, '') AS text")
+    is_flood = f"(n_copies - 1) * n_bytes > {BLOCK_BYTES}"
+    dealt = f"coalesce(sum(if({is_flood}, 1, n_copies) * n_bytes), 0)"
+    n_floods, n_bytes = nodes.selectExpr(f"count_if({is_flood})", dealt).first()
+    if n_floods:
+        floods = measured(nodes.where(is_flood).select("digest"))
+        copies, others = (look_up(texts, floods, ["digest"], ["doc_id"], how) for how in ("left_semi", "left_anti"))
+        texts = others.unionByName(copies.groupBy("digest", "text").agg(*named(doc_id="min(doc_id)")))
+    return texts, n_bytes
+
+
 class _Block:
     """The sorted distinct `shingles` of one block, and its sets as sorted pairs of `text_no` and `shingle_no`."""
 

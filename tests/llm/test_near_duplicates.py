@@ -1,13 +1,14 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 
-from playcut.llm import signature_trees
+from playcut.llm import near_duplicates, shingle_sets, signature_trees
 from playcut.llm.near_duplicates import JaccardJoin
-from tests.helpers import bag
+from tests.helpers import bag, physical_plan
 from tests.llm.corpus import SPACED_WORD, documents, lower_ascii, odd_rows, prose
 
 
@@ -72,6 +73,28 @@ def test_large_groups_of_copies_and_near_copies_and_a_shared_passage(spark, as_i
     assert bag(JaccardJoin(documents(spark, rows), branch_sets=8).components()) == bag(plain_components(rows))
 
 
+def test_floods_of_repeated_rows_fill_no_block_and_texts_are_shuffled_once(spark, monkeypatch, either_size):
+    report, plans = shingle_sets._report, []
+
+    def bounded(block, *rest):
+        assert len(block) < 50
+        return report(block, *rest)
+
+    def planned(*arguments):
+        profiles = shingle_sets.profile_sets(*arguments)
+        profiles.collect()
+        plans.append(physical_plan(profiles))
+        return profiles
+
+    monkeypatch.setattr(shingle_sets, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(shingle_sets, "_report", bounded)
+    monkeypatch.setattr(near_duplicates, "profile_sets", planned)
+    rows = [(7, prose(1, 40)), (None, prose(1, 40)), (None, prose(2, 40)), (None, None)] * 70
+    rows += [(3, prose(1, 41)), (4, prose(2, 41)), (5, prose(3, 40)), (6, prose(3, 40))]
+    assert bag(JaccardJoin(documents(spark, rows)).components()) == bag(plain_components(rows))
+    assert re.search(r"ReusedExchange .*text#.*hashpartitioning\(block", plans[0])
+
+
 def test_candidates_stay_linear_in_a_group_and_absent_for_a_shared_template(spark):
     alike = [f"{prose('body', 100)} {prose(n, 5)} {n}" for n in range(400)]
     templated = [f"{prose('template', 100)} {n} {prose(-n, 18)}" for n in range(400)]
