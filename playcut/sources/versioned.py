@@ -77,10 +77,13 @@ class _VersionedTable:
         return reader.parquet(*(commit.path for commit in commits))
 
     def _newest_first(self, after: int = NO_VERSION, up_to: int | None = None) -> Iterator[_Commit]:
-        """The complete commits in a range of versions, back to the latest one that holds the whole table."""
+        """The complete commits in a range of versions, back to the latest one that holds the whole table.
+
+        Such a snapshot says neither when a row was written nor what was deleted, so a range with a start ignores it.
+        """
         names = filter(None, map(_COMMIT_NAME.fullmatch, names_in(self.spark, self.path)))
         found = [_Commit(int(n["version"]), bool(n["snapshot"]), child(self.path, n[0])) for n in names]
-        for commit in sorted(found, reverse=True):
+        for commit in sorted((each for each in found if after == NO_VERSION or not each.is_snapshot), reverse=True):
             is_in_range = commit.version > after and (up_to is None or commit.version <= up_to)
             if is_in_range and (commit in self._complete or is_complete(self.spark, commit.path)):
                 self._complete.add(commit)

@@ -117,6 +117,15 @@ def test_later_commits_supersede_earlier_rows(spark, tmp_path, either_size, monk
     assert bag(table.read()) == bag([(1, "z"), (2, "back")])
 
 
+def test_compacting_neither_adds_to_the_changes_nor_hides_a_deletion(spark, tmp_path):
+    table = versioned.MergeTable(spark, str(tmp_path), "id bigint", key=["id"])
+    table.upsert(spark.range(5))
+    table.delete(spark.range(1))
+    table.compact()
+    table.upsert(spark.range(7, 8))
+    assert bag(table.changes(after=0)) == bag([(0,), (7,)])
+
+
 def test_a_scope_frees_its_own_tables_and_nothing_else(spark):
     kept = scratch.materialize(spark.range(3)).union(scratch.checkpoint(spark.range(3)))
     checkpoints = spark.sparkContext.getCheckpointDir()
