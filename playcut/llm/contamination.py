@@ -12,19 +12,21 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from playcut.functions.sql import named
 from playcut.llm.batches import lists, owners, per_text, ranges, run_starts, structs
 from playcut.llm.documents import PLAIN_WORD, ROW_KEY, with_findings
 from playcut.llm.word_hashes import Words
-from playcut.operators.joins import look_up, measured
+from playcut.operators.joins import Measured, look_up, measured
 from playcut.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
 _WINDOWS = "array<struct<start: bigint, length: bigint, content: bigint, fingerprint: bigint>>"
+_CANDIDATES = f"n_words bigint, windows {_WINDOWS}"
 
 _WORDS_COVERED = """
     aggregate(spans, named_struct('reach', 0L, 'total', 0L), (seen, span) -> named_struct(
@@ -74,12 +76,8 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, min_hit_percent: i
     of_items = per_text(partial(_item_windows, window), _WINDOWS, "text").alias("windows")
     tests = materialize(benchmark.select("item_id", of_items)).selectExpr("item_id", "inline(windows)")
     lengths = sorted(tests.selectExpr("collect_set(length)").first()[0]) or [window]
-
-    texts = docs.select("doc_id", "text")
-    marked, shared = with_findings(texts, _shared_fingerprints(texts, tests, lengths), "shared")
-    extended = per_text(partial(_extend, lengths), f"n_words bigint, windows {_WINDOWS}", "text", shared)
-    scanned = marked.select(*named(row_key=ROW_KEY), "doc_id", extended.alias("found"))
-    scanned = materialize(scanned.select("row_key", "doc_id", "found.*"))
+    sought = measured(tests.select("fingerprint").distinct())
+    scanned = materialize(_candidate_windows(docs.select("doc_id", "text"), sought, lengths))
 
     items = tests.groupBy("content").agg(*named(item_ids="sort_array(collect_set(string(item_id)))"))
     occurring = look_up(scanned.selectExpr("row_key", "n_words", "inline(windows)"), items, ["content"], ["row_key"])
@@ -96,13 +94,25 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, min_hit_percent: i
     return scanned.drop("windows"), hits
 
 
-def _shared_fingerprints(texts: DataFrame, tests: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def _candidate_windows(texts: DataFrame, sought: Measured, lengths: Sequence[int]) -> DataFrame:
+    """`(row_key, doc_id, n_words, windows)`: each document's windows that have the fingerprint of a test window.
+
+    Test fingerprints that are few enough to broadcast are joined within the tasks. The texts are then read once and
+    never shuffled, however many of them have hits.
+    """
+    if sought.is_small:
+        in_order = np.sort(sought.rows.toArrow()["fingerprint"].to_numpy())
+        found = per_text(partial(_join_and_extend, lengths, in_order), _CANDIDATES, "text")
+    else:
+        texts, shared = with_findings(texts, _shared_fingerprints(texts, sought, lengths), "shared")
+        found = per_text(partial(_extend, lengths), _CANDIDATES, "text", shared)
+    return texts.select(*named(row_key=ROW_KEY), "doc_id", found.alias("found")).select("row_key", "doc_id", "found.*")
+
+
+def _shared_fingerprints(texts: DataFrame, sought: Measured, lengths: Sequence[int]) -> DataFrame:
     """`(row_key, shared)`: the fingerprints that a document has in common with any test item."""
     winnowed = per_text(partial(_winnow, lengths), "array<bigint>", "text").alias("fingerprints")
-    keyed, sought = texts.select(*named(row_key=ROW_KEY), winnowed), measured(tests.select("fingerprint").distinct())
-    if not sought.is_small:
-        # The salted join that a very large benchmark needs reads its input more than once.
-        keyed = materialize(keyed)
+    keyed = materialize(texts.select(*named(row_key=ROW_KEY), winnowed))
     probes = keyed.selectExpr("row_key", "explode_outer(fingerprints) AS fingerprint")
     shared = look_up(probes, sought, ["fingerprint"], ["row_key"], "left_semi")
     return shared.groupBy("row_key").agg(*named(shared="collect_set(fingerprint)"))
@@ -143,9 +153,19 @@ def _item_windows(window: int, texts: pa.Array) -> pa.Array:
     return _by_text(found, len(texts))
 
 
+def _join_and_extend(lengths: Sequence[int], sought: np.ndarray, texts: pa.Array) -> pa.Array:
+    """`_extend` those fingerprints of each text that are among the sorted ones `sought`."""
+    winnowed = _winnow(lengths, texts)
+    text_no, fingerprints = pc.list_parent_indices(winnowed).to_numpy(), winnowed.flatten().to_numpy()
+    places = sought.searchsorted(fingerprints)
+    within = np.flatnonzero(places < len(sought))
+    hits = within[sought[places[within]] == fingerprints[within]]
+    return _extend(lengths, texts, lists(np.bincount(text_no[hits], minlength=len(texts)), fingerprints[hits]))
+
+
 def _extend(lengths: Sequence[int], texts: pa.Array, shared: pa.Array) -> pa.Array:
     """Each text's number of words, and its windows whose fingerprint is `shared` with a test item."""
-    with_hits = np.flatnonzero(shared.is_valid())
+    with_hits = np.flatnonzero(pc.list_value_length(shared).fill_null(0))
     words, found = Words(texts.take(with_hits), PLAIN_WORD), []
     for length in lengths:
         starts, n_runs = words.runs(length)

@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from playcut.llm import contamination
 from playcut.llm.contamination import drop_contaminated, find_contamination
-from tests.helpers import bag, frame
+from playcut.operators.joins import BROADCAST_BYTES_SETTING
+from tests.helpers import bag, frame, physical_plan, settings
 from tests.llm.corpus import PLAIN_WORD, documents, lower_ascii, odd_rows, prose, with_clashing_columns
 
 
@@ -29,7 +31,7 @@ def plain_findings(rows, items, window):
 
 
 @pytest.mark.parametrize("window", [13, 20])
-def test_every_shared_window_is_found(spark, window):
+def test_every_shared_window_is_found(spark, window, either_size):
     chance = random.Random(window)
     items = [(length, prose(length, length)) for length in (*range(1, 16), 40, 100)]
     items += [(None, prose("no id", 30)), (9, prose("twice", 20)), (200, items[-1][1]), (201, None), (202, "?!")]
@@ -52,6 +54,22 @@ def test_a_passage_in_most_documents_and_items(spark, as_if_large):
     assert bag(found) == bag(plain_findings(rows, items, 13))
 
 
+def test_no_text_is_shuffled_when_the_hits_outgrow_a_broadcast(spark, monkeypatch):
+    store, plans = contamination.materialize, []
+
+    def planned(rows):
+        plans.append(physical_plan(rows))
+        return store(rows)
+
+    monkeypatch.setattr(contamination, "materialize", planned)
+    items = [(1, prose("item", 20))]
+    rows = [(n, f"{prose(n, 5)} {items[0][1]}") for n in range(100)]
+    with settings(spark, {BROADCAST_BYTES_SETTING: "1000"}):
+        found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert bag(found) == bag(plain_findings(rows, items, 13))
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_a_twentieth_is_contaminated_and_other_rows_stay_whole(spark):
     item = prose("item", 13)
     clean = [(1, f"{item} {prose(1, 248)}"), *odd_rows()]
