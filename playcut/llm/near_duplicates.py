@@ -19,6 +19,7 @@ from playcut.llm.batches import whole_groups
 from playcut.llm.documents import ROW_KEY, with_findings
 from playcut.llm.shingle_sets import DIGEST, profile_sets
 from playcut.llm.signature_trees import BRANCH_SETS, Forest
+from playcut.operators.joins import look_up
 from playcut.operators.slicing import plan_slices
 from playcut.sources.scratch import materialize
 
@@ -67,10 +68,23 @@ class JaccardJoin:
         A group of near copies has quadratically many links; `components` gets by without listing them.
         """
         a, b = (self._nodes.selectExpr(f"node AS {end}", f"{_PRECEDENCE} AS {end}_doc") for end in "ab")
-        named_ends = self._compared(self.forest.all_candidates()).join(a, "a").join(b, "b")
+        named_ends = self._links.join(a, "a").join(b, "b")
         ids = named(doc_id="least(a_doc, b_doc).doc_id", other_id="greatest(a_doc, b_doc).doc_id")
         return named_ends.select(*ids, "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """Per row its `doc_id` and the number `n_links` of other rows that it links with, its copies among them.
+
+        Copies are only counted, but the links between different texts are all found, as for `links`.
+        """
+        ends = self._links.selectExpr("stack(2, a, b, b, a) AS (node, partner)")
+        copied = self._nodes.where("n_copies > 1").selectExpr("node AS partner", "n_copies")
+        partners = look_up(ends, copied, ["partner"], ["node"], "left")
+        near = partners.groupBy("node").agg(*named(n_near="sum(coalesce(n_copies, 1))"))
+        n_links = named(n_links="if(size = 0, 0, n_copies - 1 + coalesce(n_near, 0))")
+        per_text = self._texts().join(near, "node", "left").select("digest", *n_links)
+        return self._per_row(per_text).select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """Per row `doc_id`, `n_shingles`, and as `component_id` the smallest id that its links lead to."""
         return self._per_row(self._heads).selectExpr(
@@ -91,10 +105,14 @@ class JaccardJoin:
             kept = kept.union(marked.where(f"{verdict}.is_head").dropDuplicates([verdict]))
         return kept.drop(verdict)
 
+    @cached_property
+    def _links(self) -> DataFrame:
+        return self._compared(self.forest.all_candidates())
+
     @cached_property
     def _heads(self) -> DataFrame:
         """`(digest, size, head)`: every distinct text with the first document of its component."""
-        texts = self._nodes.join(self._profiles.select("node", "size"), "node").join(self._groups(), "node", "left")
+        texts = self._texts().join(self._groups(), "node", "left")
         members = materialize(texts.selectExpr("doc_id", "digest", "size", "coalesce(label, node) AS label"))
         heads = materialize(members.groupBy("label").agg(*named(head=f"min({_PRECEDENCE})")))
         return plan_slices(members, ["label"], ["digest"]).join(members, heads).select("digest", "size", "head")
@@ -119,6 +137,9 @@ class JaccardJoin:
         compare = partial(_compare, self._min_percent)
         return materialize(cells.mapInArrow(compare, "a bigint, b bigint, similarity double"))
 
+    def _texts(self) -> DataFrame:
+        return self._nodes.join(self._profiles.select("node", "size"), "node")
+
     def _per_row(self, per_text: DataFrame) -> DataFrame:
         return plan_slices(self._rows, ["digest"], ["row_key"]).join(self._rows, per_text)
 

@@ -57,6 +57,13 @@ def test_links_equal_brute_force(spark, monkeypatch, width, min_percent, branch_
     assert bag(join.links()) == expected
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows = [*enumerate(random.Random(2).choices([*families(5, 60), "", None], k=150)), *odd_rows(2000)]
+    ends = [end for *pair, _ in plain_links([shingles(text, 5) for _, text in rows], 80) for end in pair]
+    expected = [(doc_id, ends.count(row_no)) for row_no, (doc_id, _) in enumerate(rows)]
+    assert bag(JaccardJoin(documents(spark, rows)).link_counts()) == bag(expected)
+
+
 @pytest.mark.parametrize("branch_sets", [1024, 1])
 def test_components_equal_brute_force(spark, branch_sets):
     texts = families(3, 250) + ["a b", "A\tB", "b a", "a b c d", "a b c d e", "É", "é", "", None]
@@ -119,3 +126,4 @@ def test_one_row_of_each_group_stays(spark):
 def test_an_empty_table(spark):
     join = JaccardJoin(documents(spark, []))
     assert join.components().collect() == join.links().collect() == join.deduplicated().collect() == []
+    assert join.link_counts().collect() == []
