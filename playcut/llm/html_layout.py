@@ -33,6 +33,7 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 ROOT_PATH = "body"
 PATH_STEPS = 8
 # The share of a section's score that counts for the section around it, so that the tightest container wins.
+# The parts of an article count in full, so that it keeps its headline however deeply its body is wrapped.
 INHERITED_SHARE = 0.5
 ARTICLE_BONUS, CONTENT_BONUS, INSIDE_FURNITURE = 3.0, 1.5, 0.1
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
@@ -188,7 +189,8 @@ class Layout:
             return None
         steps = [*self.containers[parent].path.split(" ")[1 - PATH_STEPS :], f"{tag}.{name}" if name else tag]
         bonus = ARTICLE_BONUS if tag == "article" else CONTENT_BONUS if {tag, *words} & _CONTENT_WORDS else 1.0
-        return Container(parent, " ".join(steps), is_furniture, bonus, INHERITED_SHARE if tag in _SECTIONS else 1.0)
+        stands_alone = tag == "article" or tag in _SECTIONS and not self._depths["article"]
+        return Container(parent, " ".join(steps), is_furniture, bonus, INHERITED_SHARE if stands_alone else 1.0)
 
     def _mark_menus(self) -> None:
         """A container that holds several links and hardly any other text is a menu, whatever it is called."""

@@ -24,6 +24,7 @@ SINGLE_PAGES = {
     f"<main><p>text</p><ul>{LINKS}</ul><form><p>sign up</form><ul><li>a<li><a href=b>b</a></ul></main>": "text a b",
     f"<article>text<section id=comments><article>{prose(1, 3)}</article></section></article>": "text",
     '<form><div class="post has-sidebar"><p>wrapped</div><div class=cookieNotice>we use them</div></form>': "wrapped",
+    f"<article><h1>head</h1><p>lead<div><div><div class=content>{prose(2, 50)}": f"head lead {prose(2, 50)}",
     "<table><tr><td class=menu>a b c d e f<td>cell</table>": "cell",
     '<div class="post ad-supported">paid<div class="post comment-body">no</div></div>': "paid",
     "<nav>only</nav><footer>furniture</footer>": "",
