@@ -17,7 +17,7 @@ from playcut.functions.sql import named
 from playcut.llm.batches import per_text
 from playcut.llm.documents import host_of, path_of
 from playcut.llm.html_layout import ROOT_PATH, Layout
-from playcut.operators.joins import look_up
+from playcut.operators.joins import look_up, measured
 from playcut.sources.scratch import materialize
 
 # A path wins if it is the best on this many pages, and on most of the pages that have it.
@@ -25,9 +25,9 @@ MIN_VOTES = 2
 # A path is template if nearly all its pages show a text there that several different pages show.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.8
-# A path on fewer of a host's pages is no part of its design. So a host has at most 1,000 winners, however large it is.
-MIN_HOST_SHARE = 0.002
 
+# Tells pages apart even where ids are null or repeated, and keeps the copies of one page from sharing a key.
+_PAGE_KEY = "concat_ws(':', page_id, xxhash64(coalesce(url, ''), html))"
 _BALLOT_FIELDS = {"path": pa.string(), "is_best": pa.bool_(), "content": pa.int64(), "page": pa.int64()}
 _BALLOTS = "array<struct<path: string, is_best: boolean, content: bigint, page: bigint>>"
 
@@ -38,26 +38,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
     Pages of a host that show the same text count once, so copies cannot outvote the rest. Text that only recurs at
     one address is no template: it is an article that was fetched several times.
     """
-    origin = named(host=host_of("url"), address=f"xxhash64({path_of('url')})")
-    hosted = pages.select("html", *origin).where("host != ''")
-    ballots = hosted.select("host", "address", per_text(_ballots, _BALLOTS, "html").alias("ballots"))
-    is_repeated = f"n_pages >= {TEMPLATE_PAGES} AND content > 0 AND is_spread"
-    repeating = f"sum(if({is_repeated}, n_pages, 0)) / sum(n_pages)"
-    totals = named(is_template=f"{repeating} >= {TEMPLATE_SHARE}", n_pages="sum(n_pages)", n_votes="sum(n_votes)")
-    is_telling = f"(is_template OR n_votes >= {MIN_VOTES} AND 2 * n_votes > n_pages)"
-    tallies = materialize(
-        ballots.selectExpr("host", "address", "inline_outer(ballots)")
-        .groupBy("host", *_BALLOT_FIELDS)
-        .agg(*named(low="min(address)", high="max(address)"))
-        .groupBy("host", "path", "content")
-        .agg(*named(n_pages="count(*)", n_votes="count_if(is_best)", is_spread="min(low) < max(high)"))
-        .groupBy("host", "path")
-        .agg(*totals)
-        .where(f"{is_telling} OR path = '{ROOT_PATH}'")
-    )
-    sizes = tallies.where(f"path = '{ROOT_PATH}'").selectExpr("host", "n_pages AS host_pages")
-    weighed = look_up(tallies.where(is_telling), sizes, ["host"], ["path"])
-    return weighed.where(f"n_pages >= {MIN_HOST_SHARE} * host_pages").drop("host_pages")
+    return materialize(_tally(_cast_ballots(pages)))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -75,17 +56,43 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     Returns:
         `page_id`, `url`, `text`, the `path` that it was taken from, and whether that was chosen `by_consensus`.
     """
+    keyed = pages.select("page_id", "url", "html", *named(page_key=_PAGE_KEY))
+    ballots = materialize(_cast_ballots(keyed, "page_key"))
+    own_paths = ballots.selectExpr("page_key", "host", "explode(ballots.path) AS path")
+    telling = look_up(own_paths, _tally(ballots) if paths is None else paths, ["host", "path"], ["page_key"])
+    # Gathered per page, since a host may have any number of paths.
     gathered = named(
-        winners="sort_array(collect_list(struct(-n_votes, path)) FILTER (WHERE NOT is_template)).path",
-        templates="collect_list(path) FILTER (WHERE is_template)",
+        winner="min(struct(-n_votes, path)) FILTER (WHERE NOT is_template).path",
+        templates="collect_set(path) FILTER (WHERE is_template)",
     )
-    per_host = (host_paths(pages) if paths is None else paths).groupBy("host").agg(*gathered)
-    hosted = pages.selectExpr("page_id", "url", "html", f"{host_of('url')} AS host")
-    found = per_text(_extract, "text string, path string, by_consensus boolean", "html", "winners", "templates")
-    guided = look_up(hosted, per_host, ["host"], ["page_id"], "left")
+    guided = keyed.join(measured(telling.groupBy("page_key").agg(*gathered)).join_side(), "page_key", "left")
+    found = per_text(_extract, "text string, path string, by_consensus boolean", "html", "winner", "templates")
     return guided.select("page_id", "url", found.alias("found")).select("page_id", "url", "found.*")
 
 
+def _cast_ballots(pages: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns and `(host, address, ballots)` of the pages that have a host."""
+    origin = named(host=host_of("url"), address=f"xxhash64({path_of('url')})")
+    hosted = pages.select(*kept, "html", *origin).where("host != ''")
+    return hosted.select(*kept, "host", "address", per_text(_ballots, _BALLOTS, "html").alias("ballots"))
+
+
+def _tally(ballots: DataFrame) -> DataFrame:
+    is_repeated = f"n_pages >= {TEMPLATE_PAGES} AND content > 0 AND is_spread"
+    repeating = f"sum(if({is_repeated}, n_pages, 0)) / sum(n_pages)"
+    totals = named(is_template=f"{repeating} >= {TEMPLATE_SHARE}", n_pages="sum(n_pages)", n_votes="sum(n_votes)")
+    return (
+        ballots.selectExpr("host", "address", "inline_outer(ballots)")
+        .groupBy("host", *_BALLOT_FIELDS)
+        .agg(*named(low="min(address)", high="max(address)"))
+        .groupBy("host", "path", "content")
+        .agg(*named(n_pages="count(*)", n_votes="count_if(is_best)", is_spread="min(low) < max(high)"))
+        .groupBy("host", "path")
+        .agg(*totals)
+        .where(f"is_template OR n_votes >= {MIN_VOTES} AND 2 * n_votes > n_pages")
+    )
+
+
 def _ballots(htmls: pa.Array) -> pa.Array:
     return pa.array([_ballots_of(Layout(html)) for html in htmls.to_pylist()], pa.list_(pa.struct(_BALLOT_FIELDS)))
 
@@ -107,11 +114,9 @@ def _ballots_of(layout: Layout) -> list[tuple[str, bool, int, int]]:
 
 def _extract(htmls: pa.Array, winners: pa.Array, templates: pa.Array) -> pa.Array:
     pages = zip(htmls.to_pylist(), winners.to_pylist(), templates.to_pylist(), strict=True)
-    return pa.array([_article(Layout(html), ranked or [], set(repeated or [])) for html, ranked, repeated in pages])
+    return pa.array([_article(Layout(html), winner, set(repeated or [])) for html, winner, repeated in pages])
 
 
-def _article(layout: Layout, winners: list[str], templates: set[str]) -> dict[str, str | bool]:
-    present = {container.path for container in layout.containers if not container.is_furniture}
-    agreed = next((path for path in winners if path in present), None)
-    path = agreed or layout.best_path(templates)
-    return {"text": layout.text_under(path, templates), "path": path, "by_consensus": agreed is not None}
+def _article(layout: Layout, winner: str | None, templates: set[str]) -> dict[str, str | bool]:
+    path = winner or layout.best_path(templates)
+    return {"text": layout.text_under(path, templates), "path": path, "by_consensus": winner is not None}

@@ -60,6 +60,28 @@ def test_the_host_outvotes_a_page_and_copies_do_not(spark, either_size):
     assert bag(found.select("page_id", "text", "by_consensus")) == bag(expected)
 
 
+def test_a_rare_layout_on_a_large_host_keeps_its_consensus(spark):
+    rare = [*(site_page(n, 60) for n in range(4)), site_page(9, 5, 200)]
+    common = [(prose(n, 12), f"<section>{prose(n, 12)}</section>") for n in range(100, 3100)]
+    site = list(enumerate([*rare, *common]))
+    found = extract_main_text(pages(spark, [(n, f"http://example.org/{n}", page) for n, (_, page) in site]))
+    assert bag(found.select("page_id", "text", "by_consensus")) == bag((n, text, True) for n, (text, _) in site)
+
+
+def test_pages_that_share_an_id_get_their_own_winners(spark, either_size):
+    votes = {"a": 2, "b": 3, "c": 3}
+    tallies = [("example.org", f"body div.{name}", False, n_votes) for name, n_votes in votes.items()]
+    paths = frame(spark, tallies, "host string, path string, is_template boolean, n_votes bigint")
+    cases = [("example.org", "acb", "b"), ("example.org", "ac", "c"), ("example.net", "acb", "a c b")] * 2
+    rows = [
+        (page_id, f"http://{host}/", "".join(f"<div class={name}>{name}</div>" for name in names))
+        for page_id in (1, None)
+        for host, names, _ in cases
+    ]
+    expected = [(page_id, f"http://{host}/", text) for page_id in (1, None) for host, _, text in cases]
+    assert bag(extract_main_text(pages(spark, rows), paths).select("page_id", "url", "text")) == bag(expected)
+
+
 def test_paths_of_an_earlier_crawl_can_be_reused(spark):
     paths = host_paths(pages(spark, [(n, f"http://example.org/{n}", site_page(n, 60)[1]) for n in range(4)]))
     assert dict(paths.select("path", "is_template").collect()) == {"body div.k": False, "body div.k div.q": True}
