@@ -19,10 +19,11 @@ _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# A token with a digit or an at sign near its start. It runs on over inner punctuation, and over spaces between digits.
-_CANDIDATE = re.compile(
-    r"(?<![\w@])(?=[\w.+(-]{0,40}[0-9@])[+(@]?\w++(?:(?:[-./@+]|(?<=[0-9])\)?[ -]\(?(?=[0-9]))\w++)*+"
-)
+# A token runs on over inner punctuation, and over spaces between digits.
+_TOKEN_BODY = r"\w++(?:(?:[-./@+]|(?<=[0-9])\)?[ -]\(?(?=[0-9]))\w++)*+"
+_TOKEN = re.compile(r"[+@]?" + _TOKEN_BODY)
+# A token with a digit or an at sign near its start.
+_CANDIDATE = re.compile(r"(?<![\w@])(?=[\w.+(-]{0,40}[0-9@])[+(@]?" + _TOKEN_BODY)
 _DIGIT = re.compile(r"[0-9]")
 _WORD_AND_GAP = re.compile(r"\w+\W*")
 _GAP_AND_WORD = re.compile(r"\W*\w+")
@@ -46,7 +47,7 @@ def base_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, taken: Sequence[Span]) -> Iterator[Span]:
-    """What could be an identifier of any sort, outside the spans that are taken."""
+    """The tokens whose form suggests an identifier, outside the spans that are taken."""
     position = 0
     for _, start, end in [*merged(taken), ("", len(text), len(text))]:
         for match in _CANDIDATE.finditer(text, position, start):
@@ -56,6 +57,15 @@ def candidate_spans(text: str, taken: Sequence[Span]) -> Iterator[Span]:
         position = end
 
 
+def other_spans(text: str, taken: Sequence[Span]) -> Iterator[Span]:
+    """All tokens outside the spans that are taken, whatever their form."""
+    position = 0
+    for _, start, end in [*merged(taken), ("", len(text), len(text))]:
+        for match in _TOKEN.finditer(text, position, start):
+            yield Span(LEARNED_KIND, *match.span())
+        position = end
+
+
 def patterns_around(text: str, span: Span) -> list[str]:
     """The lexical patterns that a span fills at `_`: the word before it, the two before, and the two after."""
     before = _WORD_AND_GAP.findall(text[max(span.start - CONTEXT_CHARS, 0) : span.start])

@@ -4,11 +4,15 @@ Valid e-mail addresses, IP addresses, card and phone numbers are the seeds. The
 identifier-like token give lexical patterns such as `please call _`. In the graph of patterns and instances, a pattern
 is reliable if its instances are mostly known, and an instance becomes known if reliable patterns introduce it. The two
 scores are updated in turn until nothing new is found. Instances are stored only as hashes.
+
+Reliable patterns are also matched against the texts. One that stays reliable when every token in its slot is counted
+introduces tokens of any form, such as user names. So `please call _` can, while `the _` makes no rare word personal.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import pyarrow as pa
@@ -20,6 +24,7 @@ from playcut.functions.sql import literal, named
 from playcut.llm.batches import per_text
 from playcut.llm.documents import ROW_KEY, unused_name, with_findings
 from playcut.llm.identifiers import BASE_KINDS, LEARNED_KIND, Span, base_spans, candidate_spans, masked, patterns_around
+from playcut.llm.phrase_search import outline, outlined_spans, pattern_key, slot_fillers
 from playcut.operators.joins import Measured, look_up, measured
 from playcut.sources.scratch import materialize
 
@@ -39,6 +44,14 @@ _MENTION_FIELDS = {
     "value": pa.string(),
     "patterns": pa.list_(pa.string()),
 }
+_HASHED = "transform(found, m -> struct(m.kind, m.start, m.end, xxhash64(lower(m.value)) AS instance, m.patterns))"
+_INSTANCE = "xxhash64(lower(value)) AS instance"
+_OUTLINE = "struct<key: bigint, lead: bigint, length: bigint>"
+_OUTLINE_TYPE = pa.struct({"key": pa.int64(), "lead": pa.int64(), "length": pa.int64()})
+_SLOT = f"struct<pattern: string, value: string, outline: {_OUTLINE}>"
+_SLOT_TYPE = pa.struct({"pattern": pa.string(), "value": pa.string(), "outline": _OUTLINE_TYPE})
+# The share of the texts in which patterns are tried before all texts are read. It changes the cost, never the result.
+_TRIAL_SHARE = 1 / 100
 
 
 @dataclass(frozen=True)
@@ -49,11 +62,13 @@ class PersonalData:
         mentions: Per document its seeds and candidates.
         patterns: `(pattern, confidence)` of the patterns that proved reliable.
         known: `(instance, confidence)` of the seeds and the discovered identifiers.
+        further: `(row_key, mentions)` of the given seeds and of the identifiers that only their patterns revealed.
     """
 
     mentions: DataFrame
     patterns: DataFrame
     known: Measured
+    further: DataFrame
 
     def spans(self) -> DataFrame:
         """Per document `doc_id` and its `spans` `(kind, start, end)` in code points, with exclusive ends.
@@ -78,7 +93,7 @@ class PersonalData:
 
     def _found(self) -> DataFrame:
         """`(row_key, spans)` of the documents that hold a known instance, in whatever context."""
-        mentions = self.mentions.selectExpr("row_key", "inline(mentions)")
+        mentions = self.mentions.drop("doc_id").union(self.further).selectExpr("row_key", "inline(mentions)")
         kind_no = f"array_position(array({', '.join(map(literal, [*BASE_KINDS, LEARNED_KIND]))}), kind)"
         in_order = f"sort_array(collect_set(struct({kind_no}, struct(kind, start, end) AS span))).span"
         personal = look_up(mentions, self.known, ["instance"], ["row_key"], "left_semi")
@@ -88,7 +103,10 @@ class PersonalData:
 def find_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, min_confidence: float = MIN_CONFIDENCE
 ) -> PersonalData:
-    """Search every whole `(doc_id, text)`, reading the texts once.
+    """Search every whole `(doc_id, text)` for identifiers of any form.
+
+    The texts are read again for given seeds and in each generation with patterns to match, so they should be cheap
+    to read.
 
     Null text counts as empty, and stays null when redacted. Every row gets its own result, repeated rows and null ids
     too. Only distinct instances and contexts are evidence, so copies of a text change no score. Other columns are
@@ -96,51 +114,124 @@ def find_personal_data(
 
     Args:
         docs: The documents.
-        seeds: Further known identifiers as `value`, such as customer numbers, compared without case.
+        seeds: Further known identifiers as `value`, such as customer numbers or names, compared without case. They
+            are found wherever they stand without splitting a word.
         min_confidence: The least score of a reliable pattern; one that reaches it exactly counts.
     """
     if min_confidence <= 0:
         raise ValueError("the least confidence must be above zero")
-    hashed = "struct(m.kind, m.start, m.end, xxhash64(lower(m.value)) AS instance, m.patterns)"
     scanned = docs.select(*named(row_key=ROW_KEY), "doc_id", per_text(_mentions, _MENTIONS, "text").alias("found"))
-    mentions = materialize(scanned.selectExpr("row_key", "doc_id", f"transform(found, m -> {hashed}) AS mentions"))
+    mentions = materialize(scanned.selectExpr("row_key", "doc_id", f"{_HASHED} AS mentions"))
 
-    each = mentions.selectExpr("inline(mentions)")
-    certain = each.where(f"kind != {literal(LEARNED_KIND)}").select("instance")
+    certain = mentions.selectExpr("inline(mentions)").where(f"kind != {literal(LEARNED_KIND)}").select("instance")
+    further = mentions.drop("doc_id").limit(0)
     if seeds is not None:
-        certain = certain.union(seeds.selectExpr("xxhash64(lower(value))"))
-    edges = each.selectExpr("instance", "xxhash64(patterns) AS context", "explode(patterns) AS pattern").distinct()
-    patterns, known = _bootstrap(materialize(edges), certain.distinct(), min_confidence)
-    return PersonalData(mentions, patterns, known)
+        outlines = per_text(_outlines, _OUTLINE, "string(value)").alias("outline")
+        given = measured(seeds.where("length(value) > 0").select(F.expr(_INSTANCE), outlines).distinct())
+        certain, further = certain.union(given.rows.select("instance")), _mentions_of(docs, given)
+    known = measured(certain.distinct().selectExpr("instance", "1D AS confidence"))
+    return _bootstrap(docs, mentions, further, known, min_confidence)
 
 
-def _bootstrap(edges: DataFrame, seeds: DataFrame, min_confidence: float) -> tuple[DataFrame, Measured]:
-    """Score patterns and instances in turn; returns the reliable patterns and the known instances."""
-    known = measured(seeds.selectExpr("instance", "1D AS confidence"))
+def _bootstrap(
+    docs: DataFrame, mentions: DataFrame, further: DataFrame, known: Measured, min_confidence: float
+) -> PersonalData:
+    """Score patterns and instances in turn, starting from the `known` seeds."""
+    edges = materialize(_edges(mentions.drop("doc_id").union(further)))
     fillers = materialize(edges.select("pattern", "instance").distinct())
     patterns = edges.selectExpr("pattern", "0D AS confidence").limit(0)
+    others = edges.selectExpr("pattern", "0L AS n_others").limit(0)
     for generation in count():
-        scored = _score_patterns(fillers, known, DECAY**generation)
-        reliable = measured(scored.where(f"confidence >= {float(min_confidence)!r}D"))
+        judge = partial(_reliable, trust=DECAY**generation, min_confidence=min_confidence)
+        reliable = judge(_tally_patterns(fillers, known))
         if not reliable.n_rows:
             break
-        patterns, n_known = patterns.union(reliable.rows), known.n_rows
-        known = measured(_best_per("instance", known.rows.union(_score_instances(edges, reliable))))
+        patterns, n_known = patterns.union(reliable.rows.select("pattern", "confidence")), known.n_rows
+        scores = known.rows.union(_score_instances(edges, reliable))
+        telling = judge(_diluted(reliable, others))
+        # Other tokens only lower a score, so a pattern that fails on part of the texts would fail on all of them.
+        for texts in (docs.select("text").sample(_TRIAL_SHARE, seed=0), docs):
+            if telling.n_rows:
+                slots = _slots_in(texts, telling, further)
+                counted = slots.groupBy("pattern").agg(*named(n_others="count(DISTINCT instance)"))
+                others = others.union(materialize(counted))
+                telling = judge(_diluted(reliable, others))
+        if telling.n_rows:
+            admitted, theirs = _admit(docs, slots, telling)
+            # The admitted tokens count as fillers from now on, so the others must be counted anew.
+            scores, further, others = scores.union(admitted.rows), further.union(theirs), others.limit(0)
+            edges = materialize(edges.union(_edges(theirs)))
+            fillers = materialize(edges.select("pattern", "instance").distinct())
+        known = measured(_best_per("instance", scores))
         if known.n_rows == n_known:
             break
-    return _best_per("pattern", patterns), known
+    return PersonalData(mentions, _best_per("pattern", patterns), known, further)
+
+
+def _edges(mentions: DataFrame) -> DataFrame:
+    each = mentions.selectExpr("inline(mentions)")
+    return each.selectExpr("instance", "xxhash64(patterns) AS context", "explode(patterns) AS pattern").distinct()
+
+
+def _slots_in(texts: DataFrame, patterns: Measured, further: DataFrame) -> DataFrame:
+    """`(pattern, instance, outline)` of the tokens that fill the patterns, other than those with mentions."""
+    keys = _key_set(patterns.rows.select(per_text(_pattern_keys, "bigint", "pattern")))
+    found = texts.select(per_text(partial(_slots, keys), f"array<{_SLOT}>", "text").alias("found"))
+    sifted = materialize(found.selectExpr("inline_outer(found)").selectExpr("pattern", _INSTANCE, "outline"))
+    matched = look_up(sifted.where("pattern IS NOT NULL"), patterns, ["pattern"], ["instance"], "left_semi")
+    mentioned = further.selectExpr("explode(mentions.instance) AS instance").distinct()
+    return look_up(matched, mentioned, ["instance"], ["pattern"], "left_anti")
+
+
+def _admit(docs: DataFrame, slots: DataFrame, telling: Measured) -> tuple[Measured, DataFrame]:
+    """The scores and mentions of the tokens that fill `telling` patterns in enough of all their contexts."""
+    proposed = look_up(slots, telling, ["pattern"], ["instance"], "left_semi")
+    mentions = _mentions_of(docs, measured(proposed.select("instance", "outline").distinct()))
+    admitted = measured(_score_instances(materialize(_edges(mentions)), telling))
+    return admitted, _only(mentions, admitted)
+
+
+def _mentions_of(docs: DataFrame, sought: Measured) -> DataFrame:
+    """`(row_key, mentions)` of every place where one of `(instance, outline)` stands."""
+    keys = _key_set(sought.rows.select("outline.key"))
+    shapes = [tuple(row) for row in sought.rows.select("outline.lead", "outline.length").distinct().collect()]
+    found = per_text(partial(_outlined_mentions, keys, shapes), _MENTIONS, "text")
+    scanned = (docs if sought.n_rows else docs.limit(0)).select(*named(row_key=ROW_KEY), found.alias("found"))
+    return _only(materialize(scanned.selectExpr("row_key", f"{_HASHED} AS mentions")), sought)
+
+
+def _only(mentions: DataFrame, instances: Measured) -> DataFrame:
+    each = mentions.selectExpr("row_key", "explode(mentions) AS mention").select("*", "mention.instance")
+    kept = look_up(each, instances, ["instance"], ["row_key"], "left_semi")
+    return materialize(kept.selectExpr("row_key", "array(mention) AS mentions"))
+
 
+def _key_set(keys: DataFrame) -> set[int]:
+    return set(keys.distinct().toArrow()[0].to_pylist())
 
-def _score_patterns(fillers: DataFrame, known: Measured, trust: float) -> DataFrame:
-    """`(pattern, confidence)`: how surely the distinct instances of each pattern are known ones."""
+
+def _tally_patterns(fillers: DataFrame, known: Measured) -> DataFrame:
+    """`(pattern, n, share)`: how many distinct instances each pattern has, and how far they are known ones."""
     return (
         look_up(fillers, known, ["instance"], ["pattern"], "left")
         .groupBy("pattern")
         .agg(*named(n="double(count(*))", share="avg(coalesce(confidence, 0))"))
-        .selectExpr("pattern", f"round({trust!r}D * {_SURE_SHARE}, 6) AS confidence")
     )
 
 
+def _diluted(tallies: Measured, others: DataFrame) -> DataFrame:
+    """The tallies with each pattern's greatest count of other tokens added as unknown instances."""
+    most = others.groupBy("pattern").agg(*named(n_others="max(n_others)"))
+    totals = tallies.rows.join(most, "pattern", "left").selectExpr("*", "n + coalesce(n_others, 0) AS n_all")
+    return totals.selectExpr("pattern", "share * (n / n_all) AS share", "n_all AS n")
+
+
+def _reliable(tallies: DataFrame, trust: float, min_confidence: float) -> Measured:
+    """The tallies of the patterns whose instances are surely enough known ones, with that `confidence`."""
+    scored = tallies.selectExpr("*", f"round({trust!r}D * {_SURE_SHARE}, 6) AS confidence")
+    return measured(scored.where(f"confidence >= {float(min_confidence)!r}D"))
+
+
 def _score_instances(edges: DataFrame, reliable: Measured) -> DataFrame:
     """`(instance, confidence)` of the instances with reliable patterns in enough of their contexts."""
     return (
@@ -166,10 +257,32 @@ def _mentions(texts: pa.Array) -> pa.Array:
 
 def _mentions_in(text: str) -> list[tuple]:
     seeds = base_spans(text)
-    spans = [*seeds, *candidate_spans(text, seeds)]
+    return _described(text, [*seeds, *candidate_spans(text, seeds)])
+
+
+def _outlined_mentions(keys: set[int], shapes: list[tuple], texts: pa.Array) -> pa.Array:
+    found = [_described(text, outlined_spans(text, keys, shapes)) for text in texts.to_pylist()]
+    return pa.array(found, pa.list_(pa.struct(_MENTION_FIELDS)))
+
+
+def _described(text: str, spans: list[Span]) -> list[tuple]:
     return [(*span, text[span.start : span.end], patterns_around(text, span)) for span in spans]
 
 
+def _slots(keys: set[int], texts: pa.Array) -> pa.Array:
+    filled = (slot_fillers(text, keys) for text in texts.to_pylist())
+    found = [[(pattern, token, outline(token)) for pattern, token in pairs] for pairs in filled]
+    return pa.array(found, pa.list_(_SLOT_TYPE))
+
+
+def _pattern_keys(patterns: pa.Array) -> pa.Array:
+    return pa.array(map(pattern_key, patterns.to_pylist()), pa.int64())
+
+
+def _outlines(values: pa.Array) -> pa.Array:
+    return pa.array(map(outline, values.to_pylist()), _OUTLINE_TYPE)
+
+
 def _redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
     pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
     return pa.array([found and masked(text, [Span(**span) for span in found]) for text, found in pairs], pa.string())

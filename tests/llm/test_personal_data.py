@@ -4,8 +4,9 @@ import hashlib
 import random
 import re
 
-from playcut.llm.identifiers import base_spans
+from playcut.llm.identifiers import base_spans, candidate_spans, other_spans, patterns_around
 from playcut.llm.personal_data import find_personal_data
+from playcut.llm.phrase_search import pattern_key, slot_fillers
 from playcut.llm.queries import personal_data_spans
 from playcut.sources.tables import read_table
 from tests.helpers import bag, frame
@@ -66,6 +67,39 @@ def test_copies_are_no_evidence_but_given_seeds_are(spark):
     assert discovered(spark, texts, seeds=seeds) == [f"C-{n:05}" for n in range(12)]
 
 
+def test_reliable_patterns_find_tokens_of_any_form(spark):
+    phones = [f"please call +1 202 555 {n:04}" for n in range(200)]
+    names = [f"user{letter}" for letter in "abcdefghijklmnopqrst"]
+    bridges = [f"{words} {name}" for name in names for words in ("please call", "login:")]
+    common = ["please call me", *(f"{prose(n, 2)} me" for n in range(5))]
+    new = ["please call jsmith82", "please call AB-123-CD", "ask (JSmith82)", "login: annlee"]
+    docs = documents(spark, enumerate([*new, *common, *bridges, *phones]))
+    redacted = [row.text for row in find_personal_data(docs).redact(docs).orderBy("doc_id").collect()]
+    assert redacted[:10] == [*["please call [IDENTIFIER]"] * 2, "ask ([IDENTIFIER])", "login: [IDENTIFIER]", *common]
+
+
+def test_a_pattern_that_ordinary_words_fill_does_not_make_them_personal(spark):
+    texts = [f"the +1 202 555 {n:04}" for n in range(30)] + [f"the {prose(n, 1)}" for n in range(60)]
+    assert discovered(spark, [*texts, "the 555-0100"]) == ["555-0100"]
+
+
+def test_given_seeds_are_found_whatever_their_form(spark):
+    seeds = frame(spark, [(value,) for value in ("jsmith82", "ab-123-cd", "Ann Lee", "#7", "***", "")], "value string")
+    texts = ["see users/JSmith82, not jsmith821", "(AB-123-CD)", "by ann lee, not ann leeds", "#7 is not #8", "a *** b"]
+    assert discovered(spark, texts, seeds=seeds) == sorted(["JSmith82", "AB-123-CD", "ann lee", "#7", "***"])
+
+
+def test_the_sieve_loses_no_slot():
+    chance = random.Random(2)
+    scraps = [*"   _-.(İΣß7", "call ", "Ab ", "x" * 30, " " * 30, "a@b.cd ", "K-99120 ", prose(1, 12)]
+    for _ in range(150):
+        text = "".join(chance.choices(scraps, k=15))
+        seeds = base_spans(text)
+        for span in other_spans(text, [*seeds, *candidate_spans(text, seeds)]):
+            for pattern in patterns_around(text, span):
+                assert (pattern, text[span.start : span.end]) in slot_fillers(text, {pattern_key(pattern)})
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     changed = {
         f"😀 ann@example.org, {CARD}": "😀 [EMAIL], [CARD]",
