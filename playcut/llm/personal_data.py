@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from playcut.functions.sql import literal, named
 from playcut.llm.batches import per_text
 from playcut.llm.documents import ROW_KEY, unused_name, with_findings
 from playcut.llm.identifiers import BASE_KINDS, LEARNED_KIND, Span, base_spans, candidate_spans, masked, patterns_around
-from playcut.llm.phrase_search import outline, outlined_spans, pattern_key, slot_fillers
+from playcut.llm.phrase_search import SEPARATOR, outline, outlined_spans, pattern_key, slot_fillers
 from playcut.operators.joins import Measured, look_up, measured
 from playcut.sources.scratch import materialize
 
@@ -46,12 +47,12 @@ _MENTION_FIELDS = {
 }
 _HASHED = "transform(found, m -> struct(m.kind, m.start, m.end, xxhash64(lower(m.value)) AS instance, m.patterns))"
 _INSTANCE = "xxhash64(lower(value)) AS instance"
-_OUTLINE = "struct<key: bigint, lead: bigint, length: bigint>"
-_OUTLINE_TYPE = pa.struct({"key": pa.int64(), "lead": pa.int64(), "length": pa.int64()})
+_OUTLINE = "struct<key: bigint, word_key: bigint, lead: bigint, length: bigint>"
+_OUTLINE_TYPE = pa.struct({"key": pa.int64(), "word_key": pa.int64(), "lead": pa.int64(), "length": pa.int64()})
 _SLOT = f"struct<pattern: string, value: string, outline: {_OUTLINE}>"
 _SLOT_TYPE = pa.struct({"pattern": pa.string(), "value": pa.string(), "outline": _OUTLINE_TYPE})
-# The share of the texts in which patterns are tried before all texts are read. It changes the cost, never the result.
-_TRIAL_SHARE = 1 / 100
+# The shares of the texts in which patterns are tried before all texts are read. They change the cost, never the result.
+_TRIAL_SHARES = (1 / 1000, 1 / 30)
 
 
 @dataclass(frozen=True)
@@ -150,7 +151,7 @@ def _bootstrap(
         scores = known.rows.union(_score_instances(edges, reliable))
         telling = judge(_diluted(reliable, others))
         # Other tokens only lower a score, so a pattern that fails on part of the texts would fail on all of them.
-        for texts in (docs.select("text").sample(_TRIAL_SHARE, seed=0), docs):
+        for texts in (*(docs.select("text").sample(share, seed=0) for share in _TRIAL_SHARES), docs):
             if telling.n_rows:
                 slots = _slots_in(texts, telling, further)
                 counted = slots.groupBy("pattern").agg(*named(n_others="count(DISTINCT instance)"))
@@ -193,7 +194,7 @@ def _admit(docs: DataFrame, slots: DataFrame, telling: Measured) -> tuple[Measur
 
 def _mentions_of(docs: DataFrame, sought: Measured) -> DataFrame:
     """`(row_key, mentions)` of every place where one of `(instance, outline)` stands."""
-    keys = _key_set(sought.rows.select("outline.key"))
+    keys = _key_set(sought.rows.selectExpr("explode(array(outline.key, outline.word_key))"))
     shapes = [tuple(row) for row in sought.rows.select("outline.lead", "outline.length").distinct().collect()]
     found = per_text(partial(_outlined_mentions, keys, shapes), _MENTIONS, "text")
     scanned = (docs if sought.n_rows else docs.limit(0)).select(*named(row_key=ROW_KEY), found.alias("found"))
@@ -206,8 +207,8 @@ def _only(mentions: DataFrame, instances: Measured) -> DataFrame:
     return materialize(kept.selectExpr("row_key", "array(mention) AS mentions"))
 
 
-def _key_set(keys: DataFrame) -> set[int]:
-    return set(keys.distinct().toArrow()[0].to_pylist())
+def _key_set(keys: DataFrame) -> np.ndarray:
+    return keys.distinct().toArrow()[0].to_numpy()
 
 
 def _tally_patterns(fillers: DataFrame, known: Measured) -> DataFrame:
@@ -260,8 +261,9 @@ def _mentions_in(text: str) -> list[tuple]:
     return _described(text, [*seeds, *candidate_spans(text, seeds)])
 
 
-def _outlined_mentions(keys: set[int], shapes: list[tuple], texts: pa.Array) -> pa.Array:
-    found = [_described(text, outlined_spans(text, keys, shapes)) for text in texts.to_pylist()]
+def _outlined_mentions(keys: np.ndarray, shapes: list[tuple], texts: pa.Array) -> pa.Array:
+    plain = texts.to_pylist()
+    found = list(map(_described, plain, outlined_spans(plain, keys, shapes)))
     return pa.array(found, pa.list_(pa.struct(_MENTION_FIELDS)))
 
 
@@ -269,10 +271,11 @@ def _described(text: str, spans: list[Span]) -> list[tuple]:
     return [(*span, text[span.start : span.end], patterns_around(text, span)) for span in spans]
 
 
-def _slots(keys: set[int], texts: pa.Array) -> pa.Array:
-    filled = (slot_fillers(text, keys) for text in texts.to_pylist())
-    found = [[(pattern, token, outline(token)) for pattern, token in pairs] for pairs in filled]
-    return pa.array(found, pa.list_(_SLOT_TYPE))
+def _slots(keys: np.ndarray, texts: pa.Array) -> pa.Array:
+    """Only distinct fillers count, so the texts are searched together and the first one lists those of all."""
+    filled = slot_fillers(SEPARATOR.join(texts.to_pylist()), keys)
+    found = [(pattern, token, outline(token)) for pattern, token in filled]
+    return pa.array([found, *[None] * (len(texts) - 1)], pa.list_(_SLOT_TYPE))
 
 
 def _pattern_keys(patterns: pa.Array) -> pa.Array:

@@ -4,9 +4,10 @@ import hashlib
 import random
 import re
 
+from playcut.llm import phrase_search
 from playcut.llm.identifiers import base_spans, candidate_spans, other_spans, patterns_around
 from playcut.llm.personal_data import find_personal_data
-from playcut.llm.phrase_search import pattern_key, slot_fillers
+from playcut.llm.phrase_search import SEPARATOR, outline, outlined_spans, pattern_key, slot_fillers
 from playcut.llm.queries import personal_data_spans
 from playcut.sources.tables import read_table
 from tests.helpers import bag, frame
@@ -100,6 +101,39 @@ def test_the_sieve_loses_no_slot():
                 assert (pattern, text[span.start : span.end]) in slot_fillers(text, {pattern_key(pattern)})
 
 
+def test_only_the_tokens_in_a_sought_slot_are_looked_at(monkeypatch):
+    looked_at = []
+
+    def noting(text, span):
+        looked_at.append(text[span.start : span.end])
+        return patterns_around(text, span)
+
+    monkeypatch.setattr(phrase_search, "patterns_around", noting)
+    text = "the user said ------ sure: the user left " * 500 + "User: annlee was here"
+    assert slot_fillers(text, {pattern_key("user: _")}) == {("user: _", "annlee")}
+    assert looked_at == ["annlee"]
+
+
+def test_texts_searched_together_give_the_slots_of_each():
+    chance = random.Random(3)
+    scraps = [*"    \n\u00a0\u0307_+@-.()İiΣßẞ😀07", " _ ", "Ab", "x" * 30, " " * 30, "a@b.cd", "192.0.2.1", CARD]
+    for _ in range(100):
+        texts, expected = ["".join(chance.choices(scraps, k=chance.randrange(25))) for _ in range(3)], set()
+        for text in texts:
+            seeds = base_spans(text)
+            for span in other_spans(text, [*seeds, *candidate_spans(text, seeds)]):
+                expected |= {(pattern, text[span.start : span.end]) for pattern in patterns_around(text, span)}
+        for key in {pattern_key(pattern) for pattern, _ in expected}:
+            assert slot_fillers(SEPARATOR.join(texts), {key}) == {e for e in expected if pattern_key(e[0]) == key}
+
+
+def test_a_value_is_sought_whole_and_within_one_text():
+    outlines = [outline(value) for value in ("ann lee", "ann\nlee", "k7", "(ann)")]
+    keys, shapes = {key for each in outlines for key in each[:2]}, {each[2:] for each in outlines}
+    found = outlined_spans(["", "Ann Lee, ann lea, k8 and ann", "lee K7"], keys, shapes)
+    assert found == [[], [("identifier", 0, 7)], [("identifier", 4, 6)]]
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     changed = {
         f"😀 ann@example.org, {CARD}": "😀 [EMAIL], [CARD]",
