@@ -2,14 +2,20 @@
 
 Every run of 1, 2, 4, 8 and so on codes gets a name, made from the names of its two halves. A run recurs if its name
 does within the role, and only recurring runs are extended, so the tables shrink as the runs grow. The longest run is
-then put together from these lengths, from the greatest down. All steps are joins on role and place: no history is
-ever gathered, and a run of a million events takes twenty doublings.
+then put together from these lengths, from the greatest down. A run of a million events takes twenty doublings.
+
+Histories of ordinary length are shuffled once and doubled within their task. Those of hot roles are never gathered:
+for them all steps are joins on role and place.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from playcut.analytics.recurring_runs import SCHEMA, describe_repeats
 from playcut.functions.sequences import joined
 from playcut.functions.sql import named
 from playcut.operators.joins import look_up
@@ -29,6 +35,14 @@ def find_self_repeats(events: DataFrame, slicing: Slicing) -> DataFrame:
     if no code recurs. Occurrences may overlap. `repeat_share` is the share of the role's events that lie in a
     recurring run of at least eight codes.
     """
+    whole = slicing.spread(slicing.whole_rows(events)).sortWithinPartitions("role", *slicing.order)
+    found = whole.select("role", "code").mapInArrow(partial(describe_repeats, TELLING_LEVEL), SCHEMA)
+    found = found.withColumn("codes", F.expr(joined("codes")))
+    return found.unionByName(_repeats_by_joins(slicing.hot_rows(events), slicing)) if slicing.has_hot_keys else found
+
+
+def _repeats_by_joins(events: DataFrame, slicing: Slicing) -> DataFrame:
+    """`find_self_repeats` for histories of any length."""
     history = materialize(scan(events, slicing, place=row_number()).select("role", "place", "code"))
     levels = [_recurring(history.selectExpr("role", "place", "1L AS length", "binary(code) AS name"))]
     while len(levels) <= TELLING_LEVEL or not levels[-1].isEmpty():

@@ -12,7 +12,7 @@ from playcut.analytics.repeats import find_self_repeats
 from playcut.analytics.sequences import drift, successive_distances
 from playcut.operators.slicing import sliced
 from tests import made_up
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, physical_plan, settings
 
 
 def edit_distance(first, second):
@@ -142,6 +142,19 @@ def test_self_repeats_equal_brute_force(spark, either_size):
     assert bag(found) == bag(plain_self_repeats(str(role), codes) for role, codes in enumerate(histories))
 
 
+def test_ordinary_histories_are_shuffled_once_and_not_stored(spark):
+    chance = random.Random(21)
+    histories = ["".join(chance.choices("aaabc"[: 1 + n % 5], k=chance.randrange(1, 70))) for n in range(120)]
+    rows = [(str(role), time, code) for role, codes in enumerate(histories) for time, code in enumerate(codes)]
+    chance.shuffle(rows)
+    events = frame(spark, rows, "role string, time int, code string")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        found = find_self_repeats(*sliced(events, ["role"], ["time"]))
+        plan = physical_plan(found)
+        assert plan.count("Exchange") == 1 and "parquet" not in plan
+        assert bag(found) == bag(plain_self_repeats(str(role), codes) for role, codes in enumerate(histories))
+
+
 def test_drift_between_mixes_of_codes(spark):
     def segments(*marked):
         return frame(spark, [(0, "team", "1", mark, list(codes), 0) for mark, codes in marked], made_up.SEQUENCE_SCHEMA)
