@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playcut.functions.sql import named
+from playcut.operators.joins import measured
 from playcut.operators.slicing import Slicing
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -110,6 +111,9 @@ def scan(
         return scanned
 
     carries = _carries(rows if relevant is None else relevant, slicing, within, measures)
+    if within:
+        # The rows are divided by slice alone, so a join on more columns would shuffle all of them again.
+        carries = measured(carries).join_side()
     merged = {name: F.expr(m.merge.format(local=name, carried=f"_carried.{name}")) for name, m in measures.items()}
     return scanned.join(carries, [*slicing.slice_key, *within], "left").withColumns(merged).drop("_carried")
 

@@ -15,6 +15,7 @@ from playcut.functions.sql import named
 from playcut.operators.joins import look_up
 from playcut.operators.scan import BEFORE, ENTIRE, SO_FAR
 from playcut.operators.slicing import Slicing, sliced
+from playcut.sources.files import DENSE_CODEC
 from playcut.sources.scratch import checkpoint, materialize
 
 # A slice may have no marker at all, so its loose rows are gathered in pieces of this size.
@@ -105,7 +106,7 @@ def _cut_slices(numbered: DataFrame, slicing: Slicing, within: Sequence[str], is
     pieces = pieces.selectExpr(
         "* EXCEPT (items)", "if(_loose IS NULL, items, NULL) AS items", "if(_loose IS NULL, NULL, items) AS _items"
     )
-    pieces = _renumbered(materialize(pieces), slicing, within).where(is_wanted)
+    pieces = _renumbered(materialize(pieces, DENSE_CODEC), slicing, within).where(is_wanted)
 
     loose = pieces.where("_loose IS NOT NULL").groupBy(*slicing.keys, *within, "seg_no", "_markers")
     in_order = "flatten(sort_array(collect_list(struct(opens_at, _items)))._items)"

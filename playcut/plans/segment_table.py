@@ -12,22 +12,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from playcut.functions.clock import utc_date
-from playcut.functions.events import EVENT_ORDER, EVENT_TEXT
+from playcut.functions.events import EVENT_COLUMNS, EVENT_ORDER, EVENT_TEXT
 from playcut.functions.sql import is_one_of, named
 from playcut.operators.joins import Measured, look_up, measured
 from playcut.operators.scan import following, scan
 from playcut.operators.segmentation import cut_at_markers
-from playcut.operators.slicing import Slicing, sliced
+from playcut.operators.slicing import Slicing, plan_slices
 from playcut.operators.team_play import annotate
 from playcut.plans.history import ROLE
 from playcut.rules import Rules
+from playcut.sources.files import DENSE_CODEC
+from playcut.sources.scratch import materialize
 from playcut.sources.versioned import OPEN_DATE, MergeTable, from_earliest
 
 SEGMENT_KEY = ["kind", "role", "seg_no"]
 SCHEMA = """kind string, role string, seg_no bigint, mark string, seqs array<string>,
     opens_at struct<ts_ms: bigint, line_id: bigint, pos: int>, end_ms bigint, end_date date"""
 
-# Adds `kind`, `is_marker` and `mark` to annotated events, keeping their other columns.
+# Adds `kind`, `is_marker` and `mark` to annotated events, keeping their other columns, and spreads them by slice.
 Classifier = Callable[[DataFrame, Slicing], DataFrame]
 
 
@@ -54,11 +56,14 @@ class SegmentTable:
         """
         reachable = self._stored_for(affected, "since_ms").where("end_ms IS NULL OR end_ms >= since_ms")
         landmarks = events.where(is_one_of("code", self.rules.landmark_codes))
-        markers = classify(*self._events_of(affected, "since_ms", landmarks)).where("is_marker")
+        markers = classify(*self._events_of(affected, "since_ms", landmarks, "since_ms")).where("is_marker")
         resume = measured(_resume_points(reachable, markers))
 
-        unsettled, slicing = self._events_of(resume, "from_ms", events)
-        resumed = classify(unsettled, slicing).where(f"{slicing.position} >= points[kind].start")
+        unsettled, slicing = self._events_of(measured(resume.rows.select("role", "from_ms")), "from_ms", events)
+        # A role's points are larger than an event, so they meet the events only after the shuffle, which they share.
+        points = slicing.replicate(resume.rows.select("role", "points")).hint("merge")
+        resumed = classify(unsettled, slicing).join(points, slicing.slice_key)
+        resumed = resumed.where(f"{slicing.position} >= points[kind].start")
         recut = _cut(resumed.selectExpr("*", "points[kind].first_no AS first_no"), slicing)
         outdated = self._stored_for(resume, "since_ms").where("seg_no >= points[kind].first_no")
         self.table.replace(outdated, recut, version)
@@ -67,12 +72,12 @@ class SegmentTable:
         folders = from_earliest("end_date", roles.rows, instant)
         return self.table.read(folders=folders, pick=lambda stored: look_up(stored, roles, ROLE, ["seg_no"]))
 
-    def _events_of(self, roles: Measured, instant: str, events: DataFrame) -> tuple[DataFrame, Slicing]:
-        """The annotated events of the roles, each from its own instant on."""
+    def _events_of(self, roles: Measured, instant: str, events: DataFrame, *keep: str) -> tuple[DataFrame, Slicing]:
+        """The annotated events of the roles, each from its own instant on, with the roles' columns to `keep`."""
         recent = events.where(from_earliest("event_date", roles.rows, instant))
         theirs = look_up(recent, roles, ROLE, ["line_id"]).where(f"ts_ms >= {instant}")
-        theirs, slicing = sliced(theirs, ROLE, EVENT_ORDER)
-        return annotate(theirs, self.rules), slicing
+        theirs = materialize(theirs.select(*EVENT_COLUMNS, *keep), DENSE_CODEC)
+        return annotate(theirs, self.rules), plan_slices(theirs, ROLE, EVENT_ORDER)
 
 
 def _resume_points(reachable: DataFrame, markers: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from playcut.functions.clock import utc_date
 from playcut.operators.joins import compare, measured
-from playcut.sources.files import child, is_complete, marked_writer, names_in
+from playcut.sources.files import DENSE_CODEC, child, is_complete, marked_writer, names_in
 
 NO_VERSION = -1
 # In a table that is divided by the date on which its rows end, the folder of those that have not ended.
@@ -67,7 +67,7 @@ class _VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, suffix: str = "") -> None:
         folder = child(self.path, f"commit={version:010d}-{uuid.uuid4().hex}{suffix}")
-        marked_writer(rows).partitionBy(*self._partition_by).parquet(folder)
+        marked_writer(rows).partitionBy(*self._partition_by).parquet(folder, compression=DENSE_CODEC)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType.fromDDL(f"{self._stored_schema}, commit string")

@@ -219,3 +219,11 @@ def test_a_flood_of_identical_rows_is_kept_whole(spark, either_size):
     rows = frame(spark, [(1, 1, True)] * 2 + [(1, 2, False)] * 100 + [(1, 3, True)], "key int, time int, opens boolean")
     found = cut_table(rows, ["key"], ["time"], is_marker="opens", mark="time", item="time")
     assert bag(found.select("seg_no", "items")) == bag([(1, [1]), (2, [1] + [2] * 100)])
+
+
+def test_scanning_divided_sequences_of_hot_keys_shuffles_once(spark):
+    with settings(spark, {slicing.SLICE_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows, slices = slicing.sliced(frame(spark, ROWS, SCHEMA), ["key"], ORDER)
+        plan = physical_plan(scan.scan(rows, slices, ["side"], place=scan.row_number()))
+    assert slices.has_hot_keys
+    assert plan.count("Exchange hashpartitioning") == 1
