@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from playcut.functions.sql import named
+from playcut.operators.intervals import flag_covered
+from playcut.operators.joins import look_up
 from playcut.operators.parsing import IS_VALID, LogParser, events_among
 from playcut.operators.rejects import IS_QUARANTINED, ROLE_ERROR_COUNTS
-from playcut.operators.team_play import annotate, split_by_scopes
-from playcut.plans.history import History
+from playcut.plans.history import ROLE, History
 from playcut.rules import KINDS, Rules
 from playcut.sources.log_files import SPLIT_COLUMNS, read_log_folder
 
@@ -60,27 +61,40 @@ class ParsedLog:
 
 def count_stages(records: DataFrame, history: History) -> DataFrame:
     """`(stage, n)`: how many records, roles, maps and segments a log yields, from its records and their history."""
-    swept = _sweep_totals(records, history)
     teams = history.team_roles.selectExpr(f"{history.team_maps.n_rows}L AS team_maps", "count(*) AS team_roles")
-    return reduce(DataFrame.union, (row.unpivot([], row.columns, "stage", "n") for row in (swept, teams)))
+    totals = _record_totals(records, history), _segment_totals(history), teams
+    return reduce(DataFrame.union, (row.unpivot([], row.columns, "stage", "n") for row in totals))
 
 
-def _sweep_totals(records: DataFrame, history: History) -> DataFrame:
-    """One pass over the records, of which only flags and times are shuffled.
+def _record_totals(records: DataFrame, history: History) -> DataFrame:
+    """One pass over the records, which are counted per role before the shuffle.
 
-    Every marker but a sequence's last opens a segment, so segments are counted without building them.
+    A role without a scope, or with a landmark outside its scopes, surely plays alone at times. Only the other roles
+    keep the instants of their events, to be compared with their scopes.
     """
+    doubts = history.split_landmarks.groupBy("role").agg(*named(in_doubt="bool_and(is_team)")).where("in_doubt")
     owner = f"if({IS_VALID}, role, concat('?', line_id DIV {_LINES_PER_STAND_IN})) AS role"
-    annotated = annotate(records.selectExpr("* EXCEPT (role)", owner), history.rules)
-    split = split_by_scopes(annotated, history.scopes, history.slicing)
+    owned = look_up(records.selectExpr("* EXCEPT (role)", owner), doubts, ROLE, ["line_id"], "left")
 
-    sums = {"records": "count(*)", **ROLE_ERROR_COUNTS, "valid_events": f"count_if({IS_VALID})"}
-    sums |= {"roles": f"max(int({IS_VALID}))", "personal_roles": f"max(int({IS_VALID} AND NOT is_team))"}
-    unmarked = []
+    counts = {"records": "count(*)", **ROLE_ERROR_COUNTS, "valid_events": f"count_if({IS_VALID})"}
+    instants = owned.groupBy("role", *named(ts_ms="if(in_doubt, ts_ms, NULL)")).agg(*named(**counts))
+    swept = flag_covered(instants.selectExpr("*", "0L AS line_id", "0 AS pos"), history.slicing, is_team=history.scopes)
+    sums = {name: f"sum({name})" for name in counts}
+    sums |= {"roles": "max(int(valid_events > 0))", "personal_roles": "max(int(valid_events > 0 AND NOT is_team))"}
+    return _added_over_roles(swept, sums)
+
+
+def _segment_totals(history: History) -> DataFrame:
+    """Every marker but a sequence's last opens a segment, so segments are counted without building them."""
+    sums, unmarked = {}, []
     for kind in KINDS:
-        is_marker = f"{IS_VALID} AND is_marker AND kind = '{kind}'"
-        last_lacks_mark = f"max_by(int(mark IS NULL), {history.slicing.position}) FILTER (WHERE {is_marker})"
-        sums[f"{kind}_segments"] = f"greatest(count_if({is_marker}) - 1, 0)"
-        unmarked.append(f"count_if({is_marker} AND mark IS NULL) - coalesce({last_lacks_mark}, 0)")
-    per_role = split.groupBy("role").agg(*named(**sums, null_marks=" + ".join(unmarked))).drop("role")
-    return per_role.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in per_role.columns}))
+        of_kind = f"kind = '{kind}'"
+        last_lacks_mark = f"max_by(int(mark IS NULL), {history.slicing.position}) FILTER (WHERE {of_kind})"
+        sums[f"{kind}_segments"] = f"greatest(count_if({of_kind}) - 1, 0)"
+        unmarked.append(f"count_if({of_kind} AND mark IS NULL) - coalesce({last_lacks_mark}, 0)")
+    return _added_over_roles(history.split_landmarks.where("is_marker"), sums | {"null_marks": " + ".join(unmarked)})
+
+
+def _added_over_roles(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
+    per_role = rows.groupBy("role").agg(*named(**aggregates))
+    return per_role.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in aggregates}))

@@ -18,7 +18,7 @@ from playcut.functions.text import trim_blanks
 from playcut.operators.joins import look_up, measured
 from playcut.operators.scan import running_sum, scan
 from playcut.operators.slicing import sliced
-from playcut.sources.files import hidden_files
+from playcut.sources.files import DENSE_CODEC, hidden_files
 from playcut.sources.scratch import materialize
 
 # A delivered file is named after the day of its collection and its server.
@@ -60,7 +60,7 @@ def read_log_folder(
         "spark_partition_id() AS _task",
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS _split",
     )
-    rows = materialize(prepare(lines) if prepare else lines)
+    rows = materialize(prepare(lines) if prepare else lines, DENSE_CODEC)
     offsets = measured(_split_offsets(rows))
     numbered = look_up(rows, offsets, _SPLIT_KEY, ["line_id"]).selectExpr(
         "line_id + _to_line_id AS line_id",
@@ -69,7 +69,7 @@ def read_log_folder(
         *(name for name in rows.columns if name not in ("line_id", *SPLIT_COLUMNS)),
     )
     # Beyond a million splits the offsets take a shuffle, which must not be repeated for every reader.
-    return numbered if offsets.is_small else materialize(numbered)
+    return numbered if offsets.is_small else materialize(numbered, DENSE_CODEC)
 
 
 def read_delivery(spark: SparkSession, path: str, delivery_no: int) -> DataFrame:
