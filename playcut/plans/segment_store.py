@@ -35,7 +35,7 @@ from playcut.plans.segment_table import SEGMENT_KEY, SegmentTable
 from playcut.session import run_together
 from playcut.sources.files import child
 from playcut.sources.scratch import checkpoint, scratch_scope
-from playcut.sources.versioned import NO_VERSION, AppendTable, MergeTable, from_earliest
+from playcut.sources.versioned import NO_VERSION, OPEN_DATE, AppendTable, MergeTable, from_earliest
 
 _MOVE_SCHEMA = "role string, ts_ms bigint, line_id bigint, map_code string, is_enter boolean, event_date date"
 _MAP_SCHEMA = "map_code string, n_enters bigint, first_ms bigint"
@@ -85,9 +85,13 @@ class SegmentStore:
 
     def changes_since(self, version: int) -> DataFrame:
         """Every segment stored then or now, with its `change` and its present `mark` and `n_events`."""
-        outline = [*SEGMENT_KEY, "mark", "bigint(size(seqs)) AS n_events", f"{fingerprint('seqs')} AS content"]
-        then, now = self.read(version).selectExpr(*outline), self.read().selectExpr(*outline)
-        return compare(then, now, SEGMENT_KEY).drop("content")
+        return compare(self._outlines(version), self._outlines(), SEGMENT_KEY).drop("content")
+
+    def _outlines(self, as_of: int | None = None) -> DataFrame:
+        """The closed segments with a digest in place of their events, which therefore enter no join."""
+        digest = ["* EXCEPT (seqs)", "bigint(size(seqs)) AS n_events", f"{fingerprint('seqs')} AS content"]
+        outlines = self.segments.table.read(as_of, f"end_date < {OPEN_DATE}", lambda rows: rows.selectExpr(*digest))
+        return outlines.select(*SEGMENT_KEY, "mark", "n_events", "content")
 
     def _count_codes(self, reached: int, target: int) -> None:
         self.code_counts.append(count_codes(self.records.events(after=reached)), target)

@@ -1,5 +1,7 @@
 """Tables that are kept up to date as deliveries arrive late, twice or not to their end."""
 
+from itertools import count, takewhile
+
 import pytest
 
 from playcut import LogParser, SegmentStore
@@ -108,3 +110,15 @@ def test_a_delivery_rewrites_the_counts_of_its_own_maps_only(spark, parser, tmp_
     store.load(log_frame(spark, [enter(2, B, "again"), enter(3, B, "new")], first_id=2))
     changes = spark.read.parquet(str(next(tmp_path.glob("map-counts/commit=0000000001-*"))))
     assert bag(changes.drop("first_ms")) == bag([("again", 2, "updated"), ("new", 1, "inserted")])
+
+
+def test_changes_are_listed_without_joining_the_events_of_segments(spark, parser, tmp_path):
+    store = SegmentStore(spark, str(tmp_path), parser)
+    for seqs in ("array('a')", "array('a', 'b')"):
+        values = f"'team', '{A}', 1L, 'm', {seqs}, struct(0L AS ts_ms, 0L AS line_id, 0 AS pos), 1L, DATE '2016-03-01'"
+        store.segments.table.upsert(spark.sql(f"SELECT {values}").toDF(*store.segments.table.columns))
+    changes = store.changes_since(0)
+    assert bag(changes) == bag([("team", A, 1, "updated", "m", 2)])
+    nodes = takewhile(bool, map(changes._jdf.queryExecution().optimizedPlan().p, count()))
+    joined = [list(node.schema().fieldNames()) for node in nodes if node.nodeName() == "Join"]
+    assert joined and not any("seqs" in columns for columns in joined)
