@@ -14,7 +14,7 @@ from playcut.operators.rejects import QUARANTINED
 from playcut.rules import KINDS
 from playcut.session import run_together
 from playcut.sources import files
-from playcut.sources.scratch import materialize, scratch_scope
+from playcut.sources.scratch import scratch_scope
 from playcut.sources.segment_json import read_segments, write_segments
 
 ERASABLE = (*KINDS, *QUARANTINED)
@@ -70,13 +70,17 @@ def _erase_records(listed: Measured, source: str, target: str) -> None:
 
 
 def _with_mentions(rows: DataFrame, text: str, listed: Measured) -> DataFrame:
-    """Add `mentions`, a pattern for the numbers in a row's text that name listed roles, or null if none does."""
-    numbers = f"array_distinct(regexp_extract_all({text}, {_MENTION}, 0)) AS numbers"
-    stored = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS row_no", numbers))
-    each = stored.selectExpr("row_no", "explode(numbers) AS number").selectExpr("*", "string(bigint(number)) AS role")
-    any_of = f"concat('{_NO_DIGIT_BEFORE}(?:', array_join(collect_list(number), '|'), '){_NO_DIGIT_AFTER}')"
-    per_row = look_up(each, listed, ["role"], ["row_no"], "left_semi").groupBy("row_no").agg(*named(mentions=any_of))
-    return stored.join(measured(per_row).join_side(), "row_no", "left")
+    """Add `mentions`, a pattern for the numbers in a row's text that name listed roles, or null if none does.
+
+    The rows are read twice rather than copied, and recognized by a hash of their text. Texts that share a hash share
+    a pattern, which does no harm, since it holds nothing but listed roles.
+    """
+    keyed = rows.selectExpr("*", f"xxhash64({text}) AS text_key")
+    numbers = f"explode(array_distinct(regexp_extract_all({text}, {_MENTION}, 0))) AS number"
+    each = keyed.selectExpr("text_key", numbers).selectExpr("*", "string(bigint(number)) AS role")
+    any_of = f"concat('{_NO_DIGIT_BEFORE}(?:', array_join(collect_set(number), '|'), '){_NO_DIGIT_AFTER}')"
+    per_text = look_up(each, listed, ["role"], ["text_key"], "left_semi").groupBy("text_key")
+    return keyed.join(measured(per_text.agg(*named(mentions=any_of))).join_side(), "text_key", "left")
 
 
 def _erased(text: str) -> str:

@@ -69,3 +69,12 @@ def test_the_command_finishes_after_a_stop_and_leaves_its_input_alone(spark, out
 def test_a_source_cannot_be_its_own_target(outputs, listed):
     with pytest.raises(FileExistsError):
         erase_roles(listed, outputs, outputs)
+
+
+def test_erasing_makes_no_intermediate_copy_of_the_outputs(spark, outputs, listed, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(type(listed.write), "parquet", lambda writer, path, **options: copies.append(path))
+    erased = folders(tmp_path / "erased")
+    erase_roles(listed, outputs, erased)
+    assert copies == []
+    assert bag(read_erasable(spark, erased)) == bag(EXPECTED)
