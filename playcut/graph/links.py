@@ -40,7 +40,8 @@ class Links:
         """`carrying` for other rows `(node, neighbour, ...)` that have the same hubs as the links."""
         if isinstance(per_node, Measured):
             return rows.join(per_node.join_side(), "node") if per_node.is_small else self.attach(rows, per_node.rows)
-        return self._slicing.join(rows, per_node)
+        # Spark would broadcast either side once its files are small, and so collect a whole table in every step.
+        return self._slicing.join(self._slicing.assign(rows).hint("merge"), per_node)
 
     def between(self, labels: DataFrame) -> DataFrame:
         """The links of an undirected graph with both ends replaced by their label from `(node, label)`."""

@@ -10,8 +10,9 @@ from playcut.graph.communities import find_communities
 from playcut.graph.components import connected_components
 from playcut.graph.cores import core_numbers
 from playcut.graph.distances import nearest_sources
+from playcut.graph.links import Links
 from playcut.graph.rank import page_rank
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, physical_plan
 
 
 def made_up_edges():
@@ -100,3 +101,11 @@ def test_a_hub_does_not_fuse_crews_into_one_community(spark, either_size):
     names = {row.node: row.name for row in found}
     assert [{names[node] for node in crew} for crew in crews] == [{crew[0]} for crew in crews]
     assert {row.name: row.size for row in found} == Counter(names.values())
+
+
+def test_a_step_over_all_nodes_broadcasts_no_table(spark):
+    links = Links.both_ways(frame(spark, [("a", "b"), ("b", "c")], "a string, b string"))
+    labels = frame(spark, [("a", "x"), ("b", "x"), ("c", "y")], "node string, label string")
+    collapsed = links.between(labels)
+    assert bag(collapsed) == bag([("x", "x"), ("x", "x"), ("x", "y"), ("y", "x")])
+    assert "Broadcast" not in physical_plan(collapsed)
