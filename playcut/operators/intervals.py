@@ -29,7 +29,8 @@ def flag_covered(rows: DataFrame, slicing: Slicing, **flags: DataFrame) -> DataF
     )
     edges = _edges(reduce(DataFrame.union, labelled), rows, slicing).drop("start_ms", "end_ms")
     n_open = {flag: running_sum(f"if(_flag = {number}, _step, 0)") for number, flag in enumerate(flags)}
-    swept = scan(rows.unionByName(edges, allowMissingColumns=True), slicing, relevant=edges, **n_open)
+    merged = slicing.spread(rows.unionByName(edges, allowMissingColumns=True))
+    swept = scan(merged, slicing, relevant=edges, **n_open)
     return swept.where("_step IS NULL").selectExpr(
         f"* EXCEPT (_flag, _step, {', '.join(flags)})", *(f"{flag} > 0 AS {flag}" for flag in flags)
     )
@@ -39,7 +40,7 @@ def count_covered(rows: DataFrame, intervals: DataFrame, slicing: Slicing, count
     """Add `count` to distinct intervals: how many rows of their key they hold, overlapping or not."""
     points, intervals = rows.select(*slicing.keys, *slicing.order), intervals.drop(slicing.column)
     merged = points.unionByName(_edges(intervals, points, slicing), allowMissingColumns=True)
-    edges = locate(merged, slicing, "_step IS NOT NULL").where("_step IS NOT NULL")
+    edges = locate(slicing.spread(merged), slicing, "_step IS NOT NULL").where("_step IS NOT NULL")
     between_edges = "greatest(-sum(_step * (row_no - _edge_no)), 0)"
     numbered = scan(edges, replace(slicing, order=("row_no",)), _edge_no=running_sum("1"))
     return numbered.groupBy(*intervals.columns).agg(*named(**{count: between_edges}))
