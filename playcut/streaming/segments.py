@@ -54,5 +54,5 @@ class GradeSegments(StreamJob):
         return self.segments.read().select("opens_at.line_id", "opens_at.pos", "role", "mark", "end_ms", "seqs")
 
 
-def _by_grade(events: DataFrame, _: Slicing) -> DataFrame:
-    return events.selectExpr("*", "'grade' AS kind", "starts_grade AS is_marker", "grade AS mark")
+def _by_grade(events: DataFrame, slicing: Slicing) -> DataFrame:
+    return slicing.spread(events).selectExpr("*", "'grade' AS kind", "starts_grade AS is_marker", "grade AS mark")

@@ -7,10 +7,11 @@ import pytest
 
 from playcut import LogParser, Rules
 from playcut.functions.clock import HOUR_MS, SESSION_GAP_MS
+from playcut.operators.slicing import TASK_ROWS_SETTING, sliced
 from playcut.streaming import lines, presence, segments, totals
 from playcut.streaming.job import read_arrivals
 from tests import made_up, plain_model
-from tests.helpers import bag
+from tests.helpers import bag, settings
 
 # A line stamped months ahead comes first; with a watermark it would cost all the others.
 LINES = [made_up.chat(200 * 86_400, "3000001"), *made_up.play_log(seed=10, n_lines=399, pace=300)]
@@ -147,3 +148,9 @@ def test_a_new_day_does_not_open_the_files_of_a_settled_one(spark, lookup, tmp_p
     for path, content in settled.items():
         path.write_bytes(content)
     assert bag(job.result()) == bag(deliver("at-once", earlier + new).result())
+
+
+def test_a_longer_batch_is_cut_into_grades_by_more_tasks(spark):
+    events = spark.range(900).selectExpr("string(id % 90) AS role", "id", "true AS starts_grade", "'2' AS grade")
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        assert segments._by_grade(*sliced(events, ["role"], ["id"])).rdd.getNumPartitions() == 9
