@@ -10,7 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from playcut.functions.events import EVENT_TEXT, LAST_FIELD, is_first_enter, kind_of, mark_at, starts_grade
+from playcut.functions.events import (
+    EVENT_COLUMNS,
+    EVENT_TEXT,
+    LAST_FIELD,
+    is_first_enter,
+    kind_of,
+    mark_at,
+    starts_grade,
+)
 from playcut.functions.sql import is_one_of, named
 from playcut.operators.intervals import flag_covered
 from playcut.operators.scan import following, overall, row_number, running_sum, scan
@@ -114,12 +122,12 @@ def is_marker(is_team: str) -> str:
 
 def split_by_scopes(annotated: DataFrame, scopes: DataFrame, slicing: Slicing) -> DataFrame:
     """Add `is_team`, whether the event lies in one of its role's scopes, with `kind`, `is_marker` and `mark`."""
-    return flag_covered(annotated, slicing, is_team=scopes).selectExpr(
-        "*",
-        f"{kind_of('is_team')} AS kind",
-        f"{is_marker('is_team')} AS is_marker",
-        "if(is_team, map_id, grade) AS mark",
-    )
+    return _with_kinds(flag_covered(annotated, slicing, is_team=scopes))
+
+
+def split_with_params(events: DataFrame, scopes: DataFrame, slicing: Slicing, rules: Rules) -> DataFrame:
+    """`split_by_scopes` for steps that need the parameters anyway: the events are annotated after their shuffle."""
+    return _with_kinds(annotate(flag_covered(events.select(*EVENT_COLUMNS), slicing, is_team=scopes), rules))
 
 
 def cut_play(split: DataFrame, slicing: Slicing, keep: Sequence[str] = (), store: bool = False) -> DataFrame:
@@ -137,3 +145,12 @@ def time_markers(split: DataFrame, slicing: Slicing) -> DataFrame:
     """The markers among split events, with `marker_no` and `gap_ms`, the time up to the next of their kind."""
     timed = scan(split.where("is_marker"), slicing, ["kind"], marker_no=row_number(), _next_ms=following("ts_ms"))
     return timed.selectExpr("* EXCEPT (_next_ms)", "_next_ms - ts_ms AS gap_ms")
+
+
+def _with_kinds(flagged: DataFrame) -> DataFrame:
+    return flagged.selectExpr(
+        "*",
+        f"{kind_of('is_team')} AS kind",
+        f"{is_marker('is_team')} AS is_marker",
+        "if(is_team, map_id, grade) AS mark",
+    )

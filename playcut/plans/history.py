@@ -99,7 +99,8 @@ class History:
 
     def segments(self, kinds: Sequence[str] = KINDS, store: bool = False) -> DataFrame:
         """`(kind, role, seg_no, mark, seqs)`; `store` them if they will be read several times."""
-        wanted = self.split.where(is_one_of("kind", kinds))
+        split = team_play.split_with_params(self.events, self.scopes, self.slicing, self.rules)
+        wanted = split.where(is_one_of("kind", kinds))
         return team_play.cut_play(wanted, self.slicing, store=store).select(*team_play.SEGMENT_COLUMNS)
 
     def segment_counts(self) -> DataFrame:

@@ -14,6 +14,7 @@ from playcut.operators.rejects import IS_QUARANTINED, ROLE_ERROR_COUNTS
 from playcut.plans.history import ROLE, History
 from playcut.rules import KINDS, Rules
 from playcut.sources.log_files import SPLIT_COLUMNS, read_log_folder
+from playcut.sources.scratch import checkpoint
 
 # Invalid records travel under stand-in roles, each for this many neighbouring lines, so that they form no hot key.
 _LINES_PER_STAND_IN = 1000
@@ -62,17 +63,18 @@ class ParsedLog:
 def count_stages(records: DataFrame, history: History) -> DataFrame:
     """`(stage, n)`: how many records, roles, maps and segments a log yields, from its records and their history."""
     teams = history.team_roles.selectExpr(f"{history.team_maps.n_rows}L AS team_maps", "count(*) AS team_roles")
-    totals = _record_totals(records, history), _segment_totals(history), teams
+    roles = checkpoint(_landmarks_per_role(history))
+    doubts = roles.where("in_doubt").select("role", "in_doubt")
+    totals = _record_totals(records, history, doubts), _added_over_roles(roles.drop("in_doubt")), teams
     return reduce(DataFrame.union, (row.unpivot([], row.columns, "stage", "n") for row in totals))
 
 
-def _record_totals(records: DataFrame, history: History) -> DataFrame:
+def _record_totals(records: DataFrame, history: History, doubts: DataFrame) -> DataFrame:
     """One pass over the records, which are counted per role before the shuffle.
 
-    A role without a scope, or with a landmark outside its scopes, surely plays alone at times. Only the other roles
-    keep the instants of their events, to be compared with their scopes.
+    A role without a scope, or with a landmark outside its scopes, surely plays alone at times. Only the other roles,
+    the `doubts`, keep the instants of their events, to be compared with their scopes.
     """
-    doubts = history.split_landmarks.groupBy("role").agg(*named(in_doubt="bool_and(is_team)")).where("in_doubt")
     owner = f"if({IS_VALID}, role, concat('?', line_id DIV {_LINES_PER_STAND_IN})) AS role"
     owned = look_up(records.selectExpr("* EXCEPT (role)", owner), doubts, ROLE, ["line_id"], "left")
 
@@ -81,20 +83,23 @@ def _record_totals(records: DataFrame, history: History) -> DataFrame:
     swept = flag_covered(instants.selectExpr("*", "0L AS line_id", "0 AS pos"), history.slicing, is_team=history.scopes)
     sums = {name: f"sum({name})" for name in counts}
     sums |= {"roles": "max(int(valid_events > 0))", "personal_roles": "max(int(valid_events > 0 AND NOT is_team))"}
-    return _added_over_roles(swept, sums)
+    return _added_over_roles(swept.groupBy("role").agg(*named(**sums)))
 
 
-def _segment_totals(history: History) -> DataFrame:
-    """Every marker but a sequence's last opens a segment, so segments are counted without building them."""
+def _landmarks_per_role(history: History) -> DataFrame:
+    """Each role's numbers of segments, and `in_doubt`, whether all its landmarks are team play.
+
+    Every marker but a sequence's last opens a segment, so segments are counted without building them.
+    """
     sums, unmarked = {}, []
     for kind in KINDS:
-        of_kind = f"kind = '{kind}'"
+        of_kind = f"is_marker AND kind = '{kind}'"
         last_lacks_mark = f"max_by(int(mark IS NULL), {history.slicing.position}) FILTER (WHERE {of_kind})"
         sums[f"{kind}_segments"] = f"greatest(count_if({of_kind}) - 1, 0)"
         unmarked.append(f"count_if({of_kind} AND mark IS NULL) - coalesce({last_lacks_mark}, 0)")
-    return _added_over_roles(history.split_landmarks.where("is_marker"), sums | {"null_marks": " + ".join(unmarked)})
+    aggregates = named(**sums, null_marks=" + ".join(unmarked), in_doubt="bool_and(is_team)")
+    return history.split_landmarks.groupBy("role").agg(*aggregates)
 
 
-def _added_over_roles(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-    per_role = rows.groupBy("role").agg(*named(**aggregates))
-    return per_role.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in aggregates}))
+def _added_over_roles(per_role: DataFrame) -> DataFrame:
+    return per_role.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in per_role.drop("role").columns}))

@@ -34,6 +34,20 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def traffic(spark):
+    """Once the block has ended, the rows and bytes that its stages shuffled and the bytes that they wrote."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        moved["shuffled_rows"] += stage.shuffleWriteRecords()
+        moved["shuffled_bytes"] += stage.shuffleWriteBytes()
+        moved["written_bytes"] += stage.outputBytes()
+
+
 def frame(spark, rows, schema):
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -1,8 +1,10 @@
-"""How much the plans put into one task."""
+"""How much the plans put into one task, shuffle and store."""
 
 from playcut.operators.intervals import flag_covered
 from playcut.operators.slicing import TASK_ROWS_SETTING, sliced
-from tests.helpers import frame, settings
+from playcut.sources.files import DENSE_CODEC
+from playcut.sources.scratch import materialize
+from tests.helpers import bag, frame, settings, traffic
 
 
 def test_a_longer_table_is_swept_by_more_tasks(spark):
@@ -13,3 +15,11 @@ def test_a_longer_table_is_swept_by_more_tasks(spark):
             flagged = flag_covered(*sliced(rows, ["key"], ["time", "id"]), inside=scopes)
             assert flagged.rdd.getNumPartitions() == n_rows // 100
             assert sorted(row.id for row in flagged.where("inside").collect()) == [0, 100]
+
+
+def test_rising_ids_and_times_take_little_room_in_a_dense_table(spark):
+    rows = spark.range(50_000).selectExpr("id AS line_id", "1456790400000 + 1000 * id AS ts_ms")
+    with traffic(spark) as moved:
+        stored = materialize(rows, DENSE_CODEC)
+    assert 0 < moved["written_bytes"] < 25_000
+    assert bag(stored) == bag(rows)
