@@ -23,3 +23,12 @@ def test_rising_ids_and_times_take_little_room_in_a_dense_table(spark):
         stored = materialize(rows, DENSE_CODEC)
     assert 0 < moved["written_bytes"] < 25_000
     assert bag(stored) == bag(rows)
+
+
+def test_a_key_with_more_rows_than_a_task_should_hold_is_divided(spark):
+    rows = spark.range(6000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    with settings(spark, {TASK_ROWS_SETTING: "400"}):
+        rows, slicing = sliced(rows, ["key"], ["id"])
+        per_task = bag(slicing.spread(rows).selectExpr("spark_partition_id()"))
+    assert per_task.total() == 6000
+    assert max(per_task.values()) < 1000
