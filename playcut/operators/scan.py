@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playcut.functions.sql import named
 from playcut.operators.joins import measured
 from playcut.operators.slicing import Slicing
+from playcut.sources.scratch import checkpoint_with_totals
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -129,7 +130,11 @@ def locate(rows: DataFrame, slicing: Slicing, is_sought: str, within: Sequence[s
     placed = slicing.assign(rows).selectExpr(
         "*", f"row_number() OVER ({window}) AS _place", f"count(*) OVER ({window} {ENTIRE}) AS _size"
     )
-    kept = slicing.rereadable(placed.where(f"({is_sought}) OR _place = 1"))
+    kept = placed.where(f"({is_sought}) OR _place = 1")
+    if slicing.has_hot_keys:
+        # Stored rows lose their division by slice, and Spark would size the new tasks by compressed bytes.
+        kept, totals = checkpoint_with_totals(kept, n_rows="count(*)")
+        kept = replace(slicing, n_rows=totals.n_rows).spread(kept)
     size_once = "if(_place = 1, _size, 0)"
     as_placed = replace(slicing, order=("_place",))
     counted = scan(kept, as_placed, within, _through=running_sum(size_once), n_rows=overall("sum", size_once))

@@ -1,7 +1,8 @@
 """How much the plans put into one task, shuffle and store."""
 
 from playcut.operators.intervals import flag_covered
-from playcut.operators.slicing import TASK_ROWS_SETTING, sliced
+from playcut.operators.scan import locate
+from playcut.operators.slicing import SLICE_ROWS_SETTING, TASK_ROWS_SETTING, sliced
 from playcut.sources.files import DENSE_CODEC
 from playcut.sources.scratch import materialize
 from tests.helpers import bag, frame, settings, traffic
@@ -32,3 +33,11 @@ def test_a_key_with_more_rows_than_a_task_should_hold_is_divided(spark):
         per_task = bag(slicing.spread(rows).selectExpr("spark_partition_id()"))
     assert per_task.total() == 6000
     assert max(per_task.values()) < 1000
+
+
+def test_located_rows_of_hot_keys_are_numbered_by_enough_tasks(spark):
+    rows = spark.range(1200).selectExpr("0 AS key", "id")
+    with settings(spark, {TASK_ROWS_SETTING: "100", SLICE_ROWS_SETTING: "25"}):
+        located = locate(*sliced(rows, ["key"], ["id"]), "true")
+        assert located.rdd.getNumPartitions() == 12
+        assert bag(located.select("id", "row_no")) == bag((n, n + 1) for n in range(1200))
