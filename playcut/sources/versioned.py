@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from playcut.functions.clock import utc_date
 from playcut.operators.joins import compare, measured
-from playcut.sources.files import DENSE_CODEC, child, is_complete, marked_writer, names_in
+from playcut.sources.files import DENSE_CODEC, child, is_complete, marked_writer, names_in, unsorted_writes
 
 NO_VERSION = -1
 # In a table that is divided by the date on which its rows end, the folder of those that have not ended.
@@ -97,7 +98,8 @@ class AppendTable(_VersionedTable):
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add the rows, as the given version or else as the next."""
-        self._commit(rows.select(*self.columns), version)
+        with unsorted_writes(rows.sparkSession) if self._partition_by else nullcontext():
+            self._commit(rows.select(*self.columns), version)
 
     def read(self, after: int = NO_VERSION, up_to: int | None = None) -> DataFrame:
         """All rows, or those of a range of versions. Later commits don't affect the returned frame."""

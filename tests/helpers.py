@@ -36,7 +36,7 @@ def settings(spark, values):
 
 @contextmanager
 def traffic(spark):
-    """Once the block has ended, the rows and bytes that its stages shuffled and the bytes that they wrote."""
+    """Once the block has ended, the rows and bytes that its stages shuffled and the bytes they wrote and held."""
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     first_stage = context.dagScheduler().nextStageId()
     yield moved
@@ -46,6 +46,7 @@ def traffic(spark):
         moved["shuffled_rows"] += stage.shuffleWriteRecords()
         moved["shuffled_bytes"] += stage.shuffleWriteBytes()
         moved["written_bytes"] += stage.outputBytes()
+        moved["held_bytes"] += stage.peakExecutionMemory()
 
 
 def frame(spark, rows, schema):
